@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def parse_time(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_RFC_3339)), upper_case.try_cast("timestamp"))
 
 
+def epoch_micros(moment: datetime) -> int:
+    """A time with a zone as microseconds since 1970."""
+    return (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in seconds, with the fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / SECOND

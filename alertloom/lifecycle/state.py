@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.status import FIRING
 from alertloom.functions.text import render_body, render_title
+from alertloom.reports.threads import with_predecessor
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.receivers import decode_routes, receiver_categories
 from alertloom.sources.tables import Tables
@@ -101,8 +102,8 @@ def stored_state(tables: Tables, settings: Settings = DEFAULTS) -> State:
     no_seq = F.expr("bigint(NULL)")
     body = render_body("topic_body", F.col("prev_incident_id"), "prev_created_at", settings.base_url)
     incidents = (
-        tables.incidents.join(firing, "incident_id", "left")
-        .join(linkable.toDF("prev_incident_id", "prev_created_at"), "prev_incident_id", "left")
+        with_predecessor(tables.incidents)
+        .join(firing, "incident_id", "left")
         .withColumns(
             {
                 "incident_seq": no_seq,

@@ -34,15 +34,18 @@ def count_snapshots(deliveries: DataFrame, at_most: int | None = None) -> DataFr
 class Sweeps:
     """Searches the arrival times of each source's snapshots, which need not rise with `seq`.
 
-    `counted` is the result of `count_snapshots`; no source in it has over `most_snapshots`.
+    `counted` is the result of `count_snapshots`. `most_snapshots`, the most that any one source
+    has, is measured unless it is given.
     """
 
-    def __init__(self, counted: DataFrame, most_snapshots: int) -> None:
+    def __init__(self, counted: DataFrame, most_snapshots: int | None = None) -> None:
         self._snapshots = stage(
             counted.where("kind = 'snapshot'").selectExpr(
                 "external_url", "snapshots_before AS rank", "struct(seq, received_at, token) AS sweep"
             )
         )
+        if most_snapshots is None:
+            most_snapshots = self._snapshots.selectExpr("coalesce(max(rank) + 1, 0)").first()[0]
         self._arrivals = RangeMaxima(
             self._snapshots, "external_url", "unix_micros(sweep.received_at)", most_snapshots
         )

@@ -1,7 +1,9 @@
-"""Graph walks as joins. Each takes a logarithmic number of passes, and every pass is staged."""
+"""Graph walks as joins, in a fixed or logarithmic number of passes. Every pass is staged."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from alertloom.sources.workspace import stage
 
 # Joins per pass of `find_roots`; a pass multiplies the distance covered by one more than this.
 _HOPS_PER_PASS = 3
+# Iterations per pass of `page_rank`.
+_STEPS_PER_PASS = 4
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -97,3 +101,39 @@ def _only_stars(edges: DataFrame) -> bool:
         .where("unsettled")
         .isEmpty()
     )
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """The weighted PageRank `score` of each `node`, over `edges` (node, target, weight).
+
+    Whatever an iteration does not pass along an edge it shares out evenly, so the scores are a
+    weighted sum of *walks*: one unit on every node, pushed k times along the edges. The walks
+    need no total between their steps, so several steps fit in one pass, and they thin out as
+    they reach nodes without edges. The weights follow from the walks' sums at the end.
+    """
+    outgoing = edges.groupBy("node").agg(F.expr("sum(weight) AS outgoing"))
+    shares = stage(
+        edges.join(outgoing, "node").selectExpr(
+            "node", "target", f"{damping}D * weight / outgoing AS share"
+        )
+    )
+    walks = front = stage(nodes.selectExpr("node", "1D AS mass", "0 AS step"))
+    for first in range(1, iterations + 1, _STEPS_PER_PASS):
+        fronts = []
+        for step in range(first, min(first + _STEPS_PER_PASS, iterations + 1)):
+            arrived = front.join(shares, "node").groupBy("target").agg(F.expr("sum(mass * share)"))
+            front = arrived.toDF("node", "mass").withColumn("step", F.lit(step))
+            fronts.append(front)
+        staged = stage(reduce(DataFrame.union, fronts))
+        walks, front = walks.union(staged), staged.where(f"step = {step}")
+
+    sums = dict(walks.groupBy("step").sum("mass").collect())
+    # even[k] is what iteration k gives every node: the amount that brings the total back to 1.
+    even: list[float] = []
+    for iteration in range(iterations + 1):
+        passed_on = sum(even[iteration - k] * sums.get(k, 0) for k in range(1, iteration + 1))
+        even.append((1 - passed_on) / sums.get(0, 1))
+    weight = F.get(F.lit(even[::-1]), F.col("step"))
+    return walks.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
-from alertloom.functions.status import FIRING, ROUTE
+from alertloom.functions.status import ROUTE
 from alertloom.lifecycle.changes import status_transitions
 from alertloom.lifecycle.episodes import track_episodes
 from alertloom.lifecycle.feed import Feed
@@ -15,6 +15,7 @@ from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.revisions import classify
 from alertloom.lifecycle.routing import Routing
 from alertloom.lifecycle.state import Site, stored_state
+from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, Depth, of_kinds, once, read_accepted
 from alertloom.sources.tables import Tables
@@ -37,16 +38,8 @@ def firing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         "kind = 'webhook' AND (seq < last_close) IS NOT TRUE"
     )
     routing = Routing.of(current, at_most=feed.busiest)
-    summary = (
-        track_episodes(routing.observations, at_most=feed.busiest)
-        .episodes.groupBy("incident")
-        .agg(
-            *exprs(
-                f"count_if({FIRING}) AS firing_count",
-                "sort_array(collect_set(datacenter)) AS datacenters",
-            )
-        )
-    )
+    episodes = track_episodes(routing.observations, at_most=feed.busiest).episodes
+    summary = summarise_episodes(episodes, "incident")
     return routing.openings.join(summary.where("firing_count > 0"), "incident").selectExpr(
         "seq AS incident_seq",
         *ROUTE,

@@ -24,8 +24,9 @@ SNAPSHOTS = ("snapshot",)
 BOTH_FEEDS = ("webhook", "snapshot")
 WEBHOOKS_AND_CONTROLS = ("webhook", "control")
 
-# The number of firing observations in a decoded delivery.
-FIRING_COUNT = "array_size(filter(alerts, alert -> alert.status = 'firing'))"
+# The numbers of firing and of suppressed observations in a decoded delivery.
+FIRING_COUNT = "array_size(filter(alerts.status, state -> state = 'firing'))"
+SUPPRESSED_COUNT = "array_size(filter(alerts.status, state -> state = 'suppressed'))"
 
 
 class Depth(Enum):
@@ -185,8 +186,8 @@ def read_accepted(tables: Tables, kinds: Sequence[str], depth: Depth = Depth.KEY
     return accepted(tables.deliveries, receivers, kinds, depth)
 
 
-def flatten(deliveries: DataFrame) -> DataFrame:
-    """One row per alert of each decoded delivery, with the delivery's own columns.
+def flatten(deliveries: DataFrame, *carried: str) -> DataFrame:
+    """One row per alert of each decoded delivery, with its sender and any `carried` columns.
 
     `alertname` is the alert's own label. `route_name` is the name that it is routed by: the
     envelope's in a webhook and its own in a snapshot.
@@ -197,6 +198,7 @@ def flatten(deliveries: DataFrame) -> DataFrame:
         "token",
         "kind",
         "external_url",
+        *carried,
         "alertname AS route_name",
         "inline(alerts)",
     ).withColumn("route_name", F.coalesce("route_name", "alertname"))

@@ -67,7 +67,7 @@ class Draft:
     """The version after `base`, invisible until it is published. Use one writer at a time."""
 
     def __init__(self, base: Version) -> None:
-        self._base = base
+        self.base = base
         self._files = Files(base.spark, base.root)
         self._folder = f"runs/{base.number + 1}-{uuid4().hex}"
         self._marks = dict(base.marks)
@@ -76,7 +76,7 @@ class Draft:
     @property
     def so_far(self) -> Version:
         """The draft as it stands, for reading back what was just written."""
-        base = self._base
+        base = self.base
         return Version(base.spark, base.root, base.number + 1, self._marks, self._tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -114,7 +114,7 @@ class Draft:
         return version
 
     def _path(self, name: str) -> str:
-        return f"{self._base.root}/{self._folder}/{name}"
+        return f"{self.base.root}/{self._folder}/{name}"
 
     def _list(self, name: str, rows: DataFrame, settled: list[str], live: list[str]) -> None:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "settled": settled, "live": live}

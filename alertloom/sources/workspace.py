@@ -58,3 +58,15 @@ class Output:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         return save(rows, self.path(name))
+
+    def existing(self, name: str, like: DataFrame) -> DataFrame:
+        """What earlier runs have written to a table with the schema of `like`, if anything."""
+        spark, path = like.sparkSession, self.path(name)
+        if not Files(spark, path).exists(path):
+            return like.limit(0)
+        return spark.read.schema(like.schema).parquet(path)
+
+    def append(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Add rows to a table and return all of it."""
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        return self.existing(name, rows)

@@ -3,6 +3,11 @@
 import math
 from datetime import UTC, datetime
 
+import duckdb
+
+from alertloom.sources.tables import SCHEMAS
+from alertloom.statements import statement_of
+
 
 def rows_of(frame):
     """A DataFrame as a list of dicts, with times in UTC."""
@@ -29,6 +34,21 @@ def assert_same_rows(frame, expected):
     assert len(found) == len(wanted)
 
 
+def run_sql(data_dir, sql):
+    """The Arrow result of a DuckDB query over a folder of tables."""
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return database.sql(sql).to_arrow_table()
+
+
+def assert_matches_statement(frame, job, data_dir):
+    expected = run_sql(data_dir, statement_of(job))
+    assert frame.columns == expected.column_names
+    assert_same_rows(frame, expected.to_pylist())
+    return expected.num_rows
+
+
 def _in_utc(value):
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
