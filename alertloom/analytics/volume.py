@@ -20,20 +20,29 @@ SKETCH_PRECISION = 14
 
 def roll_up_volume(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Episode counts by category, datacenter and week. `detail` is how many of the three apply."""
-    conditions = {"episodes": "true", "active": ACTIVE, "resolved": "status = 'resolved'", "stale": STALE}
-    per_incident = alerts.groupBy(
-        "incident_id", "datacenter", utc_week("starts_at").alias("week_start")
-    ).agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
+    conditions = {
+        "episodes": "true",
+        "active": ACTIVE,
+        "resolved": "status = 'resolved'",
+        "stale": STALE,
+    }
+    per_incident = (
+        alerts.groupBy("incident_id", "datacenter", utc_week("starts_at").alias("week_start"))
+        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+        .join(incidents.select("incident_id", "category_id"), "incident_id", "left")
+    )
     dimensions = ["category_id", "datacenter", "week_start"]
-    return (
-        per_incident.join(incidents.select("incident_id", "category_id"), "incident_id", "left")
-        .rollup(*dimensions)
-        .agg(
-            F.expr("3 - bit_count(grouping_id()) AS detail"),
-            *(F.sum(name).alias(name) for name in conditions),
-            F.expr("count(DISTINCT incident_id) AS incident_count"),
-        )
-        .select("detail", *dimensions, *conditions, "incident_count")
+    measures = exprs(
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in conditions),
+        "count(DISTINCT incident_id) AS incident_count",
+    )
+    subtotals = per_incident.groupingSets([dimensions[:n] for n in (1, 2, 3)], *dimensions).agg(
+        F.expr("3 - bit_count(grouping_id()) AS detail"), *measures
+    )
+    # Unlike a rollup, a plain aggregate gives its grand total even when there are no episodes.
+    everything = per_incident.agg(F.expr("0 AS detail"), *measures)
+    return subtotals.unionByName(everything, allowMissingColumns=True).select(
+        "detail", *dimensions, *conditions, "incident_count"
     )
 
 

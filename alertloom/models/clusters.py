@@ -54,13 +54,14 @@ def profile_rules(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
 def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add the standardised `COORDINATES`, and the `cluster_no` that k-means finds in them."""
     points = stage(profiles.withColumns({name: F.expr(sql) for name, sql in COORDINATES.items()}))
+    # Rounding can give a constant a tiny deviation, so its extremes tell whether it varies.
     moments = points.selectExpr(
-        "count(*) AS rules", *(f"array(avg({c}), stddev_pop({c})) AS {c}" for c in COORDINATES)
+        *(f"IF(min({c}) < max({c}), array(avg({c}), stddev_pop({c})), NULL)" for c in COORDINATES)
     ).first()
-    for name in COORDINATES:
-        mean, deviation = moments[name]
-        points = points.withColumn(name, (F.col(name) - mean) / deviation if deviation else F.lit(0.0))
-    if not moments.rules:
+    for name, moment in zip(COORDINATES, moments):
+        scaled = (F.col(name) - moment[0]) / moment[1] if moment else F.lit(0.0)
+        points = points.withColumn(name, scaled)
+    if not any(moments):
         return points.withColumn("cluster_no", F.lit(0))
 
     points = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))

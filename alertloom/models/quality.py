@@ -24,13 +24,12 @@ def report_quality(output: Output, quality: DataFrame) -> None:
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with `rows` and `auc`: how often a positive row outscores a negative one.
 
-    Probabilities are compared to nine places, and ties count half. `auc` is null unless both
-    labels occur.
+    Ties count half. `auc` is null unless both labels occur.
     """
     ranked = distribution(
         scored.withColumn("everything", F.lit(True)),
         ["everything"],
-        f"bigint({probability} * 1e9)",
+        probability,
         f"double(count_if({label})) AS positives",
     )
     totals = ranked.agg(

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
-from alertloom.operators.timeline import LOWEST, Timeline, running_sum, total
+from alertloom.operators.timeline import Timeline, running_sum, total
 
 
 def distribution(rows: DataFrame, keys: Sequence[str], value: str, *measures: str) -> DataFrame:
-    """The cumulative distribution of a bigint expression within each group.
+    """The cumulative distribution of a numeric expression within each group.
 
     One row per group and distinct `value`, with its `frequency`, the number `at_or_below` it and
     the group's `population`. Aggregate it by `keys` with the functions below.
@@ -20,16 +20,14 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, *measures: st
     Null has a row too, but is no part of the population. Together with `measures`, which are
     further SQL aggregates, that lets a report count all its rows in the same pass.
     """
-    counts = (
-        rows.groupBy(*keys, F.expr(f"{value} AS value"))
-        .agg(*exprs("count(*) AS frequency", *measures))
-        .withColumn("_place", F.expr(f"coalesce(value, {LOWEST})"))
+    counts = rows.groupBy(*keys, F.expr(f"{value} AS value")).agg(
+        *exprs("count(*) AS frequency", *measures)
     )
     weight = "IF(value IS NULL, 0, frequency)"
     return (
-        Timeline.of(counts, keys, ["_place"])
+        Timeline.of(counts, keys, ["value"])
         .scan(at_or_below=running_sum(weight), population=total(weight))
-        .rows.drop("_place")
+        .rows
     )
 
 

@@ -9,14 +9,11 @@ timeline is exactly the plain window.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from alertloom.functions import exprs
 from alertloom.sources.workspace import stage
@@ -31,6 +28,9 @@ SAMPLES_PER_SLICE = 32
 LOWEST = -(2**63)
 HIGHEST = 2**63 - 1
 
+# The key's hash leads because a sort compares its first column fastest, and URLs all start alike.
+_SLICE_COLUMNS = ("_hash", "_long", "_slice")
+
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _EVERYWHERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -119,27 +119,27 @@ class Timeline:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
     ) -> Timeline:
-        """Arrange `rows` by `keys`, of which null is one, and ascending `order`.
+        """Arrange `rows` by `keys`, of which null is one, and ascending `order`, nulls first.
 
-        The order columns are integers or timestamps and are never null. Rows that tie in all
-        of them stay in one slice, so add a tie-breaker or aggregate where ties can be many.
+        Rows that tie in all order columns stay in one slice, so add a tie-breaker or aggregate
+        where ties can be many.
 
         The rows are staged and sampled to find the long keys. If the caller knows that no key
         has more than `at_most` rows, and these fit in a slice, both steps are skipped.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        key_hash = f"xxhash64({', '.join(keys)})"
-        slice_no = None
-        if at_most is None or at_most > slice_rows:
-            rows = stage(rows)
-            slice_no = _slice_number(rows, key_hash, order, slice_rows)
-        frame = rows.selectExpr("*", f"{key_hash} AS _hash", f"{slice_no or 0} AS _slice")
-        spread_by = [*keys, "_slice"] if slice_no else keys
-        return cls(frame.repartition(*spread_by), tuple(keys), tuple(order), bool(slice_no))
+        may_be_long = at_most is None or at_most > slice_rows
+        frame = (stage(rows) if may_be_long else rows).withColumn("_hash", F.xxhash64(*keys))
+        sliced = _cut_into_slices(frame, order, slice_rows) if may_be_long else None
+        if sliced is not None:
+            return cls(sliced, tuple(keys), tuple(order), sliced=True)
+        # Spread by the keys alone, so that a later grouping or join on them needs no shuffle.
+        frame = frame.selectExpr("*", "false AS _long", "0 AS _slice").repartition(*keys)
+        return cls(frame, tuple(keys), tuple(order), sliced=False)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop("_hash", "_slice")
+        return self.frame.drop(*_SLICE_COLUMNS)
 
     def where(self, condition: str) -> Timeline:
         """Keep some rows. Later scans do not see the others."""
@@ -154,13 +154,12 @@ class Timeline:
         """The keys that fit in one slice, and the longer ones if there are any."""
         if not self.sliced:
             return self, None
-        return replace(self.where("_slice = 0"), sliced=False), self.where("_slice > 0")
+        return replace(self.where("NOT _long"), sliced=False), self.where("_long")
 
     def scan(self, **columns: Running) -> Timeline:
         """Add running values."""
         keys, order = ", ".join(self.keys), ", ".join(self.order)
-        # The hash leads because sorting compares the first column fastest, and URLs start alike.
-        window = f"PARTITION BY _hash, {keys}, _slice ORDER BY {order}"
+        window = f"PARTITION BY {', '.join(_SLICE_COLUMNS)}, {keys} ORDER BY {order}"
         own = {
             name: f"{c.fold.window.format(value=c.value)} OVER ({window} {c.rows})"
             for name, c in columns.items()
@@ -173,7 +172,7 @@ class Timeline:
             name: F.expr(c.fold.merge.format(own=own[name], carried=f"_carried_{name}"))
             for name, c in columns.items()
         }
-        same_slice = F.expr(f"struct({keys}) = _of_key AND _slice = _of_slice")
+        same_slice = F.expr(f"_hash = _of_hash AND _slice = _of_slice AND struct({keys}) = _of_key")
         frame = self.frame.join(carried, same_slice, "left").withColumns(merged)
         return replace(self, frame=frame.drop(*carried.columns))
 
@@ -186,49 +185,46 @@ class Timeline:
         ]
         contributions = [
             f"{c.fold.window.format(value=name)} "
-            f"OVER (PARTITION BY _of_key ORDER BY _of_slice {c.slices}) AS _carried_{name}"
+            f"OVER (PARTITION BY {keys} ORDER BY _slice {c.slices}) AS _carried_{name}"
             for name, c in columns.items()
         ]
+        slice_id = ["_hash AS _of_hash", "_slice AS _of_slice", f"struct({keys}) AS _of_key"]
         return stage(
-            self.frame.where("_slice > 0")
-            .groupBy(*exprs(f"struct({keys}) AS _of_key", "_slice AS _of_slice"))
+            self.frame.where("_long")
+            .groupBy(*_SLICE_COLUMNS, *self.keys)
             .agg(*exprs(*summaries))
-            .selectExpr("_of_key", "_of_slice", *contributions)
+            .selectExpr(*slice_id, *contributions)
         )
 
 
-def _slice_number(
-    rows: DataFrame, key_hash: str, order: Sequence[str], slice_rows: int
-) -> str | None:
-    """SQL that numbers the slices of long keys in order, and is 0 for other keys.
+def _cut_into_slices(rows: DataFrame, order: Sequence[str], slice_rows: int) -> DataFrame | None:
+    """Add `_long` for the rows of long keys, and their `_slice` number. None if no key is long.
 
-    None if no key is long. The sample only balances the slices: any cuts give the same result.
+    The cuts come from a sample. It only balances the slices: any cuts give the same result.
     """
     row_count = rows.count()
     if row_count <= slice_rows:
         return None
     slice_rows = max(slice_rows, row_count // MAX_SLICES)
-    samples_per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-
-    numbers = [
-        f"unix_micros({name})"
-        if isinstance(rows.schema[name].dataType, TimestampType)
-        else f"bigint({name})"
-        for name in order
-    ]
-    position = f"array({key_hash}, {', '.join(numbers)})"
-    sample = rows.sample(samples_per_slice / slice_rows, seed=0).selectExpr(position).collect()
-    cuts = [
-        cut
-        for _, of_key in groupby(sorted(row[0] for row in sample), key=lambda point: point[0])
-        for cut in list(of_key)[samples_per_slice::samples_per_slice]
-    ]
-    if not cuts:
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+
+    position = f"struct({', '.join(order)})"
+    samples = f"sort_array(collect_list({position}))"
+    cuts = stage(
+        rows.sample(per_slice / slice_rows, seed=0)
+        .groupBy("_hash")
+        .agg(F.expr(f"filter({samples}, (cut, n) -> n > 0 AND n % {per_slice} = 0) AS _cuts"))
+        .where("size(_cuts) > 0")
+    )
+    most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
+    if not most_cuts:
         return None
 
-    long_keys = ", ".join(f"{hashed}L" for hashed in sorted({cut[0] for cut in cuts}))
-    strides = ", ".join(str(2**power) for power in reversed(range(len(cuts).bit_length())))
-    cut_array = f"from_json('{json.dumps(cuts)}', 'array<array<bigint>>')"
-    cuts_passed = f"""aggregate(array({strides}), 0, (passed, stride) ->
-        IF(get({cut_array}, passed + stride - 1) <= {position}, passed + stride, passed))"""
-    return f"IF({key_hash} IN ({long_keys}), 1 + {cuts_passed}, 0)"
+    # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
+    rows = rows.join(cuts, "_hash", "left").selectExpr(
+        *rows.columns, "_cuts", "_cuts IS NOT NULL AS _long", "0 AS _slice"
+    )
+    for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(_cuts, _slice + {stride - 1}) <= {position}"
+        rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {stride}, 0)"))
+    return rows.drop("_cuts")

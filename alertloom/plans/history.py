@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
 from alertloom.functions.status import ROUTE
+from alertloom.functions.text import tag_set
 from alertloom.lifecycle.changes import status_transitions
 from alertloom.lifecycle.episodes import track_episodes
 from alertloom.lifecycle.feed import Feed
@@ -14,7 +15,7 @@ from alertloom.lifecycle.incidents import assign
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.revisions import classify
 from alertloom.lifecycle.routing import Routing
-from alertloom.lifecycle.state import Site, stored_state
+from alertloom.lifecycle.state import ALERT_COLUMNS, Site, State, stored_state
 from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, Depth, of_kinds, once, read_accepted
@@ -83,6 +84,40 @@ def resolve_assignees(spark: SparkSession, data_dir: str, settings: Settings = D
     )
 
 
+def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes that the webhooks and closes alone give on an empty site."""
+    return _webhooks_alone(Tables(spark, data_dir)).history.alerts
+
+
+def replay_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes that the whole feed gives on an empty site, and the snapshot that retired each.
+
+    A stale episode has no end. `stale_at` is the nearest thing to one: when it was found missing.
+    """
+    tables = Tables(spark, data_dir)
+    site = Site.of(tables)
+    episodes = Replay(Feed.of(tables.deliveries, site.receivers), site).history.episodes
+    return episodes.select("*", "incident.*").selectExpr(
+        *ALERT_COLUMNS, "sweep.seq AS stale_seq", "sweep.received_at AS stale_at"
+    )
+
+
+def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored incidents whose thread the feed leaves in need of an edit, with the new text.
+
+    Only a delivery that changes an episode refreshes the title, body and tags. A reminder with
+    new annotations does not.
+    """
+    replay = _onto_stored(Tables(spark, data_dir))
+
+    def threads(state: State) -> DataFrame:
+        stored = state.incidents.where("incident_id IS NOT NULL")
+        return stored.select("incident_id", "title", "body", tag_set("tags").alias("tags"))
+
+    after = threads(replay.after)
+    return after.join(threads(replay.before), after.columns, "anti")
+
+
 def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: every status change of every episode, with the delivery that caused it."""
     return status_transitions(_onto_stored(Tables(spark, data_dir)).history)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ROUTE
 from alertloom.functions.times import utc_date
-from alertloom.lifecycle.feed import QUARANTINE_COLUMNS
+from alertloom.lifecycle.feed import QUARANTINE_COLUMNS, judge
 from alertloom.lifecycle.merges import route_states
 from alertloom.sources.deliveries import (
     BOTH_FEEDS,
@@ -91,6 +91,27 @@ def ingest_deliveries(
     )
 
 
+def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each token's deliveries by kind and `reason` for rejection, to find broken senders.
+
+    Accepted deliveries have a null reason. `last_seq` is a recent example to look up.
+    """
+    tables = Tables(spark, data_dir)
+    receivers = receiver_categories(tables.store_rows, tables.categories)
+    return (
+        judge(tables.deliveries, receivers, Depth.KEYS)
+        .groupBy("token", "kind", "reason")
+        .agg(
+            *exprs(
+                "count(*) AS deliveries",
+                "min(received_at) AS first_seen",
+                "max(received_at) AS last_seen",
+                "max(seq) AS last_seq",
+            )
+        )
+    )
+
+
 def read_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelope of each well-formed webhook: its alert name, base title, body and tags."""
     webhooks = well_formed(Tables(spark, data_dir).deliveries, WEBHOOKS)

@@ -34,12 +34,8 @@ def deliveries_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) ->
     return versioned_writer(judge(raw, receivers), output_dir, write)
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream the feed through validation, and return the verdict on every delivery."""
-    tables = Tables(spark, data_dir)
-    receivers = receiver_categories(tables.store_rows, tables.categories)
-    output = Output(spark, output_dir, "stream_deliveries")
-    version = backfill(tables, partial(deliveries_writer, receivers=receivers), output)
+def read_verdicts(version: Version) -> DataFrame:
+    """The verdict on every delivery so far, with the numbers of alerts in the accepted ones."""
     accepted = version.read("accepted").selectExpr(
         "seq",
         "kind",
@@ -49,3 +45,11 @@ def stream_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     rejected = version.read("quarantine").select("seq", "kind", "verdict")
     return accepted.unionByName(rejected, allowMissingColumns=True)
+
+
+def stream_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the feed through validation, and return the verdict on every delivery."""
+    tables = Tables(spark, data_dir)
+    receivers = receiver_categories(tables.store_rows, tables.categories)
+    output = Output(spark, output_dir, "stream_deliveries")
+    return read_verdicts(backfill(tables, partial(deliveries_writer, receivers=receivers), output))

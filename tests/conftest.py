@@ -14,7 +14,8 @@ def spark():
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", overrides)

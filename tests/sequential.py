@@ -277,3 +277,18 @@ class Sequential:
             if bumped:
                 incident.update(bumped_at=delivery["received_at"], bump_no=before.get("bump_no", 0) + 1)
             self.bumps.append(incident | change | {"bumped": bumped, "refused_before": refused})
+
+
+def page_rank_by_hand(nodes, weights, iterations=20):
+    """Weighted PageRank, where `weights` maps (node, target) to the weight of that edge."""
+    outgoing = defaultdict(int)
+    for (node, _), weight in weights.items():
+        outgoing[node] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        stranded = sum(score for node, score in scores.items() if node not in outgoing)
+        received = dict.fromkeys(nodes, stranded / len(nodes))
+        for (node, target), weight in weights.items():
+            received[target] += scores[node] * weight / outgoing[node]
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    return scores

@@ -1,0 +1,89 @@
+"""Analyses that have no SQL statement, against brute force or within their error bounds."""
+
+from collections import defaultdict
+
+from alertloom.analytics.correlation import root_cause_rank
+from alertloom.analytics.durations import approx_duration_quantiles, estimate_quantiles
+from alertloom.analytics.volume import approx_distinct_targets, estimate_targets, sketch_targets
+from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.sequential import page_rank_by_hand, read_table
+
+RULE_EPISODES = """WITH e AS (
+    SELECT *, [token, alertname] AS rule FROM alerts JOIN incidents USING (incident_id)
+    WHERE token IS NOT NULL AND alertname IS NOT NULL)"""
+
+
+def test_root_cause_rank(spark, data_dir):
+    edges = f"""{RULE_EPISODES}
+        SELECT b.rule AS follower, a.rule AS leader, count(DISTINCT b.alert_id) AS weight
+        FROM e a JOIN e b USING (external_url)
+        WHERE a.rule != b.rule AND epoch_us(b.starts_at) - epoch_us(a.starts_at) BETWEEN 1 AND 300e6
+        GROUP BY ALL"""
+    weights = {
+        (tuple(edge["follower"]), tuple(edge["leader"])): edge["weight"]
+        for edge in run_sql(data_dir, edges).to_pylist()
+    }
+    rules = run_sql(data_dir, f"{RULE_EPISODES} SELECT DISTINCT rule FROM e")["rule"].to_pylist()
+    leaders = [leader for _, leader in weights]
+    expected = [
+        {"token": rule[0], "alertname": rule[1], "score": score, "followers": leaders.count(rule)}
+        for rule, score in page_rank_by_hand(list(map(tuple, rules)), weights).items()
+    ]
+    assert weights
+    assert_same_rows(root_cause_rank(spark, data_dir), expected)
+
+
+def test_distinct_targets(spark, data_dir):
+    exact = """
+        SELECT datacenter, date_trunc('week', starts_at AT TIME ZONE 'UTC')::DATE AS week_start,
+            count(*) AS episodes, count(DISTINCT (external_url, identifier)) AS targets
+        FROM alerts GROUP BY GROUPING SETS ((datacenter, week_start), (datacenter))"""
+    truth = {(r["datacenter"], r["week_start"]): r for r in run_sql(data_dir, exact).to_pylist()}
+    estimates = rows_of(approx_distinct_targets(spark, data_dir))
+    assert len(estimates) == len(truth)
+    for row in estimates:
+        true = truth[row["datacenter"], row["week_start"]]
+        assert row["episodes"] == true["episodes"]
+        assert abs(row["targets"] - true["targets"]) <= max(2, 0.05 * true["targets"])
+
+
+def test_sketches_stay_small_and_merge(spark):
+    alerts = spark.range(600_000).selectExpr(
+        "'east' AS datacenter",
+        "'source' AS external_url",
+        "string(id % 200000) AS identifier",
+        "timestamp_seconds(id DIV 200000 * 7 * 86400) AS starts_at",
+    )
+    sketches = sketch_targets(alerts)
+    assert sketches.selectExpr("max(length(sketch))").first()[0] < 20_000
+    assert [abs(r["targets"] / 200_000 - 1) < 0.05 for r in rows_of(estimate_targets(sketches))] == [True] * 4
+
+
+def assert_ranks_hold(estimates, durations):
+    assert {row["datacenter"] for row in estimates} == set(durations)
+    for row in estimates:
+        values = durations[row["datacenter"]]
+        assert row["timed"] == len(values)
+        for percent in (50, 90, 99):
+            estimate, share = row[f"p{percent}_seconds"], percent / 100
+            assert sum(v <= estimate for v in values) >= (share - 0.005) * len(values) - 1
+            assert sum(v < estimate for v in values) <= (share + 0.005) * len(values) + 1
+
+
+def test_duration_quantiles(spark, data_dir):
+    durations = defaultdict(list)
+    for row in read_table(data_dir, "alerts"):
+        if row["status"] == "resolved" and row["ends_at"] and row["ends_at"] >= row["starts_at"]:
+            durations[row["datacenter"]].append((row["ends_at"] - row["starts_at"]).total_seconds())
+    assert_ranks_hold(rows_of(approx_duration_quantiles(spark, data_dir)), durations)
+
+
+def test_duration_quantiles_of_many_episodes(spark):
+    alerts = spark.range(200_000).selectExpr(
+        "string(NULL) AS datacenter",
+        "'resolved' AS status",
+        "timestamp_seconds(0) AS starts_at",
+        "timestamp_seconds(id * id % 1000003) AS ends_at",
+    )
+    durations = {None: [n * n % 1_000_003 for n in range(200_000)]}
+    assert_ranks_hold(rows_of(estimate_quantiles(alerts)), durations)

@@ -6,7 +6,7 @@ from alertloom.functions.text import tag_set
 from alertloom.plans import history, processing
 from alertloom.sources.versions import Version
 from tests.compare import assert_same_rows
-from tests.sequential import Sequential
+from tests.sequential import Sequential, read_table
 from tests.sites import random_site
 
 WEBHOOKS = ("webhook", "control")
@@ -76,3 +76,29 @@ def test_splitting_hot_keys_changes_nothing(spark, tmp_path, tiny_slices):
     data_dir = random_site(tmp_path / "site", seed=2).write()
     version = processing.advance_state(spark, data_dir, str(tmp_path / "state"))
     assert_same_tables(version.read, Sequential(data_dir))
+
+
+def test_replay_alerts(spark, data_dir):
+    expected = Sequential(data_dir, WEBHOOKS, stored=False).alerts
+    assert_same_rows(history.replay_alerts(spark, data_dir), expected)
+
+
+def test_replay_with_snapshots(spark, data_dir):
+    arrivals = {row["seq"]: row["received_at"] for row in read_table(data_dir, "deliveries")}
+    episodes = Sequential(data_dir, stored=False).alerts
+    expected = [row | {"stale_at": arrivals.get(row["stale_seq"])} for row in episodes]
+    assert_same_rows(history.replay_with_snapshots(spark, data_dir), expected)
+
+
+def test_refresh_metadata(spark, data_dir):
+    def shown(row):
+        return row["title"], row["topic_body"] or "", row["tags"]
+
+    before = {row["incident_id"]: shown(row) for row in Sequential(data_dir, ()).incident_rows}
+    expected = [
+        row
+        for row in Sequential(data_dir).incident_rows
+        if row["incident_id"] in before and shown(row) != before[row["incident_id"]]
+    ]
+    assert expected
+    assert_same_rows(history.refresh_metadata(spark, data_dir).drop("body"), expected)
