@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.functions.status import ACTIVE
 from alertloom.lifecycle.changes import episode_writes, incident_changes
@@ -13,9 +14,10 @@ from alertloom.lifecycle.episodes import History, track_episodes
 from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.incidents import new_incidents, update_incidents
 from alertloom.lifecycle.revisions import gained_tags, revise, throttle
-from alertloom.lifecycle.routing import Routing, split_snapshots
+from alertloom.lifecycle.routing import HEADER, Routing, split_snapshots
 from alertloom.lifecycle.state import INCIDENT, Site, State
 from alertloom.lifecycle.sweeps import Sweeps, count_snapshots
+from alertloom.session import together
 from alertloom.sources.workspace import stage
 
 
@@ -30,12 +32,24 @@ class Replay:
     site: Site
     before: State | None = None
 
+    @classmethod
+    def of(cls, raw: DataFrame, site: Site, load: Callable[[], State] | None = None) -> Replay:
+        """Replay raw deliveries onto the state that `load` returns, or onto an empty site."""
+        spark = site.receivers.sparkSession
+        feed, before = together(spark, lambda: Feed.of(raw, site.receivers), load or (lambda: None))
+        return cls(feed, site, before)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.feed.judged.sparkSession
+
     @cached_property
     def routing(self) -> Routing:
-        deliveries = self.feed.accepted
         if self.feed.most_snapshots:
-            deliveries = split_snapshots(self._counted)
-        return Routing(stage(Routing.of(deliveries, self.before, self.feed.busiest).rows))
+            headers = split_snapshots(self._counted.drop("external_url"))
+        else:
+            headers = self.feed.accepted.select(*HEADER)
+        return Routing(stage(Routing.of(headers, self.before, self.feed.busiest).rows))
 
     @cached_property
     def history(self) -> History:
@@ -45,22 +59,23 @@ class Replay:
         if self.before:
             stored = self._stored_active("semi")
             at_most += self.before.alerts.where(ACTIVE).count()
-        history = track_episodes(
-            self.routing.observations, stored, sweeps, self.routing.closings, at_most
-        )
+        observations = self.routing.observations(self.feed.accepted)
+        history = track_episodes(observations, stored, sweeps, self.routing.closings, at_most)
         return History(history.steps, stage(history.episodes))
 
     @cached_property
     def unclosed(self) -> DataFrame:
         """The incidents that the feed can change, as they stood before it or were opened."""
-        opened = new_incidents(self.routing.openings, self.site)
+        openings = self.feed.accepted.join(self.routing.openings.select("seq", "prior"), "seq")
+        opened = stage(new_incidents(openings, self.site))
         return self.before.incidents.where("NOT closed").union(opened) if self.before else opened
 
     @cached_property
     def revisions(self) -> DataFrame:
-        changes = incident_changes(self._writes, self.routing.tenures)
+        tenures = self.routing.tenures
+        writes, unclosed = together(self.spark, lambda: self._writes, lambda: self.unclosed)
         webhooks = self.feed.accepted.where("kind = 'webhook'")
-        return stage(revise(changes, webhooks, self.unclosed, self.feed.count))
+        return stage(revise(incident_changes(writes, tenures), webhooks, unclosed, self.feed.count))
 
     @cached_property
     def gained_tags(self) -> DataFrame:
@@ -70,27 +85,28 @@ class Replay:
     def bumps(self) -> DataFrame:
         return throttle(self.revisions, self.unclosed, self.feed.count)
 
-    @cached_property
-    def after(self) -> State:
-        """The state after the last delivery. Ended episodes and closed incidents are not shuffled."""
-        alerts = self.history.alerts
-        incidents = update_incidents(
-            self.unclosed,
-            self.revisions,
-            self.gained_tags,
-            self.bumps,
-            self.routing.closings,
-            self.site.settings,
+    @property
+    def alerts(self) -> DataFrame:
+        """All episodes after the last delivery. Those that had ended before are not shuffled."""
+        if not self.before:
+            return self.history.alerts
+        frozen = self._stored_active("anti").drop("incident")
+        return self.before.alerts.where(f"NOT {ACTIVE}").union(frozen).union(self.history.alerts)
+
+    @property
+    def incidents(self) -> DataFrame:
+        """All incidents after the last delivery. Those that were closed before are not shuffled."""
+        revisions, closings = self.revisions, self.routing.closings
+        updated = update_incidents(
+            self.unclosed, revisions, self.gained_tags, self.bumps, closings, self.site.settings
         )
-        if self.before:
-            frozen = self._stored_active("anti").drop("incident")
-            alerts = self.before.alerts.where(f"NOT {ACTIVE}").union(frozen).union(alerts)
-            incidents = self.before.incidents.where("closed").union(incidents)
-        return State(alerts, incidents, self.routing.routes)
+        return self.before.incidents.where("closed").union(updated) if self.before else updated
 
     @cached_property
     def _counted(self) -> DataFrame:
-        return count_snapshots(self.feed.accepted, self.feed.busiest)
+        names = "array_distinct(alerts.alertname) AS names"
+        headers = self.feed.accepted.selectExpr(*HEADER, "external_url", names)
+        return count_snapshots(headers, self.feed.busiest)
 
     @cached_property
     def _writes(self) -> DataFrame:

@@ -11,6 +11,10 @@ from alertloom.functions import exprs
 from alertloom.functions.status import OPEN, ROUTE
 from alertloom.lifecycle.state import INCIDENT, State
 from alertloom.operators.timeline import HIGHEST, LOWEST, Timeline, following, previous
+from alertloom.sources.deliveries import flatten
+
+# What routing needs to know of a delivery.
+HEADER = [*ROUTE, "seq", "received_at", "kind", "status", "action"]
 
 # Whether the route has an open incident after a row; null for rows that leave it as it was.
 _LEAVES_OPEN = """CASE
@@ -61,17 +65,22 @@ class Routing:
         )
         return cls(timeline.rows.drop("leaves_open", "was_open", "status", "action"))
 
+    def observations(self, deliveries: DataFrame) -> DataFrame:
+        """The alerts of the routed `deliveries` that reached an open `incident`.
+
+        Alerts make up most of the feed, so they do not go through the routing but join it here.
+        """
+        counts = [name for name in self.rows.columns if name.startswith("snapshots_")]
+        reached = self.rows.where("incident IS NOT NULL").selectExpr(
+            "seq", "alertname AS route_name", "incident", *counts
+        )
+        return flatten(deliveries).join(reached, ["seq", "route_name"])
+
     @property
     def openings(self) -> DataFrame:
         """The webhooks that opened an incident."""
         return self.rows.where("opens")
 
-    @property
-    def observations(self) -> DataFrame:
-        """The alerts that reached an open incident, each with its delivery's columns."""
-        reached = self.rows.where("incident IS NOT NULL")
-        return reached.selectExpr("* EXCEPT (alertname, alerts)", "inline(alerts)")
-
     @property
     def closings(self) -> DataFrame:
         """Each `incident` that a close reached, with `closed_seq` and `closed_at` of the first."""
@@ -127,11 +136,7 @@ def _stored_events(events: DataFrame, state: State) -> DataFrame:
     return starts.unionByName(closes, allowMissingColumns=True)
 
 
-def split_snapshots(deliveries: DataFrame) -> DataFrame:
-    """Give each alert of a snapshot a row of its own, since each is routed by its own name."""
-    parts = "IF(kind = 'snapshot', transform(alerts, alert -> array(alert)), array(alerts))"
-    return (
-        deliveries.withColumn("alerts", F.explode(F.expr(parts)))
-        .withColumn("alertname", F.expr("coalesce(alertname, get(alerts, 0).alertname)"))
-        .where("alertname IS NOT NULL")
-    )
+def split_snapshots(headers: DataFrame) -> DataFrame:
+    """Repeat each snapshot for every one of its alerts' `names`, since each has its own route."""
+    names = "IF(kind = 'snapshot', array_compact(names), array(alertname))"
+    return headers.withColumn("alertname", F.explode(F.expr(names))).drop("names")

@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from alertloom.functions.status import ACTIVE
-from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.state import ALERT_COLUMNS, INCIDENT, Site, State
+from alertloom.session import together
 from alertloom.sources.versions import Draft, Version
 
 
@@ -20,30 +20,39 @@ def resume(
 
     Before the first version the state is `initial()`, or an empty site if that is None.
     """
-    last_seq = version.marks.get("last_seq")
-    feed = Feed.of(raw if last_seq is None else raw.where(f"seq > {last_seq}"), site.receivers)
-    if version.number:
-        return Replay(feed, site, State(*map(version.live, ("alerts", "incidents", "routes"))))
-    return Replay(feed, site, initial() if initial else None)
+    if "last_seq" in version.marks:
+        raw = raw.where(f"seq > {version.marks['last_seq']}")
+
+    def live_rows() -> State:
+        return State(version.live("alerts"), version.live("incidents"), version.live("routes"))
+
+    return Replay.of(raw, site, live_rows if version.number else initial)
 
 
 def write_replay(draft: Draft, replay: Replay) -> None:
-    """Write the state after a replay, its rejected deliveries and the last `seq` it has seen.
+    """Write the state after a replay, its rejected deliveries and the last `seq` it has seen."""
+    routes = replay.routing.routes
+    together(
+        replay.spark,
+        lambda: _write_incidents_and_alerts(draft, replay),
+        lambda: draft.replace("routes", routes),
+        lambda: draft.append("quarantine", replay.feed.rejected),
+    )
+    if replay.feed.count:
+        draft.mark(last_seq=replay.feed.last_seq)
 
-    Closed incidents and their episodes are settled. So is an ended episode of another incident,
-    unless its datacenter is still waiting for a revision to make it a tag.
+
+def _write_incidents_and_alerts(draft: Draft, replay: Replay) -> None:
+    """Settle what no later delivery needs: closed incidents, their episodes, and ended episodes.
+
+    An ended episode stays live while its datacenter waits for a revision to make it a tag.
     """
-    state = replay.after
-    draft.update("incidents", state.incidents.selectExpr("*", "closed AS settled"))
+    draft.update("incidents", replay.incidents.selectExpr("*", "closed AS settled"))
     unclosed = draft.so_far.live("incidents").selectExpr(INCIDENT, "tags", "true AS unclosed")
     untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
     alerts = (
-        state.alerts.selectExpr("*", INCIDENT)
+        replay.alerts.selectExpr("*", INCIDENT)
         .join(unclosed, "incident", "left")
         .selectExpr(*ALERT_COLUMNS, f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled")
     )
     draft.update("alerts", alerts)
-    draft.replace("routes", state.routes)
-    draft.append("quarantine", replay.feed.rejected)
-    if replay.feed.count:
-        draft.mark(last_seq=replay.feed.last_seq)

@@ -22,8 +22,8 @@ EXPIRES = f"unix_micros(starts_at) + {GRACE}"
 
 
 def count_snapshots(deliveries: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Add `snapshots_before` and `snapshots_through`: those of the source, around each delivery."""
-    return (
+    """Add how many snapshots the source had sent: `snapshots_before` and `snapshots_through`."""
+    return stage(
         Timeline.of(deliveries, ["external_url"], ["seq"], at_most)
         .scan(snapshots_through=running_sum("int(kind = 'snapshot')"))
         .derive(snapshots_before="snapshots_through - int(kind = 'snapshot')")
@@ -39,10 +39,8 @@ class Sweeps:
     """
 
     def __init__(self, counted: DataFrame, most_snapshots: int | None = None) -> None:
-        self._snapshots = stage(
-            counted.where("kind = 'snapshot'").selectExpr(
-                "external_url", "snapshots_before AS rank", "struct(seq, received_at, token) AS sweep"
-            )
+        self._snapshots = counted.where("kind = 'snapshot'").selectExpr(
+            "external_url", "snapshots_before AS rank", "struct(seq, received_at, token) AS sweep"
         )
         if most_snapshots is None:
             most_snapshots = self._snapshots.selectExpr("coalesce(max(rank) + 1, 0)").first()[0]

@@ -65,8 +65,9 @@ def assign_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
         return points.withColumn("cluster_no", F.lit(0))
 
     points = points.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    model = KMeans(k=clusters, seed=0, tol=0.01, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=0, tol=0.01, solver="row", predictionCol="cluster_no")
+    return k_means.fit(points).transform(points).drop("features")
 
 
 def cluster_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,8 @@ from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.incidents import assign
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.revisions import classify
-from alertloom.lifecycle.routing import Routing
-from alertloom.lifecycle.state import ALERT_COLUMNS, Site, State, stored_state
+from alertloom.lifecycle.routing import HEADER, Routing
+from alertloom.lifecycle.state import ALERT_COLUMNS, Site, stored_state
 from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, Depth, of_kinds, once, read_accepted
@@ -35,11 +35,13 @@ def firing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     last_closes = (
         feed.accepted.where("action = 'close'").groupBy(*ROUTE).agg(F.expr("max(seq) AS last_close"))
     )
-    current = feed.accepted.join(last_closes, ROUTE, "left").where(
-        "kind = 'webhook' AND (seq < last_close) IS NOT TRUE"
+    current = (
+        feed.accepted.join(last_closes, ROUTE, "left")
+        .where("kind = 'webhook' AND (seq < last_close) IS NOT TRUE")
+        .select(*HEADER, "category_id")
     )
     routing = Routing.of(current, at_most=feed.busiest)
-    episodes = track_episodes(routing.observations, at_most=feed.busiest).episodes
+    episodes = track_episodes(routing.observations(feed.accepted), at_most=feed.busiest).episodes
     summary = summarise_episodes(episodes, "incident")
     return routing.openings.join(summary.where("firing_count > 0"), "incident").selectExpr(
         "seq AS incident_seq",
@@ -95,8 +97,7 @@ def replay_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     A stale episode has no end. `stale_at` is the nearest thing to one: when it was found missing.
     """
     tables = Tables(spark, data_dir)
-    site = Site.of(tables)
-    episodes = Replay(Feed.of(tables.deliveries, site.receivers), site).history.episodes
+    episodes = Replay.of(tables.deliveries, Site.of(tables)).history.episodes
     return episodes.select("*", "incident.*").selectExpr(
         *ALERT_COLUMNS, "sweep.seq AS stale_seq", "sweep.received_at AS stale_at"
     )
@@ -110,12 +111,12 @@ def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     replay = _onto_stored(Tables(spark, data_dir))
 
-    def threads(state: State) -> DataFrame:
-        stored = state.incidents.where("incident_id IS NOT NULL")
+    def threads(incidents: DataFrame) -> DataFrame:
+        stored = incidents.where("incident_id IS NOT NULL")
         return stored.select("incident_id", "title", "body", tag_set("tags").alias("tags"))
 
-    after = threads(replay.after)
-    return after.join(threads(replay.before), after.columns, "anti")
+    after = threads(replay.incidents)
+    return after.join(threads(replay.before.incidents), after.columns, "anti")
 
 
 def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,15 +156,12 @@ def throttle_bumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _route_envelopes(tables: Tables, *carried: str) -> Routing:
     """Route webhooks and closes on an empty site, without their alerts."""
     deliveries = read_accepted(tables, WEBHOOKS_AND_CONTROLS)
-    columns = [*ROUTE, "seq", "received_at", "kind", "status", "action", *carried]
-    return Routing.of(once(deliveries.select(*columns)))
+    return Routing.of(once(deliveries.select(*HEADER, *carried)))
 
 
 def _onto_stored(tables: Tables) -> Replay:
-    site = Site.of(tables)
-    return Replay(Feed.of(tables.deliveries, site.receivers), site, stored_state(tables))
+    return Replay.of(tables.deliveries, Site.of(tables), lambda: stored_state(tables))
 
 
 def _webhooks_alone(tables: Tables) -> Replay:
-    site = Site.of(tables)
-    return Replay(Feed.of(of_kinds(tables.deliveries, WEBHOOKS_AND_CONTROLS), site.receivers), site)
+    return Replay.of(of_kinds(tables.deliveries, WEBHOOKS_AND_CONTROLS), Site.of(tables))

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.saved import resume, write_replay
 from alertloom.lifecycle.state import EPISODE_ID, Site, State, stored_state
+from alertloom.session import together
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import SNAPSHOTS, WEBHOOKS_AND_CONTROLS
 from alertloom.sources.tables import Tables
@@ -26,9 +26,7 @@ def process_webhooks(
     Writes `alerts`, `incidents`, `routes` and a `quarantine` of rejected deliveries.
     """
     tables = Tables(spark, data_dir)
-    site = Site.of(tables, settings)
-    feed = Feed.of(_other_than(tables.deliveries, SNAPSHOTS), site.receivers)
-    replay = Replay(feed, site, stored_state(tables, settings))
+    replay = _replay_without(SNAPSHOTS, tables, settings)
     return _save(replay, Output(spark, output_dir, "process_webhooks")).alerts
 
 
@@ -41,9 +39,7 @@ def resync_snapshots(
     the snapshot that retired it.
     """
     tables = Tables(spark, data_dir)
-    site = Site.of(tables, settings)
-    feed = Feed.of(_other_than(tables.deliveries, WEBHOOKS_AND_CONTROLS), site.receivers)
-    replay = Replay(feed, site, stored_state(tables, settings))
+    replay = _replay_without(WEBHOOKS_AND_CONTROLS, tables, settings)
     alerts = _save(replay, Output(spark, output_dir, "resync_snapshots")).alerts
 
     episode = f"struct({', '.join(EPISODE_ID)}) AS episode"
@@ -74,8 +70,7 @@ def rebuild_incidents(
     the same tables as `process_webhooks`.
     """
     tables = Tables(spark, data_dir)
-    site = Site.of(tables, settings)
-    replay = Replay(Feed.of(tables.deliveries, site.receivers), site)
+    replay = Replay.of(tables.deliveries, Site.of(tables, settings))
     return _save(replay, Output(spark, output_dir, "rebuild_incidents")).incidents.select(
         "incident_seq", "token", "alertname", "closed", "title", "topic_body", "tags", "bumped_at"
     )
@@ -123,11 +118,19 @@ def process_feed(
     return version.read("alerts")
 
 
-def _other_than(raw: DataFrame, kinds: Sequence[str]) -> DataFrame:
+def _replay_without(kinds: Sequence[str], tables: Tables, settings: Settings) -> Replay:
     """Leave out what another job handles. Unknown kinds stay, and end up in the quarantine."""
-    return raw.where(~F.col("kind").isin(*kinds) | F.isnull("kind"))
+    raw = tables.deliveries.where(~F.col("kind").isin(*kinds) | F.isnull("kind"))
+    return Replay.of(raw, Site.of(tables, settings), lambda: stored_state(tables, settings))
 
 
 def _save(replay: Replay, output: Output) -> State:
-    output.save("quarantine", replay.feed.rejected)
-    return State(**{name: output.save(name, rows) for name, rows in vars(replay.after).items()})
+    alerts = replay.alerts
+    *state, _ = together(
+        replay.spark,
+        lambda: output.save("alerts", alerts),
+        lambda: output.save("incidents", replay.incidents),
+        lambda: output.save("routes", replay.routing.routes),
+        lambda: output.save("quarantine", replay.feed.rejected),
+    )
+    return State(*state)

@@ -1,9 +1,12 @@
-"""A Spark session tuned for these jobs. Results do not depend on any of its settings."""
+"""The Spark session. Its settings only tune the jobs: no result depends on them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -29,3 +32,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that one fills the cores another leaves idle.
+
+    They keep the caller's job group. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -19,6 +19,7 @@ from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.saved import resume, write_replay
 from alertloom.lifecycle.state import Site, State, stored_state
 from alertloom.operators.timeline import LOWEST, Timeline, previous, running_sum
+from alertloom.session import together
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, of_kinds, once
 from alertloom.sources.tables import Tables
@@ -39,8 +40,11 @@ def lifecycle_writer(
 
     def write(batch: DataFrame, draft: Draft) -> None:
         last_seq = draft.base.marks.get("last_seq", LOWEST)
-        draft.append("set_aside", once(batch.where(f"seq <= {last_seq}")))
-        write_replay(draft, resume(draft.base, batch, site, initial))
+        together(
+            raw.sparkSession,
+            lambda: write_replay(draft, resume(draft.base, batch, site, initial)),
+            lambda: draft.append("set_aside", once(batch.where(f"seq <= {last_seq}"))),
+        )
 
     return versioned_writer(raw, output_dir, write)
 
