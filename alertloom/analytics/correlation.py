@@ -10,6 +10,7 @@ from alertloom.functions import exprs
 from alertloom.functions.status import ROUTE
 from alertloom.functions.times import MINUTE, time_bucket
 from alertloom.operators.graphs import connected_components, page_rank
+from alertloom.operators.lookups import lookup
 from alertloom.operators.pairs import join_in_tiles
 from alertloom.operators.sessions import sessionize
 from alertloom.operators.timeline import HIGHEST, LOWEST, Timeline, running_sum
@@ -35,11 +36,11 @@ def co_occurrences(alerts: DataFrame, incidents: DataFrame, width: int = 10 * MI
     )
     crowds = members.groupBy("slot").agg(F.expr("count(*) AS crowd"))
     profiles = (
-        members.join(crowds, "slot")
+        lookup(members, crowds, "slot")
         .groupBy("name")
         .agg(*exprs("count(*) AS slots", "max(struct(crowd, slot)) AS skipped"))
     )
-    pairing = stage(members.join(profiles, "name").where("slot != skipped.slot"))
+    pairing = stage(lookup(members, profiles, "name").where("slot != skipped.slot"))
     met = (
         join_in_tiles(pairing, pairing, ["slot"], "a.name < b.name")
         .groupBy(
@@ -55,7 +56,7 @@ def co_occurrences(alerts: DataFrame, incidents: DataFrame, width: int = 10 * MI
         .count()
     )
     return (
-        met.join(members.withColumn("also_shared", F.lit(1)), ["slot", "name"], "left")
+        lookup(met, members.withColumn("also_shared", F.lit(1)), ["slot", "name"], "left")
         .withColumn("together", F.expr("count + coalesce(also_shared, 0)"))
         .where("together >= 2")
         .selectExpr(
@@ -88,7 +89,7 @@ def group_outages(alerts: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
         .agg(F.expr("min(starts_at) AS first_start"))
     )
     leads = visits.groupBy(*run).agg(F.expr("min(incident_id) AS b"))
-    components = connected_components(visits.join(leads, run).selectExpr("incident_id AS a", "b"))
+    components = connected_components(lookup(visits, leads, run).selectExpr("incident_id AS a", "b"))
     members = (
         visits.groupBy("incident_id")
         .agg(F.expr("min(first_start) AS first_start"))
@@ -100,7 +101,7 @@ def group_outages(alerts: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
     )
     return (
         members.select("incident_id", "outage_id")
-        .join(outages, "outage_id")
+        .transform(lookup, outages, "outage_id")
         .select("incident_id", "outage_id", "incident_count", "first_start")
     )
 
@@ -168,8 +169,8 @@ def rank_causes(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     members = incident_rules(incidents).join(alerts.select("incident_id").distinct(), "incident_id")
     # The lowest incident id is a short and unique name for a rule.
     rules = stage(members.groupBy(*ROUTE).agg(F.expr("min(incident_id) AS rule")))
-    rule_ids = incident_rules(incidents).join(rules, ROUTE).select("incident_id", "rule")
-    edges = stage(follow_edges(alerts.join(rule_ids, "incident_id")))
+    rule_ids = incident_rules(incidents).transform(lookup, rules, ROUTE).select("incident_id", "rule")
+    edges = stage(follow_edges(lookup(alerts, rule_ids, "incident_id")))
     followers = edges.groupBy(F.expr("target AS node")).count()
     nodes = rules.withColumnRenamed("rule", "node")
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import DURATION, STALE, TIMED
 from alertloom.functions.times import SECOND, utc_date
+from alertloom.operators.lookups import lookup
 from alertloom.operators.quantiles import distribution, percentile
 from alertloom.sources.tables import Tables
 
@@ -18,7 +19,7 @@ QUANTILE_ACCURACY = 2000
 def resolution_times(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     """Exact duration statistics per alert name and month, beside the episodes without a duration."""
     group = ["alertname", "month_start"]
-    episodes = alerts.join(incidents.select("incident_id", "alertname"), "incident_id").withColumn(
+    episodes = lookup(alerts, incidents.select("incident_id", "alertname"), "incident_id").withColumn(
         "month_start", F.trunc(utc_date("starts_at"), "month")
     )
     micros = f"IF({TIMED}, unix_micros(ends_at) - unix_micros(starts_at), NULL)"

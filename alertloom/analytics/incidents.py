@@ -11,6 +11,7 @@ from alertloom.functions import exprs
 from alertloom.functions.status import FIRING, ROUTE
 from alertloom.functions.times import DAY, SECOND, each_day, seconds_between, utc_date
 from alertloom.operators.graphs import find_roots
+from alertloom.operators.lookups import lookup
 from alertloom.operators.quantiles import distribution, midpoint_median
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
@@ -135,7 +136,7 @@ def trace_chains(incidents: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS chain_size"))
         .join(incidents.selectExpr("incident_id AS root", "created_at"), "root")
     )
-    return placed.join(chains, "root").selectExpr(
+    return lookup(placed, chains, "root").selectExpr(
         "node AS incident_id",
         "root AS root_id",
         "int(depth) AS depth",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
+from alertloom.operators.lookups import lookup
 from alertloom.sources.deliveries import BOTH_FEEDS, Depth, flatten, once, well_formed
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import stage
@@ -14,7 +15,9 @@ from alertloom.sources.workspace import stage
 def profile_labels(observations: DataFrame) -> DataFrame:
     """Per alert name and label, how many observations carry it and with how many values."""
     counts = _count_labels(observations, "alertname")
-    totals = counts.where("label_name IS NULL").selectExpr("alertname AS name", "count AS total")
+    # In a struct, a null name joins like any other.
+    name = F.expr("struct(alertname) AS name")
+    totals = counts.where("label_name IS NULL").select(name, F.expr("count AS total"))
     return (
         counts.where("label_name != 'alertname'")
         .groupBy("alertname", "label_name")
@@ -25,7 +28,8 @@ def profile_labels(observations: DataFrame) -> DataFrame:
                 "min(struct(-count, label_value)).label_value AS top_value",
             )
         )
-        .join(totals, F.expr("alertname <=> name"))
+        .select("*", name)
+        .transform(lookup, totals, "name")
         .selectExpr(
             "alertname",
             "label_name",

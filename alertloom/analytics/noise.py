@@ -9,6 +9,7 @@ from alertloom.analytics.rules import incident_rules
 from alertloom.functions import exprs
 from alertloom.functions.status import DURATION, ROUTE, TIMED
 from alertloom.functions.times import HOUR, MINUTE
+from alertloom.operators.lookups import lookup
 from alertloom.operators.sessions import sessionize
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.tables import Tables
@@ -22,7 +23,7 @@ def find_flapping(
 ) -> DataFrame:
     """The alerts of a rule that start `min_starts` times within `window`, across incidents."""
     series = [*ROUTE, "external_url", "identifier"]
-    episodes = alerts.join(incident_rules(incidents), "incident_id")
+    episodes = lookup(alerts, incident_rules(incidents), "incident_id")
     # A start enters the window at its own time and leaves it just over one window later.
     edges = (
         episodes.selectExpr(*series, "unix_micros(starts_at) AS start")
@@ -75,7 +76,7 @@ def rank_rules(alerts: DataFrame, incidents: DataFrame, top: int = 5) -> DataFra
     return (
         rules.withColumn("noise_rank", rank)
         .where(f"noise_rank <= {top}")
-        .join(totals, "token")
+        .transform(lookup, totals, "token")
         .selectExpr(*ROUTE, "noise_rank", *counts, "episodes / all_episodes AS episode_share")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, OPEN, TIMED
 from alertloom.functions.times import DAY, HOUR, SECOND, epoch_micros, utc_date
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import Timeline, earlier_max, latest, previous, running_sum
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
@@ -29,7 +30,7 @@ def alerting_time(alerts: DataFrame, incidents: DataFrame, settings: Settings =
     END"""
     spans = (
         alerts.where(f"{TIMED} OR {ACTIVE}")
-        .join(incidents.where("token IS NOT NULL"), "incident_id")
+        .transform(lookup, incidents.where("token IS NOT NULL"), "incident_id")
         .groupBy("token", F.expr(f"greatest(unix_micros(starts_at), {period_start}) AS start"))
         .agg(F.expr(f"max({end}) AS stop"))
         .where("stop > start")
@@ -129,7 +130,7 @@ def surroundings(incidents: DataFrame, alerts: DataFrame, lookback: int = HOUR)
         .withColumnRenamed("id", "incident_id")
     )
     own = (
-        episodes.join(openings, ["incident_id", "datacenter"])
+        lookup(episodes, openings, ["incident_id", "datacenter"])
         .groupBy("incident_id")
         .agg(
             *exprs(

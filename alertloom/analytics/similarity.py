@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
+from alertloom.operators.lookups import lookup
 from alertloom.operators.pairs import join_in_tiles
 from alertloom.operators.timeline import Timeline, running_sum, total
 from alertloom.sources.tables import Tables
@@ -32,11 +33,11 @@ def find_similar(
         .distinct()
     )
     members = stage(_group_equal_sets(targets, min_targets))
-    elements = targets.join(members.where("incident_id = set_id"), "incident_id")
+    elements = lookup(targets, members.where("incident_id = set_id"), "incident_id")
     near = (
         _similar_sets(elements.select("set_id", "size", "target"), threshold)
-        .join(members.selectExpr("set_id AS set_a", "incident_id AS one"), "set_a")
-        .join(members.selectExpr("set_id AS set_b", "incident_id AS other"), "set_b")
+        .transform(lookup, members.selectExpr("set_id AS set_a", "incident_id AS one"), "set_a")
+        .transform(lookup, members.selectExpr("set_id AS set_b", "incident_id AS other"), "set_b")
         .selectExpr("least(one, other)", "greatest(one, other)", "shared", "similarity")
     )
     equal = join_in_tiles(members, members, ["set_id"], "a.incident_id < b.incident_id").selectExpr(
@@ -59,7 +60,7 @@ def _group_equal_sets(targets: DataFrame, min_targets: int) -> DataFrame:
         .where(f"size >= {min_targets}")
     )
     firsts = sets.groupBy("size", "fingerprint").agg(F.expr("min(incident_id) AS set_id"))
-    return sets.join(firsts, ["size", "fingerprint"]).drop("fingerprint")
+    return lookup(sets, firsts, ["size", "fingerprint"]).drop("fingerprint")
 
 
 def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
@@ -72,7 +73,7 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     # A target of one set alone sorts first and is shared with none, so it need not be ranked.
     common = elements.groupBy("target").agg(F.expr("count(*) AS sets")).where("sets > 1")
     ranked = stage(
-        Timeline.of(elements.join(common, "target"), ["set_id"], ["sets", "target"])
+        Timeline.of(lookup(elements, common, "target"), ["set_id"], ["sets", "target"])
         .scan(rank=running_sum("1"), ranks=total("1"))
         .rows.selectExpr("set_id", "size", "target", "ranks - rank + 1 AS remaining")
     )
@@ -84,7 +85,7 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     return (
-        candidates.join(ranked.selectExpr("set_id AS set_a", "target"), "set_a")
+        lookup(candidates, ranked.selectExpr("set_id AS set_a", "target"), "set_a")
         .join(ranked.selectExpr("set_id AS set_b", "target"), ["set_b", "target"])
         .groupBy("set_a", "set_b", "sizes")
         .agg(F.expr("count(*) AS shared"))

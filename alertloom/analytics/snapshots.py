@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import FIRING, ROUTE
 from alertloom.functions.times import SECOND
+from alertloom.operators.lookups import lookup
 from alertloom.operators.quantiles import distribution, percentile
 from alertloom.operators.timeline import Timeline, previous
 from alertloom.sources.deliveries import BOTH_FEEDS, SNAPSHOTS, flatten, once, read_accepted
@@ -71,7 +72,7 @@ def find_gaps(snapshots: DataFrame, factor: int = 3) -> DataFrame:
     )
     usual = distribution(gaps, _SENDER, "gap").groupBy(*_SENDER).agg(percentile(50).alias("usual"))
     return (
-        gaps.join(usual, _SENDER)
+        lookup(gaps, usual, _SENDER)
         .where(f"gap > {factor} * usual")
         .selectExpr(
             "seq",
@@ -113,7 +114,7 @@ def find_unannounced(deliveries: DataFrame) -> DataFrame:
     notifying = occurrences.where("announced").selectExpr(*ROUTE, "true AS notifies").distinct()
     return (
         occurrences.where("NOT announced")
-        .join(notifying, ROUTE, "left")
+        .transform(lookup, notifying, ROUTE, "left")
         .select(
             *occurrence,
             "snapshot_count",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import FIRING, ROUTE
 from alertloom.functions.times import SECOND, seconds_between, utc_date
+from alertloom.operators.lookups import lookup
 from alertloom.operators.quantiles import distribution, percentile
 from alertloom.operators.timeline import Timeline, following, previous, running_sum, total
 from alertloom.settings import DEFAULTS, Settings
@@ -98,7 +99,7 @@ def find_late_firings(webhooks: DataFrame) -> DataFrame:
     )
     return (
         observations.where(FIRING)
-        .join(resolutions, occurrence)
+        .transform(lookup, resolutions, occurrence)
         .where("seq > resolved_seq")
         .select(
             "seq",

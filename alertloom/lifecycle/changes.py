@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.lifecycle.episodes import KEY, History
 from alertloom.lifecycle.state import EPISODE_ID
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import LOWEST
 
 
@@ -74,7 +75,7 @@ def _writes_to_stored(history: History, itemised: bool) -> DataFrame:
         AND (status != 'firing' OR (details = stored.details AND stored.ends_at IS NULL))"""
     return (
         history.steps.where(f"episode.seq = {LOWEST} AND seq > {LOWEST} AND differs")
-        .join(targets, [*KEY, "follows_stored"])
+        .transform(lookup, targets, [*KEY, "follows_stored"])
         .where(f"seq <= last_seq AND NOT ({repeats_stored})")
         .selectExpr(
             "incident",
@@ -112,7 +113,7 @@ def incident_changes(writes: DataFrame, tenures: DataFrame) -> DataFrame:
     )
     revises = "IF(token IS NULL, NOT seq <=> incident.incident_seq, (seq < until_seq) IS TRUE)"
     return (
-        summed.join(tenures, ["token", "incident"], "left")
+        lookup(summed, tenures, ["token", "incident"], "left")
         .groupBy("incident", "seq", "received_at")
         .agg(
             *exprs(

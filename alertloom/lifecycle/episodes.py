@@ -23,6 +23,7 @@ from alertloom.functions.status import ACTIVE
 from alertloom.lifecycle.state import ALERT_COLUMNS, EPISODE_ID
 from alertloom.lifecycle.sweeps import EXPIRES, Sweeps
 from alertloom.operators.leases import grant_leases
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import (
     HIGHEST,
     LOWEST,
@@ -203,7 +204,7 @@ def _carry_over_runs(steps: DataFrame, sweeps: Sweeps, at_most: int | None) -> D
     held = grant_leases(timeline.derive(clock=f"coalesce(clock, {HIGHEST})"))
     return (
         steps.drop("opening")
-        .join(held.selectExpr(*KEY, "run", "holder AS episode", "cutoff"), [*KEY, "run"])
+        .transform(lookup, held.selectExpr(*KEY, "run", "holder AS episode", "cutoff"), [*KEY, "run"])
         .where("episode.seq <= seq")
         .withColumn("cutoff", F.expr("IF(ends_run, cutoff, NULL)"))
     )
@@ -279,7 +280,7 @@ def _retire(episodes: DataFrame, sweeps: Sweeps | None, closings: DataFrame | No
         episodes = sweeps.first_after_grace(episodes)
         retires = ACTIVE
         if closings is not None:
-            episodes = episodes.join(closings.select("incident", "closed_seq"), "incident", "left")
+            episodes = lookup(episodes, closings.select("incident", "closed_seq"), "incident", "left")
             retires += " AND (closed_seq IS NULL OR sweep.seq < closed_seq)"
         sweep = f"IF({retires}, sweep, NULL)"
     else:

@@ -15,6 +15,8 @@ from alertloom.functions.text import tag_set, with_firing_tag
 from alertloom.lifecycle.episodes import DETAILS, track_episodes
 from alertloom.lifecycle.state import stored_alerts
 from alertloom.lifecycle.sweeps import Sweeps
+from alertloom.sources.workspace import stage
+from alertloom.operators.lookups import lookup
 
 _STORED_INCIDENT = "struct(incident_id, bigint(NULL) AS incident_seq) AS incident"
 
@@ -39,12 +41,12 @@ def route_states(routes: DataFrame, incidents: DataFrame) -> DataFrame:
 def follow_routes(observations: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
     """Join each observation to the route of its token and `route_name`."""
     by_name = routes.withColumnRenamed("alertname", "route_name")
-    return observations.join(by_name, ["token", "route_name"], how)
+    return lookup(observations, by_name, ["token", "route_name"], how)
 
 
 def drop_closed(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Keep the rows whose incident is open. The history of all other incidents is frozen."""
-    return rows.join(incidents.where(OPEN), "incident_id", "semi")
+    return lookup(rows, incidents.where(OPEN), "incident_id", "semi")
 
 
 def merge_firing(alerts: DataFrame, observations: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def merge_firing(alerts: DataFrame, observations: DataFrame) -> DataFrame:
     """
     values = ["status", "ends_at", "description", *DETAILS]
     packed = f"struct({', '.join(values)})"
-    news = (
+    news = stage(
         observations.groupBy("seq", *ALERT_KEY)
         .agg(*exprs(f"min_by({packed}, pos) AS sent", "min_by(starts_at, pos) AS starts_at"))
         .where("sent.status = 'firing'")
@@ -67,7 +69,11 @@ def merge_firing(alerts: DataFrame, observations: DataFrame) -> DataFrame:
         WHEN sent != {packed} THEN 'updated'
         ELSE 'unchanged'
     END"""
-    merged = alerts.where(ACTIVE).join(news, ALERT_KEY, "full").withColumns(
+    # Spark cannot split a hot key in a full outer join, so this one is done in two halves.
+    active = alerts.where(ACTIVE)
+    unmatched = news.join(active.select(*ALERT_KEY).distinct(), ALERT_KEY, "anti")
+    matched = lookup(active, news, ALERT_KEY, "left")
+    merged = matched.unionByName(unmatched, allowMissingColumns=True).withColumns(
         {
             "outcome": F.expr(outcome),
             "starts_at": F.coalesce("starts_at", "first_start"),
@@ -106,7 +112,7 @@ def find_stale(
     episodes = track_episodes(listings.selectExpr("*", _STORED_INCIDENT), active, sweeps).episodes
     return (
         episodes.select("alert_id", "incident.incident_id", "stored.status", "sweep")
-        .join(incidents.select("incident_id", "token", "closed"), "incident_id", "left")
+        .transform(lookup, incidents.select("incident_id", "token", "closed"), "incident_id", "left")
         .withColumn("sweep", F.expr("IF(NOT closed, sweep, NULL)"))
         .selectExpr(
             "alert_id",

@@ -17,6 +17,7 @@ from alertloom.lifecycle.revisions import gained_tags, revise, throttle
 from alertloom.lifecycle.routing import HEADER, Routing, split_snapshots
 from alertloom.lifecycle.state import INCIDENT, Site, State
 from alertloom.lifecycle.sweeps import Sweeps, count_snapshots
+from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.workspace import stage
 
@@ -116,4 +117,4 @@ class Replay:
         """The stored active episodes that have ("semi") or lack ("anti") an unclosed incident."""
         unclosed = self.before.incidents.where("NOT closed").selectExpr(INCIDENT)
         active = self.before.alerts.where(ACTIVE).selectExpr(INCIDENT, "*")
-        return active.join(unclosed, "incident", join_type)
+        return lookup(active, unclosed, "incident", join_type)

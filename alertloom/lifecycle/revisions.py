@@ -10,6 +10,7 @@ from alertloom.functions.text import FIRING_TAG, render_title
 from alertloom.functions.times import MINUTE
 from alertloom.lifecycle.state import INCIDENT
 from alertloom.operators.leases import grant_leases
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import LOWEST, Timeline, latest, previous, running_sum
 
 # An incident is lifted in the list only if its last bump is longer ago than this.
@@ -81,7 +82,7 @@ def gained_tags(revisions: DataFrame, writes: DataFrame, alerts: DataFrame | Non
         )
         moves = moves.unionByName(held)
     datacenters = (
-        moves.join(revising.groupBy("incident").agg(F.expr("min(seq) AS first_seq")), "incident")
+        lookup(moves, revising.groupBy("incident").agg(F.expr("min(seq) AS first_seq")), "incident")
         .groupBy("incident", F.expr("greatest(seq, first_seq) AS seq"), "tag")
         .agg(F.expr("sum(episodes) AS episodes"))
         .where("episodes > 0")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import OPEN, ROUTE
 from alertloom.lifecycle.state import INCIDENT, State
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import HIGHEST, LOWEST, Timeline, following, previous
 from alertloom.sources.deliveries import flatten
 
@@ -127,7 +128,7 @@ def _stored_events(events: DataFrame, state: State) -> DataFrame:
     open_routes = routes.where("is_open").select(*ROUTE, "incident")
     closes = (
         events.where("kind = 'control'")
-        .join(open_routes, ROUTE)
+        .transform(lookup, open_routes, ROUTE)
         .groupBy("incident")
         .agg(*exprs("min(seq) AS seq", "min_by(received_at, seq) AS received_at"))
         .join(open_routes, "incident")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from alertloom.functions.status import ACTIVE
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.state import ALERT_COLUMNS, INCIDENT, Site, State
+from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.versions import Draft, Version
 
@@ -52,7 +53,7 @@ def _write_incidents_and_alerts(draft: Draft, replay: Replay) -> None:
     untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
     alerts = (
         replay.alerts.selectExpr("*", INCIDENT)
-        .join(unclosed, "incident", "left")
+        .transform(lookup, unclosed, "incident", "left")
         .selectExpr(*ALERT_COLUMNS, f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled")
     )
     draft.update("alerts", alerts)

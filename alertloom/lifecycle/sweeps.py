@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from alertloom.functions.times import MINUTE
+from alertloom.operators.lookups import lookup
 from alertloom.operators.ranges import RangeMaxima
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.workspace import stage
@@ -55,4 +56,4 @@ class Sweeps:
     def first_after_grace(self, episodes: DataFrame) -> DataFrame:
         """Add `sweep` (seq, received_at, token): the first later snapshot past the grace period."""
         located = self._arrivals.first_above(episodes, "snapshots_through", EXPIRES, "rank")
-        return located.join(self._snapshots, ["external_url", "rank"], "left").drop("rank")
+        return lookup(located, self._snapshots, ["external_url", "rank"], "left").drop("rank")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.models.features import SUBJECT
 from alertloom.models.quality import report_quality
+from alertloom.operators.lookups import lookup
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output
@@ -46,7 +47,7 @@ def suggest(incidents: DataFrame, model: DataFrame) -> DataFrame:
     """Each incident's actual group beside the suggestion of its most confident clue."""
     return (
         _with_clues(incidents)
-        .join(model, ["clue", "value"], "left")
+        .transform(lookup, model, ["clue", "value"], "left")
         .groupBy("incident_id", F.expr("assignee_group_id AS actual_group_id"))
         .agg(
             *exprs(

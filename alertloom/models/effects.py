@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
+from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import stage
 
 
@@ -38,7 +39,7 @@ def fit_effects(
         )
         model = model.union(effects.select(F.lit(name), name, "effect"))
         explained = F.expr("residual - examples * coalesce(effect, 0)")
-        cells = cells.join(effects, name, "left").withColumn("residual", explained).drop("effect")
+        cells = lookup(cells, effects, name, "left").withColumn("residual", explained).drop("effect")
     return model
 
 
@@ -48,7 +49,7 @@ def apply_effects(rows: DataFrame, model: DataFrame, features: Mapping[str, str]
     for name, sql in features.items():
         effects = model.where(f"feature = '{name}'").drop("feature")
         rows = (
-            rows.join(effects, F.expr(f"{sql} = value"), "left")
+            lookup(rows.withColumn("value", F.expr(sql)), effects, "value", "left")
             .withColumn("prediction", F.expr("prediction + coalesce(effect, 0)"))
             .drop("value", "effect")
         )

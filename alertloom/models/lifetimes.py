@@ -11,6 +11,7 @@ from alertloom.functions.times import seconds_between
 from alertloom.models.effects import apply_effects, fit_effects
 from alertloom.models.features import RULE, SYMPTOM
 from alertloom.models.quality import area_under_roc, report_quality
+from alertloom.operators.lookups import lookup
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output
@@ -31,7 +32,7 @@ def predict_transient_alerts(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "predict_transient_alerts")
     episodes = (
         tables.alerts.where(TIMED)
-        .join(tables.incidents.select("incident_id", *ROUTE), "incident_id", "left")
+        .transform(lookup, tables.incidents.select("incident_id", *ROUTE), "incident_id", "left")
         .withColumn("transient", F.expr(f"{DURATION} <= {SHORT_LIVED_SECONDS}"))
     )
     past = episodes.where(F.col("ends_at") < settings.train_until)

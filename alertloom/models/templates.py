@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.operators.lookups import lookup
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output, stage
 
@@ -57,7 +58,7 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
         .where(f"words - uses >= {MIN_CONTEXT}")
     )
     varying = contexts.groupBy("context").count().where(f"count >= {MIN_VARIANTS}")
-    slots = contexts.join(varying, "context").groupBy("shape_id").agg(F.expr("collect_set(t) AS slots"))
+    slots = lookup(contexts, varying, "context").groupBy("shape_id").agg(F.expr("collect_set(t) AS slots"))
     template = f"array_join(transform(tokens, t -> IF(array_contains(slots, t), '{WORD}', t)), '')"
     return split.join(slots, "shape_id", "left").selectExpr(*shapes.columns, f"{template} AS template")
 
@@ -85,4 +86,4 @@ def description_templates(
         F.expr("sum(episodes) AS episodes"), F.expr("min(example) AS example")
     )
     Output(spark, output_dir, "description_templates").save("templates", templates)
-    return shaped.join(learned, "shape_id", "left").select("alert_id", "template_id", "template")
+    return lookup(shaped, learned, "shape_id", "left").select("alert_id", "template_id", "template")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import stage
 
 # Joins per pass of `find_roots`; a pass multiplies the distance covered by one more than this.
@@ -28,7 +29,7 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
             return reached
         reached = reached.union(found)
         onward = links.selectExpr("node AS next", "next AS beyond")
-        links = stage(links.join(onward, "next").selectExpr("node", "beyond AS next"))
+        links = stage(lookup(links, onward, "next").selectExpr("node", "beyond AS next"))
 
 
 def find_roots(forest: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def find_roots(forest: DataFrame) -> DataFrame:
             "node AS root", "root AS higher", "depth AS further", "done AS arrived"
         )
         for _ in range(_HOPS_PER_PASS):
-            pending = pending.join(above, "root").selectExpr(
+            pending = lookup(pending, above, "root").selectExpr(
                 "node", "higher AS root", "depth + further AS depth", "arrived AS done"
             )
         pending = stage(pending)
@@ -76,7 +77,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
     return (
-        edges.join(lowest, "low", "left")
+        lookup(edges, lowest, "low", "left")
         .selectExpr("high", "coalesce(lowest, low) AS low")
         .distinct()
     )
@@ -86,7 +87,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.expr("min(low) AS lowest"))
     return (
-        edges.join(lowest, "high")
+        lookup(edges, lowest, "high")
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )
@@ -115,7 +116,7 @@ def page_rank(
     """
     outgoing = edges.groupBy("node").agg(F.expr("sum(weight) AS outgoing"))
     shares = stage(
-        edges.join(outgoing, "node").selectExpr(
+        lookup(edges, outgoing, "node").selectExpr(
             "node", "target", f"{damping}D * weight / outgoing AS share"
         )
     )
@@ -123,7 +124,7 @@ def page_rank(
     for first in range(1, iterations + 1, _STEPS_PER_PASS):
         fronts = []
         for step in range(first, min(first + _STEPS_PER_PASS, iterations + 1)):
-            arrived = front.join(shares, "node").groupBy("target").agg(F.expr("sum(mass * share)"))
+            arrived = lookup(front, shares, "node").groupBy("target").agg(F.expr("sum(mass * share)"))
             front = arrived.toDF("node", "mass").withColumn("step", F.lit(step))
             fronts.append(front)
         staged = stage(reduce(DataFrame.union, fronts))

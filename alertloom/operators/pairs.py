@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.operators.lookups import lookup
+
 TILE_ROWS = 1024
 
 
@@ -27,7 +29,7 @@ def join_in_tiles(
     def tiled(rows: DataFrame, name: str, other: str) -> DataFrame:
         return (
             rows.select(*group, F.struct(*rows.columns).alias(name))
-            .join(crowded, list(group), "left")
+            .transform(lookup, crowded, list(group), "left")
             .selectExpr(
                 *group,
                 name,

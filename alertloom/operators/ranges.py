@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
+from alertloom.operators.lookups import lookup
 
 PAGE_SIZE = 512
 
@@ -28,16 +29,16 @@ class RangeMaxima:
         self._key = key
         self._page_size = page_size
         self._levels: list[DataFrame] = []
-        level = entries.selectExpr(f"{key} AS _page_key", "rank", f"{value} AS value")
+        level = entries.selectExpr(key, "rank", f"{value} AS value")
         while not self._levels or page_size ** len(self._levels) < longest:
-            pages = level.groupBy("_page_key", F.expr(f"rank DIV {page_size} AS _page")).agg(
+            pages = level.groupBy(key, F.expr(f"rank DIV {page_size} AS _page")).agg(
                 *exprs(
                     "sort_array(collect_list(struct(rank, value))).value AS _values",
                     "max(value) AS highest",
                 )
             )
             self._levels.append(pages.drop("highest"))
-            level = pages.selectExpr("_page_key", "_page AS rank", "highest AS value")
+            level = pages.selectExpr(key, "_page AS rank", "highest AS value")
 
     def highest(self, questions: DataFrame, start: str, stop: str, name: str) -> DataFrame:
         """Add the highest value at ranks from `start` up to, not including, `stop`, or null."""
@@ -76,9 +77,6 @@ class RangeMaxima:
     def _consult(
         self, questions: DataFrame, level: int, page: str, name: str, answer: str
     ) -> DataFrame:
-        pages = self._levels[level]
-        return (
-            questions.join(pages, F.expr(f"{self._key} = _page_key AND {page} = _page"), "left")
-            .withColumn(name, F.expr(answer))
-            .drop(*pages.columns)
-        )
+        paged = questions.withColumn("_page", F.expr(page))
+        consulted = lookup(paged, self._levels[level], [self._key, "_page"], "left")
+        return consulted.withColumn(name, F.expr(answer)).select(*questions.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
 from alertloom.functions.times import time_bucket
+from alertloom.operators.lookups import lookup
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -37,4 +38,4 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap: int) -> D
         *exprs(f"min({time}) AS first_at", f"max({time}) AS last_at")
     )
     sessions = merge_spans(spans, keys, gap).select(*keys, "_bucket", "session")
-    return bucketed.join(sessions, [*keys, "_bucket"]).drop("_bucket")
+    return lookup(bucketed, sessions, [*keys, "_bucket"]).drop("_bucket")

@@ -220,10 +220,11 @@ def _cut_into_slices(rows: DataFrame, order: Sequence[str], slice_rows: int) ->
     if not most_cuts:
         return None
 
-    # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
-    rows = rows.join(cuts, "_hash", "left").selectExpr(
+    # There are about MAX_SLICES cuts at most, whatever the input, so they can be broadcast.
+    rows = rows.join(F.broadcast(cuts), "_hash", "left").selectExpr(
         *rows.columns, "_cuts", "_cuts IS NOT NULL AS _long", "0 AS _slice"
     )
+    # A binary search for the number of cuts passed, unrolled so that it stays in generated code.
     for stride in (2**power for power in reversed(range(most_cuts.bit_length()))):
         passed = f"get(_cuts, _slice + {stride - 1}) <= {position}"
         rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {stride}, 0)"))

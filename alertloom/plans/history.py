@@ -16,6 +16,7 @@ from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.revisions import classify
 from alertloom.lifecycle.routing import HEADER, Routing
 from alertloom.lifecycle.state import ALERT_COLUMNS, Site, stored_state
+from alertloom.operators.lookups import lookup
 from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, Depth, of_kinds, once, read_accepted
@@ -36,7 +37,7 @@ def firing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         feed.accepted.where("action = 'close'").groupBy(*ROUTE).agg(F.expr("max(seq) AS last_close"))
     )
     current = (
-        feed.accepted.join(last_closes, ROUTE, "left")
+        lookup(feed.accepted, last_closes, ROUTE, "left")
         .where("kind = 'webhook' AND (seq < last_close) IS NOT TRUE")
         .select(*HEADER, "category_id")
     )

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, ALERT_KEY, FIRING
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.legacy import backfill_links, repair_identifiers, unnest_histories
 from alertloom.sources.receivers import decode_receivers
@@ -96,7 +97,7 @@ def cascade_deletes(spark: SparkSession, data_dir: str, output_dir: str | None =
     # Joining with the few ids that are gone, not with all that exist, spares the wide rows a shuffle.
     gone = tables.alerts.select("incident_id").distinct().join(tables.incidents, "incident_id", "anti")
     gone = stage(gone)
-    episodes = tables.alerts.join(gone, "incident_id", "semi").selectExpr(
+    episodes = lookup(tables.alerts, gone, "incident_id", "semi").selectExpr(
         "'alert' AS entity",
         "bigint(NULL) AS row_id",
         "alert_id",
@@ -106,7 +107,7 @@ def cascade_deletes(spark: SparkSession, data_dir: str, output_dir: str | None =
     removed = output.save("removed", receivers.unionByName(episodes))
     removed_rows = removed.where("entity = 'receiver'")
     output.save("store_rows", tables.store_rows.join(removed_rows, "row_id", "anti"))
-    kept = tables.alerts.join(gone, "incident_id", "anti")
+    kept = lookup(tables.alerts, gone, "incident_id", "anti")
     output.save("alerts", kept.select(*tables.alerts.columns))
     return removed
 

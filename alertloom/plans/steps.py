@@ -10,6 +10,7 @@ from alertloom.lifecycle import merges
 from alertloom.lifecycle.incidents import new_incidents
 from alertloom.lifecycle.state import INCIDENT, Site, stored_state
 from alertloom.lifecycle.sweeps import Sweeps, count_snapshots
+from alertloom.operators.lookups import lookup
 from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import (
@@ -42,7 +43,7 @@ def route_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     return (
         once(read_accepted(tables, WEBHOOKS))
-        .join(_route_states(tables), ROUTE, "left")
+        .transform(lookup, _route_states(tables), ROUTE, "left")
         .selectExpr(
             "seq", *ROUTE, "incident_id AS routed_incident_id", f"{_WEBHOOK_DECISION} AS decision"
         )

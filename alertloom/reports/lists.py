@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, FIRING, OPEN, STALE
 from alertloom.functions.times import seconds_between
+from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.receivers import decode_receivers, decode_routes
@@ -105,7 +106,7 @@ def list_episodes(
         raise ValueError(f"selection must be one of {', '.join(SELECTIONS)}, not {selection!r}")
     return (
         alerts.where(SELECTIONS[selection])
-        .join(incidents.where(OPEN), "incident_id")
+        .transform(lookup, incidents.where(OPEN), "incident_id")
         .select(
             "alert_id",
             "incident_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import FIRING
 from alertloom.functions.text import render_body, render_title
+from alertloom.operators.lookups import lookup
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 
@@ -46,7 +47,7 @@ def with_predecessor(incidents: DataFrame) -> DataFrame:
     )
     # Incidents without a predecessor would all meet under the null key, so they bypass the join.
     successors = incidents.where("prev_incident_id IS NOT NULL")
-    return successors.join(linkable, "prev_incident_id", "left").unionByName(
+    return lookup(successors, linkable, "prev_incident_id", "left").unionByName(
         incidents.where("prev_incident_id IS NULL"), allowMissingColumns=True
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from alertloom.functions.documents import evaluate_once, read_objects
 from alertloom.functions.text import tag_set
 from alertloom.functions.times import parse_time
+from alertloom.operators.lookups import lookup, salted_lookup
 from alertloom.sources.receivers import receiver_categories
 from alertloom.sources.tables import Tables
 
@@ -151,11 +152,12 @@ def validate(decoded: DataFrame, receivers: DataFrame) -> DataFrame:
 
     `receivers` is the result of `receiver_categories`.
     """
-    return (
-        decoded.join(receivers.withColumn("registered", F.lit(True)), "token", "left")
-        .withColumn("reason", F.expr(_REASON))
-        .drop("registered", "defect")
-    )
+    registered = receivers.withColumn("registered", F.lit(True))
+    if decoded.isStreaming:
+        addressed = salted_lookup(decoded, registered, "token", "left", salt="seq")
+    else:
+        addressed = lookup(decoded, registered, "token", "left")
+    return addressed.withColumn("reason", F.expr(_REASON)).drop("registered", "defect")
 
 
 def once(deliveries: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from alertloom.functions.documents import read_objects
 from alertloom.functions.status import ALERT_KEY, OPEN
 from alertloom.functions.times import parse_time
+from alertloom.operators.lookups import lookup
 
 HISTORY_FIELD = "alert_history"
 VERSION_FIELD = "alert_history_version"
@@ -41,7 +42,7 @@ def unnest_histories(fields: DataFrame, incidents: DataFrame) -> DataFrame:
         .distinct()
     )
     kept = incidents.join(structured, "incident_id", "left").where(f"structured OR {OPEN}")
-    histories = fields.where(f"field_name = '{HISTORY_FIELD}'").join(kept, "incident_id", "semi")
+    histories = fields.where(f"field_name = '{HISTORY_FIELD}'").transform(lookup, kept, "incident_id", "semi")
     elements = (
         read_objects(histories, history=("field_value", _HISTORY))
         .where("NOT array_size(history.alerts) <=> 0")
