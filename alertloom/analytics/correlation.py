@@ -89,11 +89,11 @@ def group_outages(alerts: DataFrame, gap: int = 5 * MINUTE) -> DataFrame:
         .agg(F.expr("min(starts_at) AS first_start"))
     )
     leads = visits.groupBy(*run).agg(F.expr("min(incident_id) AS b"))
-    components = connected_components(lookup(visits, leads, run).selectExpr("incident_id AS a", "b"))
+    links = lookup(visits, leads, run).selectExpr("incident_id AS a", "b")
     members = (
         visits.groupBy("incident_id")
         .agg(F.expr("min(first_start) AS first_start"))
-        .join(components, F.expr("incident_id = node"), "left")
+        .join(connected_components(links), F.expr("incident_id = node"), "left")
         .withColumn("outage_id", F.coalesce("component", "incident_id"))
     )
     outages = members.groupBy("outage_id").agg(
@@ -123,7 +123,9 @@ def follow_edges(episodes: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
     starts = stage(
         episodes.groupBy("rule", "external_url", "starts_at")
         .agg(F.expr("count(*) AS episodes"))
-        .withColumns({"time": F.unix_micros("starts_at"), "bucket": time_bucket("starts_at", within)})
+        .withColumns(
+            {"time": F.unix_micros("starts_at"), "bucket": time_bucket("starts_at", within)}
+        )
         .drop("starts_at")
     )
     cells = starts.groupBy(*slot, "rule").agg(
@@ -169,7 +171,7 @@ def rank_causes(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
     members = incident_rules(incidents).join(alerts.select("incident_id").distinct(), "incident_id")
     # The lowest incident id is a short and unique name for a rule.
     rules = stage(members.groupBy(*ROUTE).agg(F.expr("min(incident_id) AS rule")))
-    rule_ids = incident_rules(incidents).transform(lookup, rules, ROUTE).select("incident_id", "rule")
+    rule_ids = lookup(incident_rules(incidents), rules, ROUTE).select("incident_id", "rule")
     edges = stage(follow_edges(lookup(alerts, rule_ids, "incident_id")))
     followers = edges.groupBy(F.expr("target AS node")).count()
     nodes = rules.withColumnRenamed("rule", "node")

@@ -7,7 +7,8 @@ WITH spans AS (
 ),
 edges AS (
     SELECT token, midnight::DATE AS alert_date,
-        unnest([greatest(utc_start, midnight), least(utc_end, midnight + INTERVAL 1 DAY)]) AS moment,
+        unnest([greatest(utc_start, midnight), least(utc_end, midnight + INTERVAL 1 DAY)])
+            AS moment,
         unnest([1, -1]) AS change
     FROM spans
     JOIN range(TIMESTAMP '2026-01-01', TIMESTAMP '2026-07-01', INTERVAL 1 DAY) AS days (midnight)

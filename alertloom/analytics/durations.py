@@ -17,11 +17,10 @@ QUANTILE_ACCURACY = 2000
 
 
 def resolution_times(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Exact duration statistics per alert name and month, beside the episodes without a duration."""
+    """Exact duration statistics per alert name and month, and counts of all episodes."""
     group = ["alertname", "month_start"]
-    episodes = lookup(alerts, incidents.select("incident_id", "alertname"), "incident_id").withColumn(
-        "month_start", F.trunc(utc_date("starts_at"), "month")
-    )
+    dated = alerts.withColumn("month_start", F.trunc(utc_date("starts_at"), "month"))
+    episodes = lookup(dated, incidents.select("incident_id", "alertname"), "incident_id")
     micros = f"IF({TIMED}, unix_micros(ends_at) - unix_micros(starts_at), NULL)"
     return (
         distribution(episodes, group, micros, f"count_if({STALE}) AS stale")
@@ -53,7 +52,11 @@ def estimate_quantiles(alerts: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         .groupBy("datacenter")
         .agg(*exprs("count(*) AS timed", quantiles))
         .selectExpr(
-            "datacenter", "timed", "q[0] AS p50_seconds", "q[1] AS p90_seconds", "q[2] AS p99_seconds"
+            "datacenter",
+            "timed",
+            "q[0] AS p50_seconds",
+            "q[1] AS p90_seconds",
+            "q[2] AS p99_seconds",
         )
     )
 

@@ -1,7 +1,8 @@
 SELECT category_id, report_date,
     count(*) FILTER (opened_on = report_date) AS opened_count,
     count(*) FILTER (closed_on = report_date) AS closed_count,
-    count(*) FILTER (opened_on <= report_date AND coalesce(closed_on > report_date, true)) AS backlog
+    count(*) FILTER (opened_on <= report_date AND coalesce(closed_on > report_date, true))
+        AS backlog
 FROM (
     SELECT category_id, midnight::DATE AS report_date
     FROM categories,

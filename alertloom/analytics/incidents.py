@@ -47,7 +47,11 @@ def workloads(
         "firing_alerts": F.sum("firing"),
         "median_close_seconds": midpoint_median() / SECOND,
     }
-    kind = "CASE WHEN user_id IS NOT NULL THEN 'user' WHEN group_id IS NOT NULL THEN 'group' ELSE 'none' END"
+    kind = """CASE
+        WHEN user_id IS NOT NULL THEN 'user'
+        WHEN group_id IS NOT NULL THEN 'group'
+        ELSE 'none'
+    END"""
     return (
         closing_times.groupBy(*assignee)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
@@ -74,11 +78,11 @@ def recurrences(incidents: DataFrame) -> DataFrame:
         "incident_id AS closed_id", "closed_at AS prev_closed_at"
     )
     # Falling back on the incident's own id spreads those without a predecessor over the join.
-    lookup = F.expr("coalesce(prev_incident_id, incident_id) = closed_id")
+    same_id = F.expr("coalesce(prev_incident_id, incident_id) = closed_id")
     recurs = F.expr("closed_id != incident_id AND prev_closed_at <= created_at")
     return (
         incidents.dropna(subset=ROUTE)
-        .join(closings, lookup & recurs, "left")
+        .join(closings, same_id & recurs, "left")
         .withColumn("gap", seconds_between("prev_closed_at", "created_at"))
         .groupBy(*ROUTE)
         .agg(
@@ -98,7 +102,9 @@ def incident_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrences(Tables(spark, data_dir).incidents)
 
 
-def daily_backlog(incidents: DataFrame, categories: DataFrame, first: date, last: date) -> DataFrame:
+def daily_backlog(
+    incidents: DataFrame, categories: DataFrame, first: date, last: date
+) -> DataFrame:
     """Each category's openings, closings and remaining backlog on every day of a period."""
     # All that happened before the period is booked on its eve.
     eve = first - timedelta(days=1)
@@ -106,7 +112,10 @@ def daily_backlog(incidents: DataFrame, categories: DataFrame, first: date, last
     closed_on = F.when(F.col("closed"), F.greatest(opened_on, utc_date("closed_at")))
     movements = (
         incidents.where("deleted_at IS NULL")
-        .select("category_id", F.posexplode(F.array(opened_on, closed_on)).alias("closes", "report_date"))
+        .select(
+            "category_id",
+            F.posexplode(F.array(opened_on, closed_on)).alias("closes", "report_date"),
+        )
         .groupBy("category_id", "report_date")
         .agg(*exprs("sum(1 - closes) AS opened_count", "sum(closes) AS closed_count"))
     )
@@ -120,7 +129,9 @@ def daily_backlog(incidents: DataFrame, categories: DataFrame, first: date, last
     )
 
 
-def incident_backlog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def incident_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track the number of open incidents per category, day by day."""
     tables = Tables(spark, data_dir)
     return daily_backlog(tables.incidents, tables.categories, settings.first_day, settings.last_day)
@@ -130,7 +141,8 @@ def trace_chains(incidents: DataFrame) -> DataFrame:
     """Each incident's first ancestor and depth. Only links to existing, lower ids count."""
     parents = incidents.selectExpr("incident_id AS parent")
     link = F.expr("coalesce(prev_incident_id, incident_id) = parent AND parent < incident_id")
-    placed = find_roots(incidents.join(parents, link, "left").selectExpr("incident_id AS node", "parent"))
+    forest = incidents.join(parents, link, "left").selectExpr("incident_id AS node", "parent")
+    placed = find_roots(forest)
     chains = (
         placed.groupBy("root")
         .agg(F.expr("count(*) AS chain_size"))

@@ -72,7 +72,7 @@ def _labelled_observations(tables: Tables) -> DataFrame:
 
 
 def _count_labels(observations: DataFrame, *by: str) -> DataFrame:
-    """Count each (label_name, label_value). A null name counts the observations in the same pass."""
+    """Count each (label_name, label_value). The row with a null name counts the observations."""
     present = "filter(map_entries(labels), label -> label.value IS NOT NULL)"
     entries = f"inline(array_append({present}, NULL)) AS (label_name, label_value)"
     return stage(

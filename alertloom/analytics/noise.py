@@ -82,7 +82,7 @@ def rank_rules(alerts: DataFrame, incidents: DataFrame, top: int = 5) -> DataFra
 
 
 def noisiest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each receiver's five noisiest rules, with how often they were silenced or short-lived."""
+    """Rank each receiver's five noisiest rules, and count silenced and short-lived alerts."""
     tables = Tables(spark, data_dir)
     return rank_rules(tables.alerts, tables.incidents)
 

@@ -17,7 +17,9 @@ from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import stage
 
 
-def alerting_time(alerts: DataFrame, incidents: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def alerting_time(
+    alerts: DataFrame, incidents: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per receiver and day, the time covered by at least one episode, and in how many stretches.
 
     Timed episodes cover their duration, and active ones of open incidents run until `as_of`.
@@ -56,7 +58,9 @@ def alerting_time(alerts: DataFrame, incidents: DataFrame, settings: Settings =
     )
 
 
-def daily_alerting_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_alerting_time(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure how much of each day a receiver had at least one alert going."""
     tables = Tables(spark, data_dir)
     return alerting_time(tables.alerts, tables.incidents, settings)
@@ -117,15 +121,18 @@ def surroundings(incidents: DataFrame, alerts: DataFrame, lookback: int = HOUR)
             start + {lookback + 1}, 0, -1, NULL) AS (time, running, recent, started)""",
     ).where("time IS NOT NULL")
     probes = openings.selectExpr("datacenter", "incident_id AS id", "1 AS is_opening", "time")
+    # If the last start is the incident's own, the one before that incident's streak counts.
+    handover = "IF(started.incident_id != last.incident_id, last.alert_id, NULL)"
     seen = (
         Timeline.of(
             events.unionByName(probes, allowMissingColumns=True),
             ["datacenter"],
             ["time", "is_opening", "id"],
         )
-        .scan(running=running_sum("running"), recent=running_sum("recent"), last=previous("started"))
-        # If the last start is the incident's own, the one before that incident's streak counts.
-        .scan(before_streak=latest("IF(started.incident_id != last.incident_id, last.alert_id, NULL)"))
+        .scan(
+            running=running_sum("running"), recent=running_sum("recent"), last=previous("started")
+        )
+        .scan(before_streak=latest(handover))
         .rows.where("is_opening = 1")
         .withColumnRenamed("id", "incident_id")
     )

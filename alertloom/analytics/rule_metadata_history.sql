@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, [topic_title, topic_body, topic_tags] AS notes,
-        notes IS DISTINCT FROM lag(notes) OVER (PARTITION BY token, alertname ORDER BY seq) AS is_new
+        notes IS DISTINCT FROM lag(notes) OVER (PARTITION BY token, alertname ORDER BY seq)
+            AS is_new
     FROM accepted WHERE kind = 'webhook'
 ),
 numbered AS (

@@ -47,7 +47,7 @@ def find_similar(
 
 
 def similar_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find incidents that hit nearly the same targets, so that responders can reuse earlier work."""
+    """Find incidents that hit nearly the same targets, so that earlier work can be reused."""
     return find_similar(Tables(spark, data_dir).alerts)
 
 

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT seq, external_url, lag(seq) OVER (PARTITION BY token, external_url ORDER BY seq) AS prev_seq
+    SELECT seq, external_url,
+        lag(seq) OVER (PARTITION BY token, external_url ORDER BY seq) AS prev_seq
     FROM accepted WHERE kind = 'snapshot'
     QUALIFY prev_seq IS NOT NULL
 ),

@@ -20,8 +20,8 @@ _SENDER = ["token", "external_url"]
 
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     """The alerts that appeared, vanished or changed status since a sender's previous snapshot."""
-    listing = "transform(alerts, a -> struct(a.pos, a.alertname, a.identifier, a.status)) AS listing"
-    listings = once(snapshots.selectExpr(*_SENDER, "seq", listing))
+    listing = "transform(alerts, a -> struct(a.pos, a.alertname, a.identifier, a.status))"
+    listings = once(snapshots.selectExpr(*_SENDER, "seq", f"{listing} AS listing"))
     entries = (
         Timeline.of(listings, _SENDER, ["seq"])
         .scan(prev_seq=previous("seq"), prev_listing=previous("listing"))
@@ -99,7 +99,9 @@ def find_unannounced(deliveries: DataFrame) -> DataFrame:
     sightings = (
         flatten(deliveries)
         .where(f"alertname IS NOT NULL AND (kind = 'webhook' OR {FIRING})")
-        .selectExpr(*occurrence, "kind", "received_at", "IF(kind = 'snapshot', seq, NULL) AS snapshot")
+        .selectExpr(
+            *occurrence, "kind", "received_at", "IF(kind = 'snapshot', seq, NULL) AS snapshot"
+        )
     )
     occurrences = stage(
         sightings.groupBy(*occurrence).agg(

@@ -64,7 +64,8 @@ def daily_volume(alerts: DataFrame, first: date, last: date) -> DataFrame:
     )
     in_period = F.when(F.col("day").between(first, last), F.struct("day", "count"))
     calendars = counts.groupBy("datacenter").agg(
-        F.min("day").alias("first_seen"), F.map_from_entries(F.collect_list(in_period)).alias("by_day")
+        F.min("day").alias("first_seen"),
+        F.map_from_entries(F.collect_list(in_period)).alias("by_day"),
     )
     return calendars.withColumn("alert_date", each_day(first, last)).selectExpr(
         "datacenter", "first_seen", "alert_date", "coalesce(by_day[alert_date], 0) AS episodes"
@@ -79,13 +80,15 @@ def flag_anomalies(
     deviations: int = 3,
     min_episodes: int = 5,
 ) -> DataFrame:
-    """Compare each datacenter's day with the days before it. The first ones only serve as baseline."""
+    """Compare each datacenter's day with the days before it. The first are only baseline."""
     before = Window.partitionBy("datacenter").orderBy("alert_date").rowsBetween(-baseline_days, -1)
     exact = F.col("episodes").cast("decimal(14, 0)")
     # Multiplied by the number of days, the test needs no division or root and so has no rounding.
     return (
         daily_volume(alerts, first, last)
-        .withColumns({"sum": F.sum(exact).over(before), "squares": F.sum(exact * exact).over(before)})
+        .withColumns(
+            {"sum": F.sum(exact).over(before), "squares": F.sum(exact * exact).over(before)}
+        )
         .where(F.col("alert_date") >= first + timedelta(days=baseline_days))
         .selectExpr(
             "*",
@@ -104,13 +107,15 @@ def flag_anomalies(
     )
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def volume_anomalies(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Flag the days on which a datacenter raised far more alerts than in the four weeks before."""
     return flag_anomalies(Tables(spark, data_dir).alerts, settings.first_day, settings.last_day)
 
 
 def sketch_targets(alerts: DataFrame) -> DataFrame:
-    """Per datacenter and week, the `episodes` and a `sketch` of their (source, identifier) pairs."""
+    """Per datacenter and week, the `episodes` and a `sketch` of their (source, identifier)."""
     sketch = f"hll_sketch_agg(xxhash64(external_url, identifier), {SKETCH_PRECISION}) AS sketch"
     return alerts.groupBy("datacenter", utc_week("starts_at").alias("week_start")).agg(
         *exprs("count(*) AS episodes", sketch)

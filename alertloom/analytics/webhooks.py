@@ -14,7 +14,14 @@ from alertloom.operators.lookups import lookup
 from alertloom.operators.quantiles import distribution, percentile
 from alertloom.operators.timeline import Timeline, following, previous, running_sum, total
 from alertloom.settings import DEFAULTS, Settings
-from alertloom.sources.deliveries import WEBHOOKS, accepted, flatten, once, read_accepted, well_formed
+from alertloom.sources.deliveries import (
+    WEBHOOKS,
+    accepted,
+    flatten,
+    once,
+    read_accepted,
+    well_formed,
+)
 from alertloom.sources.receivers import receiver_categories
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import stage
@@ -35,8 +42,9 @@ def measure_lag(webhooks: DataFrame, since: datetime) -> DataFrame:
         .groupBy("external_url", "route_name", "identifier", "starts_at")
         .agg(F.expr("min(received_at) AS notified_at"))
     )
+    lag = "unix_micros(notified_at) - unix_micros(starts_at)"
     return (
-        distribution(occurrences, ["external_url"], "unix_micros(notified_at) - unix_micros(starts_at)")
+        distribution(occurrences, ["external_url"], lag)
         .groupBy("external_url")
         .agg(
             *exprs("sum(frequency) AS occurrences", "sum(IF(value < 0, frequency, 0)) AS early"),
@@ -47,7 +55,9 @@ def measure_lag(webhooks: DataFrame, since: datetime) -> DataFrame:
     )
 
 
-def notification_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def notification_lag(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Measure per source how long it takes from an alert's start to its first notification."""
     return measure_lag(well_formed(Tables(spark, data_dir).deliveries, WEBHOOKS), settings.as_of)
 
@@ -57,7 +67,9 @@ def count_repeats(raw: DataFrame, receivers: DataFrame) -> DataFrame:
 
     Bodies are compared by their SHA-256 digest, so they are not shuffled.
     """
-    measured = raw.selectExpr("*", "unhex(sha2(body, 256)) AS digest", "octet_length(body) AS bytes")
+    measured = raw.selectExpr(
+        "*", "unhex(sha2(body, 256)) AS digest", "octet_length(body) AS bytes"
+    )
     webhooks = accepted(measured, receivers, WEBHOOKS)
     copies = once(webhooks.select("token", "digest", "seq", "received_at", "bytes"))
     return (
@@ -80,7 +92,8 @@ def count_repeats(raw: DataFrame, receivers: DataFrame) -> DataFrame:
 def repeated_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each receiver's daily traffic is reminders and retries."""
     tables = Tables(spark, data_dir)
-    return count_repeats(tables.deliveries, receiver_categories(tables.store_rows, tables.categories))
+    receivers = receiver_categories(tables.store_rows, tables.categories)
+    return count_repeats(tables.deliveries, receivers)
 
 
 def find_late_firings(webhooks: DataFrame) -> DataFrame:
@@ -112,15 +125,16 @@ def find_late_firings(webhooks: DataFrame) -> DataFrame:
 
 
 def late_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find firing notifications that arrive after the resolution, and so reopen an alert by mistake."""
+    """Find firing notifications that arrive after the resolution and reopen an alert."""
     return find_late_firings(read_accepted(Tables(spark, data_dir), WEBHOOKS))
 
 
 def version_annotations(webhooks: DataFrame) -> DataFrame:
     """One version per run of a rule's webhooks with the same title, body and tag annotations."""
     annotations = "struct(topic_title, topic_body, topic_tags) AS annotations"
+    sent = once(webhooks.selectExpr(*ROUTE, "seq", "received_at", annotations))
     versions = (
-        Timeline.of(once(webhooks.selectExpr(*ROUTE, "seq", "received_at", annotations)), ROUTE, ["seq"])
+        Timeline.of(sent, ROUTE, ["seq"])
         .scan(before=previous("annotations"), number=running_sum("1"), webhooks=total("1"))
         .where("NOT annotations <=> before")
         .scan(version_no=running_sum("1"), successor=following("struct(seq, number)"))

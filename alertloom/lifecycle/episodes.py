@@ -202,9 +202,9 @@ def _carry_over_runs(steps: DataFrame, sweeps: Sweeps, at_most: int | None) -> D
     )
     timeline = Timeline.of(runs, KEY, ["run"], at_most).scan(clock=previous("cutoff"))
     held = grant_leases(timeline.derive(clock=f"coalesce(clock, {HIGHEST})"))
+    outcomes = held.selectExpr(*KEY, "run", "holder AS episode", "cutoff")
     return (
-        steps.drop("opening")
-        .transform(lookup, held.selectExpr(*KEY, "run", "holder AS episode", "cutoff"), [*KEY, "run"])
+        lookup(steps.drop("opening"), outcomes, [*KEY, "run"])
         .where("episode.seq <= seq")
         .withColumn("cutoff", F.expr("IF(ends_run, cutoff, NULL)"))
     )
@@ -280,7 +280,7 @@ def _retire(episodes: DataFrame, sweeps: Sweeps | None, closings: DataFrame | No
         episodes = sweeps.first_after_grace(episodes)
         retires = ACTIVE
         if closings is not None:
-            episodes = lookup(episodes, closings.select("incident", "closed_seq"), "incident", "left")
+            episodes = lookup(episodes, closings.drop("closed_at"), "incident", "left")
             retires += " AND (closed_seq IS NULL OR sweep.seq < closed_seq)"
         sweep = f"IF({retires}, sweep, NULL)"
     else:

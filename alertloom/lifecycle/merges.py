@@ -15,8 +15,8 @@ from alertloom.functions.text import tag_set, with_firing_tag
 from alertloom.lifecycle.episodes import DETAILS, track_episodes
 from alertloom.lifecycle.state import stored_alerts
 from alertloom.lifecycle.sweeps import Sweeps
-from alertloom.sources.workspace import stage
 from alertloom.operators.lookups import lookup
+from alertloom.sources.workspace import stage
 
 _STORED_INCIDENT = "struct(incident_id, bigint(NULL) AS incident_seq) AS incident"
 
@@ -85,13 +85,15 @@ def merge_firing(alerts: DataFrame, observations: DataFrame) -> DataFrame:
 
 
 def merge_endings(alerts: DataFrame, observations: DataFrame) -> DataFrame:
-    """Apply silences and resolutions to the active episodes, and add `changed_seq`, the last write."""
+    """Apply silences and resolutions to active episodes. `changed_seq` is the last write."""
     # A firing observation does nothing here, but still hides later ones of its delivery.
     endings = observations.withColumn("status", F.expr("nullif(status, 'firing')"))
     active = stored_alerts(alerts.where(ACTIVE)).selectExpr("*", _STORED_INCIDENT)
     episodes = track_episodes(endings.selectExpr("*", _STORED_INCIDENT), active).episodes
     merged = episodes.selectExpr(
-        "*", "incident.incident_id", "IF(status = 'resolved', last_seq, silenced_seq) AS changed_seq"
+        "*",
+        "incident.incident_id",
+        "IF(status = 'resolved', last_seq, silenced_seq) AS changed_seq",
     )
     return alerts.where(f"NOT {ACTIVE}").unionByName(
         merged.select(*alerts.columns, "changed_seq"), allowMissingColumns=True
@@ -110,9 +112,9 @@ def find_stale(
     listings = observations.withColumn("status", F.expr(f"IF({ACTIVE}, 'suppressed', NULL)"))
     active = stored_alerts(alerts.where(ACTIVE)).selectExpr("*", _STORED_INCIDENT)
     episodes = track_episodes(listings.selectExpr("*", _STORED_INCIDENT), active, sweeps).episodes
+    judged = episodes.select("alert_id", "incident.incident_id", "stored.status", "sweep")
     return (
-        episodes.select("alert_id", "incident.incident_id", "stored.status", "sweep")
-        .transform(lookup, incidents.select("incident_id", "token", "closed"), "incident_id", "left")
+        lookup(judged, incidents.select("incident_id", "token", "closed"), "incident_id", "left")
         .withColumn("sweep", F.expr("IF(NOT closed, sweep, NULL)"))
         .selectExpr(
             "alert_id",

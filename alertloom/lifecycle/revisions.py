@@ -35,13 +35,14 @@ def revise(
         f"""struct(title, coalesce(topic_body, '') AS body,
             array_contains(tags, '{FIRING_TAG}') IS TRUE AS firing) AS shown""",
     )
-    rows = changes.join(webhooks.selectExpr("seq", heading, "tags"), "seq", "left")
+    caused = changes.join(webhooks.selectExpr("seq", heading, "tags"), "seq", "left")
+    rows = caused.unionByName(starts, allowMissingColumns=True)
     rendered = F.struct(
         render_title("heading.base_title", F.col("firing_count")).alias("title"),
         *exprs("coalesce(heading.topic_body, '') AS body", "firing_count > 0 AS firing"),
     )
     timeline = (
-        Timeline.of(rows.unionByName(starts, allowMissingColumns=True), ["incident"], ["seq"], at_most)
+        Timeline.of(rows, ["incident"], ["seq"], at_most)
         .scan(firing_count=running_sum("firing_delta"), heading=latest("heading"))
         .derive(shown=F.coalesce(F.when(F.col("needs_revision"), rendered), "shown"))
         .scan(before=previous("shown"))
@@ -98,7 +99,7 @@ def gained_tags(revisions: DataFrame, writes: DataFrame, alerts: DataFrame | Non
 
 
 def classify(revisions: DataFrame, gained: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add `tags_changed` and `kind` to the revisions: revised if anything shown differs, else reload."""
+    """The revisions with `tags_changed` and `kind`: revised if anything differs, else reload."""
     known = incidents.selectExpr(INCIDENT, "explode(tags) AS tag")
     gains = (
         gained.join(known, ["incident", "tag"], "anti")

@@ -93,7 +93,7 @@ class Routing:
 
     @property
     def tenures(self) -> DataFrame:
-        """Each (token, incident) that a route has named, and `until_seq`, when none did any more."""
+        """Each (token, incident) that a route has named, and `until_seq`, when that ended."""
         return (
             self.rows.where("target IS NOT NULL")
             .groupBy("token", F.expr("target.incident AS incident"))

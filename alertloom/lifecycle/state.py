@@ -100,7 +100,9 @@ def stored_state(tables: Tables, settings: Settings = DEFAULTS) -> State:
     firing = tables.alerts.where(FIRING).groupBy("incident_id").agg(F.expr("count(*) AS firing"))
     firing_count = F.expr("coalesce(firing, 0)")
     no_seq = F.expr("bigint(NULL)")
-    body = render_body("topic_body", F.col("prev_incident_id"), "prev_created_at", settings.base_url)
+    body = render_body(
+        "topic_body", F.col("prev_incident_id"), "prev_created_at", settings.base_url
+    )
     incidents = (
         with_predecessor(tables.incidents)
         .join(firing, "incident_id", "left")

@@ -51,7 +51,7 @@ def suggest(incidents: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("incident_id", F.expr("assignee_group_id AS actual_group_id"))
         .agg(
             *exprs(
-                "max(struct(confidence, suggested_group_id)).suggested_group_id AS suggested_group_id",
+                "max(struct(confidence, suggested_group_id AS id)).id AS suggested_group_id",
                 "coalesce(max(confidence), 0) AS confidence",
             )
         )
@@ -68,7 +68,9 @@ def suggest_assignee_group(
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "suggest_assignee_group")
     is_past = F.col("created_at") < settings.train_until
-    assigned = tables.incidents.join(tables.site_groups, F.expr("assignee_group_id = group_id"), "semi")
+    assigned = tables.incidents.join(
+        tables.site_groups, F.expr("assignee_group_id = group_id"), "semi"
+    )
     model = output.save("model", fit_clues(assigned.where(is_past)))
     scores = output.save("scores", suggest(tables.incidents.where(~is_past), model))
     quality = scores.where("actual_group_id IS NOT NULL").selectExpr(

@@ -38,8 +38,9 @@ def fit_effects(
             .agg(F.expr(f"sum(residual) / (sum(examples) + {shrinkage}) AS effect"))
         )
         model = model.union(effects.select(F.lit(name), name, "effect"))
-        explained = F.expr("residual - examples * coalesce(effect, 0)")
-        cells = lookup(cells, effects, name, "left").withColumn("residual", explained).drop("effect")
+        remaining = F.expr("residual - examples * coalesce(effect, 0)")
+        cells = lookup(cells, effects, name, "left")
+        cells = cells.withColumn("residual", remaining).drop("effect")
     return model
 
 

@@ -29,7 +29,9 @@ def forecast_volume(alerts: DataFrame, first: date, days: int = HORIZON_DAYS) ->
     series = stage(
         daily_volume(alerts, *span)
         .where(F.col("first_seen") < first)
-        .withColumns({"weekday": F.weekday("alert_date"), "age": F.datediff(F.lit(first), "alert_date")})
+        .withColumns(
+            {"weekday": F.weekday("alert_date"), "age": F.datediff(F.lit(first), "alert_date")}
+        )
     )
     past = series.where("age > 0 AND alert_date >= first_seen")
     # The added half keeps a weekday without any alert from being ruled out for ever.
@@ -44,8 +46,9 @@ def forecast_volume(alerts: DataFrame, first: date, days: int = HORIZON_DAYS) ->
         )
     )
     same_weekday = Window.partitionBy("datacenter", "weekday").orderBy("alert_date")
+    last_known = F.last(F.expr("IF(age > 0, episodes, NULL)"), ignorenulls=True)
     return (
-        series.withColumn("baseline", F.expr("last(IF(age > 0, episodes, NULL), true)").over(same_weekday))
+        series.withColumn("baseline", last_known.over(same_weekday))
         .where("age <= 0")
         .join(levels, "datacenter")
         .join(rhythm, "weekday", "left")

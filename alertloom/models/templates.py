@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.functions import exprs
 from alertloom.operators.lookups import lookup
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output, stage
@@ -47,20 +48,30 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
     """Add the `template` to each distinct `shape`, which has a unique `shape_id`."""
     whole = "aggregate(transform(tokens, (t, pos) -> xxhash64(pos, t)), 0L, (a, b) -> a ^ b)"
     is_word = r"t RLIKE r'^\p{L}'"
-    split = shapes.withColumn("tokens", F.regexp_extract_all("shape", F.lit(_TOKEN), 0))
-    split = stage(split.selectExpr("*", f"{whole} AS whole", f"size(filter(tokens, t -> {is_word})) AS words"))
+    split = stage(
+        shapes.withColumn("tokens", F.regexp_extract_all("shape", F.lit(_TOKEN), 0)).selectExpr(
+            "*", f"{whole} AS whole", f"size(filter(tokens, t -> {is_word})) AS words"
+        )
+    )
     # A word's context is the hash of the message with that word blanked wherever it occurs.
+    context = "whole ^ bit_xor(xxhash64(pos, t) ^ xxhash64(pos))"
     contexts = (
         split.selectExpr("shape_id", "whole", "words", "posexplode(tokens) AS (pos, t)")
         .where(is_word)
         .groupBy("shape_id", "whole", "words", "t")
-        .agg(F.expr("whole ^ bit_xor(xxhash64(pos, t) ^ xxhash64(pos)) AS context"), F.count("*").alias("uses"))
+        .agg(*exprs(f"{context} AS context", "count(*) AS uses"))
         .where(f"words - uses >= {MIN_CONTEXT}")
     )
     varying = contexts.groupBy("context").count().where(f"count >= {MIN_VARIANTS}")
-    slots = lookup(contexts, varying, "context").groupBy("shape_id").agg(F.expr("collect_set(t) AS slots"))
-    template = f"array_join(transform(tokens, t -> IF(array_contains(slots, t), '{WORD}', t)), '')"
-    return split.join(slots, "shape_id", "left").selectExpr(*shapes.columns, f"{template} AS template")
+    slots = (
+        lookup(contexts, varying, "context")
+        .groupBy("shape_id")
+        .agg(F.expr("collect_set(t) AS slots"))
+    )
+    blanked = f"transform(tokens, t -> IF(array_contains(slots, t), '{WORD}', t))"
+    return split.join(slots, "shape_id", "left").selectExpr(
+        *shapes.columns, f"array_join({blanked}, '') AS template"
+    )
 
 
 def description_templates(

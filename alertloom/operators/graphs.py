@@ -124,8 +124,11 @@ def page_rank(
     for first in range(1, iterations + 1, _STEPS_PER_PASS):
         fronts = []
         for step in range(first, min(first + _STEPS_PER_PASS, iterations + 1)):
-            arrived = lookup(front, shares, "node").groupBy("target").agg(F.expr("sum(mass * share)"))
-            front = arrived.toDF("node", "mass").withColumn("step", F.lit(step))
+            front = (
+                lookup(front, shares, "node")
+                .groupBy(F.expr("target AS node"))
+                .agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
+            )
             fronts.append(front)
         staged = stage(reduce(DataFrame.union, fronts))
         walks, front = walks.union(staged), staged.where(f"step = {step}")

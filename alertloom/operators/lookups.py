@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 STREAM_SALTS = 16
 
@@ -22,8 +21,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     spread = f"xxhash64({', '.join(keys)}) AS _spread"
-    joined = rows.selectExpr("*", spread).join(table.selectExpr("*", spread), ["_spread", *keys], how)
-    return joined.drop("_spread")
+    left, right = rows.selectExpr("*", spread), table.selectExpr("*", spread)
+    return left.join(right, ["_spread", *keys], how).drop("_spread")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str, salt: str) -> DataFrame:

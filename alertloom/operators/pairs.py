@@ -13,7 +13,11 @@ TILE_ROWS = 1024
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, group: Sequence[str], condition: str, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    group: Sequence[str],
+    condition: str,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """The pairs of rows from one group that meet `condition`, as the structs `a` and `b`.
 

@@ -70,7 +70,8 @@ class RangeMaxima:
             entry = f"({name} DIV {width})"
             ahead = f"slice(_values, {entry} % {size} + 1, {size})"
             skipped = f"nullif(array_position(transform({ahead}, v -> v > {limit}), true), 0) - 1"
-            answer = f"greatest({name}, coalesce({entry} + {skipped}, (_page + 1) * {size}) * {width})"
+            hit_or_next_page = f"coalesce({entry} + {skipped}, (_page + 1) * {size})"
+            answer = f"greatest({name}, {hit_or_next_page} * {width})"
             questions = self._consult(questions, level, f"{entry} DIV {size}", name, answer)
         return questions
 

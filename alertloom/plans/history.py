@@ -27,15 +27,14 @@ from alertloom.sources.workspace import stage
 def firing_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """From webhooks and closes alone: which open incidents fire, with how many alerts, and where.
 
-    Only what follows a route's last close can matter, so the rest is dropped before any alert
-    is shuffled. What remains of each route is one incident.
+    Only what follows a route's last close can matter, so the rest is dropped before it is
+    replayed. What remains of each route is one incident.
     """
     tables = Tables(spark, data_dir)
     raw = of_kinds(tables.deliveries, WEBHOOKS_AND_CONTROLS)
     feed = Feed.of(raw, Site.of(tables).receivers, Depth.KEYS)
-    last_closes = (
-        feed.accepted.where("action = 'close'").groupBy(*ROUTE).agg(F.expr("max(seq) AS last_close"))
-    )
+    closes = feed.accepted.where("action = 'close'")
+    last_closes = closes.groupBy(*ROUTE).agg(F.expr("max(seq) AS last_close"))
     current = (
         lookup(feed.accepted, last_closes, ROUTE, "left")
         .where("kind = 'webhook' AND (seq < last_close) IS NOT TRUE")
@@ -78,7 +77,9 @@ def replay_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resolve_assignees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def resolve_assignees(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tell which user or group each incident of the feed goes to, or why it goes to nobody."""
     tables = Tables(spark, data_dir)
     openings = _route_envelopes(tables, "topic_assignee", "topic_group_assignee").openings
@@ -133,7 +134,7 @@ def changed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each webhook with an effect, tell whether the incident is edited or clients just reload."""
+    """For each webhook with an effect, tell whether the thread is edited or only reloaded."""
     replay = _webhooks_alone(Tables(spark, data_dir))
     return classify(replay.revisions, replay.gained_tags, replay.unclosed).select(
         "seq",
@@ -148,7 +149,7 @@ def classify_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throttle_bumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which title changes lift a firing incident in the list, once in five minutes at most."""
+    """Decide which title changes lift a firing incident in the list, five minutes apart."""
     return _webhooks_alone(Tables(spark, data_dir)).bumps.select(
         "seq", "incident.incident_seq", "received_at", "bumped", "bumped_at"
     )

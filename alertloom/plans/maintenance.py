@@ -19,7 +19,7 @@ _ORIGIN = ["field_id", "pos"]
 
 
 def import_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the history migration: every element as read, with the `reason` it would fail."""
+    """A dry run of the history migration: every element, with the `reason` if it would fail."""
     tables = Tables(spark, data_dir)
     return unnest_histories(tables.incident_fields, tables.incidents).drop("raw")
 
@@ -94,9 +94,9 @@ def cascade_deletes(spark: SparkSession, data_dir: str, output_dir: str | None =
         .where("cause IS NOT NULL")
         .selectExpr("'receiver' AS entity", "row_id", "bigint(NULL) AS alert_id", "cause.*")
     )
-    # Joining with the few ids that are gone, not with all that exist, spares the wide rows a shuffle.
-    gone = tables.alerts.select("incident_id").distinct().join(tables.incidents, "incident_id", "anti")
-    gone = stage(gone)
+    # Unlike the ids that exist, those that are gone are usually few enough to be broadcast.
+    named = tables.alerts.select("incident_id").distinct()
+    gone = stage(named.join(tables.incidents, "incident_id", "anti"))
     episodes = lookup(tables.alerts, gone, "incident_id", "semi").selectExpr(
         "'alert' AS entity",
         "bigint(NULL) AS row_id",

@@ -14,8 +14,9 @@ elements AS (
             FOR t IN [e ->> 'starts_at', e ->> 'ends_at']] AS times,
         e ->> 'graph_url' AS generator_url,
         coalesce(e ->> 'grafana_url', e ->> 'logs_url') AS link_url
-    FROM json_time,
-        (SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) - 1 AS pos FROM histories)
+    FROM json_time, (
+        SELECT *, unnest(elements) AS e, generate_subscripts(elements, 1) - 1 AS pos FROM histories
+    )
 )
 SELECT field_id, pos, incident_id, external_url, coalesce(id, '') AS identifier, status, datacenter,
     description, times[1] AS starts_at, times[2] AS ends_at, generator_url, link_url

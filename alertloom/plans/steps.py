@@ -39,7 +39,7 @@ END"""
 
 
 def route_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell of each webhook, taken alone, whether it updates an incident, creates one or is ignored."""
+    """Tell whether each webhook, taken alone, updates an incident, creates one or is ignored."""
     tables = Tables(spark, data_dir)
     return (
         once(read_accepted(tables, WEBHOOKS))
@@ -51,7 +51,7 @@ def route_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell of each alert in a snapshot whether it is routed, has no route, or meets a frozen incident."""
+    """Tell whether each alert in a snapshot is routed, has no route or meets a frozen incident."""
     tables = Tables(spark, data_dir)
     observations = flatten(once(read_accepted(tables, SNAPSHOTS)))
     return merges.follow_routes(observations, _route_states(tables), "left").selectExpr(
@@ -75,12 +75,13 @@ def open_incidents(
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "open_incidents")
     state = stored_state(tables, settings)
     webhooks = read_accepted(tables, WEBHOOKS).where("NOT status <=> 'resolved'")
+    priors = state.routes.selectExpr(*ROUTE, f"struct({INCIDENT}, created_at) AS prior")
     openings = (
         webhooks.groupBy(*ROUTE)
         .agg(F.min_by(F.struct(*webhooks.drop(*ROUTE).columns), "seq").alias("first"))
         .select(*ROUTE, "first.*")
         .join(_open_routes(tables), ROUTE, "anti")
-        .join(state.routes.selectExpr(*ROUTE, f"struct({INCIDENT}, created_at) AS prior"), ROUTE, "left")
+        .join(priors, ROUTE, "left")
     )
     incidents = state.incidents.union(new_incidents(openings, Site.of(tables, settings)))
     opened = output.save("incidents", incidents).where("incident_seq IS NOT NULL")
@@ -121,7 +122,7 @@ def apply_resolved_suppressed(
 
 
 def mark_stale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the active episodes that their source no longer reports, and the snapshot that shows it."""
+    """Find the active episodes that their source no longer reports, and since which snapshot."""
     tables = Tables(spark, data_dir)
     snapshots = read_accepted(tables, SNAPSHOTS).select(
         "seq", "received_at", "token", "kind", "external_url", "alertname", "alerts"

@@ -91,7 +91,9 @@ def nest_episodes(alerts: DataFrame, per_page: int = EPISODES_PER_PAGE) -> DataF
     )
 
 
-def export_alert_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_alert_data(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write each incident's episodes to `alert_data` as the JSON that its page is served."""
     pages = nest_episodes(Tables(spark, data_dir).alerts)
     return Output(spark, output_dir, "export_alert_data").save("alert_data", pages)

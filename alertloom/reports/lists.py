@@ -33,7 +33,8 @@ def list_firing(
     if category_ids:
         incidents = incidents.where(F.col("category_id").isin(*category_ids))
     else:
-        incidents = incidents.join(receivers.select("category_id").distinct(), "category_id", "semi")
+        watched = receivers.select("category_id").distinct()
+        incidents = lookup(incidents, watched, "category_id", "semi")
     firing = (
         alerts.where(FIRING)
         .groupBy("incident_id")
@@ -42,7 +43,9 @@ def list_firing(
     return (
         incidents.where(OPEN)
         .join(firing, "incident_id")
-        .select("incident_id", "category_id", "alertname", "firing_count", "firing_since", "bumped_at")
+        .select(
+            "incident_id", "category_id", "alertname", "firing_count", "firing_since", "bumped_at"
+        )
     )
 
 
@@ -67,17 +70,17 @@ def list_by_category(
     Asking for the status "firing" narrows the lists of the categories that have a receiver to
     open incidents with a firing episode. Other lists, and other statuses, show all but the deleted.
     """
-    narrowed = receivers.where(F.lit(status == "firing")).selectExpr("category_id", "true AS filtered")
+    watched = receivers.select("category_id", F.lit(status == "firing").alias("filtered"))
+    lists = categories.join(watched.distinct(), "category_id", "left").fillna(False, "filtered")
     firing = alerts.where(FIRING).selectExpr("incident_id", "true AS firing").distinct()
     listed = (
-        incidents.where("deleted_at IS NULL")
-        .join(categories.join(narrowed.distinct(), "category_id", "left"), "category_id")
+        lookup(incidents.where("deleted_at IS NULL"), lists, "category_id")
         .join(firing, "incident_id", "left")
-        .where("filtered IS NULL OR (firing AND NOT closed)")
+        .where("NOT filtered OR (firing AND NOT closed)")
         .selectExpr(
             "incident_id",
             "category_id",
-            "filtered IS TRUE AS filtered",
+            "filtered",
             "-unix_micros(bumped_at) AS staleness",
             "~incident_id AS age",
         )
@@ -131,7 +134,7 @@ def active_alerts(
 def list_loose_ends(
     incidents: DataFrame, alerts: DataFrame, routes: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The incidents opened by a receiver that wait for a decision, each with its first `finding`."""
+    """The receivers' incidents that wait for a decision, each with its first `finding`."""
     activity = alerts.groupBy("incident_id").agg(
         *exprs(
             f"count_if({ACTIVE}) AS active",
@@ -152,7 +155,10 @@ def list_loose_ends(
         .withColumn("last_activity", F.greatest("created_at", "last_alert"))
         .withColumn("quiet_for", seconds_between("last_activity", F.lit(as_of)))
         .selectExpr(
-            "incident_id", f"{finding} AS finding", "coalesce(active, 0) AS active_count", "last_activity"
+            "incident_id",
+            f"{finding} AS finding",
+            "coalesce(active, 0) AS active_count",
+            "last_activity",
         )
         .where("finding IS NOT NULL")
     )
@@ -161,7 +167,7 @@ def list_loose_ends(
 def incident_housekeeping(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List incidents that were closed while firing, lost their route, are empty or can be closed."""
+    """List incidents that are closed while firing, unrouted, empty or ready to close."""
     tables = Tables(spark, data_dir)
     routes = decode_routes(tables.store_rows)
     return list_loose_ends(tables.incidents, tables.alerts, routes, settings.as_of)

@@ -76,7 +76,7 @@ def enrich_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def flag_silences(alerts: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFrame:
-    """Add `recently_suppressed`, for a silence at most `days` before `as_of`, and `suppressed_on`."""
+    """Add `suppressed_on`, and `recently_suppressed` if that is at most `days` before `as_of`."""
     age = F.unix_micros(F.lit(as_of)) - F.unix_micros("last_suppressed_at")
     return alerts.withColumns(
         {

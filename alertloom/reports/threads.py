@@ -41,7 +41,7 @@ def incident_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_predecessor(incidents: DataFrame) -> DataFrame:
-    """Add `prev_created_at` where the predecessor exists and is not deleted, so can be linked to."""
+    """Add `prev_created_at` where the predecessor can be linked to: it exists, undeleted."""
     linkable = incidents.where("deleted_at IS NULL").selectExpr(
         "incident_id AS prev_incident_id", "created_at AS prev_created_at"
     )

@@ -16,7 +16,7 @@ def land(deliveries: DataFrame, folder: str, file_format: str = "parquet") -> No
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON-lines files under `folder`. A line that is no delivery becomes a `body` without `seq`."""
+    """The JSON-lines files under `folder`. An unreadable line becomes a `body` without `seq`."""
     lines = spark.read.json(
         folder,
         schema=f"{SCHEMAS['deliveries']}, line string",
@@ -35,7 +35,7 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 def stream_landed(
     spark: SparkSession, folder: str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The files under `folder` as a stream, oldest first and `max_files` per micro-batch at most."""
+    """The files under `folder` as a stream, oldest first, up to `max_files` per micro-batch."""
     reader = spark.readStream.schema(SCHEMAS["deliveries"]).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

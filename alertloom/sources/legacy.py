@@ -42,7 +42,7 @@ def unnest_histories(fields: DataFrame, incidents: DataFrame) -> DataFrame:
         .distinct()
     )
     kept = incidents.join(structured, "incident_id", "left").where(f"structured OR {OPEN}")
-    histories = fields.where(f"field_name = '{HISTORY_FIELD}'").transform(lookup, kept, "incident_id", "semi")
+    histories = lookup(fields.where(f"field_name = '{HISTORY_FIELD}'"), kept, "incident_id", "semi")
     elements = (
         read_objects(histories, history=("field_value", _HISTORY))
         .where("NOT array_size(history.alerts) <=> 0")

@@ -29,7 +29,9 @@ def deliveries_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) ->
         judged = stage(batch)
         draft.append("accepted", judged.where("reason IS NULL").drop("reason", "body"))
         rejected = judged.where("reason IS NOT NULL")
-        draft.append("quarantine", rejected.selectExpr(*QUARANTINE_COLUMNS, f"{_VERDICT} AS verdict"))
+        draft.append(
+            "quarantine", rejected.selectExpr(*QUARANTINE_COLUMNS, f"{_VERDICT} AS verdict")
+        )
 
     return versioned_writer(judge(raw, receivers), output_dir, write)
 
@@ -47,7 +49,9 @@ def read_verdicts(version: Version) -> DataFrame:
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def stream_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the feed through validation, and return the verdict on every delivery."""
     tables = Tables(spark, data_dir)
     receivers = receiver_categories(tables.store_rows, tables.categories)

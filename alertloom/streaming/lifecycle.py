@@ -54,9 +54,8 @@ def stream_lifecycle(
 ) -> DataFrame:
     """Stream the feed onto the stored tables, stale sweeps included, and return the episodes."""
     tables = Tables(spark, data_dir)
-    writer = partial(
-        lifecycle_writer, site=Site.of(tables, settings), initial=lambda: stored_state(tables, settings)
-    )
+    initial = partial(stored_state, tables, settings)
+    writer = partial(lifecycle_writer, site=Site.of(tables, settings), initial=initial)
     return backfill(tables, writer, Output(spark, output_dir, "stream_lifecycle")).read("alerts")
 
 
@@ -77,7 +76,8 @@ def bumps_writer(raw: DataFrame, output_dir: str, site: Site) -> DataStreamWrite
         tallies = attempts.groupBy("incident_seq").agg(
             *exprs("max(bumps) AS bumps", "max_by(IF(bumped, 0, waiting), seq) AS refusals")
         )
-        draft.replace("tallies", tallies.join(draft.so_far.live("incidents"), "incident_seq", "semi"))
+        still_open = draft.so_far.live("incidents")
+        draft.replace("tallies", tallies.join(still_open, "incident_seq", "semi"))
 
     return versioned_writer(of_kinds(raw, WEBHOOKS_AND_CONTROLS), output_dir, write)
 

@@ -58,7 +58,9 @@ def rates_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
     return versioned_writer(counts, output_dir, RATES.upsert, "update")
 
 
-def stream_alert_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_alert_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream sliding one-hour counts of firing and resolved notifications per datacenter."""
     output = Output(spark, output_dir, "stream_alert_rates")
     return RATES.read(backfill(Tables(spark, data_dir), rates_writer, output))
@@ -91,19 +93,23 @@ def pairs_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
     return versioned_writer(pairs, output_dir, PAIRS.upsert, "update")
 
 
-def stream_fire_resolve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fire_resolve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the pairing of firing notifications with their resolutions."""
     output = Output(spark, output_dir, "stream_fire_resolve")
     return PAIRS.read(backfill(Tables(spark, data_dir), pairs_writer, output))
 
 
 def sources_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Keep `SOURCES`: when each source was last heard from, and its snapshot with the highest `seq`."""
+    """Keep `SOURCES`: when each source was last heard from, and its last snapshot by `seq`."""
     snapshot = f"""struct(seq AS snapshot_seq, {FIRING_COUNT} AS firing_count,
         {SUPPRESSED_COUNT} AS suppressed_count)"""
     sources = (
         well_formed(raw, BOTH_FEEDS)
-        .selectExpr("external_url", "received_at", f"IF(kind = 'snapshot', {snapshot}, NULL) AS snapshot")
+        .selectExpr(
+            "external_url", "received_at", f"IF(kind = 'snapshot', {snapshot}, NULL) AS snapshot"
+        )
         .groupBy("external_url")
         .agg(*exprs("max(received_at) AS last_heard_at", "max(snapshot) AS snapshot"))
         .select("external_url", "last_heard_at", "snapshot.*")
@@ -112,14 +118,16 @@ def sources_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def read_sources(version: Version) -> DataFrame:
-    """The sources with `silent`, which is judged on reading because other sources' news change it."""
+    """The sources with `silent`, judged on reading because other sources' news change it."""
     newest = version.read(SOURCES.name).select(F.max("last_heard_at")).scalar()
     silent = seconds_between("last_heard_at", newest) > SILENT_SECONDS
     return SOURCES.read(version).withColumn("silent", silent)
 
 
-def stream_source_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream a table of every source's latest snapshot, and flag the sources that have gone silent."""
+def stream_source_state(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stream a table of every source's latest snapshot, and flag those that have gone silent."""
     output = Output(spark, output_dir, "stream_source_state")
     return read_sources(backfill(Tables(spark, data_dir), sources_writer, output))
 
@@ -144,14 +152,11 @@ def bursts_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> Data
         saved = spans.limit(0)
         if draft.base.number:
             saved = RUNS.read(draft.base).where("webhooks > 0").join(spans, "token", "semi")
-        pieces = merge_spans(
-            spans.selectExpr("*", "true AS is_new").unionByName(saved.selectExpr("*", "false AS is_new")),
-            ["token"],
-            BURST_GAP,
-        )
+        new, old = spans.selectExpr("*", "true AS is_new"), saved.selectExpr("*", "false AS is_new")
+        pieces = merge_spans(new.unionByName(old), ["token"], BURST_GAP)
         grown = pieces.groupBy("token", "session").agg(*totals, F.expr("bool_or(is_new) AS is_new"))
-        absorbed = pieces.where("NOT is_new AND first_at > session").withColumn("webhooks", F.expr("0L"))
-        changes = grown.where("is_new").unionByName(absorbed)
+        absorbed = pieces.where("NOT is_new AND first_at > session")
+        changes = grown.where("is_new").unionByName(absorbed.withColumn("webhooks", F.expr("0L")))
         RUNS.upsert(changes.drop("session", "is_new"), draft)
 
     webhooks = accepted(raw, receivers, WEBHOOKS).selectExpr(

@@ -51,7 +51,7 @@ def versioned_writer(
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """An output table with one current row per key. A micro-batch writes only the rows it changed."""
+    """An output table with one current row per key. A micro-batch writes only what it changed."""
 
     name: str
     keys: Sequence[str]

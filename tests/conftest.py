@@ -46,8 +46,20 @@ def data_dir(request, sample_tables, unruly_dir):
 
 
 @pytest.fixture
-def tiny_slices(spark):
+def configure(spark):
+    """Set Spark options for one test."""
+    changed = []
+
+    def set_option(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield set_option
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def tiny_slices(configure):
     """Treat every key with more than a few rows as hot."""
-    spark.conf.set(SLICE_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    configure(SLICE_ROWS_SETTING, "5")

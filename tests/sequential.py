@@ -60,8 +60,9 @@ def decode(row):
         if row["kind"] == "control":
             return row | {"alertname": body["alertname"], "action": body.get("action")}
         sent = body[{"webhook": "alerts", "snapshot": "data"}[row["kind"]]]
-        found = row | {"source": body["externalURL"], "alerts": [observe(*a) for a in enumerate(sent)]}
-        if any(a["status"] == "firing" and not a["starts_at"] for a in found["alerts"]):
+        alerts = [observe(pos, alert) for pos, alert in enumerate(sent)]
+        found = row | {"source": body["externalURL"], "alerts": alerts}
+        if any(a["status"] == "firing" and not a["starts_at"] for a in alerts):
             return None
         if row["kind"] == "snapshot":
             return found
@@ -98,7 +99,8 @@ class Sequential:
         if stored:
             self._load(data_dir, receivers)
         categories = {row["category_id"] for row in read_table(data_dir, "categories")}
-        for _, row in sorted({row["seq"]: row for row in read_table(data_dir, "deliveries")}.items()):
+        by_seq = {row["seq"]: row for row in read_table(data_dir, "deliveries")}
+        for _, row in sorted(by_seq.items()):
             category_id = receivers.get(row["token"], {}).get("category_id")
             if row["kind"] in kinds and category_id in categories and (delivery := decode(row)):
                 getattr(self, f"_on_{row['kind']}")(delivery | {"category_id": category_id})
@@ -164,7 +166,9 @@ class Sequential:
 
     def _on_snapshot(self, delivery):
         token = delivery["token"]
-        changed, listed = self._merge(delivery, lambda a: self._open_incident(token, a["alertname"]))
+        changed, listed = self._merge(
+            delivery, lambda a: self._open_incident(token, a["alertname"])
+        )
         for key in [key for key, incident in self.incidents.items() if not incident["closed"]]:
             for episode in self.episodes[key]:
                 if (
@@ -173,7 +177,9 @@ class Sequential:
                     and listed.get((key, episode["identifier"])) not in ACTIVE
                     and delivery["received_at"] - episode["starts_at"] > FIVE_MINUTES
                 ):
-                    self._write(delivery, episode, {"status": "stale", "stale_seq": delivery["seq"]})
+                    self._write(
+                        delivery, episode, {"status": "stale", "stale_seq": delivery["seq"]}
+                    )
                     changed[key] += 1
         named = {key for route, key in self.routes.items() if route[0] == token}
         for key, count in changed.items():
@@ -229,7 +235,8 @@ class Sequential:
     def _start_episode(self, delivery, key, alert):
         episode = alert | dict.fromkeys(("status", "alert_id", "last_suppressed_at", "stale_seq"))
         episode |= {"opened_seq": delivery["seq"], "opened_pos": alert["pos"]}
-        episode |= {"incident_id": key[0], "incident_seq": key[1], "external_url": delivery["source"]}
+        episode |= {"incident_id": key[0], "incident_seq": key[1]}
+        episode["external_url"] = delivery["source"]
         self.episodes[key].append(episode)
         return episode
 
@@ -275,7 +282,9 @@ class Sequential:
             refused = incident.get("refused", 0)
             incident["refused"] = 0 if bumped else refused + 1
             if bumped:
-                incident.update(bumped_at=delivery["received_at"], bump_no=before.get("bump_no", 0) + 1)
+                incident.update(
+                    bumped_at=delivery["received_at"], bump_no=before.get("bump_no", 0) + 1
+                )
             self.bumps.append(incident | change | {"bumped": bumped, "refused_before": refused})
 
 

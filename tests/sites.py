@@ -1,4 +1,4 @@
-"""Small sites built row by row. All tokens, names and corrupted bodies are made up for the tests."""
+"""Small sites built row by row. Tokens, names and corrupted bodies are made up for the tests."""
 
 import json
 import random
@@ -69,7 +69,7 @@ class SiteBuilder:
 
     def snapshot(self, *alerts, minute=0, token=TOKEN, source=SOURCE):
         data = [
-            {**sent, "status": {"state": "active" if sent["status"] == "firing" else sent["status"]}}
+            sent | {"status": {"state": "active" if sent["status"] == "firing" else sent["status"]}}
             for sent in alerts
         ]
         return self.deliver("snapshot", {"externalURL": source, "data": data}, minute, token)
@@ -159,20 +159,25 @@ def _add_lookups(site):
     site.receivers["c" * 64] = {"category_id": 99, "topic_map": {"Disk": 4, "Gone": None}}
     site.receivers["short"] = {}
     for row_id, plugin, value in [(90, "other", "{}"), (91, "alert-intake", '{"category_id":1')]:
-        site.add("store_rows", row_id=row_id, plugin_name=plugin, store_key="d" * 64, store_value=value)
+        site.add(
+            "store_rows", row_id=row_id, plugin_name=plugin, store_key="d" * 64, store_value=value
+        )
 
 
 def _add_history(site, rng):
     def moment():
         day = rng.choice([-200, -115, -114, -40, -2, -1, -1, -1])
-        return at(days=day, minutes=5 * rng.randint(-12, 12), microseconds=rng.choice([0, 0, 1, 999]))
+        return at(
+            days=day, minutes=5 * rng.randint(-12, 12), microseconds=rng.choice([0, 0, 1, 999])
+        )
 
     for incident_id in range(1, 41):
         created = moment()
+        predecessors = [None, 99, incident_id, incident_id + 1] + [incident_id - 1] * 6
         site.incident(
             incident_id,
             routed=False,
-            prev_incident_id=rng.choice([None, 99, incident_id, incident_id + 1] + [incident_id - 1] * 6),
+            prev_incident_id=rng.choice(predecessors),
             token=rng.choice([TOKEN, TOKEN, OTHER_TOKEN, None]),
             alertname=rng.choice([*NAMES, "Fan", "Heat", "Link", None]),
             category_id=rng.choice([1, 1, 2, 99, None]),
@@ -198,15 +203,21 @@ def _add_history(site, rng):
             rng.choice(IDENTIFIERS),
             rng.choice(["firing", "firing", "suppressed", "stale", "Firing", *["resolved"] * 4]),
             incident_id=incident_id,
-            external_url=rng.choice([SOURCE, SOURCE, OTHER_SOURCE, f"https://{incident_id // 3}.example"]),
+            external_url=rng.choice(
+                [SOURCE, SOURCE, OTHER_SOURCE, f"https://{incident_id // 3}.example"]
+            ),
             datacenter=rng.choice([*DATACENTERS, f"dc{rng.randint(0, 20)}"]),
             description=rng.choice(DESCRIPTIONS),
             starts_at=start,
-            ends_at=rng.choice([None, *(start + timedelta(minutes=m) for m in (-20, 0, 5, 10, 3000))]),
+            ends_at=rng.choice(
+                [None, *(start + timedelta(minutes=m) for m in (-20, 0, 5, 10, 3000))]
+            ),
             generator_url=rng.choice(LINKS),
             link_url=rng.choice(LINKS),
             link_text=rng.choice([None, "", "Logs"]),
-            last_suppressed_at=rng.choice([None, at(days=-90), at(days=-90, microseconds=-1), at(9)]),
+            last_suppressed_at=rng.choice(
+                [None, at(days=-90), at(days=-90, microseconds=-1), at(9)]
+            ),
         )
 
 
@@ -261,7 +272,9 @@ def _add_delivery(site, rng, minute):
             one["startsAt"] = start.astimezone(zone).isoformat() if rng.random() < 0.99 else "today"
         return sent
 
-    token = rng.choice([TOKEN] * 30 + [OTHER_TOKEN] * 15 + [None, TOKEN.upper(), "c" * 64, "d" * 64])
+    token = rng.choice(
+        [TOKEN] * 30 + [OTHER_TOKEN] * 15 + [None, TOKEN.upper(), "c" * 64, "d" * 64]
+    )
     sender = {"minute": minute, "token": token}
     source, name = rng.choice([SOURCE, SOURCE, OTHER_SOURCE]), rng.choice([*NAMES, "Disk"])
     odd, luck = ["suppressed", "resolved", "pending", None], rng.random()
@@ -281,13 +294,19 @@ def _add_delivery(site, rng, minute):
             **sender,
         )
     elif luck < 0.82:
-        site.snapshot(*some_alerts(["firing"] * 5 + ["suppressed", *odd], 22), source=source, **sender)
+        site.snapshot(
+            *some_alerts(["firing"] * 5 + ["suppressed", *odd], 22), source=source, **sender
+        )
     elif luck < 0.88:
-        site.close(name=name, action="close" if minute > 60 or name in NAMES[2:] else "pin", **sender)
+        site.close(
+            name=name, action="close" if minute > 60 or name in NAMES[2:] else "pin", **sender
+        )
     elif luck < 0.96 and site.rows["deliveries"]:
         repeated = rng.choice(site.rows["deliveries"][-6:])
         site.deliver(repeated["kind"], repeated["body"], minute, repeated["token"])
     else:
         unlabelled = {"externalURL": source, "data": [{"status": "resolved"}]}
-        bodies = [None, "", "[]", "null", '{"externalURL":"cut', {}, {"externalURL": source}, unlabelled]
-        site.deliver(rng.choice(["webhook", "snapshot", "control", "ping", None]), rng.choice(bodies), **sender)
+        bodies = [None, "", "[]", "null", '{"externalURL":"cut']
+        bodies += [{}, {"externalURL": source}, unlabelled]
+        kind = rng.choice(["webhook", "snapshot", "control", "ping", None])
+        site.deliver(kind, rng.choice(bodies), **sender)

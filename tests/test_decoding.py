@@ -17,7 +17,8 @@ from tests.sites import SOURCE, TOKEN, alert, at
 def test_only_one_whole_object_is_a_document(spark):
     documents = ["{}", ' {"a":"x","other":[1,{"a":2}]}\n', '{"a":null,"corrupt":"no"}']
     others = ["", "null", "1", '"x"', "[]", '[{"a":"x"}]', "{'a':'x'}", '{"a":"x"', '{"a":"x",}']
-    others += ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"}]', "{},{}", '{"a":"x","b":NaN}', '{"a":"\n"}']
+    others += ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"}]', "{},{}"]
+    others += ['{"a":"x","b":NaN}', '{"a":"\n"}']
     texts = spark.createDataFrame([(text,) for text in [*documents, *others, None]], "text string")
     parsed = read_objects(texts, document=("text", "a string"))
     assert values_of(parsed.where("document IS NOT NULL"), "text") == sorted(documents)

@@ -2,10 +2,12 @@
 
 from collections import defaultdict
 
+import pytest
+
 from alertloom.analytics.correlation import root_cause_rank
 from alertloom.analytics.durations import approx_duration_quantiles, estimate_quantiles
 from alertloom.analytics.volume import approx_distinct_targets, estimate_targets, sketch_targets
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 from tests.sequential import page_rank_by_hand, read_table
 
 RULE_EPISODES = """WITH e AS (
@@ -56,7 +58,8 @@ def test_sketches_stay_small_and_merge(spark):
     )
     sketches = sketch_targets(alerts)
     assert sketches.selectExpr("max(length(sketch))").first()[0] < 20_000
-    assert [abs(r["targets"] / 200_000 - 1) < 0.05 for r in rows_of(estimate_targets(sketches))] == [True] * 4
+    estimates = values_of(estimate_targets(sketches), "targets")
+    assert estimates == pytest.approx([200_000] * 4, rel=0.05)
 
 
 def assert_ranks_hold(estimates, durations):

@@ -54,6 +54,8 @@ def test_filters_and_columns_reach_the_scan(spark, unruly_dir, plan_of):
     assert "struct<incident_id:bigint,status:string,starts_at:timestamp>" in plan
 
 
-@pytest.mark.parametrize("job", [rows.alert_report, rows.enrich_links, rows.flag_recently_suppressed])
+@pytest.mark.parametrize(
+    "job", [rows.alert_report, rows.enrich_links, rows.flag_recently_suppressed]
+)
 def test_row_reports_do_not_shuffle(spark, unruly_dir, plan_of, job):
     assert "Exchange" not in plan_of(job(spark, unruly_dir))

@@ -27,13 +27,17 @@ class Rule:
         self.close = partial(site.close, name=name)
         self.route = partial(site.route, incident_id, name=name)
         self.store_incident = partial(site.incident, incident_id, alertname=name)
-        self.store_episode = partial(site.episode, incident_id=incident_id, external_url=self.source)
+        self.store_episode = partial(
+            site.episode, incident_id=incident_id, external_url=self.source
+        )
 
     def read(self, incidents, alerts):
         own = (row for row in incidents if row["alertname"] == self.name)
         self.incidents = sorted(own, key=lambda row: row["incident_seq"] or 0)
         own = (row for row in alerts if row["external_url"].startswith(self.source))
-        self._alerts = sorted(own, key=lambda a: (a["opened_seq"] or 0, a["alert_id"] or a["opened_pos"]))
+        self._alerts = sorted(
+            own, key=lambda a: (a["opened_seq"] or 0, a["alert_id"] or a["opened_pos"])
+        )
 
     def episodes(self, *columns):
         return [tuple(row[name] for name in columns) for row in self._alerts]
@@ -169,7 +173,9 @@ def close_on_another_route_ends_a_shared_incident(rule):
 @scenario
 def silence_is_stamped_once_and_outlives_the_resolution(rule):
     rule.webhook(rule.alert("same"), rule.alert("reworded"))
-    rule.snapshot(*(rule.alert(name, "suppressed") for name in ("same", "reworded", "new")), minute=10)
+    rule.snapshot(
+        *(rule.alert(name, "suppressed") for name in ("same", "reworded", "new")), minute=10
+    )
     reworded = rule.alert("reworded", "suppressed", description="other")
     rule.snapshot(rule.alert("same", "suppressed"), reworded, minute=20)
     rule.webhook(rule.alert("same", "resolved"), rule.alert("reworded"))

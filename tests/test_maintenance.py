@@ -11,7 +11,7 @@ from tests.sites import SOURCE, alert
 
 def test_migration_quarantines_and_can_be_repeated(spark, site, tmp_path):
     element = {"status": "firing", "external_url": SOURCE, "starts_at": "2025-01-01T00:00:00Z"}
-    flawed = [element | {"status": None}, element | {"external_url": None}, element | {"starts_at": ""}]
+    flawed = [element | {name: None} for name in element]
     site.incident(1)
     site.incident(2, closed=True)
     site.incident(3, closed=True)
@@ -29,7 +29,8 @@ def test_migration_quarantines_and_can_be_repeated(spark, site, tmp_path):
     data_dir, output = site.write(), tmp_path / "output"
     reasons = ["no_alerts", "no_source", "no_start", "no_status", "unreadable_history"]
 
-    assert values_of(maintenance.import_legacy_history(spark, data_dir), "reason") == [None] * 5 + reasons
+    dry_run = maintenance.import_legacy_history(spark, data_dir)
+    assert values_of(dry_run, "reason") == [None] * 5 + reasons
     for _ in range(2):
         maintenance.migrate_legacy_history(spark, data_dir, str(output), first_alert_id=10)
         alerts = spark.read.parquet(str(output / "alerts"))
@@ -65,7 +66,9 @@ def test_opening_adds_incidents_and_repoints_routes(spark, site, tmp_path):
     site.webhook(alert())
     site.webhook(alert(), name="Queue")
     steps.open_incidents(spark, site.write(), str(tmp_path / "output"))
-    incidents, routes = (spark.read.parquet(f"{tmp_path}/output/{t}") for t in ("incidents", "routes"))
-    assert values_of(incidents, "incident_id", "prev_incident_id") == [(None, 1), (1, None), (2, None)]
+    incidents = spark.read.parquet(f"{tmp_path}/output/incidents")
+    chained = values_of(incidents, "incident_id", "prev_incident_id")
+    assert chained == [(None, 1), (1, None), (2, None)]
+    routes = spark.read.parquet(f"{tmp_path}/output/routes")
     targets = values_of(routes, "alertname", "incident_id", "incident_seq")
     assert targets == [("Disk", None, opening), ("Queue", 2, None)]

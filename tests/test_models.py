@@ -28,7 +28,9 @@ def run(job, spark, data_dir, folder):
 
 def test_transient_alerts_are_told_apart(spark, large_dir, tmp_path):
     scores, quality = run(predict_transient_alerts, spark, large_dir, tmp_path)
-    positive, negative = (scores.probability[scores.transient == side].values for side in (True, False))
+    positive, negative = (
+        scores.probability[scores.transient == side].values for side in (True, False)
+    )
     auc = (np.sign(positive[:, None] - negative).mean() + 1) / 2
     assert len(scores) >= 500 and scores.probability.between(0, 1).all()
     assert auc >= 0.85
@@ -61,14 +63,20 @@ def test_suggested_groups_are_mostly_right(spark, large_dir, tmp_path):
 
 def test_forecast_beats_last_week(spark, large_dir, tmp_path):
     days, quality = run(forecast_alert_volume, spark, large_dir, tmp_path)
-    daily = "SELECT datacenter, (starts_at AT TIME ZONE 'UTC')::DATE, count(*) FROM alerts GROUP BY ALL"
-    counts = {(dc, day): n for dc, day, n in map(dict.values, run_sql(large_dir, daily).to_pylist())}
+    daily = """
+        SELECT datacenter, (starts_at AT TIME ZONE 'UTC')::DATE, count(*)
+        FROM alerts GROUP BY ALL"""
+    counts = {
+        (dc, day): n for dc, day, n in map(dict.values, run_sql(large_dir, daily).to_pylist())
+    }
     week = date(2026, 6, 10)
     baseline = [
         counts.get((row.datacenter, week + timedelta((row.alert_date - week).days % 7)), 0)
         for row in days.itertuples()
     ]
-    assert list(days.actual) == [counts.get(key, 0) for key in zip(days.datacenter, days.alert_date)]
+    assert list(days.actual) == [
+        counts.get(key, 0) for key in zip(days.datacenter, days.alert_date)
+    ]
     assert set(days.groupby("datacenter").size()) == {14}
     errors = [((days.actual - guess) ** 2).sum() for guess in (days.forecast, baseline)]
     assert errors[0] < errors[1]
@@ -85,7 +93,9 @@ def test_clusters_are_tight(spark, large_dir, tmp_path):
     assert within <= 0.6 * (points**2).values.sum()
     clusters = pd.read_parquet(tmp_path / "clusters").set_index("cluster_no").sort_index()
     assert clusters["size"].to_dict() == rules.cluster_no.value_counts().to_dict()
-    assert list(clusters.volume) == pytest.approx(list(points.volume.groupby(rules.cluster_no).mean()))
+    assert list(clusters.volume) == pytest.approx(
+        list(points.volume.groupby(rules.cluster_no).mean())
+    )
 
 
 @pytest.mark.parametrize("count", [1, 3])
@@ -105,7 +115,7 @@ def test_fewer_rules_than_clusters(spark, site, count):
 def test_outcomes_of_scored_rows_do_not_leak(spark, unruly_dir, tmp_path):
     site = random_site(tmp_path / "altered", seed=1)
     for row in site.rows["alerts"]:
-        if row["starts_at"] >= DEFAULTS.train_until and (row["ends_at"] or at(-1e6)) >= row["starts_at"]:
+        if row["ends_at"] and DEFAULTS.train_until <= row["starts_at"] <= row["ends_at"]:
             row["ends_at"] += timedelta(minutes=8)
     for row in site.rows["incidents"]:
         if row["created_at"] >= DEFAULTS.train_until:
@@ -133,9 +143,9 @@ def test_forecast_ignores_the_days_it_forecasts(spark, unruly_dir, tmp_path):
 def test_templates(spark, site):
     expected = {}
     for n, service in enumerate(["shop", "mail", "wiki"], start=1):
-        text = f"{service} on {service}-0{n}.east.example:9100 is {n}.5% slower than {service} should be"
+        text = f"{service} on {service}-0{n}.east.example:9100 is {n}.5% over {service} limit"
         expected[site.episode(f"{service}-0{n}", description=text)] = (
-            "<*> on <host> is <num>% slower than <*> should be"
+            "<*> on <host> is <num>% over <*> limit"
         )
         trace = "crash on 10.0.0.1" + "\n\tat step 7" * 200 * n + "\nlast words"
         expected[site.episode(description=trace)] = "crash on <host>\n\tat step <num>\nlast words"

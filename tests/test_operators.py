@@ -14,6 +14,7 @@ from alertloom.functions.times import MINUTE
 from alertloom.operators import timeline as running
 from alertloom.operators.graphs import connected_components, find_roots, page_rank, reachable
 from alertloom.operators.leases import grant_leases
+from alertloom.operators.lookups import lookup, salted_lookup
 from alertloom.operators.pairs import join_in_tiles
 from alertloom.operators.quantiles import distribution, midpoint_median, percentile
 from alertloom.operators.ranges import RangeMaxima
@@ -73,19 +74,17 @@ def test_running_values(spark, either_way):
     assert_same_rows(timeline.rows, expected)
 
 
-def test_a_hot_key_is_cut_into_even_slices(spark):
+def test_a_hot_key_is_cut_into_even_slices(spark, configure):
+    configure(SLICE_ROWS_SETTING, "1000")
     rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id * id AS seq")
-    spark.conf.set(SLICE_ROWS_SETTING, "1000")
-    try:
-        slices = Timeline.of(rows, ["key"], ["seq"]).frame.groupBy("key", "_slice").count()
-    finally:
-        spark.conf.unset(SLICE_ROWS_SETTING)
+    slices = Timeline.of(rows, ["key"], ["seq"]).frame.groupBy("key", "_slice").count()
     assert max(values_of(slices, "count")) < 2000
     assert values_of(slices.where("_slice > 0").select("key").distinct(), "key") == [-1]
 
 
 @pytest.mark.parametrize("pace", [0, 1, 20])
-def test_leases(spark, either_way, pace):
+def test_leases(spark, configure, either_way, pace):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
     rng = random.Random(pace)
     rows, expected, holders = [], [], {}
     for seq, key in enumerate(skewed_keys(rng, 900)):
@@ -97,12 +96,28 @@ def test_leases(spark, either_way, pace):
         expected.append((seq, holders[key][0]))
     schema = "key string, seq bigint, clock bigint, claim struct<expires bigint, seq bigint>"
     timeline = Timeline.of(spark.createDataFrame(rows, schema), ["key"], ["seq"])
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
-    try:
-        granted = grant_leases(timeline).selectExpr("seq", "holder.seq AS holder")
-        assert values_of(granted, "seq", "holder") == expected
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    granted = grant_leases(timeline).selectExpr("seq", "holder.seq AS holder")
+    assert values_of(granted, "seq", "holder") == expected
+
+
+def test_lookup_lets_spark_split_a_hot_key(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("IF(id % 9 = 0, id, -1) AS key", "id")
+    firsts = rows.groupBy("key").min("id").toDF("key", "first")
+
+    def run(joined):
+        result = joined.groupBy("key").sum("id", "first")
+        found = sorted(result.collect())
+        result.explain()
+        return found, "skew=true" in capsys.readouterr().out
+
+    expected, plain_join_is_split = run(rows.join(firsts, "key"))
+    assert not plain_join_is_split
+    assert run(lookup(rows, firsts, "key")) == (expected, True)
+    assert run(salted_lookup(rows, firsts, "key", "inner", salt="id"))[0] == expected
 
 
 @few_examples
@@ -145,7 +160,9 @@ def test_quantiles(spark, either_way):
 def test_sessions_join_at_exactly_the_gap(spark):
     tick = timedelta(microseconds=1)
     times = [at(-1), at(4), at(4), at(9), at(14) + tick, at(19) + tick]
-    events = spark.createDataFrame([("a", t) for t in times] + [("b", at(12))], "key string, t timestamp")
+    events = spark.createDataFrame(
+        [("a", t) for t in times] + [("b", at(12))], "key string, t timestamp"
+    )
     sessions = values_of(sessionize(events, ["key"], "t", 5 * MINUTE), "session")
     assert sessions == [at(-1)] * 4 + [at(12)] + [at(14) + tick] * 2
 
@@ -184,7 +201,9 @@ def test_components_of_long_paths_and_a_hub(spark):
     edges = [*zip(groups[0], groups[0][1:]), tuple(groups[1]), (500, 500)]
     edges += [(groups[2][0], spoke) for spoke in groups[2]] * 2
     components = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
-    expected = sorted((node, min(group)) for group in groups for node in group if node != min(group))
+    expected = sorted(
+        (node, min(group)) for group in groups for node in group if node != min(group)
+    )
     assert values_of(components, "node", "component") == expected
 
 

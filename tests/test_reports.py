@@ -110,11 +110,11 @@ def test_export_round_trip(spark, data_dir):
 
     stored = sorted(read_table(data_dir, "alerts"), key=lambda a: (a["incident_id"], a["alert_id"]))
     expected = [(a["incident_id"], {n: as_exported(a[n]) for n in board.EXPORTED}) for a in stored]
-    alerts = Tables(spark, data_dir).alerts
-    for pages in (board.export_alert_data(spark, data_dir), board.nest_episodes(alerts, per_page=7)):
+    short_pages = board.nest_episodes(Tables(spark, data_dir).alerts, per_page=7)
+    for pages in (board.export_alert_data(spark, data_dir), short_pages):
         texts = values_of(pages, "incident_id", "page", "alert_data")
         assert [(row[0], episode) for row in texts for episode in json.loads(row[2])] == expected
-    assert max(values_of(pages, "episodes")) == 7
+    assert max(values_of(short_pages, "episodes")) == 7
 
 
 def test_list_options(spark, site):
