@@ -5,20 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
-from alertloom.sources.deliveries import Depth, decode, once, validate
+from alertloom.sources.deliveries import QUARANTINE_COLUMNS, Depth, judge
 from alertloom.sources.workspace import stage
 
-QUARANTINE_COLUMNS = ["seq", "received_at", "token", "kind", "reason", "body"]
-
-
-def judge(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
-    """Each delivery once, decoded, with its `reason` for rejection and only then its raw body."""
-    validated = validate(decode(raw, depth), receivers)
-    return once(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
-
 
 @dataclass(frozen=True)
 class Feed:

@@ -44,7 +44,7 @@ def follow_routes(observations: DataFrame, routes: DataFrame, how: str = "inner"
     return lookup(observations, by_name, ["token", "route_name"], how)
 
 
-def drop_closed(rows: DataFrame, incidents: DataFrame) -> DataFrame:
+def keep_open(rows: DataFrame, incidents: DataFrame) -> DataFrame:
     """Keep the rows whose incident is open. The history of all other incidents is frozen."""
     return lookup(rows, incidents.where(OPEN), "incident_id", "semi")
 

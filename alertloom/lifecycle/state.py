@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions.status import FIRING
 from alertloom.functions.text import render_body, render_title
-from alertloom.reports.threads import with_predecessor
+from alertloom.lifecycle.summaries import with_predecessor
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.receivers import decode_routes, receiver_categories
 from alertloom.sources.tables import Tables

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
-from alertloom.functions.status import ROUTE
+from alertloom.functions.status import ACTIVE, ROUTE
 from alertloom.functions.text import tag_set
 from alertloom.lifecycle.changes import status_transitions
 from alertloom.lifecycle.episodes import track_episodes
@@ -16,8 +16,8 @@ from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.revisions import classify
 from alertloom.lifecycle.routing import HEADER, Routing
 from alertloom.lifecycle.state import ALERT_COLUMNS, Site, stored_state
+from alertloom.lifecycle.summaries import summarise_episodes
 from alertloom.operators.lookups import lookup
-from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, Depth, of_kinds, once, read_accepted
 from alertloom.sources.tables import Tables
@@ -88,6 +88,27 @@ def resolve_assignees(
     )
 
 
+def drop_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observations that meet an open incident at their point of the feed, with that incident.
+
+    Those that come while their route's incident is closed, deleted or not yet opened are dropped.
+    """
+    replay = _onto_stored(Tables(spark, data_dir))
+    return replay.routing.observations(replay.feed.accepted).select(
+        "seq", "pos", "incident.*", "external_url", "identifier", "status", "starts_at"
+    )
+
+
+def merge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the episodes that the feed inserts or leaves different, to update a copy of the table.
+
+    `outcome` is inserted or updated. Unlike the full table, this does not grow with the history.
+    """
+    replay = _onto_stored(Tables(spark, data_dir))
+    changed = replay.history.alerts.subtract(replay.before.alerts.where(ACTIVE))
+    return changed.withColumn("outcome", F.expr("IF(alert_id IS NULL, 'inserted', 'updated')"))
+
+
 def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The episodes that the webhooks and closes alone give on an empty site."""
     return _webhooks_alone(Tables(spark, data_dir)).history.alerts

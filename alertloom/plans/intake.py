@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ROUTE
 from alertloom.functions.times import utc_date
-from alertloom.lifecycle.feed import QUARANTINE_COLUMNS, judge
 from alertloom.lifecycle.merges import route_states
 from alertloom.sources.deliveries import (
     BOTH_FEEDS,
     FIRING_COUNT,
+    QUARANTINE_COLUMNS,
     SNAPSHOTS,
     SUPPRESSED_COUNT,
     WEBHOOKS,
     Depth,
     decode,
     flatten,
+    judge,
     once,
     validate,
     well_formed,
@@ -26,7 +27,7 @@ from alertloom.sources.deliveries import (
 from alertloom.sources.landing import land, read_landed_lines
 from alertloom.sources.receivers import decode_receivers, decode_routes, receiver_categories
 from alertloom.sources.tables import Tables
-from alertloom.sources.workspace import Output, new_folder, stage
+from alertloom.sources.workspace import Output, scratch, stage
 
 
 def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[DataFrame, DataFrame]:
@@ -78,14 +79,15 @@ def ingest_deliveries(
     Without `landed_dir`, the stored delivery log is first written out as such files.
     """
     tables = Tables(spark, data_dir)
-    if landed_dir is None:
-        landed_dir = new_folder(spark, "landed")
-        land(tables.deliveries, landed_dir, "json")
-    accepted, quarantine = ingest(
-        read_landed_lines(spark, landed_dir),
-        receiver_categories(tables.store_rows, tables.categories),
-        Output(spark, output_dir, "ingest_deliveries"),
-    )
+    with scratch(spark) as folder:
+        if landed_dir is None:
+            landed_dir = f"{folder}/landed"
+            land(tables.deliveries, landed_dir, "json")
+        accepted, quarantine = ingest(
+            read_landed_lines(spark, landed_dir),
+            receiver_categories(tables.store_rows, tables.categories),
+            Output(spark, output_dir, "ingest_deliveries"),
+        )
     return accepted.unionByName(quarantine, allowMissingColumns=True).selectExpr(
         "seq", "kind", "token", "reason IS NULL AS accepted", "reason", "alert_count"
     )

@@ -15,7 +15,7 @@ from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import SNAPSHOTS, WEBHOOKS_AND_CONTROLS
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
-from alertloom.sources.workspace import Output, new_folder
+from alertloom.sources.workspace import Output, new_folder, scratch
 
 
 def process_webhooks(
@@ -92,12 +92,13 @@ def advance_state(
     raw = tables.deliveries
     if through_seq is not None:
         raw = raw.where(F.col("seq") <= through_seq)
-    version = Version.latest(spark, state_dir)
-    replay = resume(version, raw, Site.of(tables, settings), lambda: stored_state(tables, settings))
-    if version.number and not replay.feed.count:
-        return version
-    draft = Draft(version)
-    write_replay(draft, replay)
+    draft = Draft(Version.latest(spark, state_dir))
+    with scratch(spark):
+        site = Site.of(tables, settings)
+        replay = resume(draft.base, raw, site, lambda: stored_state(tables, settings))
+        if draft.base.number and not replay.feed.count:
+            return draft.base
+        write_replay(draft, replay)
     return draft.publish()
 
 

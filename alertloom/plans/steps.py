@@ -9,9 +9,9 @@ from alertloom.functions.status import OPEN, ROUTE
 from alertloom.lifecycle import merges
 from alertloom.lifecycle.incidents import new_incidents
 from alertloom.lifecycle.state import INCIDENT, Site, stored_state
+from alertloom.lifecycle.summaries import summarise_episodes
 from alertloom.lifecycle.sweeps import Sweeps, count_snapshots
 from alertloom.operators.lookups import lookup
-from alertloom.reports.threads import summarise_episodes
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import (
     BOTH_FEEDS,
@@ -149,4 +149,4 @@ def _route_states(tables: Tables) -> DataFrame:
 
 
 def _open_routes(tables: Tables) -> DataFrame:
-    return merges.drop_closed(decode_routes(tables.store_rows), tables.incidents)
+    return merges.keep_open(decode_routes(tables.store_rows), tables.incidents)

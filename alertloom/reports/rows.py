@@ -66,7 +66,11 @@ def scope_links(alerts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
             result = result.when(url.rlike(pattern), rewrite(url, start, end))
         return result.otherwise(url)
 
-    return alerts.withColumns({name: scoped(F.col(name)) for name in ("generator_url", "link_url")})
+    # Spelled out for each column, the rules generate a method too long for the JVM to compile.
+    names = ["generator_url", "link_url"]
+    both = alerts.withColumn("scoped", F.transform(F.array(*names), scoped))
+    rewritten = {name: F.get("scoped", place) for place, name in enumerate(names)}
+    return both.withColumns(rewritten).drop("scoped")
 
 
 def enrich_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

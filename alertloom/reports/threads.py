@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom.functions import exprs
-from alertloom.functions.status import FIRING
 from alertloom.functions.text import render_body, render_title
-from alertloom.operators.lookups import lookup
+from alertloom.lifecycle.summaries import summarise_episodes, with_predecessor
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 
 
-def summarise_episodes(alerts: DataFrame, incident: str = "incident_id") -> DataFrame:
-    """Per incident, the `firing_count` and the sorted `datacenters` of all its episodes."""
-    return alerts.groupBy(incident).agg(
-        *exprs(
-            f"count_if({FIRING}) AS firing_count",
-            "sort_array(collect_set(datacenter)) AS datacenters",
-        )
-    )
-
-
 def render_titles(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each incident's summary, and its title with the number of firing episodes."""
     firing_count = F.expr("coalesce(firing_count, 0)")
@@ -40,18 +28,6 @@ def incident_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_titles(tables.incidents, tables.alerts)
 
 
-def with_predecessor(incidents: DataFrame) -> DataFrame:
-    """Add `prev_created_at` where the predecessor can be linked to: it exists, undeleted."""
-    linkable = incidents.where("deleted_at IS NULL").selectExpr(
-        "incident_id AS prev_incident_id", "created_at AS prev_created_at"
-    )
-    # Incidents without a predecessor would all meet under the null key, so they bypass the join.
-    successors = incidents.where("prev_incident_id IS NOT NULL")
-    return lookup(successors, linkable, "prev_incident_id", "left").unionByName(
-        incidents.where("prev_incident_id IS NULL"), allowMissingColumns=True
-    )
-
-
 def render_bodies(incidents: DataFrame, base_url: str) -> DataFrame:
     """Each incident's opening post, and whether it is `linked` to the incident before it."""
     body = render_body("topic_body", F.col("prev_incident_id"), "prev_created_at", base_url)

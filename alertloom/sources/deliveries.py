@@ -1,7 +1,7 @@
 """Decoding and validation of landed webhooks, snapshots and controls, in batch or as a stream.
 
-Bodies are parsed where they are scanned and are never shuffled. Rows that landed more than once
-are kept until `once` drops them, so that this shuffle carries only the columns a job uses, and
+Bodies are parsed where they are scanned. Rows that landed more than once are kept until `once`
+drops them, so that this shuffle carries only the columns a job uses rather than the bodies, and
 jobs whose result repeats cannot alter need no such shuffle at all.
 """
 
@@ -25,6 +25,8 @@ SNAPSHOTS = ("snapshot",)
 BOTH_FEEDS = ("webhook", "snapshot")
 WEBHOOKS_AND_CONTROLS = ("webhook", "control")
 
+QUARANTINE_COLUMNS = ["seq", "received_at", "token", "kind", "reason", "body"]
+
 # The numbers of firing and of suppressed observations in a decoded delivery.
 FIRING_COUNT = "array_size(filter(alerts.status, state -> state = 'firing'))"
 SUPPRESSED_COUNT = "array_size(filter(alerts.status, state -> state = 'suppressed'))"
@@ -165,7 +167,14 @@ def once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["seq"])
 
 
+def judge(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
+    """Each delivery once, decoded, with its `reason` for rejection and only then its raw body."""
+    validated = validate(decode(raw, depth), receivers)
+    return once(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
+
+
 def of_kinds(raw: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Keep some kinds. This filter reaches the scan, so other bodies are never parsed."""
     return raw.where(F.col("kind").isin(*kinds))
 
 

@@ -45,6 +45,10 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this application made."""
+        self._system.delete(self._path(folder), True)
+
     def remove_on_exit(self, path: str) -> None:
         """Have a folder that this application made removed when the application ends."""
         self._system.deleteOnExit(self._path(path))

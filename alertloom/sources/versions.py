@@ -4,7 +4,7 @@ A run writes to folders of its own and then publishes one small file that lists
 every table. Readers only follow that list, so they never see a half-written state, and a run
 that dies leaves nothing that the next one has to clean up. Nothing is overwritten or removed.
 
-A table has *settled* rows, which are written once and shared by all later versions, and *live*
+A table has *settled* rows, which never change and are shared by later versions, and *live*
 rows, which each version replaces. A run therefore costs as much as what can still change, and
 not as much as the whole history.
 """
@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 
 from alertloom.sources.files import Files
 
+# This many folders of settled rows are merged into one, then as many of those, and so on.
+MERGE_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -45,31 +48,32 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        return self._read(name, "settled", "live")
+        return self.read_folders(name, self.folders(name))
 
     def live(self, name: str) -> DataFrame:
         """The rows of a table that can still change."""
-        return self._read(name, "live")
+        return self.read_folders(name, self.tables[name]["live"])
 
-    def folder_count(self, name: str) -> int:
+    def folders(self, name: str) -> list[str]:
+        """Where a table's rows lie, relative to the root. Nowhere if it was never written."""
         table = self.tables.get(name)
-        return len(table["settled"]) + len(table["live"]) if table else 0
+        return table["settled"] + table["live"] if table else []
 
-    def _read(self, name: str, *parts: str) -> DataFrame:
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self.tables:
             raise LookupError(f"no table {name!r} has been saved in {self.root}")
-        table = self.tables[name]
-        folders = [f"{self.root}/{folder}" for part in parts for folder in table[part]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*folders)
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
 
 
 class Draft:
     """The version after `base`, invisible until it is published. Use one writer at a time."""
 
-    def __init__(self, base: Version) -> None:
+    def __init__(self, base: Version, merge_every: int = MERGE_EVERY) -> None:
         self.base = base
+        self._merge_every = merge_every
         self._files = Files(base.spark, base.root)
-        self._folder = f"runs/{base.number + 1}-{uuid4().hex}"
+        self._folder = f"{_run_prefix(base.number + 1)}-{uuid4().hex}"
         self._marks = dict(base.marks)
         self._tables = dict(base.tables)
 
@@ -107,12 +111,26 @@ class Draft:
 
     def publish(self) -> Version:
         """Make the draft the latest version. It is an error if another writer was faster."""
+        for name in self._tables:
+            self._merge_recent(name)
         version = self.so_far
         content = json.dumps({"marks": version.marks, "tables": version.tables})
         self._files.write_text(self._path("version.json"), content)
         self._files.move(self._path("version.json"), _listing(version.root, version.number))
         return version
 
+    def _merge_recent(self, name: str) -> None:
+        """Keep a stream's many small appends from piling up as ever more folders to read."""
+        version, span = self.so_far, 1
+        while version.number % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        table = self._tables[name]
+        older = [f for f in table["settled"] if f < _run_prefix(version.number - span + 1)]
+        recent = table["settled"][len(older) :]
+        if len(recent) > 1:
+            version.read_folders(name, recent).write.parquet(self._path(f"{name}-merged"))
+            self._tables[name] = {**table, "settled": [*older, f"{self._folder}/{name}-merged"]}
+
     def _path(self, name: str) -> str:
         return f"{self.base.root}/{self._folder}/{name}"
 
@@ -120,6 +138,10 @@ class Draft:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "settled": settled, "live": live}
 
 
+def _run_prefix(number: int) -> str:
+    return f"runs/{number:010d}"
+
+
 def _listing(root: str, number: int) -> str:
     return f"{root}/versions/{number:010d}.json"
 

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from alertloom.sources.files import Files
 
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -33,17 +38,35 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes all tables staged within the block, and is removed after it.
+
+    For work that ends by saving its results, so that a long-lived application leaves no trail.
+    """
+    folder = new_folder(spark, "scratch")
+    outer = _SCRATCH.set(folder)
+    try:
+        yield folder
+    finally:
+        _SCRATCH.reset(outer)
+        Files(spark, folder).remove(folder)
+
+
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and cut their lineage, for results that several steps read.
 
     Unlike a checkpoint, a Parquet table lets each reader prune columns, and tells the planner
-    its true size. The table is removed when the application ends. It is read back by `reader`,
-    which defaults to the session of `rows`.
+    its true size. The table lasts until the enclosing `scratch` block ends, or else the
+    application. It is read back by `reader`, which defaults to the session of `rows`.
     """
     spark = reader or rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    Files(spark, path).remove_on_exit(path)
+    scope = _SCRATCH.get()
+    path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "stage")
+    # Dictionaries cost more time than they save here, and make large tables look small.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    if not scope:
+        Files(spark, path).remove_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from alertloom.lifecycle.feed import QUARANTINE_COLUMNS, judge
-from alertloom.sources.deliveries import FIRING_COUNT
+from alertloom.sources.deliveries import FIRING_COUNT, QUARANTINE_COLUMNS, judge
 from alertloom.sources.receivers import receiver_categories
 from alertloom.sources.tables import Tables
-from alertloom.sources.versions import Draft
+from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import Output, stage
 from alertloom.streaming.backfill import backfill
 from alertloom.streaming.sinks import versioned_writer

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from alertloom.sources.versions import Draft, Version
+from alertloom.sources.workspace import scratch
 
 # A keyed table is rewritten whole once its changes are spread over this many folders.
 COMPACT_AFTER = 16
@@ -38,7 +39,8 @@ def versioned_writer(
             batch.write.format("noop").mode("append").save()
             return
         draft = Draft(version)
-        write(batch, draft)
+        with scratch(spark):
+            write(batch, draft)
         draft.mark(batch_id=batch_id)
         draft.publish()
 
@@ -60,7 +62,7 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, draft: Draft) -> None:
         version = draft.so_far
         stamped = changes.withColumn("version", F.lit(version.number))
-        if version.folder_count(self.name) < self.compact_after:
+        if len(version.folders(self.name)) < self.compact_after:
             draft.append(self.name, stamped)
         else:
             draft.replace(self.name, self._newest(version.read(self.name).unionByName(stamped)))

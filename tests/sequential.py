@@ -91,6 +91,7 @@ class Sequential:
     def __init__(self, data_dir, kinds=("webhook", "snapshot", "control"), stored=True):
         self.incidents, self.routes, self.episodes = {}, {}, defaultdict(list)
         self.transitions, self.changes, self.revisions, self.bumps = [], [], [], []
+        self.reached = []
         receivers = {
             row["store_key"]: json_object(row["store_value"]) or {}
             for row in read_table(data_dir, "store_rows")
@@ -208,7 +209,11 @@ class Sequential:
         changed, listed = defaultdict(int), {}
         for alert in delivery["alerts"]:
             key, status = incident_of(alert), alert["status"]
-            if not key or (key, alert["identifier"]) in listed:
+            if not key:
+                continue
+            place = {"seq": delivery["seq"], "external_url": delivery["source"]}
+            self.reached.append(alert | place | {"incident_id": key[0], "incident_seq": key[1]})
+            if (key, alert["identifier"]) in listed:
                 continue
             listed[key, alert["identifier"]] = status
             if status not in (*ACTIVE, "resolved"):

@@ -13,7 +13,11 @@ from tests.compare import rows_of
 from tests.sites import OTHER_TOKEN, SiteBuilder, alert, at
 
 SCENARIOS = []
-scenario = SCENARIOS.append
+
+
+def scenario(play):
+    SCENARIOS.append(play)
+    return play
 
 
 class Rule:
@@ -233,6 +237,16 @@ def deleted_incident_takes_no_alerts_but_is_swept(rule):
     assert rule.statuses == ["stale"]
 
 
+@scenario
+def close_shields_a_deleted_incident_from_sweeps(rule):
+    rule.store_incident(deleted_at=at(-1))
+    rule.store_episode()
+    rule.close()
+    rule.snapshot()
+    yield
+    assert rule.statuses == ["firing"]
+
+
 @scenario
 def stored_twins_change_together_but_go_stale_apart(rule):
     rule.store_incident()

@@ -78,6 +78,20 @@ def test_splitting_hot_keys_changes_nothing(spark, tmp_path, tiny_slices):
     assert_same_tables(version.read, Sequential(data_dir))
 
 
+def test_drop_closed(spark, data_dir):
+    assert_same_rows(history.drop_closed(spark, data_dir), Sequential(data_dir).reached)
+
+
+def test_merge_alerts(spark, data_dir):
+    stored = {row["alert_id"]: row for row in Sequential(data_dir, ()).alerts}
+    expected = [
+        row | {"outcome": "updated" if row["alert_id"] in stored else "inserted"}
+        for row in Sequential(data_dir).alerts
+        if row != stored.get(row["alert_id"])
+    ]
+    assert_same_rows(history.merge_alerts(spark, data_dir), expected)
+
+
 def test_replay_alerts(spark, data_dir):
     expected = Sequential(data_dir, WEBHOOKS, stored=False).alerts
     assert_same_rows(history.replay_alerts(spark, data_dir), expected)

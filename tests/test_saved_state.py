@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from alertloom.plans.processing import advance_state
+from alertloom.session import together
+from alertloom.sources.files import Files
 from alertloom.sources.versions import Draft, Version
-from alertloom.sources.workspace import shared_root, stage
+from alertloom.sources.workspace import scratch, shared_root, stage
 from tests.compare import values_of
 from tests.sites import alert
 
@@ -48,6 +50,17 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
         assert Version.latest(spark, str(tmp_path)).number == number
 
 
+def test_small_appends_are_merged(spark, tmp_path):
+    folder_counts = []
+    for number in range(10):
+        draft = Draft(Version.latest(spark, str(tmp_path)), merge_every=3)
+        draft.append("numbers", spark.range(number, number + 1))
+        version = draft.publish()
+        folder_counts.append(len(version.folders("numbers")))
+        assert values_of(version.read("numbers"), "id") == list(range(number + 1))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     base = Version.latest(spark, str(tmp_path))
     faster, slower = Draft(base), Draft(base)
@@ -64,6 +77,15 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_scratch_removes_its_own_tables_only(spark):
+    outside = stage(spark.range(3))
+    with scratch(spark) as folder:
+        [inside] = together(spark, lambda: stage(outside))
+        assert all(folder.removeprefix("file:") in path for path in inside.inputFiles())
+    assert not Files(spark, folder).exists(folder)
+    assert stage(outside).count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -122,5 +122,5 @@ def test_keyed_table_is_compacted(spark, tmp_path):
         draft = Draft(Version.latest(spark, str(tmp_path)))
         table.upsert(spark.range(number, 4).selectExpr("id", f"{number} AS writer"), draft)
         version = draft.publish()
-        assert version.folder_count("latest") <= 2
+        assert len(version.folders("latest")) <= 2
     assert values_of(table.read(version), "id", "writer") == [(0, 0), (1, 1), (2, 2), (3, 3)]
