@@ -27,6 +27,7 @@ class Replay:
     """The outcome of `feed` on top of `before`, or on an empty site if that is None.
 
     Each property is computed when it is first asked for, so a job pays only for what it reads.
+    Before asking from several threads, ask for what they share, or it is computed twice.
     """
 
     feed: Feed
@@ -46,6 +47,7 @@ class Replay:
 
     @cached_property
     def routing(self) -> Routing:
+        """The incident that each delivery reaches."""
         if self.feed.most_snapshots:
             headers = split_snapshots(self._counted.drop("external_url"))
         else:
@@ -54,6 +56,7 @@ class Replay:
 
     @cached_property
     def history(self) -> History:
+        """What happens to the stored active episodes, and the new ones."""
         sweeps, stored, at_most = None, None, self.feed.busiest
         if self.feed.most_snapshots:
             sweeps = Sweeps(self._counted, self.feed.most_snapshots)
@@ -73,6 +76,7 @@ class Replay:
 
     @cached_property
     def revisions(self) -> DataFrame:
+        """Each delivery and incident that it changes, with the incident as it is left."""
         tenures = self.routing.tenures
         writes, unclosed = together(self.spark, lambda: self._writes, lambda: self.unclosed)
         webhooks = self.feed.accepted.where("kind = 'webhook'")
@@ -80,10 +84,13 @@ class Replay:
 
     @cached_property
     def gained_tags(self) -> DataFrame:
-        return gained_tags(self.revisions, self._writes, self.before and self.before.alerts)
+        """The tags that revisions add, and when."""
+        stored = self.before.alerts if self.before else None
+        return gained_tags(self.revisions, self._writes, stored)
 
     @cached_property
     def bumps(self) -> DataFrame:
+        """The revisions that try to lift an incident in the list, and whether they do."""
         return throttle(self.revisions, self.unclosed, self.feed.count)
 
     @property

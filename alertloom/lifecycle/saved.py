@@ -51,9 +51,6 @@ def _write_incidents_and_alerts(draft: Draft, replay: Replay) -> None:
     draft.update("incidents", replay.incidents.selectExpr("*", "closed AS settled"))
     unclosed = draft.so_far.live("incidents").selectExpr(INCIDENT, "tags", "true AS unclosed")
     untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
-    alerts = (
-        replay.alerts.selectExpr("*", INCIDENT)
-        .transform(lookup, unclosed, "incident", "left")
-        .selectExpr(*ALERT_COLUMNS, f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled")
-    )
-    draft.update("alerts", alerts)
+    alerts = lookup(replay.alerts.selectExpr("*", INCIDENT), unclosed, "incident", "left")
+    settled = f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled"
+    draft.update("alerts", alerts.selectExpr(*ALERT_COLUMNS, settled))

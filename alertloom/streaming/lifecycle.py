@@ -23,7 +23,7 @@ from alertloom.session import together
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, of_kinds, once
 from alertloom.sources.tables import Tables
-from alertloom.sources.versions import Draft
+from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import Output, stage
 from alertloom.streaming.backfill import backfill
 from alertloom.streaming.sinks import versioned_writer
@@ -67,14 +67,11 @@ def bumps_writer(raw: DataFrame, output_dir: str, site: Site) -> DataStreamWrite
 
     def write(batch: DataFrame, draft: Draft) -> None:
         replay = resume(draft.base, batch, site, None)
-        write_replay(draft, replay)
-        attempts = stage(_count_attempts(replay, draft))
-        bumps = attempts.where("bumped").selectExpr(
-            "seq", "incident_seq", "int(bumps) AS bump_no", "bumped_at", "waiting AS refused_before"
-        )
-        draft.append("bumps", bumps)
-        tallies = attempts.groupBy("incident_seq").agg(
-            *exprs("max(bumps) AS bumps", "max_by(IF(bumped, 0, waiting), seq) AS refusals")
+        attempts = _count_attempts(replay, draft.base)
+        _, tallies = together(
+            raw.sparkSession,
+            lambda: write_replay(draft, replay),
+            lambda: _write_bumps(draft, stage(attempts)),
         )
         still_open = draft.so_far.live("incidents")
         draft.replace("tallies", tallies.join(still_open, "incident_seq", "semi"))
@@ -89,7 +86,18 @@ def stream_bumps(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return backfill(tables, writer, Output(spark, output_dir, "stream_bumps")).read("bumps")
 
 
-def _count_attempts(replay: Replay, draft: Draft) -> DataFrame:
+def _write_bumps(draft: Draft, attempts: DataFrame) -> DataFrame:
+    """Append the accepted attempts, and return each incident's tally after its last attempt."""
+    bumps = attempts.where("bumped").selectExpr(
+        "seq", "incident_seq", "int(bumps) AS bump_no", "bumped_at", "waiting AS refused_before"
+    )
+    draft.append("bumps", bumps)
+    return attempts.groupBy("incident_seq").agg(
+        *exprs("max(bumps) AS bumps", "max_by(IF(bumped, 0, waiting), seq) AS refusals")
+    )
+
+
+def _count_attempts(replay: Replay, version: Version) -> DataFrame:
     """The saved tallies and this batch's attempts, with `bumps` so far and refusals `waiting`."""
     attempts = replay.bumps.selectExpr(
         "incident.incident_seq",
@@ -99,8 +107,8 @@ def _count_attempts(replay: Replay, draft: Draft) -> DataFrame:
         "bigint(bumped) AS bumps",
         "bigint(NOT bumped) AS refusals",
     )
-    if draft.base.number:
-        earlier = draft.base.read("tallies").withColumn("seq", F.lit(LOWEST))
+    if version.number:
+        earlier = version.read("tallies").withColumn("seq", F.lit(LOWEST))
         attempts = attempts.unionByName(earlier, allowMissingColumns=True)
     return (
         Timeline.of(attempts, ["incident_seq"], ["seq"], replay.feed.busiest)

@@ -26,6 +26,36 @@ def run(job, spark, data_dir, folder):
     return scores, pd.read_parquet(folder / "quality").iloc[0]
 
 
+SCORED_ROWS = {
+    predict_transient_alerts: """
+        SELECT alert_id, epoch_us(ends_at) - epoch_us(starts_at) <= 600e6 AS transient FROM alerts
+        WHERE status = 'resolved' AND starts_at BETWEEN '2026-05-15 00:00:00+00' AND ends_at""",
+    predict_time_to_close: """
+        SELECT incident_id, (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS actual_hours
+        FROM incidents
+        WHERE closed AND created_at BETWEEN '2026-05-15 00:00:00+00' AND closed_at""",
+    suggest_assignee_group: """
+        SELECT incident_id, assignee_group_id AS actual_group_id FROM incidents
+        WHERE created_at >= '2026-05-15 00:00:00+00'""",
+    cluster_rules: """
+        SELECT token, alertname, count(*) AS episodes,
+            avg((epoch_us(ends_at) - epoch_us(starts_at)) / 1e6) FILTER (timed) AS mean_seconds,
+            count(last_suppressed_at) / episodes AS silenced_share,
+            count(*) FILTER (status = 'stale') / episodes AS stale_share
+        FROM (SELECT *, status = 'resolved' AND ends_at >= starts_at AS timed FROM alerts)
+        JOIN incidents USING (incident_id)
+        WHERE token IS NOT NULL AND alertname IS NOT NULL
+        GROUP BY token, alertname HAVING count(*) FILTER (timed) >= 5""",
+}
+
+
+@pytest.mark.parametrize("job", SCORED_ROWS)
+def test_the_right_rows_are_scored(spark, unruly_dir, job):
+    expected = run_sql(unruly_dir, SCORED_ROWS[job])
+    assert expected.num_rows
+    assert_same_rows(job(spark, unruly_dir).select(expected.column_names), expected.to_pylist())
+
+
 def test_transient_alerts_are_told_apart(spark, large_dir, tmp_path):
     scores, quality = run(predict_transient_alerts, spark, large_dir, tmp_path)
     positive, negative = (
