@@ -31,8 +31,9 @@ class Settings:
     logs_pattern: str = r"/app/kibana"
 
     def __post_init__(self) -> None:
-        if self.as_of.tzinfo is None or self.train_until.tzinfo is None:
-            raise ValueError("as_of and train_until need a time zone")
+        for moment in (self.as_of, self.train_until):
+            if not isinstance(moment, datetime) or moment.tzinfo is None:
+                raise ValueError(f"{moment} is not a time with a zone, like 2026-07-01T00:00:00Z")
 
     @property
     def last_day(self) -> date:

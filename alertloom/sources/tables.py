@@ -65,7 +65,12 @@ class Tables:
         """
         raw = self.read("deliveries")
         cores = self.spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "seq") if raw.rdd.getNumPartitions() < cores else raw
+        return raw.repartition(cores, "seq") if self.feed_splits < cores else raw
+
+    @cached_property
+    def feed_splits(self) -> int:
+        """The number of tasks that a scan of the feed has."""
+        return self.read("deliveries").rdd.getNumPartitions()
 
     def seq_cuts(self, parts: int) -> list[int]:
         """Rising values of `seq` that cut the feed into about `parts` ranges of similar size."""

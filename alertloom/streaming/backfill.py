@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from alertloom.sources.workspace import Output
 
 WAVES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def backfill(
     tables: Tables,
@@ -32,5 +35,26 @@ def backfill(
     for wave, (after, through) in enumerate(pairwise([LOWEST, *tables.seq_cuts(waves), HIGHEST])):
         land(tables.deliveries.where(f"seq > {after} AND seq <= {through}"), f"{inbox}/wave-{wave}")
         stream = stream_landed(tables.spark, inbox)
-        writer(stream, output.folder).trigger(availableNow=True).start().awaitTermination()
+        with _state_fitted_to(tables):
+            query = writer(stream, output.folder).trigger(availableNow=True).start()
+        query.awaitTermination()
     return Version.latest(tables.spark, output.folder)
+
+
+@contextmanager
+def _state_fitted_to(tables: Tables) -> Iterator[None]:
+    """Spare a small log Spark's default number of partitions, unless the user has chosen one.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and every micro-batch
+    saves each of them. A query copies the setting when it starts.
+    """
+    conf = tables.spark.conf
+    if conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    useful = max(tables.feed_splits, tables.spark.sparkContext.defaultParallelism)
+    conf.set(_PARTITIONS, min(useful, int(conf.get(_PARTITIONS))))
+    try:
+        yield
+    finally:
+        conf.unset(_PARTITIONS)

@@ -47,16 +47,22 @@ def data_dir(request, sample_tables, unruly_dir):
 
 @pytest.fixture
 def configure(spark):
-    """Set Spark options for one test."""
-    changed = []
+    """Set Spark options, or unset them with None, for one test."""
+    originals = {}
+
+    def apply(name, value):
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
     def set_option(name, value):
-        changed.append(name)
-        spark.conf.set(name, value)
+        originals.setdefault(name, spark.conf.get(name, None))
+        apply(name, value)
 
     yield set_option
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in originals.items():
+        apply(name, value)
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
 import json
+from pathlib import Path
 
 import pytest
 
+from alertloom.catalog import all_jobs
 from alertloom.cli import main
 from alertloom.sources.versions import Version
 from tests.compare import values_of
@@ -13,6 +15,18 @@ def test_list(capsys):
     assert "incident_board             Build every incident's" in capsys.readouterr().out
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
+def test_a_time_without_zone_is_refused(tmp_path, capsys):
+    (tmp_path / "site.toml").write_text("as_of = 2026-07-01")
+    with pytest.raises(SystemExit):
+        main(["run", "active_alerts", "--data-dir", "x", "--settings", f"{tmp_path}/site.toml"])
+    assert "not a time with a zone" in capsys.readouterr().err
+
+
 def test_run_with_settings(spark, site, tmp_path):
     site.incident()
     site.episode()

@@ -116,6 +116,14 @@ def test_bumps_stream_forgets_closed_incidents(spark, data_dir, tmp_path):
     assert set(values_of(version.read("tallies"), "incident_seq")) <= still_open
 
 
+def test_backfill_fits_the_default_state_partitions(spark, unruly_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", None)
+    monitors.stream_source_state(spark, unruly_dir, str(tmp_path))
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_keyed_table_is_compacted(spark, tmp_path):
     table = KeyedTable("latest", ["id"], compact_after=2)
     for number in range(4):
