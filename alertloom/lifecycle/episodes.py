@@ -72,6 +72,7 @@ def track_episodes(
     sweeps: Sweeps | None = None,
     closings: DataFrame | None = None,
     at_most: int | None = None,
+    keep_steps: bool = False,
 ) -> History:
     """Apply routed observations to the `stored` active episodes, opening new ones as needed.
 
@@ -82,12 +83,14 @@ def track_episodes(
         sweeps: The snapshots that retire episodes.
         closings: The `closed_seq` of incidents, after which their episodes cannot be retired.
         at_most: A bound on the observations, and on the stored episodes, of any one key.
+        keep_steps: Whether the caller will read the steps too, so that they are worth staging.
     """
     if not sweeps:
         observations = observations.selectExpr("*", "0L snapshots_before", "0L snapshots_through")
     steps = _steps(observations, stored, at_most)
     steps = _carry_over_runs(stage(steps), sweeps, at_most) if sweeps else _end_with_runs(steps)
-    steps = stage(steps)
+    if keep_steps or stored is not None:
+        steps = stage(steps)
 
     episodes = _new_episodes(steps)
     if stored is not None:

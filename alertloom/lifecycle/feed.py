@@ -1,4 +1,4 @@
-"""A batch of deliveries, parsed and judged once for all the steps that read it."""
+"""A batch of deliveries, parsed and screened once for all the steps that read it."""
 
 from __future__ import annotations
 
@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from alertloom.functions import exprs
-from alertloom.sources.deliveries import QUARANTINE_COLUMNS, Depth, judge
+from alertloom.sources.deliveries import QUARANTINE_COLUMNS, Depth, screen
 from alertloom.sources.workspace import stage
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Judged deliveries and their measurements.
+    """Screened deliveries and their measurements.
 
     Attributes:
         count: The number of deliveries, rejected ones too.
@@ -22,7 +22,7 @@ class Feed:
         most_snapshots: The most accepted snapshots that any one source has.
     """
 
-    judged: DataFrame
+    screened: DataFrame
     count: int
     last_seq: int | None
     busiest: int
@@ -30,9 +30,9 @@ class Feed:
 
     @classmethod
     def of(cls, raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> Feed:
-        judged = judge(raw, receivers, depth).drop("group_key", "topic_title", "topic_tags")
-        judged = stage(judged, receivers.sparkSession)
-        senders = judged.groupingSets([["token"], ["external_url"]], "token", "external_url").agg(
+        screened = screen(raw, receivers, depth).drop("group_key", "topic_title", "topic_tags")
+        screened = stage(screened, receivers.sparkSession)
+        senders = screened.groupingSets([["token"], ["external_url"]], "token", "external_url").agg(
             *exprs(
                 "grouping(token) = 1 AS is_source",
                 "count(*) AS deliveries",
@@ -47,12 +47,12 @@ class Feed:
             "coalesce(max(load), 0)",
             "coalesce(max(snapshots) FILTER (WHERE is_source), 0)",
         ).first()
-        return cls(judged, *measurements)
+        return cls(screened, *measurements)
 
     @property
     def accepted(self) -> DataFrame:
-        return self.judged.where("reason IS NULL").drop("reason", "body")
+        return self.screened.where("reason IS NULL").drop("reason", "body")
 
     @property
     def rejected(self) -> DataFrame:
-        return self.judged.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+        return self.screened.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)

@@ -105,16 +105,16 @@ def find_stale(
 ) -> DataFrame:
     """Each active episode with `stale_seq`, the first snapshot that misses it after its grace.
 
-    `observations` are the snapshots' routed alerts. Only their absence is judged. The sweep is
+    `observations` are the snapshots' routed alerts. Only their absence counts. The sweep is
     `foreign_sweep` if the snapshot was sent to another receiver than the incident's.
     """
     # Read as a silence, a listing keeps an episode alive and can neither open nor end one.
     listings = observations.withColumn("status", F.expr(f"IF({ACTIVE}, 'suppressed', NULL)"))
     active = stored_alerts(alerts.where(ACTIVE)).selectExpr("*", _STORED_INCIDENT)
     episodes = track_episodes(listings.selectExpr("*", _STORED_INCIDENT), active, sweeps).episodes
-    judged = episodes.select("alert_id", "incident.incident_id", "stored.status", "sweep")
+    swept = episodes.select("alert_id", "incident.incident_id", "stored.status", "sweep")
     return (
-        lookup(judged, incidents.select("incident_id", "token", "closed"), "incident_id", "left")
+        lookup(swept, incidents.select("incident_id", "token", "closed"), "incident_id", "left")
         .withColumn("sweep", F.expr("IF(NOT closed, sweep, NULL)"))
         .selectExpr(
             "alert_id",

@@ -43,7 +43,7 @@ class Replay:
 
     @property
     def spark(self) -> SparkSession:
-        return self.feed.judged.sparkSession
+        return self.feed.screened.sparkSession
 
     @cached_property
     def routing(self) -> Routing:
@@ -64,7 +64,9 @@ class Replay:
             stored = self._stored_active("semi")
             at_most += self.before.alerts.where(ACTIVE).count()
         observations = self.routing.observations(self.feed.accepted)
-        history = track_episodes(observations, stored, sweeps, self.routing.closings, at_most)
+        history = track_episodes(
+            observations, stored, sweeps, self.routing.closings, at_most, keep_steps=True
+        )
         return History(history.steps, stage(history.episodes))
 
     @cached_property

@@ -19,7 +19,8 @@ _STEPS_PER_PASS = 4
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     """The `node`s of `starts` and all that follow them along `links` (node, next).
 
-    A node has at most one link. Each pass follows the links and then doubles their length.
+    A node has at most one link. Each pass follows the links and then doubles their length. It
+    also drops the nodes that no link leads to, so the passes shrink as paths run together.
     """
     reached, links = stage(starts), stage(links)
     while True:
@@ -29,7 +30,8 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
             return reached
         reached = reached.union(found)
         onward = links.selectExpr("node AS next", "next AS beyond")
-        links = stage(lookup(links, onward, "next").selectExpr("node", "beyond AS next"))
+        needed = links.join(links.select("next").union(reached).toDF("node").distinct(), "node")
+        links = stage(lookup(needed, onward, "next").selectExpr("node", "beyond AS next"))
 
 
 def find_roots(forest: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Questions about stretches of a keyed sequence of numbers, answered by equi-joins.
 
 A range join would pair each question with every entry of its stretch. Here each key's entries
-are packed into pages of fixed size, the pages' maxima into pages of the next level, and so on.
+are packed into pages of bounded size, their maxima into pages of the next level, and so on.
 A question looks at no more than two pages per level, and four levels hold 68 billion entries.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
 from alertloom.operators.lookups import lookup
 
-PAGE_SIZE = 512
+MAX_PAGE = 512
 
 
 class RangeMaxima:
@@ -24,13 +26,16 @@ class RangeMaxima:
     """
 
     def __init__(
-        self, entries: DataFrame, key: str, value: str, longest: int, page_size: int = PAGE_SIZE
+        self, entries: DataFrame, key: str, value: str, longest: int, max_page: int = MAX_PAGE
     ) -> None:
+        # Each level costs joins and each entry of a page a comparison, in that order of weight.
+        depth = next(levels for levels in count(1) if max_page**levels >= longest)
+        page_size = next(size for size in count(1) if size**depth >= longest)
         self._key = key
         self._page_size = page_size
         self._levels: list[DataFrame] = []
         level = entries.selectExpr(key, "rank", f"{value} AS value")
-        while not self._levels or page_size ** len(self._levels) < longest:
+        for _ in range(depth):
             pages = level.groupBy(key, F.expr(f"rank DIV {page_size} AS _page")).agg(
                 *exprs(
                     "sort_array(collect_list(struct(rank, value))).value AS _values",
@@ -69,7 +74,12 @@ class RangeMaxima:
             width = size**level
             entry = f"({name} DIV {width})"
             ahead = f"slice(_values, {entry} % {size} + 1, {size})"
-            skipped = f"nullif(array_position(transform({ahead}, v -> v > {limit}), true), 0) - 1"
+            # The first two tests are cheap, and leave few questions to the entry-by-entry search.
+            skipped = f"""CASE
+                WHEN get(_values, {entry} % {size}) > {limit} THEN 0
+                WHEN array_max({ahead}) > {limit}
+                    THEN array_position(transform({ahead}, v -> v > {limit}), true) - 1
+            END"""
             hit_or_next_page = f"coalesce({entry} + {skipped}, (_page + 1) * {size})"
             answer = f"greatest({name}, {hit_or_next_page} * {width})"
             questions = self._consult(questions, level, f"{entry} DIV {size}", name, answer)

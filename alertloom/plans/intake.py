@@ -19,8 +19,8 @@ from alertloom.sources.deliveries import (
     Depth,
     decode,
     flatten,
-    judge,
     once,
+    screen,
     validate,
     well_formed,
 )
@@ -38,7 +38,7 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
     """
     # Lines that are no delivery have no `seq` and are told apart by their text.
     identity = F.expr("struct(seq, IF(seq IS NULL, sha2(body, 256), NULL) AS line)")
-    judged = validate(decode(landed, Depth.KEYS), receivers).select(
+    screened = validate(decode(landed, Depth.KEYS), receivers).select(
         "seq",
         "received_at",
         "token",
@@ -55,12 +55,12 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
             "quarantine": rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS),
         }
 
-    filed = {name: output.existing(name, like) for name, like in split(judged).items()}
+    filed = {name: output.existing(name, like) for name, like in split(screened).items()}
     known = filed["quarantine"].select("seq", "body").unionByName(
         filed["accepted"].select("seq"), allowMissingColumns=True
     )
     fresh = (
-        judged.withColumn("identity", identity)
+        screened.withColumn("identity", identity)
         .dropDuplicates(["identity"])
         .join(known.select(identity.alias("identity")), "identity", "anti")
     )
@@ -101,7 +101,7 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     receivers = receiver_categories(tables.store_rows, tables.categories)
     return (
-        judge(tables.deliveries, receivers, Depth.KEYS)
+        screen(tables.deliveries, receivers, Depth.KEYS)
         .groupBy("token", "kind", "reason")
         .agg(
             *exprs(

@@ -71,7 +71,7 @@ sent_alerts AS (
         )
     )
 ),
-judged AS (
+screened AS (
     SELECT e.*, c.category_id,
         IF(sent IS NULL, NULL, coalesce(firing, 0))::INT AS firing_count,
         CASE
@@ -99,10 +99,10 @@ judged AS (
     LEFT JOIN receivers r USING (token)
     LEFT JOIN categories c ON c.category_id = r.category_id
 ),
-accepted AS (SELECT * FROM judged WHERE reason IS NULL),
+accepted AS (SELECT * FROM screened WHERE reason IS NULL),
 observations AS (
     SELECT a.*, reason IS NULL AS is_accepted
-    FROM sent_alerts a JOIN judged USING (seq)
+    FROM sent_alerts a JOIN screened USING (seq)
     WHERE defect IS NULL
 ),
 -- The first observation of each alert key in a delivery, along stored routes to open incidents.

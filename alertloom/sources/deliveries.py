@@ -167,7 +167,7 @@ def once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["seq"])
 
 
-def judge(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
+def screen(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
     """Each delivery once, decoded, with its `reason` for rejection and only then its raw body."""
     validated = validate(decode(raw, depth), receivers)
     return once(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))

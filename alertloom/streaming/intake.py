@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from alertloom.sources.deliveries import FIRING_COUNT, QUARANTINE_COLUMNS, judge
+from alertloom.sources.deliveries import FIRING_COUNT, QUARANTINE_COLUMNS, screen
 from alertloom.sources.receivers import receiver_categories
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
@@ -25,14 +25,14 @@ def deliveries_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) ->
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        judged = stage(batch)
-        draft.append("accepted", judged.where("reason IS NULL").drop("reason", "body"))
-        rejected = judged.where("reason IS NOT NULL")
+        screened = stage(batch)
+        draft.append("accepted", screened.where("reason IS NULL").drop("reason", "body"))
+        rejected = screened.where("reason IS NOT NULL")
         draft.append(
             "quarantine", rejected.selectExpr(*QUARANTINE_COLUMNS, f"{_VERDICT} AS verdict")
         )
 
-    return versioned_writer(judge(raw, receivers), output_dir, write)
+    return versioned_writer(screen(raw, receivers), output_dir, write)
 
 
 def read_verdicts(version: Version) -> DataFrame:

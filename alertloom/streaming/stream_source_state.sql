@@ -5,7 +5,7 @@ SELECT external_url, last_heard_at, snapshot_seq,
 FROM (
     SELECT external_url, max(received_at) AS last_heard_at,
         max(seq) FILTER (kind = 'snapshot') AS snapshot_seq
-    FROM judged WHERE defect IS NULL AND kind != 'control'
+    FROM screened WHERE defect IS NULL AND kind != 'control'
     GROUP BY ALL
 )
 LEFT JOIN (
