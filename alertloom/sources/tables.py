@@ -57,15 +57,19 @@ class Tables:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        """The raw feed.
+        """The raw feed."""
+        return self.spread_feed()
 
-        JSON compresses so well that a feed can be slow to parse and still fit in fewer file
-        splits than there are cores. Only such a feed is spread out before it is parsed, and by
-        `seq`, so that dropping repeated rows needs no further shuffle.
+    def spread_feed(self, parts: int = 1) -> DataFrame:
+        """The raw feed, in enough partitions for each of `parts` ranges of it to fill the cores.
+
+        JSON compresses so well that a feed can be slow to parse and still fit in few file splits.
+        Only such a feed is spread out before it is parsed, and by `seq`, so that dropping repeated
+        rows needs no further shuffle.
         """
         raw = self.read("deliveries")
         cores = self.spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "seq") if self.feed_splits < cores else raw
+        return raw.repartition(cores, "seq") if self.feed_splits < cores * parts else raw
 
     @cached_property
     def feed_splits(self) -> int:

@@ -31,9 +31,9 @@ def backfill(
     The query stops after every wave and is restarted from its checkpoint for the next, just as a
     scheduled `availableNow` job is. A live query can carry on from the same folders afterwards.
     """
-    inbox = output.path("inbox")
+    inbox, log = output.path("inbox"), tables.spread_feed(waves)
     for wave, (after, through) in enumerate(pairwise([LOWEST, *tables.seq_cuts(waves), HIGHEST])):
-        land(tables.deliveries.where(f"seq > {after} AND seq <= {through}"), f"{inbox}/wave-{wave}")
+        land(log.where(f"seq > {after} AND seq <= {through}"), f"{inbox}/wave-{wave}")
         stream = stream_landed(tables.spark, inbox)
         with _state_fitted_to(tables):
             query = writer(stream, output.folder).trigger(availableNow=True).start()

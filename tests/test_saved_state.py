@@ -55,7 +55,10 @@ def test_small_appends_are_merged(spark, tmp_path):
     for number in range(10):
         draft = Draft(Version.latest(spark, str(tmp_path)), merge_every=3)
         draft.append("numbers", spark.range(number, number + 1))
+        draft.update("mixed", spark.range(number, 10).selectExpr("id", f"id = {number} AS settled"))
         version = draft.publish()
+        assert values_of(version.read("mixed"), "id") == list(range(10))
+        assert values_of(version.live("mixed"), "id") == list(range(number + 1, 10))
         folder_counts.append(len(version.folders("numbers")))
         assert values_of(version.read("numbers"), "id") == list(range(number + 1))
     assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]

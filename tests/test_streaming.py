@@ -79,6 +79,19 @@ def test_any_order_with_repeats_and_crashes(
     assert_matches_statement(read(version), job, unruly_dir)
 
 
+def test_a_late_webhook_joins_two_runs_into_a_burst(spark, site, tmp_path):
+    for minute in (0, 5, 25, 30, 15):
+        site.webhook(alert(), alert(), minute=minute)
+    tables = Tables(spark, site.write())
+    writer = partial(monitors.bursts_writer, receivers=Site.of(tables).receivers)
+    inbox = Inbox(spark, tables.data_dir, tmp_path)
+    inbox.land(range(4))
+    assert monitors.read_bursts(inbox.run(writer)).isEmpty()
+    inbox.land([4])
+    bursts = monitors.read_bursts(inbox.run(writer)).drop("token")
+    assert values_of(bursts, *bursts.columns) == [(at(0), at(30), 5, 10)]
+
+
 def test_lifecycle_stream(spark, data_dir):
     assert_same_rows(lifecycle.stream_lifecycle(spark, data_dir), Sequential(data_dir).alerts)
 
