@@ -77,10 +77,14 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
         .scan(rank=running_sum("1"), ranks=total("1"))
         .rows.selectExpr("set_id", "size", "target", "ranks - rank + 1 AS remaining")
     )
-    leading = ranked.where(f"remaining * {whole} >= size * {part}")
+    # The first target that two similar sets share must leave enough of both. The smaller set has
+    # less to spare, as its partner is at least as large, so it offers fewer targets.
+    as_larger = ranked.where(f"remaining * {whole} >= size * {part}")
+    as_smaller = ranked.where(suffices("remaining", "2 * size"))
+    in_order = "(a.size, a.set_id) > (b.size, b.set_id)"
     could_suffice = suffices("least(a.remaining, b.remaining)", "a.size + b.size")
     candidates = (
-        join_in_tiles(leading, leading, ["target"], f"a.set_id < b.set_id AND {could_suffice}")
+        join_in_tiles(as_larger, as_smaller, ["target"], f"{in_order} AND {could_suffice}")
         .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size + b.size AS sizes")
         .distinct()
     )

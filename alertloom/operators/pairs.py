@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.functions import exprs
 from alertloom.operators.lookups import lookup
 
 TILE_ROWS = 1024
@@ -26,19 +27,21 @@ def join_in_tiles(
     has many pairs. Here each side of a group is hashed into bands of about `tile_rows` rows, and
     every two bands meet in a task of their own. The group columns must not be null.
     """
-    sides = left.select(*group).union(right.select(*group))
-    bands = sides.groupBy(*group).agg(F.expr(f"int(ceil(count(*) / {2 * tile_rows})) AS bands"))
-    crowded = bands.where("bands > 1")
+    sides = left.selectExpr(*group, "'a' AS side").union(right.selectExpr(*group, "'b'"))
+    bands = (f"int(ceil(count_if(side = '{s}') / {tile_rows})) AS bands_{s}" for s in "ab")
+    crowded = sides.groupBy(*group).agg(*exprs(*bands)).where("bands_a > 1 OR bands_b > 1")
 
     def tiled(rows: DataFrame, name: str, other: str) -> DataFrame:
         return (
             rows.select(*group, F.struct(*rows.columns).alias(name))
-            .transform(lookup, crowded, list(group), "left")
+            .transform(lookup, crowded, group, "left")
+            .fillna(1, ["bands_a", "bands_b"])
+            .where(f"bands_{other} > 0")
             .selectExpr(
                 *group,
                 name,
-                f"pmod(hash({name}), coalesce(bands, 1)) AS band_{name}",
-                f"explode(sequence(0, coalesce(bands, 1) - 1)) AS band_{other}",
+                f"pmod(hash({name}), bands_{name}) AS band_{name}",
+                f"explode(sequence(0, bands_{other} - 1)) AS band_{other}",
             )
             .repartition(*group, "band_a", "band_b")
         )

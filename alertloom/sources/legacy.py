@@ -51,8 +51,9 @@ def unnest_histories(fields: DataFrame, incidents: DataFrame) -> DataFrame:
             "incident_id",
             "history IS NOT NULL AS readable",
             "IF(history.alerts IS NULL, field_value, NULL) AS raw",
-            "posexplode_outer(history.alerts) AS (pos, element)",
+            "history.alerts",
         )
+        .selectExpr("* EXCEPT (alerts)", "posexplode_outer(alerts) AS (pos, element)")
         .select("*", "element.*")
     )
     return (

@@ -1,11 +1,12 @@
-"""Analyses that have no SQL statement, against brute force or within their error bounds."""
+"""Analyses against brute force or their error bounds, and on groups too crowded to pair up."""
 
 from collections import defaultdict
 
 import pytest
 
-from alertloom.analytics.correlation import root_cause_rank
+from alertloom.analytics.correlation import co_occurrences, root_cause_rank
 from alertloom.analytics.durations import approx_duration_quantiles, estimate_quantiles
+from alertloom.analytics.similarity import find_similar
 from alertloom.analytics.volume import approx_distinct_targets, estimate_targets, sketch_targets
 from tests.compare import assert_same_rows, rows_of, run_sql, values_of
 from tests.sequential import page_rank_by_hand, read_table
@@ -35,6 +36,26 @@ def test_root_cause_rank(spark, data_dir):
     assert_same_rows(root_cause_rank(spark, data_dir), expected)
 
 
+def test_targets_that_every_incident_has_make_no_pairs(spark):
+    alerts = spark.range(300_000).selectExpr(
+        "id DIV 3 AS incident_id",
+        "'source' AS external_url",
+        "IF(id % 3 < 2 OR id < 6, 'shared' || id % 3, string(id)) AS identifier",
+    )
+    assert values_of(find_similar(alerts), "incident_a", "incident_b") == [(0, 1)]
+
+
+def test_an_outage_of_every_rule_makes_no_pairs(spark):
+    incidents = spark.range(100_000).selectExpr("id AS incident_id", "string(id) AS alertname")
+    alerts = incidents.selectExpr(
+        "incident_id",
+        "'source' AS external_url",
+        "explode(array(0, greatest(incident_id, 1) * 600)) AS second",
+    ).selectExpr("*", "timestamp_seconds(second) AS starts_at")
+    pairs = co_occurrences(alerts, incidents)
+    assert values_of(pairs, "name_a", "name_b", "together") == [("0", "1", 2)]
+
+
 def test_distinct_targets(spark, data_dir):
     exact = """
         SELECT datacenter, date_trunc('week', starts_at AT TIME ZONE 'UTC')::DATE AS week_start,

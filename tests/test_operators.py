@@ -167,11 +167,15 @@ def test_sessions_join_at_exactly_the_gap(spark):
     assert sessions == [at(-1)] * 4 + [at(12)] + [at(14) + tick] * 2
 
 
-def test_tiles_give_every_pair_once(spark):
-    rows = spark.range(60).selectExpr("IF(id < 50, 0, id % 4) AS shelf", "id")
+@pytest.mark.parametrize("first_right", [0, 45, 50])
+def test_tiles_give_every_pair_once(spark, first_right):
+    rows = spark.range(60).selectExpr("IF(id < 50, 9, id % 4) AS shelf", "id")
     shelves = dict(values_of(rows, "id", "shelf"))
-    pairs = join_in_tiles(rows, rows, ["shelf"], "a.id < b.id", tile_rows=8)
-    expected = [(a, b) for a, b in combinations(range(60), 2) if shelves[a] == shelves[b]]
+    right = rows.where(f"id >= {first_right}")
+    pairs = join_in_tiles(rows, right, ["shelf"], "a.id < b.id", tile_rows=8)
+    expected = [
+        (a, b) for a, b in combinations(shelves, 2) if shelves[a] == shelves[b] and b >= first_right
+    ]
     assert values_of(pairs.selectExpr("a.id AS a", "b.id AS b"), "a", "b") == expected
 
 
