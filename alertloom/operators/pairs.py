@@ -25,7 +25,7 @@ def join_in_tiles(
     For searches whose result is pairs, once filtering has left only rows that may be in one.
     Spark judges skew by the bytes that go into a join, and so misses a group that is small but
     has many pairs. Here each side of a group is hashed into bands of about `tile_rows` rows, and
-    every two bands meet in a task of their own. The group columns must not be null.
+    the pairs of bands are spread over the tasks. The group columns must not be null.
     """
     sides = left.selectExpr(*group, "'a' AS side").union(right.selectExpr(*group, "'b'"))
     bands = (f"int(ceil(count_if(side = '{s}') / {tile_rows})) AS bands_{s}" for s in "ab")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from alertloom.operators.timeline import HIGHEST, LOWEST
+from alertloom.sources.files import Files
 from alertloom.sources.landing import land, stream_landed
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Version
@@ -17,6 +18,8 @@ from alertloom.sources.workspace import Output
 
 WAVES = 3
 
+# A wave's folder is named after the last `seq` that it may hold.
+_WAVE = "through_"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -29,11 +32,19 @@ def backfill(
     """Land the log in the output's `inbox` in waves of rising `seq`, and stream each one.
 
     The query stops after every wave and is restarted from its checkpoint for the next, just as a
-    scheduled `availableNow` job is. A live query can carry on from the same folders afterwards.
+    scheduled `availableNow` job is. An interrupted backfill continues when it is run again, and
+    a live query can carry on from the same folders afterwards.
     """
+    files = Files(tables.spark, output.folder)
     inbox, log = output.path("inbox"), tables.spread_feed(waves)
-    for wave, (after, through) in enumerate(pairwise([LOWEST, *tables.seq_cuts(waves), HIGHEST])):
-        land(log.where(f"seq > {after} AND seq <= {through}"), f"{inbox}/wave-{wave}")
+    waves_landed = [name for name in files.names(inbox) if name.startswith(_WAVE)]
+    landed = max((int(name.removeprefix(_WAVE)) for name in waves_landed), default=LOWEST)
+    for through in [*tables.seq_cuts(waves), HIGHEST]:
+        if through > landed:
+            arriving = output.path(f"arriving-{uuid4().hex}")
+            land(log.where(f"seq > {landed} AND seq <= {through}"), arriving)
+            files.move(arriving, f"{inbox}/{_WAVE}{through}")
+            landed = through
         stream = stream_landed(tables.spark, inbox)
         with _state_fitted_to(tables):
             query = writer(stream, output.folder).trigger(availableNow=True).start()

@@ -129,6 +129,22 @@ def test_bumps_stream_forgets_closed_incidents(spark, data_dir, tmp_path):
     assert set(values_of(version.read("tallies"), "incident_seq")) <= still_open
 
 
+def test_an_interrupted_backfill_continues(spark, unruly_dir, tmp_path, monkeypatch):
+    job, publish = monitors.stream_alert_rates, Draft.publish
+
+    def publish_only_once(draft):
+        if draft.base.number:
+            raise OSError("lost the cluster")
+        publish(draft)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "publish", publish_only_once)
+        job(spark, unruly_dir, str(tmp_path))
+    for _ in range(2):
+        assert_matches_statement(job(spark, unruly_dir, str(tmp_path)), job, unruly_dir)
+        assert Version.latest(spark, str(tmp_path)).number == 3
+
+
 def test_backfill_fits_the_default_state_partitions(spark, unruly_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", None)
     monitors.stream_source_state(spark, unruly_dir, str(tmp_path))
