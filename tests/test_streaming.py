@@ -15,7 +15,7 @@ from alertloom.streaming import intake, lifecycle, monitors
 from alertloom.streaming.sinks import KeyedTable
 from tests.compare import assert_matches_statement, assert_same_rows, values_of
 from tests.sequential import Sequential
-from tests.sites import alert
+from tests.sites import alert, at
 
 
 class Inbox:
