@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -61,7 +61,17 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     application. It is read back by `reader`, which defaults to the session of `rows`.
     """
     spark = reader or rows.sparkSession
+    return _write_staged(rows, spark, _SCRATCH.get())
+
+
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the result of `build`, and remove all tables that were staged on the way to it."""
     scope = _SCRATCH.get()
+    with scratch(spark):
+        return _write_staged(build(), spark, scope)
+
+
+def _write_staged(rows: DataFrame, spark: SparkSession, scope: str | None) -> DataFrame:
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "stage")
     # Dictionaries cost more time than they save here, and make large tables look small.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path)
