@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,9 @@ PART_CHARS = 1 << 15
 
 # No match of the pattern spans, or looks across, the start of white space or the end of a word.
 _SAFE_BOUNDARY = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[!-/:-@、。，])")
-_PIECE = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+_PIECE = regex.compile(
+    PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
+)
 
 
 @dataclass(frozen=True)
@@ -45,12 +48,8 @@ class ByteBpe:
         """Read lines of a base64 token and its rank. Executors do not need the file."""
         lines = map(bytes.split, filter(None, Path(rank_file).read_bytes().splitlines()))
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        return cls(
-            *(
-                tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-                for pattern in (PATTERN, r"(?s).+")
-            )
-        )
+        with_pattern = partial(tiktoken.Encoding, "local", mergeable_ranks=ranks, special_tokens={})
+        return cls(with_pattern(pat_str=PATTERN), with_pattern(pat_str=r"(?s).+"))
 
     def encode(self, text: str, part_chars: int = PART_CHARS) -> np.ndarray:
         """The ids of a text of any length, encoded in parts of about `part_chars`."""
@@ -95,13 +94,14 @@ def encode(docs: DataFrame, bpe: ByteBpe, part_chars: int = PART_CHARS) -> DataF
         vocabulary = shared()
         ids = [vocabulary.encode(text, part_chars) for text in texts.to_pylist()]
         counts = list(map(len, ids))
-        return [counts, pa.ListArray.from_arrays(offsets_of(counts), np.concatenate(ids).view("i4"))]
+        flat = np.concatenate(ids).view(np.int32)
+        return [counts, pa.ListArray.from_arrays(offsets_of(counts), flat)]
 
     return map_texts(docs, measure, "n_tokens bigint, ids array<int>")
 
 
 def decode(rows: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add the bytes that `ids` stand for as `decoded`. They may end in the middle of a character."""
+    """Add the bytes that `ids` stand for as `decoded`. They may end inside a character."""
     shared = share(rows.sparkSession, bpe)
 
     @F.arrow_udf("binary")

@@ -68,12 +68,14 @@ def format_windows(
         F.expr("min_by(IF(number > 0, system, NULL), number) AS system"),
         F.min_by("history", "number").alias("history"),
     )
-    spare = f"{budget.tokens} - own_tokens - coalesce(system.tokens, 0)"
+    fixed = "own_tokens + coalesce(system.tokens, 0)"
+    spare = f"{budget.tokens} - ({fixed})"
     fitting = f"filter(history, turn -> turn.reach <= least({spare}, {budget.history_tokens}))"
     # A target ends where the template closes its turn.
     spans = f"""aggregate(
         own,
-        struct(length(head) AS at, cast(array() AS array<struct<start: int, length: int>>) AS spans),
+        struct(
+            length(head) AS at, cast(array() AS array<struct<start: int, length: int>>) AS spans),
         (done, turn) -> struct(
             done.at + length(turn.block) AS at,
             IF(turn.target = 0, done.spans, done.spans || array(struct(
@@ -83,10 +85,7 @@ def format_windows(
     return (
         windows.withColumn("history", F.expr(fitting))
         .withColumn("head", F.expr("concat_ws('', system.block, history.block)"))
-        .withColumn(
-            "n_tokens",
-            F.expr("own_tokens + coalesce(system.tokens, 0) + coalesce(array_max(history.reach), 0)"),
-        )
+        .withColumn("n_tokens", F.expr(f"{fixed} + coalesce(array_max(history.reach), 0)"))
         .selectExpr(
             "conv_id",
             "first_turn",

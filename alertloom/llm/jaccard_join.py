@@ -209,11 +209,12 @@ def _linked_sets(placed: DataFrame, points: DataFrame, links: DataFrame, percent
 def _label(rows: DataFrame, sets: DataFrame, linked_sets: DataFrame) -> DataFrame:
     """Carry the findings from sets to rows, and name each component after its first document."""
     findings = sets.select("set_key", "copies").join(linked_sets, "set_key", "left")
+    group = "IF(n_shingles > 0, coalesce(component, set_key), xxhash64(doc_id, text_hash))"
     members = stage(
         lookup(rows, findings, "set_key", "left").selectExpr(
             "struct(doc_id IS NULL AS unnamed, doc_id, text_hash) AS doc",
             "n_shingles",
-            "IF(n_shingles > 0, coalesce(component, set_key), xxhash64(doc_id, text_hash)) AS group",
+            f"{group} AS group",
             "coalesce(n_links, copies - 1, 0) AS n_links",
         )
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +91,7 @@ def letters_of(texts: pa.Array) -> list[bytes]:
     letter = is_letter(data)
     keep = letter | np.roll(letter, 1)
     spaced = np.maximum(data * letter, ord(" "))
-    return [spaced[start:stop][keep[start:stop]].tobytes() for start, stop in zip(offsets, offsets[1:])]
+    return [spaced[start:stop][keep[start:stop]].tobytes() for start, stop in pairwise(offsets)]
 
 
 def learn_languages(
@@ -121,7 +122,9 @@ def identify_languages(docs: DataFrame, languages: Languages) -> DataFrame:
     """Each row's `doc_id`, `lang_pred`, `score` from 0 to 1, and `bits_per_byte`."""
     shared = share(docs.sparkSession, languages)
     columns = "lang_pred string, score double, bits_per_byte double"
-    return map_texts(docs, lambda texts: shared().identify(texts), columns, batch_bytes=_BATCH_BYTES)
+    return map_texts(
+        docs, lambda texts: shared().identify(texts), columns, batch_bytes=_BATCH_BYTES
+    )
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,13 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
             .groupBy(F.expr("at + lcp - 1 AS last"))
             .agg(F.min("at").alias("at"), F.min_by("source", "at").alias("source"))
         )
-        heads = lines.selectExpr("at", *DOC_KEY, "number AS first_line", "through - chars AS before")
+        heads = lines.selectExpr(
+            "at", *DOC_KEY, "number AS first_line", "through - chars AS before"
+        )
         tails = lines.selectExpr("at AS last", "number AS last_line", "through")
-        sources = lines.selectExpr("at AS source", "doc_id AS source_doc_id", "number AS source_line")
+        sources = lines.selectExpr(
+            "at AS source", "doc_id AS source_doc_id", "number AS source_line"
+        )
         runs = (
             maximal.join(tails, "last")
             .join(heads, "at")

@@ -128,7 +128,8 @@ def _pack(shingles: np.ndarray, keys: np.ndarray, buckets: int, common: pa.Table
 
 def _keep_shared(packets: pa.Table, common: pa.Table) -> pa.Table:
     """Count the sets of each shingle in one bucket, and drop the shingles that have only one."""
-    shingles, keys = (pc.list_flatten(packets[name]).to_numpy() for name in ("shingles", "set_keys"))
+    shingles = pc.list_flatten(packets["shingles"]).to_numpy()
+    keys = pc.list_flatten(packets["set_keys"]).to_numpy()
     order = np.argsort(shingles)
     # Most pairs go at a first look. A second one discounts sets that several tasks have sent.
     order = order[_frequencies(shingles[order], common) > 1]

@@ -44,13 +44,15 @@ class SuffixArray:
         ordered by the ranks that it had in the passes up to the one that covered it.
         """
         longest = symbols.selectExpr("max(stop - start)").first()[0] or 1
-        ranked = symbols.selectExpr("at", "start", "stop", "symbol AS rank", "array(symbol) AS ranks")
+        ranked = symbols.selectExpr(
+            "at", "start", "stop", "symbol AS rank", "array(symbol) AS ranks"
+        )
         covered = [ranked.where("stop - at = 1")]
         levels, width = {}, 1
         while width <= longest:
             ranked = levels[width] = stage(_lengthen_prefixes(ranked, width))
-            covered.append(ranked.where(f"stop - at BETWEEN {width + 1} AND {width * len(_BLOCKS)}"))
-            width *= len(_BLOCKS)
+            shorter, width = width, width * len(_BLOCKS)
+            covered.append(ranked.where(f"stop - at > {shorter} AND stop - at <= {width}"))
         suffixes = reduce(DataFrame.union, (rows.select("at", "stop", "ranks") for rows in covered))
         return cls(stage(_rank(suffixes, "ranks").drop("ranks")), levels)
 

@@ -68,7 +68,8 @@ class TextCnn:
             found.append((kernel, ..., np.einsum("tf,tfwd->wfd", own, np.minimum(first, second))))
             at_vectors = np.einsum("tf,wfd->tfwd", own, kernel)
             touched.append(window_rows.ravel())
-            changes.append((at_vectors * [first <= second, first > second]).reshape(-1, kernel.shape[2]))
+            at_rows = at_vectors * [first <= second, first > second]
+            changes.append(at_rows.reshape(window_rows.size, -1))
         distinct, places = np.unique(np.concatenate(touched), return_inverse=True)
         summed = np.zeros((len(distinct), self.embeddings.shape[1]))
         np.add.at(summed, places, np.concatenate(changes))
@@ -141,7 +142,9 @@ def _initial(
     filters = plan.filters_per_width * len(plan.widths)
     model = TextCnn(
         embeddings=noise(0.05, plan.rows, plan.dimensions),
-        kernels=[noise(0.2, width, plan.filters_per_width, plan.dimensions) for width in plan.widths],
+        kernels=[
+            noise(0.2, width, plan.filters_per_width, plan.dimensions) for width in plan.widths
+        ],
         biases=np.zeros(filters, np.float32),
         weights=noise(0.2, filters),
         intercept=np.full(1, -4, np.float32),
@@ -173,5 +176,6 @@ def _telling_words(
     for _ in range(iterations):
         own = strengths[numbers]
         explained = -np.expm1(np.bincount(owners, np.log1p(-own), len(texts)) + np.log1p(-1e-3))
-        strengths = np.bincount(numbers, own * (weights / explained)[owners], len(words)) / sightings
+        caused = np.bincount(numbers, own * (weights / explained)[owners], len(words))
+        strengths = caused / sightings
     return words, strengths.astype(np.float32)

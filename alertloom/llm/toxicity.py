@@ -41,12 +41,16 @@ _THRESHOLD_STEPS = 100
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, plan: Training = Training()
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    plan: Training = Training(),
 ) -> TextCnn:
     """Fit to `labels` (doc_id, toxic), on at most `sample_bytes` of whole texts for each label."""
     labelled = outlines(docs).join(_one_label_each(labels), "doc_id")
     sample = sample_by_label(docs, labelled, sample_bytes, 2 * sample_bytes)
-    batches = (Words.folded(part["text"]) for part in small_batches(sample.to_batches(), BATCH_BYTES))
+    parts = small_batches(sample.to_batches(), BATCH_BYTES)
+    batches = (Words.folded(part["text"]) for part in parts)
     texts = [words[text] for words in batches for text in range(len(words))]
     return train(texts, sample["label"].to_numpy(), sample["weight"].to_numpy(), plan)
 
@@ -89,13 +93,17 @@ def calibrate(scored: DataFrame, labels: DataFrame, min_examples: int = MIN_EXAM
 
 
 def judge_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES, plan: Training = Training()
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    plan: Training = Training(),
 ) -> DataFrame:
     """Each row's key, `score`, the `threshold` of its language, and whether it is `rejected`."""
     scored = stage(score_documents(docs, fit_classifier(docs, labels, sample_bytes, plan)))
     thresholds = calibrate(scored, labels).select(F.struct("lang").alias("language"), "threshold")
+    rows = scored.withColumn("language", F.struct("lang"))
     return (
-        lookup(scored.withColumn("language", F.struct("lang")), stage(thresholds), "language", "left")
+        lookup(rows, stage(thresholds), "language", "left")
         .fillna({"threshold": DEFAULT_THRESHOLD})
         .selectExpr(*DOC_KEY, "score", "threshold", "score >= threshold AS rejected")
     )

@@ -37,7 +37,11 @@ class InvertedIndex:
 
     @classmethod
     def of(
-        cls, terms: np.ndarray, entries: np.ndarray, weights: np.ndarray, block: int = BLOCK_POSTINGS
+        cls,
+        terms: np.ndarray,
+        entries: np.ndarray,
+        weights: np.ndarray,
+        block: int = BLOCK_POSTINGS,
     ) -> InvertedIndex:
         """Index postings that come in any order."""
         order = np.lexsort((entries, terms))
@@ -114,7 +118,8 @@ class _Cursor:
             return 0.0, _EXHAUSTED
         block = (at - self.start) // index.block
         last = min(self.start + (block + 1) * index.block, self.stop) - 1
-        return index.block_tops.item(index.block_starts[self.term] + block), index.entries.item(last)
+        top = index.block_tops.item(index.block_starts[self.term] + block)
+        return top, index.entries.item(last)
 
     def _find(self, target: int) -> int:
         return bisect_left(self.index.entries, target, self.at, self.stop)

@@ -76,7 +76,7 @@ class Words:
     def _find(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-        return cls(_hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets))
+        return cls(hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -128,8 +128,8 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash ranges of bytes, eight bytes of every range at a time."""
+def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash ranges of `text_bytes`, eight bytes of every range at a time."""
     eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
     hashes = lengths.astype(np.uint64) * _GOLDEN
     pending = np.arange(len(starts))

@@ -74,7 +74,8 @@ def test_retrieval_equals_bm25_by_brute_force(spark, shard_words):
 
 def test_question_and_answer_are_verified_apart(spark):
     question, answer, essay = prose("q", 24), prose("a", 14), prose("essay", 400)
-    items = [(1, question, answer), (2, "What is six times seven, my friend?", "42"), (3, essay, "")]
+    riddle = "What is six times seven, my friend?"
+    items = [(1, question, answer), (2, riddle, "42"), (3, essay, "")]
     texts = {
         "both": f"{prose(1, 60_000)} {question.upper().replace(' ', ', ')}\nAnswer: {answer}.",
         "question": f"{question} {prose(2, 400)} {answer.split()[0]}",
@@ -107,7 +108,7 @@ def test_odd_rows_and_odd_items(spark):
 
 
 def test_no_documents_or_no_items(spark):
-    assert drop_contaminated(documents(spark, []), items_of(spark, [(1, prose(1), "")])).count() == 0
+    assert drop_contaminated(documents(spark, []), items_of(spark, [(1, prose(1), "")])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, prose(1))]), items_of(spark, [])).count() == 1
 
 

@@ -29,7 +29,8 @@ def by_brute_force(rows, width=5, percent=75):
         {
             other
             for other, overlap in Counter(n for shingle in own for n in holders[shingle]).items()
-            if other != number and 100 * overlap >= percent * (len(own) + len(sets[other]) - overlap)
+            if other != number
+            and 100 * overlap >= percent * (len(own) + len(sets[other]) - overlap)
         }
         for number, own in enumerate(sets)
     ]
@@ -93,7 +94,9 @@ def test_no_documents(spark):
 def test_common_shingles_are_spread_without_losing_a_set(spark):
     docs = documents(spark, crowded_corpus())
     counted, spread = (
-        shared_shingles(docs, describe_sets(docs, 5, every).dropDuplicates(["set_key"]), 5).collect()
+        shared_shingles(
+            docs, describe_sets(docs, 5, every).dropDuplicates(["set_key"]), 5
+        ).collect()
         for every in (2**40, 1)
     )
     assert bag(row[:2] for row in counted) == bag(row[:2] for row in spread)

@@ -37,7 +37,9 @@ def test_phrases_equal_brute_force(reference, texts, repeats):
 
 def test_the_whole_text_decides_however_little_of_a_language_was_seen(spark):
     counts = {"aa": 200, "bb": 5, "ru": 5, "ja": 5}
-    rows = [(n, prose(n, 80, ALPHABETS[lang]), lang) for lang in counts for n in range(counts[lang])]
+    rows = [
+        (n, prose(n, 80, ALPHABETS[lang]), lang) for lang in counts for n in range(counts[lang])
+    ]
     languages = learn_languages(documents(spark, [*rows, *odd_rows(), (1, None, "none")]))
     assert languages.names == sorted(ALPHABETS)
 

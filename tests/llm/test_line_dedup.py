@@ -6,7 +6,15 @@ import pytest
 
 from alertloom.llm.line_dedup import dedup_lines, delete_runs, drop_repeated_lines, repeated_runs
 from alertloom.llm.suffix_array import SuffixArray
-from tests.llm.corpora import bag, documents, odd_rows, prose, runs_in_the_jvm, sample_rows, words_of
+from tests.llm.corpora import (
+    bag,
+    documents,
+    odd_rows,
+    prose,
+    runs_in_the_jvm,
+    sample_rows,
+    words_of,
+)
 
 
 def common_length(one, other):
@@ -34,13 +42,15 @@ def test_suffix_order_and_intervals_equal_brute_force(spark):
     base = chance.choices(range(3), k=70)
     sequences = [chance.choices(range(2), k=length) for length in (1, 2, 3, 4, 5, 16, 17, 40)]
     sequences += [base[:64], base, [0] * 65, [0] * 64, base[3:67], base, base[:16], [0, 1] * 20]
-    sequences += [[*base[: chance.randrange(70)], 5, *base[chance.randrange(70) :]] for _ in range(8)]
+    for _ in range(8):
+        sequences.append([*base[: chance.randrange(70)], 5, *base[chance.randrange(70) :]])
     rows, suffixes = [], []
     for sequence in sequences:
         start = len(rows)
         rows += [(start + n, s, start, start + len(sequence)) for n, s in enumerate(sequence)]
         suffixes += [tuple(sequence[n:]) for n in range(len(sequence))]
-    array = SuffixArray.of(spark.createDataFrame(rows, "at long, symbol long, start long, stop long"))
+    symbols = spark.createDataFrame(rows, "at long, symbol long, start long, stop long")
+    array = SuffixArray.of(symbols)
 
     ranked = sorted({(row.rank, suffixes[row.at]) for row in array.suffixes.collect()})
     assert [suffix for _, suffix in ranked] == sorted(set(suffixes))

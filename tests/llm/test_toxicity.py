@@ -70,7 +70,8 @@ def test_each_language_gets_its_own_threshold(spark):
     rows = [(lang, scores[n % 2], n % 2) for lang, scores in cases.items() for n in range(40)]
     rows += [("rare", 0.2, 1), ("rare", 0.1, 0)]
     scored = spark.createDataFrame(
-        [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int"
+        [(n, *row) for n, row in enumerate(rows)],
+        "doc_id long, lang string, score double, toxic int",
     )
     thresholds = calibrate(scored.drop("toxic"), scored.select("doc_id", "toxic"))
     assert dict(thresholds.collect()) == {"shy": 0.3, "loud": 0.71, None: 0.61, "plain": 0.5}

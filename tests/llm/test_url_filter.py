@@ -25,7 +25,8 @@ def test_canonical_spellings(spark):
         "a.test/p": None,
         None: None,
     }
-    assert dict(pages_of(spark, expected).select("url", canonical(F.col("url"))).collect()) == expected
+    found = pages_of(spark, expected).select("url", canonical(F.col("url")))
+    assert dict(found.collect()) == expected
 
 
 def test_the_longest_rule_decides_and_else_the_list(spark):
