@@ -14,15 +14,12 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import batched, chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from alertloom.llm.byte_bpe import id_arrays
 from alertloom.llm.corpus import (
@@ -34,7 +31,7 @@ from alertloom.llm.corpus import (
     small_batches,
     vocabulary_file,
 )
-from alertloom.llm.words import offsets_of
+from alertloom.llm.encoder import Encoder
 from alertloom.sources.workspace import Output
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -42,11 +39,7 @@ END_ID = 1
 
 _TOKENS = "shard int, doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_token bigint, shard_tokens bigint, documents bigint"
-_BATCH_BYTES = 1 << 21
-# A worker remembers so many words of up to so many characters, which takes about 150 MB.
-_KNOWN_WORDS = 900_000
-_KNOWN_WORD_CHARS = 32
-_WORDS_PER_CALL = 256
+_BATCH_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -74,59 +67,6 @@ class Layout:
         }
 
 
-@dataclass(frozen=True)
-class Encoder:
-    """A tokenizer. With a `separator` id it works by word, and remembers the `known` words."""
-
-    tokenizer: Tokenizer
-    separator: int | None = None
-    known: dict[str, bytes] = field(default_factory=dict)
-
-    @classmethod
-    def load(cls, tokenizer_file: str, by_word: bool = False) -> Encoder:
-        """`by_word` is several times faster, and exact if the tokenizer drops white space."""
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        if not by_word:
-            return cls(tokenizer)
-        # No word holds a line feed, so as a token of its own it keeps words apart in one call.
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return cls(tokenizer, tokenizer.token_to_id("\n"))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts`, and the offsets between them."""
-        if self.separator is None:
-            return self._call(texts.to_pylist())
-        lists = pc.ascii_split_whitespace(texts)
-        words = lists.flatten().dictionary_encode()
-        packed = self._packed_ids(words.dictionary).take(words.indices)
-        ends = offsets_of(pc.binary_length(packed).to_numpy()) // 4
-        ids = np.frombuffer(packed.buffers()[2], np.int32, ends[-1])
-        return ids, ends[offsets_of(lists.value_lengths().to_numpy())]
-
-    def _packed_ids(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word as bytes. Only words that are not known reach the tokenizer."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        packed = pa.array(list(map(self.known.get, words)), pa.large_binary())
-        missing = packed.is_null()
-        found = []
-        for group in batched(words[missing.to_numpy(zero_copy_only=False)], _WORDS_PER_CALL):
-            ids, _ = self._call(["\n".join(group) + "\n"])
-            stops, data = (np.flatnonzero(ids == self.separator) * 4).tolist(), ids.tobytes()
-            parts = [data[start + 4 : stop] for start, stop in zip([-4, *stops], stops)]
-            found += parts
-            if len(self.known) < _KNOWN_WORDS:
-                pairs = zip(group, parts)
-                self.known.update(pair for pair in pairs if len(pair[0]) <= _KNOWN_WORD_CHARS)
-        return pc.replace_with_mask(packed, missing, pa.array(found, pa.large_binary()))
-
-    def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        return ids, offsets_of(list(map(len, encodings)))
-
-
 @dataclass(frozen=True)
 class TokenFiles:
     """A folder of token files. In what is read from it, `start` counts all ids before a row."""
@@ -151,7 +91,8 @@ class TokenFiles:
             written = 0
             for batch in small_batches(batches, _BATCH_BYTES):
                 ids, offsets = shared().encode(batch["text"])
-                ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                ids = np.insert(ids, offsets[1:], end_id)
+                offsets = offsets + np.arange(len(offsets))
                 columns = {
                     "shard": batch["shard"],
                     "doc_id": batch["doc_id"].cast(pa.int64()),
@@ -186,7 +127,9 @@ class TokenFiles:
 
     def token_range(self, start: int, stop: int) -> DataFrame:
         """The ids from position `start` to before `stop`, as the parts of their documents."""
-        shards = self._shards.where(f"first_token < {stop} AND first_token + shard_tokens > {start}")
+        shards = self._shards.where(
+            f"first_token < {stop} AND first_token + shard_tokens > {start}"
+        )
         bounds = F.struct("shard", "first_token")
         first, last = shards.select(F.min(bounds), F.max(bounds)).first()
         if first is None or start >= stop:
@@ -194,9 +137,10 @@ class TokenFiles:
         # Metadata tells where the first document begins, so that both ends can skip pages.
         before = f"shard = {first.shard} AND offset <= {max(start - first.first_token, 0)}"
         begin = self._tokens.where(before).select(F.max("offset")).first()[0]
+        end = stop - last.first_token
         rows = self._tokens.where(
             f"""(shard > {first.shard} OR shard = {first.shard} AND offset >= {begin})
-            AND (shard < {last.shard} OR shard = {last.shard} AND offset < {stop - last.first_token})"""
+            AND (shard < {last.shard} OR shard = {last.shard} AND offset < {end})"""
         )
         return (
             self._positioned(rows)
