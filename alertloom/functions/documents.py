@@ -25,17 +25,20 @@ def read_objects(rows: DataFrame, **documents: tuple[Column | str, str]) -> Data
     """Add a struct for each `name=(text, members)`, null unless the text is one JSON object.
 
     `from_json` alone stops at the end of the first value and keeps what it could read of a cut
-    one. Inside a wrapper it has to get through the whole text to reach the closing member.
+    one. Inside a wrapper it has to get through the whole text to reach the last item. That item
+    holds a hash of the text, so a text cannot supply it and close the wrapper itself.
     """
-    wrapped = {
-        name: F.from_json(
-            F.concat(F.lit('{"items":['), text, F.lit('],"whole":true}')),
-            f"items array<struct<{members}>>, whole boolean, corrupt string",
-            _STRICT,
-        )
-        for name, (text, members) in documents.items()
-    }
-    unwrap = "IF({0}.whole AND {0}.corrupt IS NULL AND size({0}.items) = 1, {0}.items[0], NULL)"
-    return evaluate_once(rows, **wrapped).withColumns(
-        {name: F.expr(unwrap.format(name)) for name in documents}
+    parsed = {}
+    for name, (text, members) in documents.items():
+        seal = F.xxhash64(text)
+        wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+        layout = f"items array<struct<{members}, _seal string>>, corrupt string"
+        parsed |= {name: F.from_json(wrapped, layout, _STRICT), f"{name}_seal": seal.cast("string")}
+    unwrap = """IF(
+        {0}.corrupt IS NULL AND size({0}.items) = 2 AND get({0}.items, 1)._seal = {0}_seal,
+        {0}.items[0], NULL)"""
+    return (
+        evaluate_once(rows, **parsed)
+        .withColumns({name: F.expr(unwrap.format(name)) for name in documents})
+        .drop(*(parsed.keys() - documents.keys()))
     )

@@ -16,12 +16,24 @@ DAY = 24 * HOUR
 _RFC_3339 = (
     r"^(?!000[01])\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(\.\d{1,9})?([Zz]|[+-]\d\d:\d\d)\z"
 )
+_OFFSET = r"[+-]([01]\d|2[0-3]):[0-5]\d$"
 
 
 def parse_time(text: Column | str) -> Column:
     """Read an RFC 3339 time, cut to microseconds. Other text and "no time" give null."""
     upper_case = F.replace(F.replace(text, F.lit("t"), F.lit("T")), F.lit("z"), F.lit("Z"))
-    return F.when(F.rlike(text, F.lit(_RFC_3339)), upper_case.try_cast("timestamp"))
+    moment = F.coalesce(upper_case.try_cast("timestamp"), _parse_rare_time(upper_case))
+    return F.when(F.rlike(text, F.lit(_RFC_3339)), moment)
+
+
+def _parse_rare_time(text: Column) -> Column:
+    """What a cast refuses: a leap second, read as the next one, and offsets beyond 18 hours."""
+    zone = F.regexp_substr(F.replace(text, F.lit("Z"), F.lit("+00:00")), F.lit(_OFFSET))
+    local = F.regexp_replace(text, r"(Z|[+-]..:..)$", "Z")
+    is_leap = F.substring(text, 18, 2) == "60"
+    leap = F.overlay(local, F.lit("59"), 18).try_cast("timestamp") + F.expr("INTERVAL 1 SECOND")
+    in_utc = F.when(is_leap, leap).otherwise(local.try_cast("timestamp"))
+    return in_utc - zone.try_cast("interval hour to minute")
 
 
 def epoch_micros(moment: datetime) -> int:

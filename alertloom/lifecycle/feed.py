@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from alertloom.functions import exprs
-from alertloom.sources.deliveries import QUARANTINE_COLUMNS, Depth, screen
+from alertloom.sources.deliveries import QUARANTINE_COLUMNS, VERDICT, Depth, screen
 from alertloom.sources.workspace import stage
 
 
@@ -55,4 +55,4 @@ class Feed:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.screened.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+        return self.screened.where("reason IS NOT NULL").selectExpr(*QUARANTINE_COLUMNS, VERDICT)

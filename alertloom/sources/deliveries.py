@@ -26,6 +26,14 @@ BOTH_FEEDS = ("webhook", "snapshot")
 WEBHOOKS_AND_CONTROLS = ("webhook", "control")
 
 QUARANTINE_COLUMNS = ["seq", "received_at", "token", "kind", "reason", "body"]
+# What names a landed line that is no delivery, and so has no `seq`.
+LINE = "IF(seq IS NULL, sha2(body, 256), NULL) AS line"
+# What a sender is told about its delivery.
+VERDICT = """CASE
+    WHEN reason IS NULL THEN 'accepted'
+    WHEN reason IN ('bad_token', 'unknown_receiver', 'no_category') THEN reason
+    ELSE 'malformed'
+END AS verdict"""
 
 # The numbers of firing and of suppressed observations in a decoded delivery.
 FIRING_COUNT = "array_size(filter(alerts.status, state -> state = 'firing'))"
@@ -44,7 +52,7 @@ class Depth(Enum):
         annotations struct<description string, link_url string, link_text string>"""
 
 
-_ALERTS = "array<struct<status string, startsAt string, {}>>"
+_ALERTS = "array<struct<status variant, startsAt string, {}>>"
 _BODIES = {
     "webhook": """
         status string, externalURL string, groupKey string, groupLabels map<string, string>,
@@ -73,6 +81,7 @@ _DEFECT = """CASE
 END"""
 
 _REASON = r"""CASE
+    WHEN seq IS NULL THEN 'unreadable_line'
     WHEN token IS NULL OR token NOT RLIKE r'^[0-9a-f]{64}\z' THEN 'bad_token'
     WHEN registered IS NULL THEN 'unknown_receiver'
     WHEN category_id IS NULL THEN 'no_category'
@@ -118,11 +127,12 @@ def decode(raw: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
 
 def _observation(alert: Column, pos: Column, depth: Depth) -> Column:
     """One alert as sent, in the names and types of the episode table."""
-    labels, sent_status = alert["labels"], alert["status"]
-    # A status that is an object arrives as its JSON text.
-    state = F.when(
-        sent_status.startswith("{"), F.get_json_object(sent_status, "$.state")
-    ).otherwise(sent_status)
+    labels, status = alert["labels"], alert["status"]
+    # A string may look like an object. As JSON it would start with a quote.
+    is_object = status.cast("string").startswith("{") & F.to_json(status).startswith("{")
+    state = F.when(is_object, F.try_variant_get(status, "$.state", "string")).otherwise(
+        status.cast("string")
+    )
     fields = {
         "pos": pos,
         "alertname": labels["alertname"],
@@ -149,13 +159,14 @@ def _observation(alert: Column, pos: Column, depth: Depth) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def validate(decoded: DataFrame, receivers: DataFrame) -> DataFrame:
+def validate(decoded: DataFrame, receivers: DataFrame, salted: bool = False) -> DataFrame:
     """Add the receiver's `category_id` and the `reason` for rejection, null if accepted.
 
-    `receivers` is the result of `receiver_categories`.
+    `receivers` is the result of `receiver_categories`. Ask for a `salted` join in the micro-batches
+    of a stream with state, where adaptive execution is off.
     """
     registered = receivers.withColumn("registered", F.lit(True))
-    if decoded.isStreaming:
+    if salted:
         addressed = salted_lookup(decoded, registered, "token", "left", salt="seq")
     else:
         addressed = lookup(decoded, registered, "token", "left")
@@ -167,10 +178,15 @@ def once(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["seq"])
 
 
+def once_landed(landed: DataFrame) -> DataFrame:
+    """`once` for rows among which are unreadable lines. These are told apart by their text."""
+    return landed.selectExpr("*", LINE).dropDuplicates(["seq", "line"]).drop("line")
+
+
 def screen(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
     """Each delivery once, decoded, with its `reason` for rejection and only then its raw body."""
     validated = validate(decode(raw, depth), receivers)
-    return once(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
+    return once_landed(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
 
 
 def of_kinds(raw: DataFrame, kinds: Sequence[str]) -> DataFrame:

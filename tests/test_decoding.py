@@ -19,6 +19,7 @@ def test_only_one_whole_object_is_a_document(spark):
     others = ["", "null", "1", '"x"', "[]", '[{"a":"x"}]', "{'a':'x'}", '{"a":"x"', '{"a":"x",}']
     others += ['{"a":"x"} y', '{"a":"x"}}', '{"a":"x"}]', "{},{}"]
     others += ['{"a":"x","b":NaN}', '{"a":"\n"}']
+    others += ['{}],"x":[1', '{}],"whole":true} junk', '{},{"_seal":"0"}]}', '{},{}],"x":[1']
     texts = spark.createDataFrame([(text,) for text in [*documents, *others, None]], "text string")
     parsed = read_objects(texts, document=("text", "a string"))
     assert values_of(parsed.where("document IS NOT NULL"), "text") == sorted(documents)
@@ -30,16 +31,28 @@ def test_times(spark):
         "2026-07-01t00:00:00z": at(),
         "2026-07-01T00:00:00.999999999Z": at(microseconds=999_999),
         "2026-06-30T20:30:00.5-03:30": at(seconds=0.5),
+        "2026-06-30T23:59:60.25Z": at(seconds=0.25),
+        "2026-07-01T19:00:00+19:00": at(),
+        "2026-06-30T00:00:60-23:59": at(),
         "1969-12-31T23:59:59Z": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
     }
     unreadable = ["", "now", "2026-07-01", "2026-07-01T00:00:00", "2026-07-01 00:00:00Z"]
     unreadable += ["0001-01-01T00:00:00Z", "2026-02-30T00:00:00Z", "2026-07-01T24:00:00Z"]
     unreadable += ["2026-07-01T00:00:00.0123456789Z", "2026-07-01T00:00:00Z\n"]
+    unreadable += ["2026-07-01T00:00:61Z", "2026-07-01T00:00:00+24:00", "2026-07-01T00:00:00+01:60"]
     texts = spark.createDataFrame([(text,) for text in [*readable, *unreadable]], "text string")
     found = dict(values_of(texts.withColumn("time", parse_time("text")), "text", "time"))
     assert found == readable | dict.fromkeys(unreadable)
 
 
+def test_a_status_is_unwrapped_only_if_it_is_an_object(spark, site):
+    look_alikes = ["{odd", '{"state":"active"}', "{}"]
+    sent = [{"state": "active", "more": [1]}, {}, None, "active", *look_alikes]
+    site.webhook(*(alert(status=status) for status in sent))
+    found = values_of(intake.flatten_alerts(spark, site.write()), "pos", "status")
+    assert found == list(enumerate(["firing", None, None, "firing", *look_alikes]))
+
+
 def test_every_reason_for_rejection(spark, site):
     site.receivers["c" * 64] = {"category_id": 99}
     sourced = {"externalURL": SOURCE}
