@@ -12,6 +12,7 @@ from alertloom.lifecycle.merges import route_states
 from alertloom.sources.deliveries import (
     BOTH_FEEDS,
     FIRING_COUNT,
+    LINE,
     QUARANTINE_COLUMNS,
     SNAPSHOTS,
     SUPPRESSED_COUNT,
@@ -20,6 +21,7 @@ from alertloom.sources.deliveries import (
     decode,
     flatten,
     once,
+    once_landed,
     screen,
     validate,
     well_formed,
@@ -34,20 +36,17 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
     """File the deliveries that `output` lacks under `accepted` or `quarantine`, and return both.
 
     `accepted` is partitioned by `received_date`. Both keep the raw body. A delivery is filed only
-    once, so the job can be run again over the same files, also after it failed halfway.
+    once, so the job can be run again over the same files, also after it failed halfway. Filed
+    deliveries are dropped before they are decoded. Copies share their day, so only the days that
+    have landed are looked up.
     """
-    # Lines that are no delivery have no `seq` and are told apart by their text.
-    identity = F.expr("struct(seq, IF(seq IS NULL, sha2(body, 256), NULL) AS line)")
-    screened = validate(decode(landed, Depth.KEYS), receivers).select(
-        "seq",
-        "received_at",
-        "token",
-        "kind",
-        F.expr("IF(seq IS NULL, 'unreadable_line', reason) AS reason"),
-        "body",
-        F.expr("array_size(alerts) AS alert_count"),
-        utc_date("received_at").alias("received_date"),
-    )
+
+    def screened(rows: DataFrame) -> DataFrame:
+        return validate(decode(rows, Depth.KEYS), receivers).select(
+            *QUARANTINE_COLUMNS,
+            F.expr("array_size(alerts) AS alert_count"),
+            utc_date("received_at").alias("received_date"),
+        )
 
     def split(rows: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -55,16 +54,16 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
             "quarantine": rows.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS),
         }
 
-    filed = {name: output.existing(name, like) for name, like in split(screened).items()}
-    known = filed["quarantine"].select("seq", "body").unionByName(
-        filed["accepted"].select("seq"), allowMissingColumns=True
-    )
-    fresh = (
-        screened.withColumn("identity", identity)
-        .dropDuplicates(["identity"])
-        .join(known.select(identity.alias("identity")), "identity", "anti")
+    filed = {name: output.existing(name, like) for name, like in split(screened(landed)).items()}
+    known = filed["quarantine"].selectExpr("seq", LINE)
+    if not filed["accepted"].isEmpty():
+        day = utc_date("received_at")
+        days = F.col("received_date").between(*landed.select(F.min(day), F.max(day)).first())
+        known = known.union(filed["accepted"].where(days).selectExpr("seq", "NULL"))
+    fresh = landed.selectExpr("*", f"struct(seq, {LINE}) AS identity").join(
+        known.selectExpr("struct(seq, line) AS identity"), "identity", "anti"
     )
-    parts = split(stage(fresh.drop("identity")))
+    parts = split(stage(once_landed(screened(fresh.drop("identity")))))
     return (
         output.append("accepted", parts["accepted"], "received_date"),
         output.append("quarantine", parts["quarantine"]),
