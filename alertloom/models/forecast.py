@@ -8,24 +8,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertloom.analytics.volume import daily_volume
+from alertloom.functions.times import utc_date
 from alertloom.models.quality import report_quality
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output, stage
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 364
 # A day counts half as much for the level as the day this much later.
 HALF_LIFE_DAYS = 56
 
 
 def forecast_volume(alerts: DataFrame, first: date, days: int = HORIZON_DAYS) -> DataFrame:
-    """The `forecast` for the days from `first`, learned from the days before it.
+    """The `forecast` for the days from `first`, learned from all the days before it.
 
     Beside it are the `actual` count and a `baseline` that repeats the last known week. The rhythm
     is pooled because a single datacenter has too few weeks to tell it from chance.
     """
-    span = (first - timedelta(days=HISTORY_DAYS), first + timedelta(days=days - 1))
+    week_before = F.lit(first - timedelta(days=7))
+    earliest = alerts.select(F.least(utc_date(F.min("starts_at")), week_before)).first()[0]
+    span = (earliest, first + timedelta(days=days - 1))
     series = stage(
         daily_volume(alerts, *span)
         .where(F.col("first_seen") < first)

@@ -113,6 +113,12 @@ def test_forecast_beats_last_week(spark, large_dir, tmp_path):
     assert [quality.error, quality.baseline_error] == pytest.approx(errors)
 
 
+def test_forecast_learns_from_more_than_a_year(spark, site):
+    for _ in range(1000):
+        site.episode(datacenter="east", starts_at=at(days=-400))
+    assert max(row["forecast"] for row in rows_of(forecast_alert_volume(spark, site.write()))) > 0
+
+
 def test_clusters_are_tight(spark, large_dir, tmp_path):
     rules = pd.DataFrame(rows_of(cluster_rules(spark, large_dir, str(tmp_path))))
     points = rules[["silenced_share", "stale_share"]].assign(
