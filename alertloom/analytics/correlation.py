@@ -117,7 +117,8 @@ def follow_edges(episodes: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
     `episodes` has `rule`, `external_url` and `starts_at`. Time is cut into buckets of the length
     `within`. An episode follows a rule if it comes after the rule's first start in its own bucket,
     or soon enough after the rule's last start in the bucket before. So episodes are never paired:
-    only rules are, and the episodes between those two times are counted from running totals.
+    only rules are. Where all of a rule's episodes in a bucket follow, their number is summed up
+    straight away. Otherwise those between the two times are counted from running totals.
     """
     slot = ["external_url", "bucket"]
     starts = stage(
@@ -143,7 +144,15 @@ def follow_edges(episodes: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
         .agg(*exprs("max(lull_start) AS lull_start", "min(lull_end) AS lull_end"))
     )
     follows = "a.rule != b.rule AND (a.first <= b.lull_start OR a.last > b.lull_end)"
-    probes = join_in_tiles(cells, lulls, slot, follows).selectExpr(
+    pairs = join_in_tiles(cells, lulls, slot, follows)
+    # The episodes of a cell with one or two of them are its first and last, and need no search.
+    settled_weight = """CASE
+        WHEN a.last <= b.lull_start OR a.first > b.lull_end OR b.lull_end <= b.lull_start
+            THEN a.total
+        WHEN a.total = 2 THEN int(a.first <= b.lull_start) + int(a.last > b.lull_end)
+    END"""
+    settled = pairs.selectExpr("a.rule AS node", "b.rule AS target", f"{settled_weight} AS weight")
+    probes = pairs.where(f"{settled_weight} IS NULL").selectExpr(
         "a.external_url",
         "a.bucket",
         "a.rule",
@@ -153,7 +162,7 @@ def follow_edges(episodes: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
             AS (time, sign, total)""",
     )
     counted = starts.selectExpr("*", "0L AS target", "0 AS is_probe")
-    return (
+    probed = (
         Timeline.of(
             counted.unionByName(probes, allowMissingColumns=True),
             [*slot, "rule"],
@@ -161,9 +170,10 @@ def follow_edges(episodes: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
         )
         .scan(so_far=running_sum("coalesce(episodes, 0)"))
         .rows.where("is_probe = 1")
-        .groupBy(F.expr("rule AS node"), "target")
-        .agg(F.expr("sum(total + sign * so_far) AS weight"))
+        .selectExpr("rule AS node", "target", "total + sign * so_far AS weight")
     )
+    parts = settled.where("weight IS NOT NULL").union(probed)
+    return parts.groupBy("node", "target").agg(F.expr("sum(weight) AS weight"))
 
 
 def rank_causes(alerts: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -34,11 +34,16 @@ def find_similar(
     )
     members = stage(_group_equal_sets(targets, min_targets))
     elements = lookup(targets, members.where("incident_id = set_id"), "incident_id")
-    near = (
+    half_expanded = stage(
         _similar_sets(elements.select("set_id", "size", "target"), threshold)
-        .transform(lookup, members.selectExpr("set_id AS set_a", "incident_id AS one"), "set_a")
-        .transform(lookup, members.selectExpr("set_id AS set_b", "incident_id AS other"), "set_b")
-        .selectExpr("least(one, other)", "greatest(one, other)", "shared", "similarity")
+        .transform(lookup, members.selectExpr("set_id AS set_a", "incident_id"), "set_a")
+        .selectExpr("set_b AS set_id", "incident_id", "shared", "similarity")
+    )
+    near = join_in_tiles(half_expanded, members, ["set_id"], "true").selectExpr(
+        "least(a.incident_id, b.incident_id)",
+        "greatest(a.incident_id, b.incident_id)",
+        "a.shared",
+        "a.similarity",
     )
     equal = join_in_tiles(members, members, ["set_id"], "a.incident_id < b.incident_id").selectExpr(
         "a.incident_id", "b.incident_id", "a.size", "1D"

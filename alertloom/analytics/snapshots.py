@@ -21,13 +21,16 @@ _SENDER = ["token", "external_url"]
 def diff_snapshots(snapshots: DataFrame) -> DataFrame:
     """The alerts that appeared, vanished or changed status since a sender's previous snapshot."""
     listing = "transform(alerts, a -> struct(a.pos, a.alertname, a.identifier, a.status))"
-    listings = once(snapshots.selectExpr(*_SENDER, "seq", f"{listing} AS listing"))
+    listings = stage(once(snapshots.selectExpr(*_SENDER, "seq", f"{listing} AS listing")))
+    # Only the headers are put in order by sender. The listings stay spread by `seq`.
+    headers = listings.selectExpr(*_SENDER, "seq", "sha1(to_json(listing)) AS content")
     entries = (
-        Timeline.of(listings, _SENDER, ["seq"])
-        .scan(prev_seq=previous("seq"), prev_listing=previous("listing"))
-        .rows.where("listing != prev_listing")
-        .selectExpr("*", "stack(2, false, prev_listing, true, listing) AS (is_new, entries)")
-        .selectExpr(*_SENDER, "seq", "prev_seq", "is_new", "inline(entries)")
+        Timeline.of(headers, _SENDER, ["seq"], listings.count())
+        .scan(prev_seq=previous("seq"), prev_content=previous("content"))
+        .rows.where("content != prev_content")
+        .selectExpr("*", "stack(2, false, prev_seq, true, seq) AS (is_new, listed_in)")
+        .join(listings.selectExpr("seq AS listed_in", "listing"), "listed_in")
+        .selectExpr(*_SENDER, "seq", "prev_seq", "is_new", "inline(listing)")
     )
     change_kind = """CASE
         WHEN old IS NULL THEN 'appeared'

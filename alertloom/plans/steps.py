@@ -24,7 +24,7 @@ from alertloom.sources.deliveries import (
 )
 from alertloom.sources.receivers import decode_routes
 from alertloom.sources.tables import Tables
-from alertloom.sources.workspace import Output
+from alertloom.sources.workspace import Output, stage
 
 _WEBHOOK_DECISION = """CASE
     WHEN route_state = 'open' THEN 'update'
@@ -124,11 +124,12 @@ def apply_resolved_suppressed(
 def mark_stale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the active episodes that their source no longer reports, and since which snapshot."""
     tables = Tables(spark, data_dir)
-    snapshots = read_accepted(tables, SNAPSHOTS).select(
-        "seq", "received_at", "token", "kind", "external_url", "alertname", "alerts"
-    )
-    counted = count_snapshots(once(snapshots))
-    observations = flatten(counted, "snapshots_before", "snapshots_through")
+    header = ["seq", "received_at", "token", "kind", "external_url"]
+    snapshots = stage(once(read_accepted(tables, SNAPSHOTS).select(*header, "alertname", "alerts")))
+    # Only the headers are put in order by source. The alerts stay spread by `seq`.
+    counted = count_snapshots(snapshots.select(*header), snapshots.count())
+    numbers = counted.select("seq", "snapshots_before", "snapshots_through")
+    observations = flatten(snapshots).join(numbers, "seq")
     routed = merges.follow_routes(observations, _open_routes(tables))
     return merges.find_stale(tables.alerts, tables.incidents, routed, Sweeps(counted))
 
