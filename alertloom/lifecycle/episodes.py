@@ -89,7 +89,7 @@ def track_episodes(
         observations = observations.selectExpr("*", "0L snapshots_before", "0L snapshots_through")
     steps = _steps(observations, stored, at_most)
     steps = _carry_over_runs(stage(steps), sweeps, at_most) if sweeps else _end_with_runs(steps)
-    if keep_steps or stored is not None:
+    if keep_steps or sweeps or stored is not None:
         steps = stage(steps)
 
     episodes = _new_episodes(steps)
@@ -278,18 +278,21 @@ def _stored_episodes(steps: DataFrame, stored: DataFrame, at_most: int | None) -
 
 
 def _retire(episodes: DataFrame, sweeps: Sweeps | None, closings: DataFrame | None) -> DataFrame:
-    """Make stale the episodes that a snapshot missed after their last step."""
+    """Make stale the episodes that a snapshot missed after their last step.
+
+    The search takes several joins, so it runs on a few columns of the active episodes alone.
+    """
     if sweeps:
-        episodes = sweeps.first_after_grace(episodes)
-        retires = ACTIVE
+        question = ["incident", "external_url", "snapshots_through", "starts_at", "status"]
+        swept = sweeps.first_after_grace(episodes.where(ACTIVE).select(*question).distinct())
         if closings is not None:
-            episodes = lookup(episodes, closings.drop("closed_at"), "incident", "left")
-            retires += " AND (closed_seq IS NULL OR sweep.seq < closed_seq)"
-        sweep = f"IF({retires}, sweep, NULL)"
+            swept = lookup(swept, closings, "incident", "left").where(
+                "closed_seq IS NULL OR sweep.seq < closed_seq"
+            )
+        episodes = lookup(episodes, swept.select(*question, "sweep"), question, "left")
     else:
-        sweep = "CAST(NULL AS struct<seq bigint, received_at timestamp, token string>)"
-    return (
-        episodes.withColumns({"sweep": F.expr(sweep), "swept_status": F.col("status")})
-        .withColumn("status", F.expr("IF(sweep IS NULL, status, 'stale')"))
-        .drop("snapshots_through", "closed_seq")
-    )
+        no_sweep = "CAST(NULL AS struct<seq bigint, received_at timestamp, token string>) AS sweep"
+        episodes = episodes.selectExpr("*", no_sweep)
+    return episodes.withColumns(
+        {"swept_status": F.col("status"), "status": F.expr("IF(sweep IS NULL, status, 'stale')")}
+    ).drop("snapshots_through")

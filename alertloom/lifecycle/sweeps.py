@@ -54,6 +54,6 @@ class Sweeps:
         return self._arrivals.highest(rows, "snapshots_through", stop, name)
 
     def first_after_grace(self, episodes: DataFrame) -> DataFrame:
-        """Add `sweep` (seq, received_at, token): the first later snapshot past the grace period."""
+        """The episodes with a later snapshot past their grace, and the first such as `sweep`."""
         located = self._arrivals.first_above(episodes, "snapshots_through", EXPIRES, "rank")
-        return lookup(located, self._snapshots, ["external_url", "rank"], "left").drop("rank")
+        return lookup(located, self._snapshots, ["external_url", "rank"]).drop("rank")

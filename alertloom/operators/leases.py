@@ -7,9 +7,6 @@ window function can express.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +15,26 @@ from alertloom.operators.ranges import RangeMaxima
 from alertloom.operators.timeline import HIGHEST, Timeline, earlier_max, latest, running_sum
 from alertloom.sources.workspace import stage
 
+# The places in `_rows` at which the lease changes hands. Appending to an array copies it, so the
+# places are gathered in short arrays first.
+_HANDOVERS = """aggregate(
+    sequence(0, size(_rows) - 1),
+    struct(bigint(NULL) AS expires, cast(array() AS array<int>) AS recent,
+        cast(array() AS array<array<int>>) AS older),
+    (held, at) -> CASE
+        WHEN _rows[at].row.clock <= held.expires THEN held
+        WHEN size(held.recent) < 256 THEN struct(_rows[at].row.claim.expires AS expires,
+            held.recent || array(at) AS recent, held.older AS older)
+        ELSE struct(_rows[at].row.claim.expires AS expires,
+            array(at) AS recent, held.older || array(held.recent) AS older)
+    END,
+    held -> flatten(held.older) || held.recent)"""
+
+# Each row with the claim of the last handover up to it.
+_HELD_ROWS = """flatten(transform(_handovers, (at, number) -> transform(
+    sequence(at, coalesce(get(_handovers, number + 1), size(_rows)) - 1),
+    place -> struct(_rows[place].row AS _row, _rows[at].row.claim AS holder))))"""
+
 
 def grant_leases(timeline: Timeline) -> DataFrame:
     """Return the timeline's rows with `holder`, the claim that holds the lease after each row.
@@ -38,30 +55,16 @@ def grant_leases(timeline: Timeline) -> DataFrame:
 
 
 def _grant_in_order(timeline: Timeline) -> DataFrame:
-    """One pass over sorted partitions, for keys that fit in a slice."""
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried, held_until = None, None
-        for batch in batches:
-            claims = batch["claim"]
-            columns = (batch["_sure"], batch["clock"], claims.field("expires"))
-            rows = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns))
-            holder, holders = 0, []
-            for row, (sure, clock, expires) in enumerate(rows, start=1):
-                if sure or clock > held_until:
-                    holder, held_until = row, expires
-                holders.append(holder)
-            # Position 0 stands for the holder that the previous batch ended with.
-            known = pa.concat_arrays([claims[:1] if carried is None else carried, claims])
-            held = known.take(holders)
-            carried = held[-1:]
-            yield batch.append_column("holder", held)
-
-    rows = timeline.frame.repartition(*timeline.keys).sortWithinPartitions(
-        *timeline.keys, *timeline.order
+    """For keys that fit in a slice: fold each stretch from one sure row to before the next."""
+    row = F.struct(F.struct(*timeline.order), F.struct(*timeline.rows.columns).alias("row"))
+    return (
+        timeline.scan(_stretch=running_sum("int(_sure)"))
+        .rows.groupBy(*timeline.keys, "_stretch")
+        .agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+        .selectExpr("_rows", f"IF(size(_rows) = 1, array(0), {_HANDOVERS}) AS _handovers")
+        .selectExpr(f"inline({_HELD_ROWS})")
+        .select("_row.*", "holder")
     )
-    rows = rows.select(*timeline.rows.columns)
-    return rows.mapInArrow(walk, rows.withColumn("holder", F.col("claim")).schema)
 
 
 def _grant_by_jumping(timeline: Timeline) -> DataFrame:
