@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, advance the saved state, or follow a live inbox."""
+"""The command line: list the jobs, run one, keep up the saved state, or follow a live inbox."""
 
 from __future__ import annotations
 
@@ -13,15 +13,18 @@ from pathlib import Path
 from pyspark.sql.streaming import DataStreamWriter
 
 from alertloom.catalog import all_jobs
-from alertloom.lifecycle.state import Site, stored_state
-from alertloom.plans.processing import advance_state
+from alertloom.lifecycle.state import stored_state
+from alertloom.plans.processing import advance_state, repair_state, sync_state
 from alertloom.session import build_session
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.landing import stream_landed
+from alertloom.sources.receivers import current_receivers
 from alertloom.sources.tables import Tables
+from alertloom.sources.versions import Version
 from alertloom.streaming import monitors
 from alertloom.streaming.intake import deliveries_writer
-from alertloom.streaming.lifecycle import bumps_writer, lifecycle_writer
+from alertloom.streaming.lifecycle import bumps_writer, current_site, lifecycle_writer
+from alertloom.streaming.sinks import start
 
 STREAMS: dict[str, Callable[..., DataStreamWriter]] = {
     "deliveries": deliveries_writer,
@@ -48,7 +51,8 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    given = {name: getattr(arguments, name) for name in ("output_dir", "landed_dir", "settings")}
+    names = ("output_dir", "landed_dir", "state_dir", "state_partitions", "settings")
+    given = {name: getattr(arguments, name) for name in names}
     options = {name: value for name, value in given.items() if value is not None}
     if unused := options.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {' or '.join(sorted(unused))}")
@@ -67,23 +71,41 @@ def _advance(arguments: argparse.Namespace) -> None:
         arguments.through_seq,
         arguments.settings or DEFAULTS,
     )
+    _report(version)
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    spark, settings = build_session(arguments.master), arguments.settings or DEFAULTS
+    _report(repair_state(spark, arguments.data_dir, arguments.state_dir, settings))
+
+
+def _sync(arguments: argparse.Namespace) -> None:
+    _report(sync_state(build_session(arguments.master), arguments.data_dir, arguments.state_dir))
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    version = Version.latest(build_session(arguments.master), arguments.state_dir)
+    for folder in version.superseded(arguments.keep):
+        print(folder)
+
+
+def _report(version: Version) -> None:
     print(f"version {version.number} is current through seq {version.marks.get('last_seq')}")
 
 
 def _stream(arguments: argparse.Namespace) -> None:
     tables = Tables(build_session(arguments.master), arguments.data_dir)
-    site = Site.of(tables, arguments.settings or DEFAULTS)
-    make_writer = STREAMS[arguments.stream]
+    settings, make_writer = arguments.settings or DEFAULTS, STREAMS[arguments.stream]
     inputs = {
-        "site": site,
-        "receivers": site.receivers,
-        "initial": partial(stored_state, tables, site.settings),
+        "site": partial(current_site, tables.spark, tables.data_dir, settings),
+        "receivers": partial(current_receivers, tables.spark, tables.data_dir),
+        "initial": partial(stored_state, tables, settings),
     }
     needed = inputs.keys() & inspect.signature(make_writer).parameters.keys()
     raw = stream_landed(tables.spark, arguments.inbox, arguments.format, arguments.max_files)
     writer = make_writer(raw, arguments.output_dir, **{name: inputs[name] for name in needed})
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    start(tables.spark, writer.trigger(**trigger), arguments.state_partitions).awaitTermination()
 
 
 def _read_settings(path: str) -> Settings:
@@ -98,24 +120,36 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
-    shared = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    shared = argparse.ArgumentParser(add_help=False, parents=[cluster])
     shared.add_argument("--data-dir", required=True, help="the folder of input tables")
     shared.add_argument("--settings", type=_read_settings, help="a TOML file of site settings")
-    shared.add_argument("--master", help="the Spark master, unless spark-submit gives it")
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--state-dir", required=True, help="the folder of saved versions")
+    stateful = argparse.ArgumentParser(add_help=False)
+    stateful.add_argument("--state-partitions", type=int, help="for the state of a new stream")
 
-    run = commands.add_parser("run", parents=[shared], help="run one job")
+    run = commands.add_parser("run", parents=[shared, stateful], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("--output-dir", help="where the job writes its tables")
     run.add_argument("--landed-dir", help="the JSON-lines files to ingest")
+    run.add_argument("--state-dir", help="report on this saved state instead of the stored tables")
     run.add_argument("--result-dir", help="save the result here instead of showing its first rows")
     run.set_defaults(command=_run)
 
-    advance = commands.add_parser("advance", parents=[shared], help="apply new deliveries")
-    advance.add_argument("--state-dir", required=True, help="the folder of saved versions")
+    advance = commands.add_parser("advance", parents=[shared, saved], help="apply new deliveries")
     advance.add_argument("--through-seq", type=int, help="leave later deliveries for the next run")
     advance.set_defaults(command=_advance)
-
-    stream = commands.add_parser("stream", parents=[shared], help="follow a folder of deliveries")
+    repair = commands.add_parser("repair", parents=[shared, saved], help="take in late deliveries")
+    repair.set_defaults(command=_repair)
+    sync = commands.add_parser("sync", parents=[shared, saved], help="follow the site's deletions")
+    sync.set_defaults(command=_sync)
+    old = commands.add_parser("superseded", parents=[cluster, saved], help="list folders to expire")
+    old.add_argument("--keep", type=int, required=True, help="the number of versions still needed")
+    old.set_defaults(command=_superseded)
+
+    stream = commands.add_parser("stream", parents=[shared, stateful], help="follow an inbox")
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder where deliveries land")
     stream.add_argument("--output-dir", required=True, help="the folder of checkpoint and tables")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
+from alertloom.functions.times import seconds_between
 from alertloom.lifecycle.episodes import KEY, History
-from alertloom.lifecycle.state import EPISODE_ID
+from alertloom.lifecycle.state import EPISODE_ID, INCIDENT
 from alertloom.operators.lookups import lookup
-from alertloom.operators.timeline import LOWEST
+from alertloom.operators.timeline import LOWEST, Timeline, following
 
 
 def episode_writes(history: History, itemised: bool = False) -> DataFrame:
@@ -100,6 +101,33 @@ def status_transitions(history: History) -> DataFrame:
     )
 
 
+def comebacks(history: History, incidents: DataFrame) -> DataFrame:
+    """The swept episodes whose alert later opened another episode with the same start."""
+    occurrence = [*KEY, "starts_at"]
+    swept = history.episodes.where("sweep IS NOT NULL").selectExpr(
+        *occurrence, *EPISODE_ID, "sweep", "sweep.seq", "true AS is_sweep"
+    )
+    opened = history.steps.where(f"seq = episode.seq AND seq > {LOWEST}").selectExpr(
+        *KEY, "episode.starts_at", "seq", "struct(seq, received_at) AS opening", "false AS is_sweep"
+    )
+    events = swept.unionByName(opened, allowMissingColumns=True)
+    return (
+        Timeline.of(events, occurrence, ["seq", "is_sweep", "alert_id"])
+        .scan(back=following("opening"))
+        .rows.where("is_sweep AND back IS NOT NULL")
+        .transform(lookup, incidents.selectExpr(INCIDENT, "token"), "incident")
+        .select(
+            *EPISODE_ID,
+            "incident.*",
+            "external_url",
+            "identifier",
+            *exprs("seq AS stale_seq", "back.seq AS return_seq"),
+            seconds_between("sweep.received_at", "back.received_at").alias("hidden_seconds"),
+            F.expr("NOT token <=> sweep.token AS foreign_sweep"),
+        )
+    )
+
+
 def incident_changes(writes: DataFrame, tenures: DataFrame) -> DataFrame:
     """Sum up `episode_writes` per delivery and incident.
 

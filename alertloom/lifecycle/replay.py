@@ -80,6 +80,10 @@ class Replay:
     def revisions(self) -> DataFrame:
         """Each delivery and incident that it changes, with the incident as it is left."""
         tenures = self.routing.tenures
+        if self.before:
+            # A sweep reaches the episodes of a deleted incident, but its thread is never edited.
+            deleted = self.before.incidents.where("deleted_at IS NOT NULL").selectExpr(INCIDENT)
+            tenures = tenures.join(deleted, "incident", "anti")
         writes, unclosed = together(self.spark, lambda: self._writes, lambda: self.unclosed)
         webhooks = self.feed.accepted.where("kind = 'webhook'")
         return stage(revise(incident_changes(writes, tenures), webhooks, unclosed, self.feed.count))

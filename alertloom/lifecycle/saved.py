@@ -1,56 +1,147 @@
-"""The lifecycle state as versioned tables, which batch runs and micro-batches advance alike."""
+"""The lifecycle state as versioned tables, which batch runs and micro-batches advance alike.
+
+The live rows of `alerts`, `incidents` and `routes` lie in buckets by incident. A run opens only
+the buckets that its deliveries can reach, and later versions share the folders of all others.
+`seen` has the `seq` of every delivery that was applied or quarantined.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from alertloom.functions.status import ACTIVE
+from alertloom.functions.status import ACTIVE, ROUTE
+from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.replay import Replay
+from alertloom.lifecycle.routing import split_snapshots
 from alertloom.lifecycle.state import ALERT_COLUMNS, INCIDENT, Site, State
 from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.versions import Draft, Version
 
+# Read when a state folder is begun. Choose far more than the incidents that one run touches.
+BUCKETS_SETTING = "spark.alertloom.stateBuckets"
+DEFAULT_BUCKETS = 8
+
 
-def resume(
-    version: Version, raw: DataFrame, site: Site, initial: Callable[[], State] | None
-) -> Replay:
-    """Replay the deliveries that `version` has not yet passed, on top of its live rows.
+@dataclass(frozen=True)
+class Run:
+    """A `replay` on top of a `draft`, of which it has opened some `buckets`, or all if None.
 
-    Before the first version the state is `initial()`, or an empty site if that is None.
+    `roster` is a checksum of the receivers' tokens, which tells when they have changed.
     """
-    if "last_seq" in version.marks:
-        raw = raw.where(f"seq > {version.marks['last_seq']}")
 
-    def live_rows() -> State:
-        return State(version.live("alerts"), version.live("incidents"), version.live("routes"))
+    draft: Draft
+    replay: Replay
+    buckets: Collection[int] | None
+    roster: int
 
-    return Replay.of(raw, site, live_rows if version.number else initial)
+    @classmethod
+    def of(
+        cls, draft: Draft, raw: DataFrame, site: Site, initial: Callable[[], State] | None
+    ) -> Run:
+        """Replay the deliveries that the draft has not yet passed.
 
+        Before the first version the state is `initial()`, or an empty site if that is None. Routes
+        go when their receiver does, and a new receiver brings its stored routes unless the state
+        began empty.
+        """
+        version = draft.so_far
+        if "last_seq" in version.marks:
+            raw = raw.where(f"seq > {version.marks['last_seq']} OR seq IS NULL")
+        if "removed_receivers" in version.tables:
+            removed = version.read("removed_receivers")
+            site = replace(site, receivers=site.receivers.join(removed, "token", "anti"))
+        begun = "routes" in version.tables
+        feed, roster, before = together(
+            version.spark,
+            lambda: Feed.of(raw, site.receivers),
+            lambda: site.receivers.selectExpr("coalesce(bit_xor(xxhash64(token)), 0)").first()[0],
+            lambda: initial() if initial and not begun else None,
+        )
+        buckets = None
+        if begun and roster == version.marks["roster"]:
+            buckets = _buckets_in_reach(version, feed)
+            before = _live_state(version, buckets)
+        elif begun:
+            before = _live_state(version, None)
+            routes = before.routes
+            if initial:
+                brought = site.routes.join(version.read("tokens"), "token", "anti")
+                routes = routes.unionByName(brought)
+            before = replace(before, routes=lookup(routes, site.receivers, "token", "semi"))
+        return cls(draft, Replay(feed, site, before), buckets, roster)
 
-def write_replay(draft: Draft, replay: Replay) -> None:
-    """Write the state after a replay, its rejected deliveries and the last `seq` it has seen."""
-    routes = replay.routing.routes
-    together(
-        replay.spark,
-        lambda: _write_incidents_and_alerts(draft, replay),
-        lambda: draft.replace("routes", routes),
-        lambda: draft.append("quarantine", replay.feed.rejected),
-    )
-    if replay.feed.count:
-        draft.mark(last_seq=replay.feed.last_seq)
+    def write(self, keep_history: bool = True) -> None:
+        """Write the state after the replay, and account for each of its deliveries.
 
+        Without `keep_history`, closed incidents and ended episodes are forgotten.
+        """
+        draft, replay = self.draft, self.replay
+        if "buckets" not in draft.so_far.marks:
+            draft.mark(buckets=int(replay.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        routes = replay.routing.routes.selectExpr("*", "false AS settled")
+        together(
+            replay.spark,
+            lambda: self._write_incidents_and_alerts(keep_history),
+            lambda: draft.update("routes", bucketed(routes, draft.so_far), self.buckets),
+            lambda: draft.append("quarantine", replay.feed.rejected),
+            lambda: draft.append("seen", replay.feed.screened.select("seq").dropna()),
+            self._write_tokens,
+        )
+        if replay.feed.last_seq is not None:
+            draft.mark(last_seq=replay.feed.last_seq)
 
-def _write_incidents_and_alerts(draft: Draft, replay: Replay) -> None:
-    """Settle what no later delivery needs: closed incidents, their episodes, and ended episodes.
+    def _write_incidents_and_alerts(self, keep_history: bool) -> None:
+        """Settle what no later delivery needs: closed incidents, their episodes, and ended ones.
 
-    An ended episode stays live while its datacenter waits for a revision to make it a tag.
-    """
-    draft.update("incidents", replay.incidents.selectExpr("*", "closed AS settled"))
-    unclosed = draft.so_far.live("incidents").selectExpr(INCIDENT, "tags", "true AS unclosed")
-    untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
-    alerts = lookup(replay.alerts.selectExpr("*", INCIDENT), unclosed, "incident", "left")
-    settled = f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled"
-    draft.update("alerts", alerts.selectExpr(*ALERT_COLUMNS, settled))
+        An ended episode stays live while its datacenter waits for a revision to make it a tag.
+        """
+
+        def update(name: str, rows: DataFrame) -> DataFrame:
+            kept = rows if keep_history else rows.where("NOT settled")
+            return self.draft.update(name, bucketed(kept, self.draft.so_far), self.buckets)
+
+        live = update("incidents", self.replay.incidents.selectExpr("*", "closed AS settled"))
+        unclosed = live.selectExpr(INCIDENT, "tags", "true AS unclosed")
+        untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
+        alerts = lookup(self.replay.alerts.selectExpr("*", INCIDENT), unclosed, "incident", "left")
+        settled = f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled"
+        update("alerts", alerts.selectExpr(*ALERT_COLUMNS, settled))
+
+    def _write_tokens(self) -> None:
+        if self.roster != self.draft.so_far.marks.get("roster"):
+            self.draft.replace("tokens", self.replay.site.receivers.select("token"))
+            self.draft.mark(roster=self.roster)
+
+
+def bucketed(rows: DataFrame, version: Version) -> DataFrame:
+    """Add the `bucket` of each row's incident."""
+    bucket = f"pmod(hash(incident_id, incident_seq), {version.marks['buckets']}) AS bucket"
+    return rows.selectExpr("*", bucket)
+
+
+def unseen(version: Version, raw: DataFrame, *accounts: str) -> DataFrame:
+    """The `seq` of each delivery that is neither in `seen` nor in one of the other `accounts`."""
+    missing = raw.select("seq").distinct()
+    for name in version.tables.keys() & {"seen", *accounts}:
+        missing = missing.join(version.read(name), "seq", "anti")
+    return missing
+
+
+def _live_state(version: Version, buckets: Collection[int] | None) -> State:
+    return State(*(version.live(name, buckets) for name in ("alerts", "incidents", "routes")))
+
+
+def _buckets_in_reach(version: Version, feed: Feed) -> set[int]:
+    """The buckets of the incidents that the feed's routes name, or that its snapshots may sweep."""
+    headers = feed.accepted.selectExpr(*ROUTE, "kind", "array_distinct(alerts.alertname) AS names")
+    addressed = split_snapshots(headers).select(*ROUTE).distinct()
+    sweeping = feed.accepted.where("kind = 'snapshot'").select("external_url").distinct()
+    active = bucketed(version.live("alerts").where(ACTIVE), version)
+    sources = active.select("external_url", "bucket")
+    routed = bucketed(version.live("routes"), version).join(addressed, ROUTE).select("bucket")
+    swept = sources.distinct().join(sweeping, "external_url").select("bucket")
+    return {row.bucket for row in routed.union(swept).distinct().collect()}

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.functions.status import FIRING
+from alertloom.functions.status import FIRING, ROUTE
 from alertloom.functions.text import render_body, render_title
 from alertloom.lifecycle.summaries import with_predecessor
 from alertloom.settings import DEFAULTS, Settings
@@ -74,9 +74,10 @@ class State:
 
 @dataclass(frozen=True)
 class Site:
-    """What deliveries never change: receivers, the people to assign to, and the settings."""
+    """What deliveries never change: receivers and their stored routes, assignees, settings."""
 
     receivers: DataFrame
+    routes: DataFrame
     users: DataFrame
     groups: DataFrame
     settings: Settings = DEFAULTS
@@ -84,7 +85,8 @@ class Site:
     @classmethod
     def of(cls, tables: Tables, settings: Settings = DEFAULTS) -> Site:
         receivers = receiver_categories(tables.store_rows, tables.categories)
-        return cls(receivers, tables.site_users, tables.site_groups, settings)
+        routes = stored_routes(tables)
+        return cls(receivers, routes, tables.site_users, tables.site_groups, settings)
 
 
 def stored_alerts(alerts: DataFrame) -> DataFrame:
@@ -94,9 +96,18 @@ def stored_alerts(alerts: DataFrame) -> DataFrame:
     ).select(*ALERT_COLUMNS)
 
 
+def stored_routes(tables: Tables) -> DataFrame:
+    """The routes in the receivers' documents, in the layout of `State.routes`."""
+    linkable = tables.incidents.where("deleted_at IS NULL").select("incident_id", "created_at")
+    return (
+        decode_routes(tables.store_rows)
+        .join(linkable, "incident_id", "left")
+        .selectExpr(*ROUTE, "incident_id", "bigint(NULL) AS incident_seq", "created_at")
+    )
+
+
 def stored_state(tables: Tables, settings: Settings = DEFAULTS) -> State:
     """The state before any delivery, with each incident's title and body rendered."""
-    linkable = tables.incidents.where("deleted_at IS NULL").select("incident_id", "created_at")
     firing = tables.alerts.where(FIRING).groupBy("incident_id").agg(F.expr("count(*) AS firing"))
     firing_count = F.expr("coalesce(firing, 0)")
     no_seq = F.expr("bigint(NULL)")
@@ -116,9 +127,5 @@ def stored_state(tables: Tables, settings: Settings = DEFAULTS) -> State:
             }
         )
     )
-    routes = (
-        decode_routes(tables.store_rows)
-        .join(linkable, "incident_id", "left")
-        .select("token", "alertname", "incident_id", no_seq.alias("incident_seq"), "created_at")
-    )
-    return State(stored_alerts(tables.alerts), stage(incidents.select(*INCIDENT_COLUMNS)), routes)
+    incidents = stage(incidents.select(*INCIDENT_COLUMNS))
+    return State(stored_alerts(tables.alerts), incidents, stored_routes(tables))

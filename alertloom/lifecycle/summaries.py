@@ -2,13 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
 from alertloom.functions.status import FIRING
 from alertloom.operators.lookups import lookup
 
 
+def named(rows: DataFrame) -> DataFrame:
+    """Fold the columns that name a row's incident into the struct `incident`.
+
+    The site's tables have only `incident_id`. In saved state that is null for an incident that the
+    feed opened, which has an `incident_seq` instead. Reports go by the struct, so they serve both.
+    """
+    columns = [name for name in ("incident_id", "incident_seq") if name in rows.columns]
+    return rows.select(F.struct(*columns).alias("incident"), "*").drop(*columns)
+
+
+def episode_id(alerts: DataFrame) -> list[str]:
+    """The columns that name an episode, in the site's table or in saved state."""
+    return [name for name in ("alert_id", "opened_seq", "opened_pos") if name in alerts.columns]
+
+
+def storing_order(alerts: DataFrame) -> Column:
+    """A sort key that has the site's episodes by id, and then the new ones as they were opened."""
+    if "opened_seq" not in alerts.columns:
+        return F.col("alert_id")
+    return F.struct("opened_seq", "opened_pos", "alert_id")
+
+
 def summarise_episodes(alerts: DataFrame, incident: str = "incident_id") -> DataFrame:
     """Per incident, the `firing_count` and the sorted `datacenters` of all its episodes."""
     return alerts.groupBy(incident).agg(

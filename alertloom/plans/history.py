@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, ROUTE
 from alertloom.functions.text import tag_set
-from alertloom.lifecycle.changes import status_transitions
+from alertloom.lifecycle.changes import comebacks, status_transitions
 from alertloom.lifecycle.episodes import track_episodes
 from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.incidents import assign
@@ -126,13 +126,15 @@ def replay_with_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_metadata(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored incidents whose thread the feed leaves in need of an edit, with the new text.
 
     Only a delivery that changes an episode refreshes the title, body and tags. A reminder with
     new annotations does not.
     """
-    replay = _onto_stored(Tables(spark, data_dir))
+    replay = _onto_stored(Tables(spark, data_dir), settings)
 
     def threads(incidents: DataFrame) -> DataFrame:
         stored = incidents.where("incident_id IS NOT NULL")
@@ -147,6 +149,15 @@ def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_transitions(_onto_stored(Tables(spark, data_dir)).history)
 
 
+def false_stales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find alerts that a snapshot retired but that came back, and how long they were hidden.
+
+    They point to a source that serves several receivers (`foreign_sweep`) or drops alerts.
+    """
+    replay = _onto_stored(Tables(spark, data_dir))
+    return comebacks(replay.history, replay.unclosed)
+
+
 def changed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which incidents each delivery really changed, so that only those are refreshed."""
     return _onto_stored(Tables(spark, data_dir)).revisions.select(
@@ -182,8 +193,9 @@ def _route_envelopes(tables: Tables, *carried: str) -> Routing:
     return Routing.of(once(deliveries.select(*HEADER, *carried)))
 
 
-def _onto_stored(tables: Tables) -> Replay:
-    return Replay.of(tables.deliveries, Site.of(tables), lambda: stored_state(tables))
+def _onto_stored(tables: Tables, settings: Settings = DEFAULTS) -> Replay:
+    site = Site.of(tables, settings)
+    return Replay.of(tables.deliveries, site, lambda: stored_state(tables, settings))
 
 
 def _webhooks_alone(tables: Tables) -> Replay:

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, ALERT_KEY, FIRING
+from alertloom.lifecycle.deletions import orphaned_receivers
 from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.legacy import backfill_links, repair_identifiers, unnest_histories
-from alertloom.sources.receivers import decode_receivers
 from alertloom.sources.tables import SCHEMAS, Tables
 from alertloom.sources.workspace import Output, stage
 
@@ -80,19 +80,8 @@ def cascade_deletes(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the cleaned `store_rows` and `alerts`, and `removed`, the log that it returns.
     """
     tables, output = Tables(spark, data_dir), Output(spark, output_dir, "cascade_deletes")
-    cause = """CASE
-        WHEN category_id IS NOT NULL AND category_name IS NULL
-            THEN struct('category_gone' AS reason, category_id AS missing_id)
-        WHEN assignee_group_id IS NOT NULL AND group_id IS NULL
-            THEN struct('group_gone' AS reason, assignee_group_id AS missing_id)
-    END"""
-    receivers = (
-        decode_receivers(tables.store_rows)
-        .join(tables.categories, "category_id", "left")
-        .join(tables.site_groups, F.expr("assignee_group_id = group_id"), "left")
-        .withColumn("cause", F.expr(cause))
-        .where("cause IS NOT NULL")
-        .selectExpr("'receiver' AS entity", "row_id", "bigint(NULL) AS alert_id", "cause.*")
+    receivers = orphaned_receivers(tables).selectExpr(
+        "'receiver' AS entity", "row_id", "bigint(NULL) AS alert_id", "reason", "missing_id"
     )
     # Unlike the ids that exist, those that are gone are usually few enough to be broadcast.
     named = tables.alerts.select("incident_id").distinct()

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.lifecycle.folder import StateFolder
 from alertloom.lifecycle.replay import Replay
-from alertloom.lifecycle.saved import resume, write_replay
 from alertloom.lifecycle.state import EPISODE_ID, Site, State, stored_state
 from alertloom.session import together
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.deliveries import SNAPSHOTS, WEBHOOKS_AND_CONTROLS
 from alertloom.sources.tables import Tables
-from alertloom.sources.versions import Draft, Version
+from alertloom.sources.versions import Version
 from alertloom.sources.workspace import Output, new_folder, scratch
 
 
@@ -25,9 +25,9 @@ def process_webhooks(
 
     Writes `alerts`, `incidents`, `routes` and a `quarantine` of rejected deliveries.
     """
-    tables = Tables(spark, data_dir)
-    replay = _replay_without(SNAPSHOTS, tables, settings)
-    return _save(replay, Output(spark, output_dir, "process_webhooks")).alerts
+    with scratch(spark):
+        replay = _replay_without(SNAPSHOTS, Tables(spark, data_dir), settings)
+        return _save(replay, Output(spark, output_dir, "process_webhooks")).alerts
 
 
 def resync_snapshots(
@@ -35,15 +35,16 @@ def resync_snapshots(
 ) -> DataFrame:
     """Reconcile the stored episodes with the snapshots: pick up silences, retire what vanished.
 
-    Writes the same tables as `process_webhooks`. Returns every episode, with `stale_seq` for
-    the snapshot that retired it.
+    Writes the same tables as `process_webhooks`, and `sweeps`. Returns every episode, with
+    `stale_seq` for the snapshot that retired it.
     """
-    tables = Tables(spark, data_dir)
-    replay = _replay_without(WEBHOOKS_AND_CONTROLS, tables, settings)
-    alerts = _save(replay, Output(spark, output_dir, "resync_snapshots")).alerts
-
+    output = Output(spark, output_dir, "resync_snapshots")
     episode = f"struct({', '.join(EPISODE_ID)}) AS episode"
-    swept = replay.history.episodes.where("sweep IS NOT NULL").selectExpr(episode, "sweep")
+    with scratch(spark):
+        replay = _replay_without(WEBHOOKS_AND_CONTROLS, Tables(spark, data_dir), settings)
+        alerts = _save(replay, output).alerts
+        retired = replay.history.episodes.where("sweep IS NOT NULL")
+        swept = output.save("sweeps", retired.selectExpr(episode, "sweep"))
     return (
         alerts.selectExpr("*", episode)
         .join(swept, "episode", "left")
@@ -86,20 +87,22 @@ def advance_state(
     """Apply the deliveries that `state_dir` has not seen, up to `through_seq`, as a new version.
 
     This is the run to schedule. The first one starts from the stored tables in `data_dir`, later
-    ones from the latest complete version. A run that finds no new delivery changes nothing.
+    ones from the latest complete version. A delivery that has landed after its turn is kept in
+    `set_aside` until `repair_state` takes it in. A run that finds nothing new changes nothing.
     """
-    tables = Tables(spark, data_dir)
-    raw = tables.deliveries
-    if through_seq is not None:
-        raw = raw.where(F.col("seq") <= through_seq)
-    draft = Draft(Version.latest(spark, state_dir))
-    with scratch(spark):
-        site = Site.of(tables, settings)
-        replay = resume(draft.base, raw, site, lambda: stored_state(tables, settings))
-        if draft.base.number and not replay.feed.count:
-            return draft.base
-        write_replay(draft, replay)
-    return draft.publish()
+    return StateFolder(Tables(spark, data_dir), state_dir, settings).advance(through_seq)
+
+
+def repair_state(
+    spark: SparkSession, data_dir: str, state_dir: str, settings: Settings = DEFAULTS
+) -> Version:
+    """Take late deliveries into `state_dir`, each at its place, and list the `corrections`."""
+    return StateFolder(Tables(spark, data_dir), state_dir, settings).repair()
+
+
+def sync_state(spark: SparkSession, data_dir: str, state_dir: str) -> Version:
+    """Carry the site's deletions into `state_dir`, and log them in its table `removed`."""
+    return StateFolder(Tables(spark, data_dir), state_dir).sync()
 
 
 def process_feed(
@@ -111,12 +114,14 @@ def process_feed(
 ) -> DataFrame:
     """Work through the whole feed in successive runs, and return the episodes of the last version.
 
-    Each run saves a version in `output_dir`, so a failure loses no more than one run's work.
+    Each run saves a version in `output_dir`, so a failure loses no more than one run's work. If the
+    log has gained deliveries that an earlier call has passed, a last run takes those in.
     """
-    state_dir = output_dir or new_folder(spark, "process_feed")
-    for through_seq in [*Tables(spark, data_dir).seq_cuts(runs), None]:
-        version = advance_state(spark, data_dir, state_dir, through_seq, settings)
-    return version.read("alerts")
+    tables = Tables(spark, data_dir)
+    state = StateFolder(tables, output_dir or new_folder(spark, "process_feed"), settings)
+    for through_seq in [*tables.seq_cuts(runs), None]:
+        version = state.advance(through_seq)
+    return (state.repair() if version.folders("set_aside") else version).read("alerts")
 
 
 def _replay_without(kinds: Sequence[str], tables: Tables, settings: Settings) -> Replay:

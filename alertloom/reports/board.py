@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from alertloom.functions import exprs
 from alertloom.functions.times import iso_millis
+from alertloom.lifecycle.summaries import named, storing_order
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.tables import Tables
 from alertloom.sources.workspace import Output
@@ -39,22 +40,23 @@ def build_boards(alerts: DataFrame, collapse_above: int = COLLAPSE_ABOVE) -> Dat
     The windows run over sections, never over episodes, so a huge incident costs no more in them.
     """
     sections = (
-        alerts.where(F.col("status").isin(*HEADINGS))
-        .groupBy("incident_id", "status", F.expr("coalesce(datacenter, 'null') AS datacenter"))
+        named(alerts.withColumn("stored", storing_order(alerts)))
+        .where(F.col("status").isin(*HEADINGS))
+        .groupBy("incident", "status", F.expr("coalesce(datacenter, 'null') AS datacenter"))
         .agg(
             *exprs(
                 "count(*) AS alert_count",
-                "min_by(external_url, alert_id) AS heading_link",
+                "min_by(external_url, stored) AS heading_link",
                 "count_if(description != '') > 0 AS show_description",
             )
         )
         .withColumn("place", F.array_position(F.lit(list(HEADINGS)), F.col("status")).cast("int"))
     )
-    incident = Window.partitionBy("incident_id")
+    incident = Window.partitionBy("incident")
     by_status = incident.orderBy("place")
     crowded = F.sum("alert_count").over(by_status.rangeBetween(0, 0)) > collapse_above
     return sections.withColumn("crowded", crowded).select(
-        "incident_id",
+        "incident.*",
         "status",
         "datacenter",
         F.element_at(F.lit(list(HEADINGS.values())), F.col("place")).alias("heading"),
@@ -66,9 +68,9 @@ def build_boards(alerts: DataFrame, collapse_above: int = COLLAPSE_ABOVE) -> Dat
     )
 
 
-def incident_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_board(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Build every incident's status board, with large sections collapsed."""
-    return build_boards(Tables(spark, data_dir).alerts)
+    return build_boards(Tables.current(spark, data_dir, state_dir).alerts)
 
 
 def nest_episodes(alerts: DataFrame, per_page: int = EPISODES_PER_PAGE) -> DataFrame:
@@ -79,21 +81,24 @@ def nest_episodes(alerts: DataFrame, per_page: int = EPISODES_PER_PAGE) -> DataF
     episode = F.struct(
         *(iso_millis(name).alias(name) if name.endswith("_at") else name for name in EXPORTED)
     )
-    documents = alerts.select(
-        "incident_id", "alert_id", F.to_json(episode, {"ignoreNullFields": "false"}).alias("json")
+    documents = named(alerts).select(
+        "incident",
+        storing_order(alerts).alias("stored"),
+        F.to_json(episode, {"ignoreNullFields": "false"}).alias("json"),
     )
-    in_order = "array_join(sort_array(collect_list(struct(alert_id, json))).json, ',')"
+    in_order = "array_join(sort_array(collect_list(struct(number, json))).json, ',')"
     return (
-        Timeline.of(documents, ["incident_id"], ["alert_id"])
+        Timeline.of(documents, ["incident"], ["stored"])
         .scan(number=running_sum("1"))
-        .rows.groupBy("incident_id", F.expr(f"(number - 1) DIV {per_page} + 1 AS page"))
+        .rows.groupBy("incident", F.expr(f"(number - 1) DIV {per_page} + 1 AS page"))
         .agg(*exprs("count(*) AS episodes", f"'[' || {in_order} || ']' AS alert_data"))
+        .select("incident.*", "page", "episodes", "alert_data")
     )
 
 
 def export_alert_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
     """Write each incident's episodes to `alert_data` as the JSON that its page is served."""
-    pages = nest_episodes(Tables(spark, data_dir).alerts)
+    pages = nest_episodes(Tables.current(spark, data_dir, state_dir).alerts)
     return Output(spark, output_dir, "export_alert_data").save("alert_data", pages)

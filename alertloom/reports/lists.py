@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE, FIRING, OPEN, STALE
 from alertloom.functions.times import seconds_between
+from alertloom.lifecycle.summaries import episode_id, named
 from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.settings import DEFAULTS, Settings
@@ -36,24 +37,27 @@ def list_firing(
         watched = receivers.select("category_id").distinct()
         incidents = lookup(incidents, watched, "category_id", "semi")
     firing = (
-        alerts.where(FIRING)
-        .groupBy("incident_id")
+        named(alerts.where(FIRING))
+        .groupBy("incident")
         .agg(*exprs("count(*) AS firing_count", "min(starts_at) AS firing_since"))
     )
     return (
-        incidents.where(OPEN)
-        .join(firing, "incident_id")
+        named(incidents.where(OPEN).drop("firing_count"))
+        .join(firing, "incident")
         .select(
-            "incident_id", "category_id", "alertname", "firing_count", "firing_since", "bumped_at"
+            "incident.*", "category_id", "alertname", "firing_count", "firing_since", "bumped_at"
         )
     )
 
 
 def firing_incidents(
-    spark: SparkSession, data_dir: str, category_ids: Sequence[int] = ()
+    spark: SparkSession,
+    data_dir: str,
+    category_ids: Sequence[int] = (),
+    state_dir: str | None = None,
 ) -> DataFrame:
     """List the open incidents that are firing now."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.current(spark, data_dir, state_dir)
     receivers = decode_receivers(tables.store_rows)
     return list_firing(tables.incidents, tables.alerts, receivers, category_ids)
 
@@ -72,31 +76,37 @@ def list_by_category(
     """
     watched = receivers.select("category_id", F.lit(status == "firing").alias("filtered"))
     lists = categories.join(watched.distinct(), "category_id", "left").fillna(False, "filtered")
-    firing = alerts.where(FIRING).selectExpr("incident_id", "true AS firing").distinct()
+    firing = named(alerts.where(FIRING)).selectExpr("incident", "true AS firing").distinct()
     listed = (
-        lookup(incidents.where("deleted_at IS NULL"), lists, "category_id")
-        .join(firing, "incident_id", "left")
+        lookup(named(incidents.where("deleted_at IS NULL")), lists, "category_id")
+        .join(firing, "incident", "left")
         .where("NOT filtered OR (firing AND NOT closed)")
-        .selectExpr(
-            "incident_id",
-            "category_id",
-            "filtered",
-            "-unix_micros(bumped_at) AS staleness",
-            "~incident_id AS age",
-        )
+        .select("incident", "category_id", "filtered", "bumped_at")
+    )
+    return number_lists(listed).drop("bumped_at")
+
+
+def number_lists(listed: DataFrame) -> DataFrame:
+    """Add each `incident`'s `list_position` in its category: latest bump first, then the newest.
+
+    Incidents that the feed opened have no `incident_id`, and are newer than those that have one.
+    """
+    age = ", ".join(f"~incident.{name}" for name in listed.select("incident.*").columns)
+    ordered = listed.selectExpr(
+        "*", "-unix_micros(bumped_at) AS staleness", f"struct({age}) AS age"
     )
     return (
-        Timeline.of(listed, ["category_id"], ["staleness", "age"])
+        Timeline.of(ordered, ["category_id"], ["staleness", "age"])
         .scan(list_position=running_sum("1"))
-        .rows.drop("staleness", "age")
+        .rows.selectExpr("incident.*", "* EXCEPT (incident, staleness, age)")
     )
 
 
 def filter_incident_list(
-    spark: SparkSession, data_dir: str, status: str | None = "firing"
+    spark: SparkSession, data_dir: str, status: str | None = "firing", state_dir: str | None = None
 ) -> DataFrame:
     """Build every category's incident list under the firing filter."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.current(spark, data_dir, state_dir)
     receivers = decode_receivers(tables.store_rows)
     return list_by_category(tables.categories, tables.incidents, tables.alerts, receivers, status)
 
@@ -108,11 +118,11 @@ def list_episodes(
     if selection not in SELECTIONS:
         raise ValueError(f"selection must be one of {', '.join(SELECTIONS)}, not {selection!r}")
     return (
-        alerts.where(SELECTIONS[selection])
-        .transform(lookup, incidents.where(OPEN), "incident_id")
+        named(alerts.where(SELECTIONS[selection]))
+        .transform(lookup, named(incidents.where(OPEN)), "incident")
         .select(
-            "alert_id",
-            "incident_id",
+            *episode_id(alerts),
+            "incident.*",
             "alertname",
             "external_url",
             "identifier",
@@ -123,11 +133,23 @@ def list_episodes(
     )
 
 
+def with_incident_state(alerts: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Every episode with the `incident_state` of its incident: deleted, closed or open."""
+    state = "IF(deleted_at IS NOT NULL, 'deleted', IF(closed, 'closed', 'open'))"
+    states = named(incidents).selectExpr("incident", f"{state} AS incident_state")
+    joined = lookup(named(alerts), states, "incident", "left").select("incident.*", "*")
+    return joined.select(*alerts.columns, "incident_state")
+
+
 def active_alerts(
-    spark: SparkSession, data_dir: str, selection: str = "active", settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    selection: str = "active",
+    settings: Settings = DEFAULTS,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """List the firing and silenced episodes of open incidents, with their age."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.current(spark, data_dir, state_dir)
     return list_episodes(tables.alerts, tables.incidents, settings.as_of, selection)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions.text import render_body, render_title
-from alertloom.lifecycle.summaries import summarise_episodes, with_predecessor
+from alertloom.lifecycle.summaries import named, summarise_episodes, with_predecessor
 from alertloom.settings import DEFAULTS, Settings
 from alertloom.sources.tables import Tables
 
@@ -14,17 +14,19 @@ from alertloom.sources.tables import Tables
 def render_titles(incidents: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each incident's summary, and its title with the number of firing episodes."""
     firing_count = F.expr("coalesce(firing_count, 0)")
-    return incidents.join(summarise_episodes(alerts), "incident_id", "left").select(
-        "incident_id",
+    summaries = summarise_episodes(named(alerts), "incident")
+    threads = named(incidents).select("incident", "base_title")
+    return threads.join(summaries, "incident", "left").select(
+        "incident.*",
         firing_count.alias("firing_count"),
         F.expr("coalesce(datacenters, array()) AS datacenters"),
         render_title("base_title", firing_count).alias("title"),
     )
 
 
-def incident_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_titles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Summarise each incident's episodes and render its title."""
-    tables = Tables(spark, data_dir)
+    tables = Tables.current(spark, data_dir, state_dir)
     return render_titles(tables.incidents, tables.alerts)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from alertloom.sources.tables import SCHEMAS
 
@@ -17,27 +19,30 @@ def land(deliveries: DataFrame, folder: str, file_format: str = "parquet") -> No
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON-lines files under `folder`. An unreadable line becomes a `body` without `seq`."""
-    lines = spark.read.json(
-        folder,
-        schema=f"{SCHEMAS['deliveries']}, line string",
-        columnNameOfCorruptRecord="line",
-        recursiveFileLookup=True,
-    )
-    return lines.selectExpr(
-        "IF(line IS NULL AND received_at IS NOT NULL, seq, NULL) AS seq",
-        "received_at",
-        "token",
-        "kind",
-        "coalesce(line, body) AS body",
-    )
+    return _read_lines(spark.read.option("recursiveFileLookup", True), folder)
 
 
 def stream_landed(
     spark: SparkSession, folder: str, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The files under `folder` as a stream, oldest first, up to `max_files` per micro-batch."""
-    reader = spark.readStream.schema(SCHEMAS["deliveries"]).option("recursiveFileLookup", True)
+    """The files under `folder` as a stream, oldest first, up to `max_files` per micro-batch.
+
+    An unreadable line becomes a `body` without `seq` or `kind`, so it never stops the stream.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Unlike a bad body, a line that is no delivery has no `seq` to be accounted for by.
-    return reader.option("mode", "FAILFAST").format(file_format).load(folder)
+    if file_format == "json":
+        return _read_lines(reader, folder).withColumn("kind", F.expr("IF(seq IS NULL, NULL, kind)"))
+    return reader.schema(SCHEMAS["deliveries"]).format(file_format).load(folder)
+
+
+def _read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    schema = f"{SCHEMAS['deliveries']}, line string"
+    return reader.json(folder, schema=schema, columnNameOfCorruptRecord="line").selectExpr(
+        "IF(line IS NULL AND received_at IS NOT NULL, seq, NULL) AS seq",
+        "received_at",
+        "token",
+        "kind",
+        "coalesce(line, body) AS body",
+    )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertloom.functions.documents import read_objects
 from alertloom.functions.times import parse_time
+from alertloom.sources.tables import Tables
 
 PLUGIN_NAME = "alert-intake"
 
@@ -49,3 +50,9 @@ def receiver_categories(store_rows: DataFrame, categories: DataFrame) -> DataFra
         .join(categories, F.expr("wanted_category = category_id"), "left")
         .select("token", "category_id")
     )
+
+
+def current_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """`receiver_categories` from the files that a folder of tables holds right now."""
+    tables = Tables(spark, folder)
+    return receiver_categories(tables.store_rows, tables.categories)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertloom.sources.versions import Version
+
 SCHEMAS = {
     "deliveries": "seq bigint, received_at timestamp, token string, kind string, body string",
     "alerts": """
@@ -38,10 +41,11 @@ def _table(name: str) -> cached_property[DataFrame]:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as NAME.parquet."""
+    """A folder that holds each input table as NAME.parquet, but for those that are `given`."""
 
     spark: SparkSession
     data_dir: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     alerts = _table("alerts")
     incidents = _table("incidents")
@@ -52,7 +56,17 @@ class Tables:
     site_groups = _table("site_groups")
     categories = _table("categories")
 
+    @classmethod
+    def current(cls, spark: SparkSession, data_dir: str, state_dir: str | None) -> Tables:
+        """The tables, with the `alerts` and `incidents` last saved in `state_dir` if given."""
+        if state_dir is None:
+            return cls(spark, data_dir)
+        version = Version.latest(spark, state_dir)
+        return cls(spark, data_dir, {name: version.read(name) for name in ("alerts", "incidents")})
+
     def read(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
     @cached_property

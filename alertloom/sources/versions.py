@@ -5,18 +5,21 @@ every table. Readers only follow that list, so they never see a half-written sta
 that dies leaves nothing that the next one has to clean up. Nothing is overwritten or removed.
 
 A table has *settled* rows, which never change and are shared by later versions, and *live*
-rows, which each version replaces. A run therefore costs as much as what can still change, and
-not as much as the whole history.
+rows, which a version replaces: all of them, or those of some buckets. A run therefore costs as
+much as what it can change, and not as much as the whole history.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertloom.sources.files import Files
@@ -24,6 +27,8 @@ from alertloom.sources.files import Files
 # This many folders of settled rows are merged into one, then as many of those, and so on.
 MERGE_EVERY = 32
 
+_NO_FOLDERS = {"settled": [], "live": []}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -35,24 +40,64 @@ class Version:
     spark: SparkSession
     root: str
     number: int
-    marks: dict[str, int]
+    marks: dict[str, Any]
     tables: dict[str, dict[str, Any]]
 
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Version:
-        files = Files(spark, root)
-        number = _last_number(files, root)
+        return cls.numbered(spark, root, _last_number(Files(spark, root), root))
+
+    @classmethod
+    def numbered(cls, spark: SparkSession, root: str, number: int) -> Version:
         if not number:
             return cls(spark, root, 0, {}, {})
-        return cls(spark, root, number, **json.loads(files.read_text(_listing(root, number))))
+        listing = Files(spark, root).read_text(_listing(root, number))
+        return cls(spark, root, number, **json.loads(listing))
+
+    def lineage(self) -> Iterator[Version]:
+        """This version and those that it was built on, down to number 0."""
+        version = self
+        while True:
+            yield version
+            if not version.number:
+                return
+            rewound = version.marks.get("rewound_in") == version.number
+            number = version.marks["rewound_to"] if rewound else version.number - 1
+            version = Version.numbered(self.spark, self.root, number)
+
+    def superseded(self, keep: int) -> list[str]:
+        """The folders of earlier runs that none of the last `keep` versions reads.
+
+        Once they are deleted, a repair cannot go back further than those versions.
+        """
+        kept = range(max(self.number - max(keep, 1), 0) + 1, self.number + 1)
+        versions = (Version.numbered(self.spark, self.root, number) for number in kept)
+        read = (folder for v in versions for name in v.tables for folder in v.folders(name))
+        used = {"/".join(folder.split("/")[:3]) for folder in read}
+        files = Files(self.spark, self.root)
+        runs = (f"runs/{run}" for run in files.names(f"{self.root}/runs"))
+        return [
+            f"{self.root}/{run}/{table}"
+            for run in runs
+            if run < _run_prefix(self.number + 1)
+            for table in files.names(f"{self.root}/{run}")
+            if f"{run}/{table}" not in used
+        ]
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
         return self.read_folders(name, self.folders(name))
 
-    def live(self, name: str) -> DataFrame:
-        """The rows of a table that can still change."""
-        return self.read_folders(name, self.tables[name]["live"])
+    def live(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of a table that can still change, in all buckets or in some."""
+        folders = self.tables[name]["live"]
+        return self.read_folders(name, [f for f in folders if _in_buckets(f, buckets)])
+
+    def marked(self, name: str) -> DataFrame:
+        """All rows of a table, each with whether it is `settled`."""
+        settled = self.read_folders(name, self.tables[name]["settled"])
+        live = self.live(name).selectExpr("*", "false AS settled")
+        return live.union(settled.selectExpr("*", "true"))
 
     def folders(self, name: str) -> list[str]:
         """Where a table's rows lie, relative to the root. Nowhere if it was never written."""
@@ -76,36 +121,58 @@ class Draft:
         self._folder = f"{_run_prefix(base.number + 1)}-{uuid4().hex}"
         self._marks = dict(base.marks)
         self._tables = dict(base.tables)
+        self._writes: Counter[str] = Counter()
 
     @property
     def so_far(self) -> Version:
         """The draft as it stands, for reading back what was just written."""
-        base = self.base
-        return Version(base.spark, base.root, base.number + 1, self._marks, self._tables)
+        base, marks, tables = self.base, dict(self._marks), dict(self._tables)
+        return Version(base.spark, base.root, base.number + 1, marks, tables)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add settled rows to a table."""
-        rows.write.parquet(self._path(name))
-        table = self._tables.get(name, {"settled": [], "live": []})
-        self._list(name, rows, [*table["settled"], f"{self._folder}/{name}"], table["live"])
+        folder = self._write(name, rows)
+        table = self._tables.get(name, _NO_FOLDERS)
+        self._list(name, rows, [*table["settled"], folder], table["live"])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        rows.write.parquet(self._path(name))
-        self._list(name, rows, [], [f"{self._folder}/{name}"])
-
-    def update(self, name: str, rows: DataFrame) -> None:
-        """Replace a table's live rows by `rows`, of which those marked `settled` stay for good."""
-        rows.write.partitionBy("settled").parquet(self._path(name))
-        written = self._files.names(self._path(name))
+        self._list(name, rows, [], [self._write(name, rows)])
+
+    def update(
+        self, name: str, rows: DataFrame, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """Replace the live rows of some `buckets`, or of all, and return the live rows written.
+
+        Of the new `rows`, those marked `settled` stay for good. The others go to their `bucket`,
+        where they are added to the present rows unless it is one of those replaced.
+        """
+        bucket = "IF(settled, 0, bucket)" if "bucket" in rows.columns else "0"
+        placed = rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "settled", "bucket")
+        folder = self._write(name, placed, "settled", "bucket")
         settled, live = (
-            [f"{self._folder}/{name}/{part}"] if part in written else []
-            for part in ("settled=true", "settled=false")
+            [f"{part}/{child}" for child in self._files.names(f"{self.base.root}/{part}")]
+            for part in (f"{folder}/settled=true", f"{folder}/settled=false")
         )
-        earlier = self._tables.get(name, {"settled": []})["settled"]
-        self._list(name, rows.drop("settled"), earlier + settled, live)
-
-    def mark(self, **marks: int) -> None:
+        table = self._tables.get(name, _NO_FOLDERS)
+        untouched = [f for f in table["live"] if not _in_buckets(f, buckets)]
+        stored = rows.drop("settled", "bucket")
+        self._list(name, stored, table["settled"] + settled, untouched + live)
+        return self.so_far.read_folders(name, live)
+
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Like `update`, but the rows replace the settled ones too."""
+        self._tables.pop(name, None)
+        self.update(name, rows)
+
+    def rewind(self, earlier: Version) -> None:
+        """Build on the tables and marks of an `earlier` version. A stream keeps its place."""
+        self._tables = dict(earlier.tables)
+        place = {name: value for name, value in self._marks.items() if name == "batch_id"}
+        self._marks = earlier.marks | place
+        self.mark(rewound_in=self.base.number + 1, rewound_to=earlier.number)
+
+    def mark(self, **marks: Any) -> None:
         """Record the job's progress with the version."""
         self._marks.update(marks)
 
@@ -131,6 +198,13 @@ class Draft:
             version.read_folders(name, recent).write.parquet(self._path(f"{name}-merged"))
             self._tables[name] = {**table, "settled": [*older, f"{self._folder}/{name}-merged"]}
 
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+        """Write to a folder of its own, and return that relative to the root."""
+        self._writes[name] += 1
+        folder = f"{self._folder}/{name}-{self._writes[name]}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.base.root}/{folder}")
+        return folder
+
     def _path(self, name: str) -> str:
         return f"{self.base.root}/{self._folder}/{name}"
 
@@ -138,6 +212,10 @@ class Draft:
         self._tables[name] = {"schema": rows.schema.jsonValue(), "settled": settled, "live": live}
 
 
+def _in_buckets(folder: str, buckets: Collection[int] | None) -> bool:
+    return buckets is None or int(folder.rpartition("bucket=")[2]) in buckets
+
+
 def _run_prefix(number: int) -> str:
     return f"runs/{number:010d}"
 

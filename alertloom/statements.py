@@ -13,8 +13,7 @@ from importlib.resources import files
 def statement_of(job: Callable[..., object]) -> str | None:
     """One query over views of the input tables that gives the job's rows, if it has a statement."""
     package = job.__module__.rpartition(".")[0]
-    query = files(package) / f"{job.__name__}.sql"
-    if not query.is_file():
+    if not package or not (query := files(package) / f"{job.__name__}.sql").is_file():
         return None
     views = files("alertloom.sources") / "decoded_inputs.sql"
     return f"{views.read_text('utf-8')}SELECT * FROM (\n{query.read_text('utf-8')})"

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,57 +14,43 @@ from alertloom.sources.landing import land, stream_landed
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Version
 from alertloom.sources.workspace import Output
+from alertloom.streaming.sinks import start
 
 WAVES = 3
 
-# A wave's folder is named after the last `seq` that it may hold.
-_WAVE = "through_"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def backfill(
     tables: Tables,
     writer: Callable[[DataFrame, str], DataStreamWriter],
     output: Output,
+    state_partitions: int | None = None,
     waves: int = WAVES,
 ) -> Version:
-    """Land the log in the output's `inbox` in waves of rising `seq`, and stream each one.
+    """Land what the output's `inbox` lacks of the log, in waves of rising `seq`, and stream each.
 
     The query stops after every wave and is restarted from its checkpoint for the next, just as a
-    scheduled `availableNow` job is. An interrupted backfill continues when it is run again, and
-    a live query can carry on from the same folders afterwards.
-    """
-    files = Files(tables.spark, output.folder)
-    inbox, log = output.path("inbox"), tables.spread_feed(waves)
-    waves_landed = [name for name in files.names(inbox) if name.startswith(_WAVE)]
-    landed = max((int(name.removeprefix(_WAVE)) for name in waves_landed), default=LOWEST)
-    for through in [*tables.seq_cuts(waves), HIGHEST]:
-        if through > landed:
-            arriving = output.path(f"arriving-{uuid4().hex}")
-            land(log.where(f"seq > {landed} AND seq <= {through}"), arriving)
-            files.move(arriving, f"{inbox}/{_WAVE}{through}")
-            landed = through
-        stream = stream_landed(tables.spark, inbox)
-        with _state_fitted_to(tables):
-            query = writer(stream, output.folder).trigger(availableNow=True).start()
-        query.awaitTermination()
-    return Version.latest(tables.spark, output.folder)
-
-
-@contextmanager
-def _state_fitted_to(tables: Tables) -> Iterator[None]:
-    """Spare a small log Spark's default number of partitions, unless the user has chosen one.
-
-    Adaptive execution cannot merge the partitions of a stream's state, and every micro-batch
-    saves each of them. A query copies the setting when it starts.
+    scheduled `availableNow` job is. Run again, a backfill continues after an interruption and
+    takes in whatever the log has gained. A live query can carry on from the same folders.
     """
-    conf = tables.spark.conf
-    if conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    useful = max(tables.feed_splits, tables.spark.sparkContext.defaultParallelism)
-    conf.set(_PARTITIONS, min(useful, int(conf.get(_PARTITIONS))))
-    try:
-        yield
-    finally:
-        conf.unset(_PARTITIONS)
+    spark, log, cuts = tables.spark, tables.spread_feed(waves), tables.seq_cuts(waves)
+    for first, last in zip([LOWEST, *(cut + 1 for cut in cuts)], [*cuts, HIGHEST]):
+        land_wave(log, f"seq BETWEEN {first} AND {last}", output)
+        stream = writer(stream_landed(spark, output.path("inbox")), output.folder)
+        start(spark, stream.trigger(availableNow=True), state_partitions).awaitTermination()
+    return Version.latest(spark, output.folder)
+
+
+def land_wave(log: DataFrame, seq_range: str, output: Output) -> None:
+    """Add to the output's `inbox`, all at once, the deliveries in `seq_range` that it lacks."""
+    spark = log.sparkSession
+    files, inbox, name = Files(spark, output.folder), output.path("inbox"), f"wave-{uuid4().hex}"
+    wave, arriving, begun = log.where(seq_range), output.path(name), files.exists(inbox)
+    seqs = spark.read.schema("seq bigint").option("recursiveFileLookup", True)
+    if begun:
+        wave = wave.join(seqs.parquet(inbox).where(seq_range), "seq", "anti")
+    land(wave, arriving)
+    # The first wave lands even if it is empty, so that the stream writes its tables.
+    if begun and seqs.parquet(arriving).isEmpty():
+        files.remove(arriving)
+    else:
+        files.move(arriving, f"{inbox}/{name}")

@@ -2,37 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from alertloom.sources.deliveries import FIRING_COUNT, QUARANTINE_COLUMNS, screen
-from alertloom.sources.receivers import receiver_categories
+from alertloom.sources.deliveries import (
+    FIRING_COUNT,
+    QUARANTINE_COLUMNS,
+    VERDICT,
+    decode,
+    once_landed,
+    validate,
+)
+from alertloom.sources.receivers import current_receivers
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import Output, stage
 from alertloom.streaming.backfill import backfill
 from alertloom.streaming.sinks import versioned_writer
 
-_VERDICT = "IF(reason IN ('bad_token', 'unknown_receiver', 'no_category'), reason, 'malformed')"
 
-
-def deliveries_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> DataStreamWriter:
+def deliveries_writer(
+    raw: DataFrame, output_dir: str, receivers: Callable[[], DataFrame]
+) -> DataStreamWriter:
     """Append each delivery once: decoded to `accepted`, or with its raw body to `quarantine`.
 
-    Order does not matter and nothing is too late, so the state keeps every `seq` seen.
+    Each micro-batch is judged by what `receivers()` returns at that time. Order does not matter
+    and nothing is too late, so the state keeps every `seq` seen.
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        screened = stage(batch)
+        validated = validate(decode(batch), receivers(), salted=True)
+        screened = stage(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
         draft.append("accepted", screened.where("reason IS NULL").drop("reason", "body"))
         rejected = screened.where("reason IS NOT NULL")
-        draft.append(
-            "quarantine", rejected.selectExpr(*QUARANTINE_COLUMNS, f"{_VERDICT} AS verdict")
-        )
+        draft.append("quarantine", rejected.selectExpr(*QUARANTINE_COLUMNS, VERDICT))
 
-    return versioned_writer(screen(raw, receivers), output_dir, write)
+    return versioned_writer(once_landed(raw), output_dir, write)
 
 
 def read_verdicts(version: Version) -> DataFrame:
@@ -49,10 +58,12 @@ def read_verdicts(version: Version) -> DataFrame:
 
 
 def stream_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the feed through validation, and return the verdict on every delivery."""
-    tables = Tables(spark, data_dir)
-    receivers = receiver_categories(tables.store_rows, tables.categories)
+    writer = partial(deliveries_writer, receivers=partial(current_receivers, spark, data_dir))
     output = Output(spark, output_dir, "stream_deliveries")
-    return read_verdicts(backfill(tables, partial(deliveries_writer, receivers=receivers), output))
+    return read_verdicts(backfill(Tables(spark, data_dir), writer, output, state_partitions))

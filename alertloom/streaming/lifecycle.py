@@ -16,12 +16,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from alertloom.functions import exprs
 from alertloom.lifecycle.replay import Replay
-from alertloom.lifecycle.saved import resume, write_replay
+from alertloom.lifecycle.saved import Run
 from alertloom.lifecycle.state import Site, State, stored_state
 from alertloom.operators.timeline import LOWEST, Timeline, previous, running_sum
 from alertloom.session import together
 from alertloom.settings import DEFAULTS, Settings
-from alertloom.sources.deliveries import WEBHOOKS_AND_CONTROLS, of_kinds, once
+from alertloom.sources.deliveries import VERDICT, once
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import Output, stage
@@ -30,21 +30,22 @@ from alertloom.streaming.sinks import versioned_writer
 
 
 def lifecycle_writer(
-    raw: DataFrame, output_dir: str, site: Site, initial: Callable[[], State] | None = None
+    raw: DataFrame,
+    output_dir: str,
+    site: Callable[[], Site],
+    initial: Callable[[], State] | None = None,
 ) -> DataStreamWriter:
     """Keep `alerts`, `incidents` and `routes` current, starting from `initial()` or from nothing.
 
-    Rejected deliveries go to `quarantine`. Those whose `seq` an earlier micro-batch has passed,
-    be they repeats or stragglers, go to `set_aside` and change nothing.
+    Each micro-batch is judged by the receivers that `site()` has at that time, and for good.
+    `outcomes` tells what became of every delivery. Rejected ones go to `quarantine`. Those whose
+    `seq` an earlier micro-batch has passed, be they repeats or stragglers, go to `set_aside`.
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        last_seq = draft.base.marks.get("last_seq", LOWEST)
-        together(
-            raw.sparkSession,
-            lambda: write_replay(draft, resume(draft.base, batch, site, initial)),
-            lambda: draft.append("set_aside", once(batch.where(f"seq <= {last_seq}"))),
-        )
+        run = _resume(batch, draft, site(), initial)
+        outcomes = _outcomes(run.replay)
+        together(raw.sparkSession, run.write, lambda: draft.append("outcomes", outcomes))
 
     return versioned_writer(raw, output_dir, write)
 
@@ -55,37 +56,68 @@ def stream_lifecycle(
     """Stream the feed onto the stored tables, stale sweeps included, and return the episodes."""
     tables = Tables(spark, data_dir)
     initial = partial(stored_state, tables, settings)
-    writer = partial(lifecycle_writer, site=Site.of(tables, settings), initial=initial)
+    site = partial(current_site, spark, data_dir, settings)
+    writer = partial(lifecycle_writer, site=site, initial=initial)
     return backfill(tables, writer, Output(spark, output_dir, "stream_lifecycle")).read("alerts")
 
 
-def bumps_writer(raw: DataFrame, output_dir: str, site: Site) -> DataStreamWriter:
+def bumps_writer(raw: DataFrame, output_dir: str, site: Callable[[], Site]) -> DataStreamWriter:
     """Append to `bumps` each time that a webhook lifts a firing incident in the list.
 
-    An incident's bump time and its counters in `tallies` are only kept while it is open.
+    An incident, its episodes and its counters in `tallies` are only kept while it is open.
+    Deliveries that come after their turn go to `set_aside`.
     """
 
     def write(batch: DataFrame, draft: Draft) -> None:
-        replay = resume(draft.base, batch, site, None)
-        attempts = _count_attempts(replay, draft.base)
+        run = _resume(batch, draft, site(), None)
+        attempts = _count_attempts(run.replay, draft.base)
         _, tallies = together(
             raw.sparkSession,
-            lambda: write_replay(draft, replay),
+            lambda: run.write(keep_history=False),
             lambda: _write_bumps(draft, stage(attempts)),
         )
         still_open = draft.so_far.live("incidents")
         draft.replace("tallies", tallies.join(still_open, "incident_seq", "semi"))
 
-    return versioned_writer(of_kinds(raw, WEBHOOKS_AND_CONTROLS), output_dir, write)
+    return versioned_writer(raw.where("NOT kind <=> 'snapshot'"), output_dir, write)
 
 
 def stream_bumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the webhooks onto an empty site, and return the rate-limited bumps."""
     tables = Tables(spark, data_dir)
-    writer = partial(bumps_writer, site=Site.of(tables))
+    writer = partial(bumps_writer, site=partial(current_site, spark, data_dir))
     return backfill(tables, writer, Output(spark, output_dir, "stream_bumps")).read("bumps")
 
 
+def current_site(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Site:
+    """The site by the files that a folder of tables holds right now."""
+    return Site.of(Tables(spark, folder), settings)
+
+
+def _resume(batch: DataFrame, draft: Draft, site: Site, initial: Callable[[], State] | None) -> Run:
+    """Replay the deliveries whose turn has not passed, and set the others aside."""
+    passed = batch.where(F.col("seq") <= draft.base.marks.get("last_seq", LOWEST))
+    run, _ = together(
+        draft.base.spark,
+        lambda: Run.of(draft, batch, site, initial),
+        lambda: draft.append("set_aside", once(passed)),
+    )
+    return run
+
+
+def _outcomes(replay: Replay) -> DataFrame:
+    """Each delivery's `verdict`, the incident that a webhook reached, and `episodes_changed`."""
+    reached = replay.routing.rows.where("kind = 'webhook'").select("seq", "incident")
+    changes = replay.revisions.groupBy("seq").agg(F.expr("sum(episodes_changed) AS changed"))
+    return (
+        replay.feed.screened.where("seq IS NOT NULL")
+        .selectExpr("seq", VERDICT)
+        .join(reached, "seq", "left")
+        .join(changes, "seq", "left")
+        .selectExpr("seq", "verdict", "incident.*", "coalesce(changed, 0) AS episodes_changed")
+    )
+
+
 def _write_bumps(draft: Draft, attempts: DataFrame) -> DataFrame:
     """Append the accepted attempts, and return each incident's tally after its last attempt."""
     bumps = attempts.where("bumped").selectExpr(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from alertloom.sources.deliveries import (
     FIRING_COUNT,
     SUPPRESSED_COUNT,
     WEBHOOKS,
-    accepted,
     flatten,
     once,
+    validate,
     well_formed,
 )
-from alertloom.sources.receivers import receiver_categories
+from alertloom.sources.receivers import current_receivers
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import Output, stage
@@ -59,11 +60,14 @@ def rates_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def stream_alert_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream sliding one-hour counts of firing and resolved notifications per datacenter."""
     output = Output(spark, output_dir, "stream_alert_rates")
-    return RATES.read(backfill(Tables(spark, data_dir), rates_writer, output))
+    return RATES.read(backfill(Tables(spark, data_dir), rates_writer, output, state_partitions))
 
 
 def pairs_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -94,11 +98,14 @@ def pairs_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
 
 
 def stream_fire_resolve(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the pairing of firing notifications with their resolutions."""
     output = Output(spark, output_dir, "stream_fire_resolve")
-    return PAIRS.read(backfill(Tables(spark, data_dir), pairs_writer, output))
+    return PAIRS.read(backfill(Tables(spark, data_dir), pairs_writer, output, state_partitions))
 
 
 def sources_writer(raw: DataFrame, output_dir: str) -> DataStreamWriter:
@@ -125,19 +132,25 @@ def read_sources(version: Version) -> DataFrame:
 
 
 def stream_source_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream a table of every source's latest snapshot, and flag those that have gone silent."""
     output = Output(spark, output_dir, "stream_source_state")
-    return read_sources(backfill(Tables(spark, data_dir), sources_writer, output))
+    return read_sources(backfill(Tables(spark, data_dir), sources_writer, output, state_partitions))
 
 
-def bursts_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> DataStreamWriter:
+def bursts_writer(
+    raw: DataFrame, output_dir: str, receivers: Callable[[], DataFrame]
+) -> DataStreamWriter:
     """Keep `RUNS`: each receiver's runs of webhooks that follow each other closely.
 
     Spark's session windows need a watermark, which would drop late webhooks, and sort all of a
     flooded receiver's rows in one task. Here a micro-batch is first reduced to short spans, which
     are merged with the saved runs. A run that another has absorbed is saved with no webhooks.
+    Each micro-batch is judged by what `receivers()` returns at that time.
     """
     totals = exprs(
         "min(first_at) AS first_at",
@@ -148,10 +161,13 @@ def bursts_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> Data
 
     def write(batch: DataFrame, draft: Draft) -> None:
         bucket = time_bucket("first_at", BURST_GAP).alias("bucket")
-        spans = stage(batch.groupBy("token", bucket).agg(*totals).drop("bucket"), raw.sparkSession)
+        accepted = validate(batch, receivers(), salted=True).where("reason IS NULL")
+        spans = accepted.groupBy("token", bucket).agg(*totals).drop("bucket")
+        spans = stage(spans, raw.sparkSession)
         saved = spans.limit(0)
         if draft.base.number:
-            saved = RUNS.read(draft.base).where("webhooks > 0").join(spans, "token", "semi")
+            near = RUNS.read(draft.base, _within_reach_of(spans))
+            saved = near.where("webhooks > 0").join(spans, "token", "semi")
         new, old = spans.selectExpr("*", "true AS is_new"), saved.selectExpr("*", "false AS is_new")
         pieces = merge_spans(new.unionByName(old), ["token"], BURST_GAP)
         grown = pieces.groupBy("token", "session").agg(*totals, F.expr("bool_or(is_new) AS is_new"))
@@ -159,9 +175,10 @@ def bursts_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> Data
         changes = grown.where("is_new").unionByName(absorbed.withColumn("webhooks", F.expr("0L")))
         RUNS.upsert(changes.drop("session", "is_new"), draft)
 
-    webhooks = accepted(raw, receivers, WEBHOOKS).selectExpr(
+    webhooks = well_formed(raw, WEBHOOKS).selectExpr(
         "seq",
         "token",
+        "string(NULL) AS defect",
         "received_at AS first_at",
         "received_at AS last_at",
         "1 AS webhooks",
@@ -170,6 +187,15 @@ def bursts_writer(raw: DataFrame, output_dir: str, receivers: DataFrame) -> Data
     return versioned_writer(once(webhooks), output_dir, write)
 
 
+def _within_reach_of(spans: DataFrame) -> Column:
+    """A condition on the runs that may merge with `spans`, by which old files are skipped."""
+    first, last = spans.selectExpr(
+        f"unix_micros(min(first_at)) - {BURST_GAP}", f"unix_micros(max(last_at)) + {BURST_GAP}"
+    ).first()
+    since, until = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
+    return (F.col("last_at") >= since) & (F.col("first_at") <= until)
+
+
 def read_bursts(version: Version) -> DataFrame:
     """The runs that are long enough to be bursts, the unfinished ones too."""
     return (
@@ -180,10 +206,12 @@ def read_bursts(version: Version) -> DataFrame:
 
 
 def stream_webhook_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Stream the detection of bursts of notifications that flood one receiver."""
-    tables = Tables(spark, data_dir)
-    receivers = receiver_categories(tables.store_rows, tables.categories)
+    writer = partial(bursts_writer, receivers=partial(current_receivers, spark, data_dir))
     output = Output(spark, output_dir, "stream_webhook_bursts")
-    return read_bursts(backfill(tables, partial(bursts_writer, receivers=receivers), output))
+    return read_bursts(backfill(Tables(spark, data_dir), writer, output, state_partitions))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import scratch
@@ -15,6 +15,27 @@ from alertloom.sources.workspace import scratch
 # A keyed table is rewritten whole once its changes are spread over this many folders.
 COMPACT_AFTER = 16
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query whose state has `state_partitions`. Its checkpoint keeps that number for good.
+
+    The default is the session's number of shuffle partitions if one was set, or else one for each
+    core. Spark takes the number from that setting, which a query copies as it starts.
+    """
+    chosen = spark.conf.get(_PARTITIONS, None)
+    spark.conf.set(_PARTITIONS, state_partitions or chosen or spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        if chosen is None:
+            spark.conf.unset(_PARTITIONS)
+        else:
+            spark.conf.set(_PARTITIONS, chosen)
+
 
 def versioned_writer(
     stream: DataFrame,
@@ -67,8 +88,9 @@ class KeyedTable:
         else:
             draft.replace(self.name, self._newest(version.read(self.name).unionByName(stamped)))
 
-    def read(self, version: Version) -> DataFrame:
-        return self._newest(version.read(self.name)).drop("version")
+    def read(self, version: Version, where: Column | str = "true") -> DataFrame:
+        """The current rows. `where` reaches the files, so once true for a key it must stay so."""
+        return self._newest(version.read(self.name).where(where)).drop("version")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.drop(*self.keys).columns), "version").alias("newest")

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
+from alertloom.lifecycle.state import ALERT_COLUMNS, EPISODE_ID
+
 FIVE_MINUTES = timedelta(minutes=5)
 ACTIVE = ("firing", "suppressed")
 ENDING_VALUES = ("status", "description", "ends_at")
@@ -86,25 +88,49 @@ def title_of(base, firing):
 
 
 class Sequential:
-    """Applies a folder's feed and keeps everything that the jobs report."""
+    """Applies a folder's feed and keeps everything that the jobs report.
+
+    `admit(model, row)` is asked before each delivery, and may hold it back or change the site.
+    """
 
-    def __init__(self, data_dir, kinds=("webhook", "snapshot", "control"), stored=True):
+    def __init__(self, data_dir, kinds=("webhook", "snapshot", "control"), stored=True, admit=None):
         self.incidents, self.routes, self.episodes = {}, {}, defaultdict(list)
         self.transitions, self.changes, self.revisions, self.bumps = [], [], [], []
-        self.reached = []
-        receivers = {
+        self.reached, self.accepted = [], {}
+        self.receivers = {
             row["store_key"]: json_object(row["store_value"]) or {}
             for row in read_table(data_dir, "store_rows")
             if row["plugin_name"] == "alert-intake"
         }
         if stored:
-            self._load(data_dir, receivers)
-        categories = {row["category_id"] for row in read_table(data_dir, "categories")}
-        by_seq = {row["seq"]: row for row in read_table(data_dir, "deliveries")}
-        for _, row in sorted(by_seq.items()):
-            category_id = receivers.get(row["token"], {}).get("category_id")
-            if row["kind"] in kinds and category_id in categories and (delivery := decode(row)):
-                getattr(self, f"_on_{row['kind']}")(delivery | {"category_id": category_id})
+            self._load(data_dir, self.receivers)
+        self.categories = {row["category_id"] for row in read_table(data_dir, "categories")}
+        self.by_seq = {row["seq"]: row for row in read_table(data_dir, "deliveries")}
+        for seq, row in sorted(self.by_seq.items()):
+            if admit and not admit(self, row):
+                continue
+            category_id = self.receivers.get(row["token"], {}).get("category_id")
+            addressed = row["kind"] in kinds and category_id in self.categories
+            if addressed and (delivery := decode(row)):
+                apply = getattr(self, f"_on_{row['kind']}")
+                self.accepted[seq] = apply(delivery | {"category_id": category_id})
+
+    @property
+    def comebacks(self):
+        def occurrence(episode):
+            return episode["external_url"], episode["identifier"], episode["starts_at"]
+
+        for key, episodes in self.episodes.items():
+            for swept in (episode for episode in episodes if episode["stale_seq"]):
+                same = (e["opened_seq"] for e in episodes if occurrence(e) == occurrence(swept))
+                if later := [seq for seq in same if seq and seq > swept["stale_seq"]]:
+                    sweep, back = self.by_seq[swept["stale_seq"]], self.by_seq[min(later)]
+                    hidden = back["received_at"] - sweep["received_at"]
+                    yield swept | {
+                        "return_seq": back["seq"],
+                        "hidden_seconds": hidden.total_seconds(),
+                        "foreign_sweep": self.incidents[key]["token"] != sweep["token"],
+                    }
 
     @property
     def alerts(self):
@@ -164,6 +190,7 @@ class Sequential:
         changed, _ = self._merge(delivery, lambda alert: key)
         if changed:
             self._record(delivery, key, changed[key], needs_revision=bool(existing))
+        return key
 
     def _on_snapshot(self, delivery):
         token = delivery["token"]
@@ -184,7 +211,8 @@ class Sequential:
                     changed[key] += 1
         named = {key for route, key in self.routes.items() if route[0] == token}
         for key, count in changed.items():
-            self._record(delivery, key, count, needs_revision=key in named)
+            editable = key in named and not self.incidents[key]["deleted_at"]
+            self._record(delivery, key, count, needs_revision=editable)
 
     def _create(self, delivery, route):
         announced = sum(alert["status"] == "firing" for alert in delivery["alerts"])
@@ -293,6 +321,22 @@ class Sequential:
             self.bumps.append(incident | change | {"bumped": bumped, "refused_before": refused})
 
 
+def corrections_between(before, after):
+    """The episodes in which two models differ."""
+    old, new = (
+        {
+            tuple(map(episode.get, EPISODE_ID)): {name: episode[name] for name in ALERT_COLUMNS}
+            for episode in model.alerts
+        }
+        for model in (before, after)
+    )
+    for key in old.keys() | new.keys():
+        if old.get(key) != new.get(key):
+            values = new.get(key) or dict.fromkeys(ALERT_COLUMNS) | dict(zip(EPISODE_ID, key))
+            correction = "added" if key not in old else "changed" if key in new else "withdrawn"
+            yield values | {"correction": correction, "old_status": old.get(key, {}).get("status")}
+
+
 def page_rank_by_hand(nodes, weights, iterations=20):
     """Weighted PageRank, where `weights` maps (node, target) to the weight of that edge."""
     outgoing = defaultdict(int)

@@ -4,10 +4,11 @@ import pytest
 
 from alertloom.functions.text import tag_set
 from alertloom.plans import history, processing
+from alertloom.settings import Settings
 from alertloom.sources.versions import Version
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, values_of
 from tests.sequential import Sequential, read_table
-from tests.sites import random_site
+from tests.sites import alert, random_site
 
 WEBHOOKS = ("webhook", "control")
 
@@ -104,6 +105,15 @@ def test_replay_with_snapshots(spark, data_dir):
     assert_same_rows(history.replay_with_snapshots(spark, data_dir), expected)
 
 
+def test_a_refreshed_body_links_to_the_given_site(spark, site):
+    site.incident(1, routed=False, closed=True)
+    site.incident(2, prev_incident_id=1)
+    site.webhook(alert(), topic_body="New text")
+    settings = Settings(base_url="https://other.example")
+    [body] = values_of(history.refresh_metadata(spark, site.write(), settings), "body")
+    assert body.startswith("New text\n\n[Previous alert](https://other.example/t/1) ")
+
+
 def test_refresh_metadata(spark, data_dir):
     def shown(row):
         return row["title"], row["topic_body"] or "", row["tags"]

@@ -23,7 +23,7 @@ def test_runs_resume_repeat_and_survive_a_crash(spark, site, tmp_path, monkeypat
     data_dir, state_dir = site.write(), str(tmp_path / "state")
 
     first = advance_state(spark, data_dir, state_dir, through_seq=broken)
-    assert (first.number, first.marks) == (1, {"last_seq": broken})
+    assert (first.number, first.marks["last_seq"]) == (1, broken)
     assert values_of(first.live("alerts"), "identifier") == ["host", "untagged"]
     assert advance_state(spark, data_dir, state_dir, through_seq=broken) == first
 
@@ -36,7 +36,7 @@ def test_runs_resume_repeat_and_survive_a_crash(spark, site, tmp_path, monkeypat
     assert Version.latest(spark, state_dir) == first
 
     second = advance_state(spark, data_dir, state_dir)
-    assert (second.number, second.marks) == (2, {"last_seq": last})
+    assert (second.number, second.marks["last_seq"]) == (2, last)
     assert values_of(second.read("alerts"), "status") == ["resolved"] * 3
     assert values_of(second.read("incidents"), "tags") == [["east", "west"]]
     assert values_of(second.read("quarantine"), "seq", "reason") == [(broken, "bad_json")]
@@ -50,6 +50,17 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
         assert Version.latest(spark, str(tmp_path)).number == number
 
 
+def test_superseded_folders_are_those_that_no_kept_version_reads(spark, tmp_path):
+    versions = []
+    for number in range(3):
+        draft = Draft(Version.latest(spark, str(tmp_path)))
+        draft.append("log", spark.range(number))
+        draft.replace("current", spark.range(number))
+        versions.append(draft.publish())
+    replaced = [f"{tmp_path}/{version.folders('current')[0]}" for version in versions]
+    assert [versions[-1].superseded(keep) for keep in (1, 2, 9)] == [replaced[:2], replaced[:1], []]
+
+
 def test_small_appends_are_merged(spark, tmp_path):
     folder_counts = []
     for number in range(10):

@@ -1,21 +1,24 @@
 """Streams must not depend on how the feed is cut, on repeats, or on restarts."""
 
+import json
 import random
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from alertloom.lifecycle.state import Site, stored_state
+from alertloom.lifecycle.state import stored_state
 from alertloom.sources.landing import stream_landed
+from alertloom.sources.receivers import current_receivers
 from alertloom.sources.tables import Tables
 from alertloom.sources.versions import Draft, Version
 from alertloom.streaming import intake, lifecycle, monitors
 from alertloom.streaming.sinks import KeyedTable
 from tests.compare import assert_matches_statement, assert_same_rows, values_of
 from tests.sequential import Sequential
-from tests.sites import alert, at
+from tests.sites import OTHER_TOKEN, alert, at, random_site
 
 
 class Inbox:
@@ -28,13 +31,26 @@ class Inbox:
 
     def land(self, rows):
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(self.feed.take(list(rows)), self.folder / name)
+        pq.write_table(self.feed.take(list(rows)), self.folder.parent / name)
+        (self.folder.parent / name).rename(self.folder / name)
 
     def run(self, writer):
         raw = stream_landed(self.spark, str(self.folder), max_files=1)
         writer(raw, self.output).trigger(availableNow=True).start().awaitTermination()
         return Version.latest(self.spark, self.output)
 
+    @contextmanager
+    def following(self, writer):
+        """Keep one query running, which catches up before the block and again after it."""
+        raw = stream_landed(self.spark, str(self.folder))
+        query = writer(raw, self.output).trigger(processingTime="200 milliseconds").start()
+        try:
+            query.processAllAvailable()
+            yield
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def crash(self, writer, monkeypatch, published):
         """Die in the next micro-batch, just before or just after its version is published."""
         publish = Draft.publish
@@ -64,7 +80,7 @@ def test_any_order_with_repeats_and_crashes(
     spark, unruly_dir, tmp_path, monkeypatch, job, writer, read
 ):
     if writer in (intake.deliveries_writer, monitors.bursts_writer):
-        writer = partial(writer, receivers=Site.of(Tables(spark, unruly_dir)).receivers)
+        writer = partial(writer, receivers=partial(current_receivers, spark, unruly_dir))
     inbox = Inbox(spark, unruly_dir, tmp_path)
     rows = random.Random(0).sample(range(len(inbox.feed)), len(inbox.feed))
     inbox.land(rows[:60])
@@ -82,9 +98,8 @@ def test_any_order_with_repeats_and_crashes(
 def test_a_late_webhook_joins_two_runs_into_a_burst(spark, site, tmp_path):
     for minute in (0, 5, 25, 30, 15):
         site.webhook(alert(), alert(), minute=minute)
-    tables = Tables(spark, site.write())
-    writer = partial(monitors.bursts_writer, receivers=Site.of(tables).receivers)
-    inbox = Inbox(spark, tables.data_dir, tmp_path)
+    inbox = Inbox(spark, data_dir := site.write(), tmp_path)
+    writer = partial(monitors.bursts_writer, receivers=partial(current_receivers, spark, data_dir))
     inbox.land(range(4))
     assert monitors.read_bursts(inbox.run(writer)).isEmpty()
     inbox.land([4])
@@ -105,7 +120,9 @@ def test_passed_deliveries_are_set_aside(spark, site, tmp_path, monkeypatch):
     site.webhook(alert("next"))
     tables = Tables(spark, site.write())
     writer = partial(
-        lifecycle.lifecycle_writer, site=Site.of(tables), initial=lambda: stored_state(tables)
+        lifecycle.lifecycle_writer,
+        site=partial(lifecycle.current_site, spark, tables.data_dir),
+        initial=lambda: stored_state(tables),
     )
     inbox = Inbox(spark, tables.data_dir, tmp_path)
     inbox.land([0, 2])
@@ -125,7 +142,8 @@ def test_bumps_stream_forgets_closed_incidents(spark, data_dir, tmp_path):
 
     version = Version.latest(spark, str(tmp_path))
     still_open = {row["incident_seq"] for row in expected.incident_rows if not row["closed"]}
-    assert set(values_of(version.live("incidents"), "incident_seq")) == still_open
+    assert set(values_of(version.read("incidents"), "incident_seq")) == still_open
+    assert set(values_of(version.read("alerts"), "incident_seq")) <= still_open
     assert set(values_of(version.read("tallies"), "incident_seq")) <= still_open
 
 
@@ -145,14 +163,59 @@ def test_an_interrupted_backfill_continues(spark, unruly_dir, tmp_path, monkeypa
         assert Version.latest(spark, str(tmp_path)).number == 3
 
 
-def test_backfill_fits_the_default_state_partitions(spark, unruly_dir, tmp_path, configure):
+def test_a_backfill_takes_in_what_the_log_has_gained(spark, tmp_path):
+    site, job = random_site(tmp_path / "site", seed=2, deliveries=120), intake.stream_deliveries
+    log = site.rows["deliveries"]
+    site.rows["deliveries"] = [row for row in log if row["seq"] < 60 and row["seq"] % 7]
+    job(spark, site.write(), str(tmp_path / "output"))
+    site.rows["deliveries"] = log
+    assert_matches_statement(job(spark, site.write(), str(tmp_path / "output")), job, site.write())
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, unruly_dir, tmp_path, configure):
     configure("spark.sql.shuffle.partitions", None)
-    monitors.stream_source_state(spark, unruly_dir, str(tmp_path))
-    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    monitors.stream_source_state(spark, unruly_dir, str(tmp_path), state_partitions=3)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
+def test_a_running_stream_picks_up_a_new_receiver(spark, site, tmp_path):
+    site.webhook(token=OTHER_TOKEN)
+    site.webhook(token=OTHER_TOKEN)
+    added = site.receivers.pop(OTHER_TOKEN)
+    inbox = Inbox(spark, data_dir := site.write(), tmp_path)
+    receivers = partial(current_receivers, spark, data_dir)
+    inbox.land([0])
+    with inbox.following(partial(intake.deliveries_writer, receivers=receivers)):
+        site.receivers[OTHER_TOKEN] = added
+        site.write()
+        inbox.land([0, 1])
+    verdicts = intake.read_verdicts(Version.latest(spark, inbox.output))
+    assert values_of(verdicts, "seq", "verdict") == [(1, "unknown_receiver"), (2, "accepted")]
+
+
+@pytest.mark.parametrize("kept", ["accepted", "seen"])
+def test_a_cut_line_is_quarantined_and_the_stream_goes_on(spark, site, tmp_path, kept):
+    site.webhook(alert())
+    site.webhook(alert("next"))
+    data_dir, inbox, output = site.write(), tmp_path / "inbox", str(tmp_path / "output")
+    writer, source = {
+        "accepted": (intake.deliveries_writer, current_receivers),
+        "seen": (lifecycle.lifecycle_writer, lifecycle.current_site),
+    }[kept]
+    inbox.mkdir()
+    for row in site.rows["deliveries"]:
+        line = json.dumps(row | {"received_at": row["received_at"].isoformat()})
+        # Two lines of each file are cut on purpose.
+        (inbox / f"{row['seq']}.json").write_text(f"{line[:20]}\n{line}\n{line[:-9]}")
+    raw = stream_landed(spark, str(inbox), "json")
+    query = writer(raw, output, partial(source, spark, data_dir)).trigger(availableNow=True).start()
+    query.awaitTermination()
+    version = Version.latest(spark, output)
+    assert values_of(version.read(kept), "seq") == [1, 2]
+    assert values_of(version.read("quarantine"), "seq", "reason") == [(None, "unreadable_line")] * 4
+
+
 def test_keyed_table_is_compacted(spark, tmp_path):
     table = KeyedTable("latest", ["id"], compact_after=2)
     for number in range(4):
