@@ -17,9 +17,11 @@ that it links to and a representative of the points that it is connected with.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertloom.llm.corpus import DOC_KEY, attach, read_table
@@ -28,7 +30,6 @@ from alertloom.llm.shingles import describe_sets, shared_shingles
 from alertloom.llm.words import Words, offsets_of
 from alertloom.operators.graphs import connected_components
 from alertloom.operators.lookups import lookup
-from alertloom.operators.timeline import Timeline, running_sum
 from alertloom.sources.workspace import distill, stage
 
 SHINGLE_WORDS = 5
@@ -36,6 +37,9 @@ PERCENT = 75
 TILE_POINTS = 512
 # A point with more shingles than this takes the room of several in its tile.
 _POINT_SHINGLES = 1024
+# The findings of a square of so many tiles by so many are merged in one task.
+_BLOCK_TILES = 16
+_CONTRACTED_ENDS = 1 << 21
 
 
 def jaccard_join(
@@ -77,8 +81,9 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT
 ) -> DataFrame:
     """One row for each component of `jaccard_join`, its first, with all columns of `docs`."""
-    firsts = jaccard_join(docs, width, percent).where("is_first").select(*DOC_KEY)
-    return attach(docs, firsts, "semi").dropDuplicates(["doc"]).select("row.*")
+    firsts = jaccard_join(docs, width, percent).where("is_first").select(*DOC_KEY).distinct()
+    # Unlike a semi join, this one leaves the texts partitioned for dropping repeated rows.
+    return attach(docs, firsts, "inner").dropDuplicates(["doc"]).select("row.*")
 
 
 def _place(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
@@ -123,18 +128,22 @@ def _neighbourhoods(points: DataFrame, percent: int) -> DataFrame:
 
 
 def _tile(points: DataFrame, neighbourhoods: DataFrame, tile_points: int) -> DataFrame:
-    """Cut each neighbourhood into tiles, in order of set size."""
-    room = points.join(neighbourhoods, "point", "left").selectExpr(
-        "point",
-        "n_shingles",
-        "coalesce(neighbourhood, point) AS neighbourhood",
-        f"greatest(size(shingles), {_POINT_SHINGLES}) AS room",
+    """Cut each neighbourhood into tiles by set size, and by hash among the points of one size.
+
+    Only the distinct sizes are put in order, so a huge neighbourhood costs no more there.
+    """
+    size_class = ["neighbourhood", "n_shingles"]
+    located = points.join(neighbourhoods, "point", "left").withColumn(
+        "neighbourhood", F.coalesce("neighbourhood", "point")
     )
-    filled = Timeline.of(room, ["neighbourhood"], ["n_shingles", "point"])
-    tiles = filled.scan(filled=running_sum("room")).rows.selectExpr(
-        "point", "neighbourhood", f"(filled - room) DIV {tile_points * _POINT_SHINGLES} AS tile"
+    ascending = Window.partitionBy("neighbourhood").orderBy("n_shingles")
+    classes = (
+        located.groupBy(*size_class)
+        .agg(F.expr(f"sum(greatest(size(shingles), {_POINT_SHINGLES})) AS room"))
+        .withColumn("before", F.sum("room").over(ascending) - F.col("room"))
     )
-    return points.join(tiles, "point")
+    tile = f"(before + pmod(point, room)) DIV {tile_points * _POINT_SHINGLES} AS tile"
+    return lookup(located, classes, size_class).selectExpr(*located.columns, tile)
 
 
 def _open_tile_pairs(tiled: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +166,10 @@ def _open_tile_pairs(tiled: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_tiles(tiled: DataFrame, percent: int) -> DataFrame:
-    """For each pair of tiles, its points with a link: (point, linked documents, representative)."""
+    """For each pair of tiles, its points with a link: (point, linked documents, representative).
+
+    `block` names the square of neighbouring pairs that the row comes from.
+    """
 
     def join(unit: pa.Table) -> pa.Table:
         unit = unit.sort_by([("tile", "ascending"), ("point", "ascending")])
@@ -175,21 +187,53 @@ def _join_tiles(tiled: DataFrame, percent: int) -> DataFrame:
                 merging = np.append(labels[others], labels[point])
                 labels[np.isin(labels, merging)] = merging.min()
         found = pa.table({"point": ids, "linked": linked, "representative": labels})
-        return found.filter(linked > 0)
+        return found.append_column("block", unit["block"]).filter(linked > 0)
 
-    units = _open_tile_pairs(tiled, percent).withColumn(
-        "tile", F.expr("explode(array_distinct(array(low, high)))")
+    units = _open_tile_pairs(tiled, percent).selectExpr(
+        "*",
+        f"xxhash64(neighbourhood, low DIV {_BLOCK_TILES}, high DIV {_BLOCK_TILES}) AS block",
+        "explode(array_distinct(array(low, high))) AS tile",
     )
     return (
         lookup(units, tiled, ["neighbourhood", "tile"])
         .groupBy("neighbourhood", "low", "high")
-        .applyInArrow(join, "point bigint, linked bigint, representative bigint")
+        .applyInArrow(join, "point bigint, linked bigint, representative bigint, block bigint")
     )
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """Merge the units of each block first. That leaves no pass to do unless a component is huge."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        for batch in batches:
+            held.append(np.stack([column.to_numpy() for column in batch.columns]))
+            if sum(edges.size for edges in held) > _CONTRACTED_ENDS:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    by_block = links.repartition("block").sortWithinPartitions("block")
+    edges = by_block.select("point", "representative").mapInArrow(contract, "a bigint, b bigint")
+    return connected_components(edges)
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Edges that connect what `edges` do, from every node straight to the lowest one it reaches."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    parents = np.arange(len(nodes))
+    while (parents[ends[0]] != parents[ends[1]]).any():
+        roots = parents[ends]
+        np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+    return pa.record_batch({"a": nodes, "b": nodes[parents]})
+
+
 def _linked_sets(placed: DataFrame, points: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The sets that link to another set, with `n_links` and a name for their `component`."""
-    components = connected_components(links.selectExpr("point AS a", "representative AS b"))
+    components = _components(links)
     # Two sets of one point overlap in exactly its shingles.
     size = F.col("n_shingles")
     cohesive = similar(F.size("shingles").cast("bigint"), size, size, percent)

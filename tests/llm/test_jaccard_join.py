@@ -63,7 +63,7 @@ def crowded_corpus():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("width, percent, tile_points", [(5, 75, 512), (5, 75, 16), (2, 90, 100)])
+@pytest.mark.parametrize("width, percent, tile_points", [(5, 75, 512), (5, 75, 8), (2, 90, 100)])
 def test_crowded_groups_equal_brute_force(spark, width, percent, tile_points):
     rows = crowded_corpus()
     found = jaccard_join(documents(spark, rows), width, percent, tile_points)
