@@ -99,7 +99,7 @@ def learn_languages(
 ) -> Languages:
     """Learn from the rows with a `lang`: at most `sample_bytes` of each, `total_bytes` in all."""
     labelled = outlines(docs, "lang").withColumnRenamed("lang", "label")
-    sample = sample_by_label(docs, labelled, sample_bytes, total_bytes)
+    sample = sample_by_label(docs, labelled, sample_bytes, total_bytes).toArrow()
     names = sample["label"].unique().to_pylist()
     size = int(min(sample_bytes, total_bytes / max(len(names), 1)) * _REFERENCE_SHARE)
     texts = {name: sample.filter(pc.field("label") == name)["text"] for name in names}

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertloom.llm.corpus import DOC_KEY, keyed, plain_text
-from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import scratch, stage
 
+MAX_LABELS = 1024
 # What a row costs beside its text, so that the number of rows is bounded as well.
 _ROW_BYTES = 64
 
@@ -22,38 +24,47 @@ def outlines(docs: DataFrame, *others: str) -> DataFrame:
 
 def sample_by_label(
     docs: DataFrame, labelled: DataFrame, label_bytes: int, total_bytes: int
-) -> pa.Table:
+) -> DataFrame:
     """Whole texts of `docs`: at most `label_bytes` for each label and `total_bytes` in all.
 
     `labelled` has the `outlines` of the documents to draw from, each with a `label`. The result
-    has a `label`, a `text` and a `weight`, the number of texts that the row stands for. The draw
-    goes by hash, so it does not depend on partitioning. Copies of a text are drawn once, and a
-    text that alone exceeds its label's allowance is never drawn. Only keys are shuffled.
+    has `text_hash`, `label`, `text` and `weight`, the number of texts that the row stands for. The
+    draw goes by hash, so it does not depend on partitioning. Copies of a text are drawn once, and
+    a text that alone exceeds its label's allowance is never drawn. No other text is shuffled.
     """
-    with scratch(docs.sparkSession):
-        rows = stage(labelled.where("label IS NOT NULL").select(*DOC_KEY, "label", "cost"))
-        labels = rows.select(F.count_distinct("label")).first()[0]
-        allowance = min(label_bytes, total_bytes // max(labels, 1))
-        drawn = _draw(rows.where(F.col("cost") <= allowance), allowance)
-        # No more than total_bytes / _ROW_BYTES keys are drawn.
-        texts = keyed(docs).join(F.broadcast(drawn), F.struct(*DOC_KEY) == F.col("doc"))
-        sample = texts.select("text_hash", "label", plain_text(), "weight").distinct().toArrow()
-    return sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
-
-
-def _draw(rows: DataFrame, allowance: int) -> DataFrame:
-    """Thin each label out to twice its allowance, so that cutting it to size sorts few rows."""
-    texts = rows.groupBy("label", "text_hash", "cost").agg(F.min("doc_id").alias("doc_id"))
-    totals = texts.groupBy("label").agg(F.sum("cost").alias("bytes"), F.count("*").alias("texts"))
-    by_label = Window.partitionBy("label")
-    return (
-        lookup(texts, totals, "label")
-        .where(f"pmod(text_hash, {2**40}) / {2**40} < (2D * {allowance} / bytes) + (8D / texts)")
-        .withColumn("spent", F.sum("cost").over(by_label.orderBy("text_hash")))
-        .where(F.col("spent") <= allowance)
-        .select(
-            F.struct(*DOC_KEY).alias("doc"),
-            "label",
-            (F.col("texts") / F.count("*").over(by_label)).alias("weight"),
+    spark = docs.sparkSession
+    with scratch(spark):
+        texts = stage(
+            labelled.where(f"label IS NOT NULL AND cost <= {label_bytes}")
+            .groupBy("label", "text_hash", "cost")
+            .agg(F.min("doc_id").alias("doc_id"))
         )
+        drawn = _draw(texts, label_bytes, total_bytes)
+    schema = texts.withColumn("weight", F.lit(1.0)).schema
+    keys = spark.createDataFrame(pa.concat_tables(drawn) if drawn else [], schema)
+    wanted = F.broadcast(keys.select(F.struct(*DOC_KEY).alias("doc"), "label", "weight"))
+    found = keyed(docs).join(wanted, F.struct(*DOC_KEY) == F.col("doc"))
+    return found.select("text_hash", "label", plain_text(), "weight").distinct()
+
+
+def _draw(texts: DataFrame, label_bytes: int, total_bytes: int) -> list[pa.Table]:
+    """Thin each label out to about twice its allowance, and then cut those keys to size."""
+    totals = texts.groupBy("label").agg(F.sum("cost"), F.count("*")).head(MAX_LABELS + 1)
+    if len(totals) > MAX_LABELS:
+        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    if not totals:
+        return []
+    allowance = min(label_bytes, total_bytes // len(totals))
+    shares = F.map_from_arrays(
+        F.lit([label for label, _, _ in totals]),
+        F.lit([2 * allowance / cost + 8 / count for _, cost, count in totals]),
     )
+    lot = F.pmod("text_hash", F.lit(2**40)) / 2**40
+    thinned = texts.where((lot < shares[F.col("label")]) & (F.col("cost") <= allowance))
+    candidates, drawn = thinned.toArrow().sort_by("text_hash"), []
+    for label, _, count in totals:
+        own = candidates.filter(pc.field("label") == label)
+        if fitting := int(np.searchsorted(np.cumsum(own["cost"]), allowance, "right")):
+            weights = pa.array(np.full(fitting, count / fitting))
+            drawn.append(own.slice(0, fitting).append_column("weight", weights))
+    return drawn

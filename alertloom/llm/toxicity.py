@@ -11,6 +11,9 @@ any labels, all scores are low and nothing is rejected.
 
 from __future__ import annotations
 
+import pickle
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,13 +49,24 @@ def fit_classifier(
     sample_bytes: int = SAMPLE_BYTES,
     plan: Training = Training(),
 ) -> TextCnn:
-    """Fit to `labels` (doc_id, toxic), on at most `sample_bytes` of whole texts for each label."""
+    """Fit to `labels` (doc_id, toxic), on at most `sample_bytes` of whole texts for each label.
+
+    The fitting runs in a task, which has more memory to spare than the application has.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+        parts = small_batches(sample.to_batches(), BATCH_BYTES)
+        batches = (Words.folded(part["text"]) for part in parts)
+        texts = [words[text] for words in batches for text in range(len(words))]
+        model = train(texts, sample["label"].to_numpy(), sample["weight"].to_numpy(), plan)
+        return pa.table({"fields": [pickle.dumps(vars(model))]})
+
     labelled = outlines(docs).join(_one_label_each(labels), "doc_id")
-    sample = sample_by_label(docs, labelled, sample_bytes, 2 * sample_bytes)
-    parts = small_batches(sample.to_batches(), BATCH_BYTES)
-    batches = (Words.folded(part["text"]) for part in parts)
-    texts = [words[text] for words in batches for text in range(len(words))]
-    return train(texts, sample["label"].to_numpy(), sample["weight"].to_numpy(), plan)
+    drawn = sample_by_label(docs, labelled, sample_bytes, 2 * sample_bytes)
+    if fitted := drawn.groupBy().applyInArrow(fit, "fields binary").first():
+        return TextCnn(**pickle.loads(fitted.fields))
+    return train([], np.empty(0), np.empty(0), plan)
 
 
 def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:

@@ -58,7 +58,7 @@ def test_a_sample_is_bounded_weighted_and_the_same_for_any_partitioning(spark):
     def draw(partitions):
         docs = documents(spark, rows, partitions)
         labelled = outlines(docs, "lang").withColumnRenamed("lang", "label")
-        return sample_by_label(docs, labelled, label_bytes=9000, total_bytes=8000).to_pylist()
+        return sorted(sample_by_label(docs, labelled, 9000, total_bytes=8000).collect())
 
     sample = draw(2)
     common = [row for row in sample if row["label"] == "common"]
