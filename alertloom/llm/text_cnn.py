@@ -22,7 +22,7 @@ class Training:
 
     rows: int = 1 << 18
     dimensions: int = 8
-    widths: tuple[int, ...] = (1, 2, 3)
+    widths: tuple[int, ...] = (1, 2, 4)
     filters_per_width: int = 8
     epochs: int = 3
     min_steps: int = 200
@@ -162,7 +162,8 @@ def _telling_words(
     """The words of the texts with label 1, and how likely each causes that label by itself.
 
     This fits a noisy-or model by expectation maximisation, in which words that only keep company
-    with a telling one are explained away.
+    with a telling one are explained away. A word's rivals count half, or else telling words that
+    come together would explain each other away too.
     """
     if not labels.any():
         return np.empty(0, np.uint64), np.empty(0, np.float32)
@@ -176,6 +177,7 @@ def _telling_words(
     for _ in range(iterations):
         own = strengths[numbers]
         explained = -np.expm1(np.bincount(owners, np.log1p(-own), len(texts)) + np.log1p(-1e-3))
-        caused = np.bincount(numbers, own * (weights / explained)[owners], len(words))
+        blame = own / (own + (explained[owners] - own) / 2)
+        caused = np.bincount(numbers, blame * weights[owners], len(words))
         strengths = caused / sightings
     return words, strengths.astype(np.float32)

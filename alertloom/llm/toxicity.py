@@ -37,6 +37,8 @@ from alertloom.sources.workspace import stage
 
 # The text that is drawn for each of the two labels.
 SAMPLE_BYTES = 8 << 20
+# The network reads each word after its stem, so that it knows inflections that it has not seen.
+STEM_BYTES = 5
 DEFAULT_THRESHOLD = 0.5
 # A language keeps the default threshold unless it has so many documents of either label.
 MIN_EXAMPLES = 20
@@ -57,7 +59,7 @@ def fit_classifier(
     def fit(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by([("text_hash", "ascending"), ("label", "ascending")])
         parts = small_batches(sample.to_batches(), BATCH_BYTES)
-        batches = (Words.folded(part["text"]) for part in parts)
+        batches = (Words.folded(part["text"], STEM_BYTES) for part in parts)
         texts = [words[text] for words in batches for text in range(len(words))]
         model = train(texts, sample["label"].to_numpy(), sample["weight"].to_numpy(), plan)
         return pa.table({"fields": [pickle.dumps(vars(model))]})
@@ -74,7 +76,7 @@ def score_documents(docs: DataFrame, model: TextCnn) -> DataFrame:
     shared = share(docs.sparkSession, model)
 
     def measure(texts: pa.Array) -> list:
-        return [shared().score(Words.folded(texts))]
+        return [shared().score(Words.folded(texts, STEM_BYTES))]
 
     return map_texts(keyed(docs, "lang"), measure, "score double", carry=(*DOC_KEY, "lang"))
 

@@ -64,19 +64,22 @@ class Words:
     def between_spaces(cls, texts: pa.Array) -> Words:
         """Whatever stands between ASCII white space, exactly as written."""
         data, offsets = text_bytes(texts)
-        return cls._find(data, offsets, is_visible(data))
+        starts, lengths = _ranges(is_visible(data))
+        return cls(hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets))
 
     @classmethod
-    def folded(cls, texts: pa.Array) -> Words:
-        """Runs of letters and digits, whatever their case and the punctuation between them."""
-        data, offsets = text_bytes(fold(texts))
-        return cls._find(data, offsets, is_letter(data) | (data - np.uint8(ord("0")) < 10))
+    def folded(cls, texts: pa.Array, stem_bytes: int = 0) -> Words:
+        """Runs of letters and digits, whatever their case and the punctuation between them.
 
-    @classmethod
-    def _find(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
-        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-        return cls(hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets))
+        With `stem_bytes`, each word comes after its stem: a hash of so many of its first bytes.
+        """
+        data, offsets = text_bytes(fold(texts))
+        starts, lengths = _ranges(is_letter(data) | (data - np.uint8(ord("0")) < 10))
+        words = cls(hash_ranges(data, starts, lengths), np.searchsorted(starts, offsets))
+        if not stem_bytes:
+            return words
+        stems = mix(hash_ranges(data, starts, np.minimum(lengths, stem_bytes)))
+        return cls(np.column_stack([stems, words.hashes]).ravel(), 2 * words.offsets)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -128,6 +131,12 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def _ranges(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each run of true values. The last value is false."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    return edges[::2].copy(), edges[1::2] - edges[::2]
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash ranges of `text_bytes`, eight bytes of every range at a time."""
     eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))

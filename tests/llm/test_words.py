@@ -34,6 +34,11 @@ def test_folding_ignores_case_and_punctuation():
     assert_stand_for(Words.folded(pa.array(texts)), expected)
 
 
+def test_inflections_share_their_stem():
+    words = Words.folded(pa.array(["Walking, walked", "walk"]), stem_bytes=4)
+    assert_stand_for(words, [["walk-", "walking", "walk-", "walked"], ["walk-", "walk"]])
+
+
 def test_bytes_that_are_not_utf8_do_not_stop_a_task(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1L AS doc_id, cast(X'61FF2062' AS string) AS text")
