@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from alertloom.llm.bloom import BloomFilter
+
 DOC_KEY = ("doc_id", "text_hash")
 # Small enough for the arrays derived from one batch of texts to stay in the processor's cache.
 BATCH_BYTES = 1 << 19
@@ -54,6 +56,19 @@ def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return rows.join(findings.withColumn("doc", F.struct(*DOC_KEY)).drop(*DOC_KEY), "doc", how)
 
 
+def attach_sparse(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """A left or anti `attach` of staged `findings` that concern only some of the documents.
+
+    A Bloom filter of their ids clears most other rows, whose texts are then not shuffled. That
+    takes a second scan of `docs`. The findings grow with the corpus and are never broadcast.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    probed = BloomFilter.of(findings, "doc_id").probe(rows)
+    joined = attach(probed.where("possible").select("row.*"), findings.hint("shuffle_hash"), how)
+    cleared = probed.where("NOT possible").select("row")
+    return joined.drop("doc").unionByName(cleared, allowMissingColumns=True)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose key is not in `unwanted`, with all their columns."""
     return attach(docs, unwanted.select(*DOC_KEY), "anti").select("row.*")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertloom.llm.corpus import DOC_KEY, attach, keyed, read_table
+from alertloom.llm.corpus import DOC_KEY, attach_sparse, keyed, read_table
 from alertloom.llm.suffix_array import SuffixArray
 from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import distill, stage
@@ -73,7 +73,7 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
         array(-1) || runs.last_line, runs.first_line || array(size(lines)),
         (after, until) -> slice(lines, after + 2, greatest(until - after - 1, 0)))"""
     return (
-        attach(docs, listed, "left")
+        attach_sparse(docs, stage(listed), "left")
         .selectExpr("row", "runs", r"IF(runs IS NULL, NULL, split(row.text, '\n')) AS lines")
         .selectExpr(
             "row",

@@ -14,21 +14,15 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from alertloom.llm.bloom import BITS_PER_KEY, MAX_FILTER_BYTES, BloomFilter
 from alertloom.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
-BITS_PER_URL = 16
-MAX_FILTER_BYTES = 64 << 20
 
-# A block is a cache line of eight 64-bit words, and a URL sets one bit in each.
-_WORDS = [f"word{number}" for number in range(8)]
-_BLOCK_BYTES = 64
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Parameters that tell where a visitor came from, not which page it is.
 _TRACKING = r"^(utm_[a-z]+|fbclid|gclid|ref)(=|$)"
@@ -71,33 +65,23 @@ def canonical(url: Column) -> Column:
 
 @dataclass(frozen=True)
 class Blocklist:
-    """The distinct canonical `urls`, and the rows of their filter's `n_blocks` that are in use."""
+    """The distinct canonical `urls`, and their `bloom` filter."""
 
     urls: DataFrame
-    blocks: DataFrame
-    n_blocks: int
+    bloom: BloomFilter
 
     @classmethod
     def of(
-        cls, listed: DataFrame, bits_per_url: int = BITS_PER_URL, max_bytes: int = MAX_FILTER_BYTES
+        cls, listed: DataFrame, bits_per_url: int = BITS_PER_KEY, max_bytes: int = MAX_FILTER_BYTES
     ) -> Blocklist:
         """Build the filter of the column `url`, in at most `max_bytes`."""
         urls = stage(listed.select(canonical(F.col("url")).alias("canonical")).distinct().dropna())
-        n_blocks = max(min(urls.count() * bits_per_url // 8, max_bytes) // _BLOCK_BYTES, 1)
-        blocks = urls.groupBy(_block(n_blocks)).agg(
-            *(F.bit_or(bit).alias(word) for word, bit in _bits().items())
-        )
-        return cls(urls, stage(blocks), n_blocks)
+        return cls(urls, BloomFilter.of(urls, "canonical", bits_per_url, max_bytes))
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add `possible`, which is true for each listed `canonical` URL and for a few others."""
-        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()]
-        possible = reduce(and_, is_set, F.col("canonical").isNotNull())
-        return (
-            rows.select("*", _block(self.n_blocks))
-            .join(F.broadcast(self.blocks), "block", "left")
-            .select(*rows.columns, F.coalesce(possible, F.lit(False)).alias("possible"))
-        )
+        possible = F.expr("possible AND canonical IS NOT NULL")
+        return self.bloom.probe(rows).withColumn("possible", possible)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add `listed`, which is exact. Only the possible hits are shuffled."""
@@ -148,15 +132,3 @@ def _fit(rule: Rule) -> Column:
     fits = (host == rule.host) | host.endswith(f".{rule.host}")
     outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))
     return F.when(fits & F.col("path").startswith(rule.path), outcome)
-
-
-def _block(n_blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64(1, canonical), {n_blocks}) AS block")
-
-
-def _bits() -> dict[str, Column]:
-    """The bit of `canonical` in each word of its block, from six bits of a second hash each."""
-    return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(2, canonical), {6 * number}) & 63))")
-        for number, word in enumerate(_WORDS)
-    }

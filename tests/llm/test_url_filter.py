@@ -60,7 +60,7 @@ def test_the_join_removes_the_false_positives_of_any_filter(spark, max_bytes, fe
     pages = numbered(spark, 20_000)
     probed = blocklist.probe(pages.select(canonical(F.col("url")).alias("canonical")))
     assert fewest <= probed.where("possible").count() <= most
-    assert blocklist.blocks.count() * 64 <= max_bytes
+    assert blocklist.bloom.blocks.count() * 64 <= max_bytes
     assert dict(judge_urls(pages, blocklist).select("page_id", "listed").collect()) == {
         number: number % 10 == 0 for number in range(20_000)
     }
