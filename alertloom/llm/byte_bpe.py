@@ -10,8 +10,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -38,18 +37,34 @@ _PIECE = regex.compile(
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """One vocabulary twice: `splitting` applies the pattern, and `merging` takes a single piece."""
+    """A vocabulary. Its tables are `built` where they are first used, and kept for that process."""
 
-    splitting: tiktoken.Encoding
-    merging: tiktoken.Encoding
+    rank_lines: bytes = field(repr=False)
+    built: dict[str, tiktoken.Encoding] = field(default_factory=dict, compare=False)
 
     @classmethod
     def load(cls, rank_file: str) -> ByteBpe:
         """Read lines of a base64 token and its rank. Executors do not need the file."""
-        lines = map(bytes.split, filter(None, Path(rank_file).read_bytes().splitlines()))
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        with_pattern = partial(tiktoken.Encoding, "local", mergeable_ranks=ranks, special_tokens={})
-        return cls(with_pattern(pat_str=PATTERN), with_pattern(pat_str=r"(?s).+"))
+        return cls(Path(rank_file).read_bytes())
+
+    @property
+    def splitting(self) -> tiktoken.Encoding:
+        """Encodes each match of the split pattern."""
+        return self._with_pattern(PATTERN)
+
+    @property
+    def merging(self) -> tiktoken.Encoding:
+        """Encodes its whole input as one piece."""
+        return self._with_pattern(r"(?s).+")
+
+    def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
+        if pattern not in self.built:
+            lines = map(bytes.split, filter(None, self.rank_lines.splitlines()))
+            ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+            self.built[pattern] = tiktoken.Encoding(
+                "local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}
+            )
+        return self.built[pattern]
 
     def encode(self, text: str, part_chars: int = PART_CHARS) -> np.ndarray:
         """The ids of a text of any length, encoded in parts of about `part_chars`."""

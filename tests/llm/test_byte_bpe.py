@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from alertloom.llm.byte_bpe import RANK_FILE, ByteBpe, bpe_round_trip, decode, encode
-from alertloom.llm.corpus import vocabulary_file
+from alertloom.llm.corpus import share, vocabulary_file
 from tests.llm.corpora import bag, documents, odd_rows, sample_rows
 
 
@@ -27,6 +27,14 @@ def test_a_million_characters_without_a_boundary(bpe, unit):
     assert bpe.decode(bpe.encode(text)) == text.encode()
 
 
+def test_tables_are_built_once_and_only_where_they_are_used(spark):
+    fresh = ByteBpe.load(vocabulary_file(RANK_FILE))
+    assert encode(documents(spark, [(1, "one two")]), fresh).first().n_tokens == 2
+    assert not fresh.built
+    shared = share(spark, fresh)
+    assert shared().splitting is shared().splitting
+
+
 def test_odd_rows_come_back_byte_for_byte(spark, bpe):
     found = decode(encode(documents(spark, odd_rows()), bpe), bpe).collect()
     texts = [(doc_id, text or "") for doc_id, text in odd_rows()]
