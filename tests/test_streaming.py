@@ -163,8 +163,18 @@ def test_an_interrupted_backfill_continues(spark, unruly_dir, tmp_path, monkeypa
         assert Version.latest(spark, str(tmp_path)).number == 3
 
 
-def test_a_backfill_takes_in_what_the_log_has_gained(spark, tmp_path):
-    site, job = random_site(tmp_path / "site", seed=2, deliveries=120), intake.stream_deliveries
+@pytest.mark.parametrize(
+    "job",
+    [
+        intake.stream_deliveries,
+        monitors.stream_alert_rates,
+        monitors.stream_fire_resolve,
+        monitors.stream_source_state,
+        monitors.stream_webhook_bursts,
+    ],
+)
+def test_a_backfill_takes_in_what_the_log_has_gained(spark, tmp_path, job):
+    site = random_site(tmp_path / "site", seed=2, deliveries=120)
     log = site.rows["deliveries"]
     site.rows["deliveries"] = [row for row in log if row["seq"] < 60 and row["seq"] % 7]
     job(spark, site.write(), str(tmp_path / "output"))
