@@ -129,16 +129,18 @@ def _steps(observations: DataFrame, stored: DataFrame | None, at_most: int | Non
         rows = rows.unionByName(before_feed, allowMissingColumns=True)
 
     silence = "struct(seq, received_at, description, follows_stored)"
-    opening = f"struct({EXPIRES} AS expires, seq, pos, starts_at)"
-    first_firing_of_run = "status = 'firing' AND (prior_firing.seq >= run) IS NOT TRUE"
+    firing = f"IF(status = 'firing', struct({EXPIRES} AS expires, seq, pos, starts_at), NULL)"
+    # A run's head looks ahead to the next firing, which opens an episode once the run gets there.
+    head = f"struct(seq, coalesce({firing}, next_firing) AS firing)"
     timeline = (
-        Timeline.of(rows, KEY, ["seq", "pos"], at_most)
+        Timeline.of(rows, KEY, ["seq"], at_most)
         # Only a key's first observation in a delivery counts, even one with an unknown status.
-        .scan(prior_seq=previous("seq"))
-        .where("NOT prior_seq <=> seq AND status IN ('firing', 'suppressed', 'resolved')")
+        .first_of_ties("pos")
+        .where("status IN ('firing', 'suppressed', 'resolved')")
         .scan(
             prior=previous("struct(seq, status, description, snapshots_through)"),
-            prior_firing=previous("IF(status = 'firing', struct(seq, details), NULL)"),
+            prior_details=previous("details"),
+            next_firing=following(firing),
             listed_again=following("snapshots_before"),
         )
         .derive(
@@ -147,15 +149,14 @@ def _steps(observations: DataFrame, stored: DataFrame | None, at_most: int | Non
             ends_run="""listed_again IS NULL OR status = 'resolved'
                 OR snapshots_through < listed_again""",
             differs="""NOT (status <=> prior.status AND description <=> prior.description
-                AND (details IS NULL OR details <=> prior_firing.details))""",
-            details="coalesce(details, prior_firing.details)",
+                AND (details IS NULL OR details <=> prior_details))""",
+            details="coalesce(details, prior_details)",
             follows_stored=f"prior.seq <=> {LOWEST}",
         )
         .scan(
-            run=latest("IF(starts_run, seq, NULL)"),
+            head=latest(f"IF(starts_run, {head}, NULL)"),
             silence=latest(f"IF(status = 'suppressed' AND differs, {silence}, NULL)"),
         )
-        .scan(opening=latest(f"IF({first_firing_of_run}, {opening}, NULL)"))
         .where("differs OR starts_run OR ends_run")
     )
     return timeline.rows.selectExpr(
@@ -170,13 +171,13 @@ def _steps(observations: DataFrame, stored: DataFrame | None, at_most: int | Non
         "differs",
         "follows_stored",
         "prior.status AS old_status",
-        "prior_firing.details.datacenter AS old_datacenter",
-        "prior_firing.details IS NOT NULL AS fired_before",
-        "run",
+        "prior_details.datacenter AS old_datacenter",
+        "prior_details IS NOT NULL AS fired_before",
+        "head.seq AS run",
         "ends_run",
         "snapshots_through",
         "listed_again",
-        "IF(opening.seq >= run, opening, NULL) AS opening",
+        "IF(head.firing.seq <= seq, head.firing, NULL) AS opening",
     )
 
 

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from alertloom.operators.graphs import reachable
 from alertloom.operators.ranges import RangeMaxima
-from alertloom.operators.timeline import HIGHEST, Timeline, earlier_max, latest, running_sum
+from alertloom.operators.timeline import (
+    HIGHEST,
+    Running,
+    Timeline,
+    earlier_max,
+    latest,
+    running_sum,
+)
 from alertloom.sources.workspace import stage
 
 # The places in `_rows` at which the lease changes hands. Appending to an array copies it, so the
@@ -43,17 +50,20 @@ def grant_leases(timeline: Timeline) -> DataFrame:
     them null. A key's first row takes the lease; a later row takes it if its clock is greater
     than the holder's expiry. Clocks need not rise.
     """
-    # A row whose clock has passed every earlier claim takes the lease whoever holds it.
-    timeline = timeline.scan(_sure=earlier_max("claim.expires")).derive(
-        _sure="coalesce(clock > _sure, true)"
-    )
     short_keys, long_keys = timeline.split()
-    granted = _grant_in_order(short_keys)
+    granted = _grant_in_order(_mark_sure(short_keys))
     if long_keys:
-        granted = granted.unionByName(_grant_by_jumping(long_keys))
+        ranked = _mark_sure(long_keys, _rank=running_sum("1"))
+        granted = granted.unionByName(_grant_by_jumping(ranked))
     return granted.drop("_sure")
 
 
+def _mark_sure(timeline: Timeline, **others: Running) -> Timeline:
+    """A row whose clock has passed every earlier claim is `_sure` to take the lease."""
+    scanned = timeline.scan(_sure=earlier_max("claim.expires"), **others)
+    return scanned.derive(_sure="coalesce(clock > _sure, true)")
+
+
 def _grant_in_order(timeline: Timeline) -> DataFrame:
     """For keys that fit in a slice: fold each stretch from one sure row to before the next."""
     row = F.struct(F.struct(*timeline.order), F.struct(*timeline.rows.columns).alias("row"))
@@ -68,26 +78,26 @@ def _grant_in_order(timeline: Timeline) -> DataFrame:
 
 
 def _grant_by_jumping(timeline: Timeline) -> DataFrame:
-    """The same result for keys of any length, spread over the cluster.
+    """The same result for keys of any length, whose rows have a `_rank` from 1.
 
     Each row finds, independently of the others, the row that would take the lease from it. The
-    real holders are then the rows that these links lead to from the sure ones.
+    real holders are then the rows that these links lead to from the sure ones. A link to a sure
+    row tells nothing new, so only the rows that stand before an unsure one search.
     """
-    columns = timeline.rows.columns
-    ranked = stage(
-        timeline.scan(_rank=running_sum("1"))
-        .derive(_node=f"struct(struct({', '.join(timeline.keys)}) AS key, _rank - 1 AS rank)")
-        .rows
-    )
+    node = f"struct(struct({', '.join(timeline.keys)}) AS key, _rank - 1 AS rank)"
+    timeline = timeline.derive(_node=node).transform(stage)
+    ranked = timeline.rows
     nodes = ranked.selectExpr("_node.*", "claim.expires", f"IF(_sure, {HIGHEST}, clock) AS clock")
     clocks = RangeMaxima(nodes, "key", "clock", longest=ranked.agg(F.max("_rank")).first()[0] or 0)
-    links = clocks.first_above(nodes, "rank + 1", "expires", "successor").selectExpr(
+    before_unsure = ranked.where("NOT _sure").selectExpr("_node.key", "_node.rank - 1 AS rank")
+    searching = nodes.join(before_unsure, ["key", "rank"], "semi")
+    links = clocks.first_above(searching, "rank + 1", "expires", "successor").selectExpr(
         "struct(key, rank) AS node", "struct(key, successor AS rank) AS next"
     )
-    holders = reachable(ranked.where("_sure").selectExpr("_node AS node"), links)
-    marked = ranked.join(holders.selectExpr("node AS _node", "true AS _holds"), "_node", "left")
+    reached = reachable(ranked.where("_sure").selectExpr("_node AS node"), links)
+    holders = reached.selectExpr("node AS _node", "true AS _holds")
     return (
-        Timeline.of(marked, timeline.keys, ["_rank"])
+        timeline.transform(lambda rows: stage(rows.join(holders, "_node", "left")))
         .scan(holder=latest("IF(_holds, claim, NULL)"))
-        .rows.select(*columns, "holder")
+        .rows.drop("_rank", "_node", "_holds")
     )

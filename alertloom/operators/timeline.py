@@ -9,7 +9,7 @@ timeline is exactly the plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -150,6 +150,20 @@ class Timeline:
         parsed = {name: F.expr(c) if isinstance(c, str) else c for name, c in columns.items()}
         return replace(self, frame=self.frame.withColumns(parsed))
 
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Timeline:
+        """Stage or join the rows without cutting them anew. `change` must keep all columns."""
+        return replace(self, frame=change(self.frame))
+
+    def first_of_ties(self, tie_breaker: str) -> Timeline:
+        """Of the rows that tie in all order columns, keep that with the lowest `tie_breaker`.
+
+        Ties lie in one slice, so unlike a scan this carries nothing between slices.
+        """
+        position = f"struct({', '.join(self.order)})"
+        tied = F.expr(f"lag({position}) OVER ({self._window}, {tie_breaker}) <=> {position}")
+        firsts = self.frame.withColumn("_tied", tied).where("NOT _tied").drop("_tied")
+        return replace(self, frame=firsts)
+
     def split(self) -> tuple[Timeline, Timeline | None]:
         """The keys that fit in one slice, and the longer ones if there are any."""
         if not self.sliced:
@@ -157,11 +171,9 @@ class Timeline:
         return replace(self.where("NOT _long"), sliced=False), self.where("_long")
 
     def scan(self, **columns: Running) -> Timeline:
-        """Add running values."""
-        keys, order = ", ".join(self.keys), ", ".join(self.order)
-        window = f"PARTITION BY {', '.join(_SLICE_COLUMNS)}, {keys} ORDER BY {order}"
+        """Add running values. Each call is a pass over the long keys, so ask for many at once."""
         own = {
-            name: f"{c.fold.window.format(value=c.value)} OVER ({window} {c.rows})"
+            name: f"{c.fold.window.format(value=c.value)} OVER ({self._window} {c.rows})"
             for name, c in columns.items()
         }
         if not self.sliced:
@@ -172,10 +184,16 @@ class Timeline:
             name: F.expr(c.fold.merge.format(own=own[name], carried=f"_carried_{name}"))
             for name, c in columns.items()
         }
+        keys = ", ".join(self.keys)
         same_slice = F.expr(f"_hash = _of_hash AND _slice = _of_slice AND struct({keys}) = _of_key")
         frame = self.frame.join(carried, same_slice, "left").withColumns(merged)
         return replace(self, frame=frame.drop(*carried.columns))
 
+    @property
+    def _window(self) -> str:
+        partition = ", ".join([*_SLICE_COLUMNS, *self.keys])
+        return f"PARTITION BY {partition} ORDER BY {', '.join(self.order)}"
+
     def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """For each slice of a long key, what the key's other slices contribute."""
         keys, order = ", ".join(self.keys), ", ".join(self.order)

@@ -82,9 +82,20 @@ def test_a_hot_key_is_cut_into_even_slices(spark, configure):
     assert values_of(slices.where("_slice > 0").select("key").distinct(), "key") == [-1]
 
 
-@pytest.mark.parametrize("pace", [0, 1, 20])
-def test_leases(spark, configure, either_way, pace):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+def test_first_of_ties(spark, either_way):
+    rng = random.Random(0)
+    keys = skewed_keys(rng, 300)
+    rows = [(key, rng.choice([None, *range(40)]), pos) for pos, key in enumerate(keys)]
+    firsts = {(key, seq): pos for key, seq, pos in reversed(rows)}
+    rng.shuffle(rows)
+    frame = spark.createDataFrame(rows, "key string, seq int, pos int")
+    timeline = Timeline.of(frame, ["key"], ["seq"]).first_of_ties("pos")
+    assert timeline.sliced == (either_way == "sliced")
+    assert values_of(timeline.rows, "pos") == sorted(firsts.values())
+
+
+@pytest.mark.parametrize("pace", [0, 1, 20, 100])
+def test_leases(spark, either_way, pace):
     rng = random.Random(pace)
     rows, expected, holders = [], [], {}
     for seq, key in enumerate(skewed_keys(rng, 900)):
