@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,8 @@ from alertloom.sources.workspace import stage
 _HOPS_PER_PASS = 3
 # Iterations per pass of `page_rank`.
 _STEPS_PER_PASS = 4
+# The edges of one node that `page_rank` keeps together.
+PART_EDGES = 100_000
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -107,7 +111,11 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame,
+    edges: DataFrame,
+    iterations: int = 20,
+    damping: float = 0.85,
+    part_edges: int = PART_EDGES,
 ) -> DataFrame:
     """The weighted PageRank `score` of each `node`, over `edges` (node, target, weight).
 
@@ -115,25 +123,30 @@ def page_rank(
     weighted sum of *walks*: one unit on every node, pushed k times along the edges. The walks
     need no total between their steps, so several steps fit in one pass, and they thin out as
     they reach nodes without edges. The weights follow from the walks' sums at the end.
+
+    The edges are partitioned once, those of a hub in parts of about `part_edges`. The steps move
+    only the mass, which goes to each part of its node.
     """
-    outgoing = edges.groupBy("node").agg(F.expr("sum(weight) AS outgoing"))
-    shares = stage(
-        lookup(edges, outgoing, "node").selectExpr(
-            "node", "target", f"{damping}D * weight / outgoing AS share"
+    fans = stage(
+        edges.groupBy("node").agg(
+            F.expr("sum(weight) AS outgoing"), F.expr(f"ceil(count(*) / {part_edges}) AS parts")
         )
     )
-    walks = front = stage(nodes.selectExpr("node", "1D AS mass", "0 AS step"))
-    for first in range(1, iterations + 1, _STEPS_PER_PASS):
-        fronts = []
-        for step in range(first, min(first + _STEPS_PER_PASS, iterations + 1)):
-            front = (
-                lookup(front, shares, "node")
-                .groupBy(F.expr("target AS node"))
-                .agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
-            )
-            fronts.append(front)
-        staged = stage(reduce(DataFrame.union, fronts))
-        walks, front = walks.union(staged), staged.where(f"step = {step}")
+    starts = nodes.join(fans, "node", "left").selectExpr("node", "parts", "1D AS mass", "0 AS step")
+    walks = front = stage(starts)
+    with _held_in_place(_shares(edges, fans, damping), "node", "part") as shares:
+        for first in range(1, iterations + 1, _STEPS_PER_PASS):
+            fronts = []
+            for step in range(first, min(first + _STEPS_PER_PASS, iterations + 1)):
+                front = (
+                    front.selectExpr("node", "mass", "explode(sequence(0, parts - 1)) AS part")
+                    .join(shares, ["node", "part"])
+                    .groupBy(F.expr("target AS node"), "parts")
+                    .agg(F.expr("sum(mass * share) AS mass"), F.lit(step).alias("step"))
+                )
+                fronts.append(front)
+            staged = stage(reduce(DataFrame.union, fronts))
+            walks, front = walks.union(staged), staged.where(f"step = {step}")
 
     sums = dict(walks.groupBy("step").sum("mass").collect())
     # even[k] is what iteration k gives every node: the amount that brings the total back to 1.
@@ -143,3 +156,30 @@ def page_rank(
         even.append((1 - passed_on) / sums.get(0, 1))
     weight = F.get(F.lit(even[::-1]), F.col("step"))
     return walks.groupBy("node").agg(F.sum(weight * F.col("mass")).alias("score"))
+
+
+def _shares(edges: DataFrame, fans: DataFrame, damping: float) -> DataFrame:
+    """Each edge's `share` of its node's mass, its `part`, and the `parts` that its target has."""
+    shares = lookup(edges, fans, "node").selectExpr(
+        "node",
+        "pmod(xxhash64(target), parts) AS part",
+        "target",
+        f"{damping}D * weight / outgoing AS share",
+    )
+    return lookup(shares, fans.selectExpr("node AS target", "parts"), "target", "left")
+
+
+@contextmanager
+def _held_in_place(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Cache `rows` partitioned and sorted by `keys`, so that joins move only their other side.
+
+    The cache is filled from a staged table, from which a lost executor's share is restored.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = stage(rows).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        # Adaptive execution knows how a cache is partitioned only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()

@@ -1,6 +1,7 @@
 """The general building blocks against brute force, with keys long enough to be split."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations
@@ -11,6 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from alertloom.functions.times import MINUTE
+from alertloom.operators import graphs
 from alertloom.operators import timeline as running
 from alertloom.operators.graphs import connected_components, find_roots, page_rank, reachable
 from alertloom.operators.leases import grant_leases
@@ -20,6 +22,7 @@ from alertloom.operators.quantiles import distribution, midpoint_median, percent
 from alertloom.operators.ranges import RangeMaxima
 from alertloom.operators.sessions import sessionize
 from alertloom.operators.timeline import SLICE_ROWS_SETTING, Timeline
+from alertloom.sources.workspace import stage
 from tests.compare import assert_same_rows, rows_of, values_of
 from tests.sequential import page_rank_by_hand
 from tests.sites import at
@@ -222,11 +225,26 @@ def test_components_of_long_paths_and_a_hub(spark):
     assert values_of(components, "node", "component") == expected
 
 
-@pytest.mark.parametrize("iterations", [1, 6])
-def test_page_rank_with_cycles_and_dead_ends(spark, iterations):
+@pytest.mark.parametrize(("iterations", "part_edges"), [(1, 100), (6, 100), (6, 1)])
+def test_page_rank_with_cycles_and_dead_ends(spark, iterations, part_edges):
     weights = {(0, 1): 3, (1, 0): 1, (1, 2): 2, (3, 2): 5, (4, 3): 1, (0, 4): 1}
     edges = [(*edge, weight) for edge, weight in weights.items()]
     edges = spark.createDataFrame(edges, "node bigint, target bigint, weight bigint")
-    scores = page_rank(spark.range(7).toDF("node"), edges, iterations)
+    scores = page_rank(spark.range(7).toDF("node"), edges, iterations, part_edges=part_edges)
     expected = page_rank_by_hand(range(7), weights, iterations)
     assert_same_rows(scores, [{"node": node, "score": score} for node, score in expected.items()])
+
+
+def test_page_rank_leaves_the_edges_in_place(spark, configure, monkeypatch, capsys):
+    def explain_and_stage(rows):
+        rows.explain()
+        return stage(rows)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(graphs, "stage", explain_and_stage)
+    edges = spark.range(50).selectExpr("id % 7 AS node", "id AS target", "1 AS weight")
+    scores = page_rank(spark.range(50).toDF("node"), edges, iterations=2, part_edges=3)
+    assert sum(values_of(scores, "score")) == pytest.approx(1)
+    plans = capsys.readouterr().out
+    assert "InMemoryTableScan" in plans
+    assert not re.search(r"Exchange.*\n(.*- (Filter|Project) .*\n)*.*InMemoryTableScan", plans)
