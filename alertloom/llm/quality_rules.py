@@ -6,12 +6,17 @@ its fixed chunks, which catch junk that the rest of a document would average out
 
 Before that, two base rules reject texts of very few words, and texts made of repeated phrases.
 
+The bands are learned from all texts that pass the base rules, most of which must be prose: a band
+is the median ratio of a length class, less and plus some robust spreads. Scripts that compress
+very differently are best judged apart, or the rarer one looks like junk.
+
 Odd rows: every row gets a row. A null or empty text has no words and no ratio, and is rejected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +25,21 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertloom.llm.corpus import map_texts, read_table
+from alertloom.llm.corpus import DOC_KEY, keyed, map_texts, read_table
 from alertloom.llm.words import Words, offsets_of
+from alertloom.sources.workspace import stage
 
 SYMBOLS = b"#*$%&|<>"
 PHRASE_WORDS = 5
 _WHITE_SPACE = b" \t\n\v\f\r"
+_CLASSES_PER_DOUBLING = 2
+# Ratios are counted in steps of one over this, so their histogram does not grow with the corpus.
+_RATIO_STEPS = 1024
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
 
-# Bytes of text, and the lowest and highest ratio of prose of that length.
+# Bytes of text, and ratios that prose of any kind stays between. They serve for lengths of which
+# a corpus has too few texts to learn from.
 PROSE_BANDS = (
     (64, 0.55, 1.25),
     (256, 0.38, 0.90),
@@ -40,22 +52,36 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class Limits:
-    """Between the lengths of `bands`, limits are interpolated; beyond them they stay level."""
+    """Between the lengths of `bands`, limits are interpolated; beyond them they stay level.
+
+    Unless `bands` are given, they are learned from the length classes that have `min_class_texts`
+    different texts. They reach further above the median than below, as the ratios of prose do.
+    Chunks go by `chunk_band` (lowest, highest), given or learned, or else by `bands`.
+    """
 
-    bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    bands: tuple[tuple[float, float, float], ...] | None = None
     level: int = 3
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 25
     min_words: int = 10
     max_repeat_percent: int = 20
+    chunk_band: tuple[float, float] | None = None
+    spreads_below: float = 3
+    spreads_above: float = 6
+    min_class_texts: int = 30
 
     def side(self, sizes: np.ndarray | int, ratios: np.ndarray) -> np.ndarray:
         """-1 for a ratio below the band of its size, 1 for one above it, and otherwise 0."""
-        lengths, *limits = np.array(self.bands).T
+        lengths, *limits = np.array(self.bands or PROSE_BANDS).T
         at = np.log(np.maximum(sizes, 1))
         lowest, highest = (np.interp(at, np.log(lengths), limit) for limit in limits)
         return (ratios > highest).astype(np.int32) - (ratios < lowest)
 
+    def chunk_side(self, ratios: np.ndarray) -> np.ndarray:
+        """The same for the ratios of chunks."""
+        bands = ((self.chunk_bytes, *self.chunk_band),) if self.chunk_band else self.bands
+        return replace(self, bands=bands).side(self.chunk_bytes, ratios)
+
 
 def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """For each row: `doc_id`, its measures, `base_failed`, `kept`, and the `reason` if it is not.
@@ -65,29 +91,37 @@ def judge_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     the words within phrases of five that occur twice or more.
     """
     measured = map_texts(
-        docs,
+        keyed(docs),
         lambda texts: [*_count(texts), *_compress(texts, limits)],
         """n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
-        n_repeat_words bigint, ratio double, side int, n_chunks bigint, repetitive_chunks bigint,
-        incompressible_chunks bigint""",
+        n_repeat_words bigint, n_bytes bigint, ratio double, chunk_ratios array<double>""",
+        carry=DOC_KEY,
     )
-    reason = f"""CASE
+    base_reason = f"""CASE
         WHEN n_words < {limits.min_words} THEN 'few_words'
         WHEN 100 * n_repeat_words > {limits.max_repeat_percent} * n_words THEN 'repeated_phrases'
+        END"""
+    measured = measured.withColumn("base_reason", F.expr(base_reason))
+    if limits.bands is None:
+        measured = stage(measured)
+        limits = _learn_bands(measured.where("base_reason IS NULL"), limits)
+    reason = f"""CASE
+        WHEN base_reason IS NOT NULL THEN base_reason
         WHEN side < 0 THEN 'repetitive'
         WHEN side > 0 THEN 'incompressible'
         WHEN 100 * (repetitive_chunks + incompressible_chunks)
             <= {limits.max_odd_chunk_percent} * n_chunks THEN NULL
         WHEN repetitive_chunks >= incompressible_chunks THEN 'repetitive_chunks'
         ELSE 'incompressible_chunks' END"""
-    return measured.withColumn("reason", F.expr(reason)).selectExpr(
+    judged = _compare(measured, limits).withColumn("reason", F.expr(reason))
+    return judged.selectExpr(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        "coalesce(reason IN ('few_words', 'repeated_phrases'), false) AS base_failed",
+        "base_reason IS NOT NULL AS base_failed",
         "reason IS NULL AS kept",
         "reason",
         "ratio",
@@ -115,7 +149,7 @@ def _count(texts: pa.Array) -> list:
 
 
 def _compress(texts: pa.Array, limits: Limits) -> list:
-    """The ratio of each text, its side of the band, its chunks, and those below and above."""
+    """The bytes of each text, its ratio, and the ratios of its chunks."""
     compress = zstandard.ZstdCompressor(limits.level, write_content_size=False).compress
     width = limits.chunk_bytes
     wholes, chunks, counts = [], [], []
@@ -128,9 +162,93 @@ def _compress(texts: pa.Array, limits: Limits) -> list:
         counts.append(len(starts))
     sizes = pc.binary_length(texts).to_numpy()
     ratios = np.array(wholes) / np.maximum(sizes, 1)
-    sides = limits.side(width, np.array(chunks) / width)
-    below, above = (np.diff(offsets_of(sides == side)[offsets_of(counts)]) for side in (-1, 1))
-    return [pa.array(ratios, mask=sizes == 0), limits.side(sizes, ratios), counts, below, above]
+    chunk_ratios = pa.ListArray.from_arrays(offsets_of(counts), np.array(chunks) / width)
+    return [sizes.astype(np.int64), pa.array(ratios, mask=sizes == 0), chunk_ratios]
+
+
+def _learn_bands(passed: DataFrame, limits: Limits) -> Limits:
+    """`limits` with the bands of the measured texts, as far as there are enough of them."""
+    wholes, chunks = _length_classes(passed, limits.min_class_texts)
+    reach = np.array([-limits.spreads_below, limits.spreads_above])
+    # A flood of near copies can take over its own class, so no class decides alone.
+    if chunks and not limits.chunk_band:
+        _, median, spread = np.median(chunks, axis=0)
+        limits = replace(limits, chunk_band=tuple((median + reach * spread).tolist()))
+    if not wholes:
+        return limits
+    lengths, medians, spreads = np.array(wholes).T
+    spreads = np.maximum(spreads, _running_median(spreads, "reflect"))
+    lowest, highest = _running_median(medians, "edge") + reach[:, None] * spreads
+    bands = list(zip(lengths.tolist(), lowest.tolist(), highest.tolist()))
+
+    # Past the learned lengths, the lower limit runs parallel to the general one.
+    general_lengths, general_lowest, _ = np.array(PROSE_BANDS).T
+    gaps = lowest - np.interp(np.log(lengths), np.log(general_lengths), general_lowest)
+    for length, low, high in PROSE_BANDS:
+        if not lengths[0] <= length <= lengths[-1]:
+            end = 0 if length < lengths[0] else -1
+            bands.append((length, low + gaps.item(end), max(high, highest.item(end))))
+    return replace(limits, bands=tuple(sorted(bands)))
+
+
+def _length_classes(passed: DataFrame, min_texts: int) -> tuple[list, list]:
+    """The (length, median, spread) of each class of `min_texts`, for whole texts and for chunks.
+
+    Equal texts count once.
+    """
+    histogram = (
+        passed.where("ratio IS NOT NULL")
+        .selectExpr(
+            "text_hash",
+            f"int(round({_CLASSES_PER_DOUBLING} * log2(n_bytes))) AS class",
+            f"transform(array(ratio) || chunk_ratios, r -> int(rint(r * {_RATIO_STEPS}))) AS steps",
+        )
+        .distinct()
+        .selectExpr("class", "posexplode(steps) AS (place, step)")
+        .groupBy("class", F.expr("place > 0 AS chunk"), "step")
+        .count()
+    )
+    classes = defaultdict(lambda: ([], []))
+    for number, chunk, step, count in sorted(histogram.collect()):
+        classes[number][chunk].append((step, count))
+    wholes, chunks = [], []
+    for number, (of_texts, of_chunks) in classes.items():
+        if sum(count for _, count in of_texts) >= min_texts:
+            length = 2 ** (number / _CLASSES_PER_DOUBLING)
+            wholes.append((length, *_median_and_spread(of_texts)))
+            if sum(count for _, count in of_chunks) >= max(min_texts, 1):
+                chunks.append((length, *_median_and_spread(of_chunks)))
+    return wholes, chunks
+
+
+def _median_and_spread(histogram: list[tuple[int, int]]) -> tuple[float, float]:
+    """The median ratio, and the standard deviation that the quartiles imply."""
+    steps, counts = np.array(histogram).T
+    low, median, high = np.quantile(steps, [0.25, 0.5, 0.75], weights=counts, method="inverted_cdf")
+    return median / _RATIO_STEPS, max(high - low, 1) / _NORMAL_IQR / _RATIO_STEPS
+
+
+def _running_median(values: np.ndarray, padding: str) -> np.ndarray:
+    """The median of each value and its two neighbours."""
+    padded = np.pad(values, 1, padding)
+    return np.median([padded[:-2], values, padded[2:]], axis=0)
+
+
+def _compare(measured: DataFrame, limits: Limits) -> DataFrame:
+    """Add each text's `side` of its band, and count its chunks and those below and above theirs."""
+    names = ["side", "n_chunks", "repetitive_chunks", "incompressible_chunks"]
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in names))
+    def sides(sizes: pa.Array, ratios: pa.Array, chunks: pa.Array) -> pa.Array:
+        whole = limits.side(sizes.to_numpy(), ratios.to_numpy(zero_copy_only=False))
+        counts = pc.list_value_length(chunks).to_numpy()
+        parts = limits.chunk_side(chunks.flatten().to_numpy())
+        below, above = (np.diff(offsets_of(parts == side)[offsets_of(counts)]) for side in (-1, 1))
+        columns = [column.astype(np.int64) for column in (whole, counts, below, above)]
+        return pa.StructArray.from_arrays(columns, names)
+
+    compared = measured.withColumn("sides", sides("n_bytes", "ratio", "chunk_ratios"))
+    return compared.select(*measured.columns, "sides.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

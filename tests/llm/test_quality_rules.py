@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import zstandard
 
-from alertloom.llm.quality_rules import Limits, document_quality, judge_quality
+from alertloom.llm.quality_rules import PROSE_BANDS, Limits, document_quality, judge_quality
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows, words_of
 
 
@@ -64,6 +64,29 @@ def test_limits_depend_on_the_length():
     assert Limits().side(np.array([10, 300, 10**7]), np.full(3, 0.3)).tolist() == [-1, -1, 0]
 
 
+def test_bands_follow_the_corpus_and_withstand_floods_of_copies(spark):
+    chance = random.Random(0)
+    plain = [prose(n, int(2 ** chance.uniform(7, 10))) for n in range(400)]
+    junk = " ".join(f"{word}###" for word in prose("junk", 300).split())
+    near_copies = [f"{prose('near', 400)} {n}" for n in range(500)]
+    texts = [f"{prose('start', 700)} {junk}", *[junk] * 500, *plain, *near_copies]
+    docs = documents(spark, list(enumerate(texts)))
+    mixed, *found = sorted(judge_quality(docs).collect())
+    assert not mixed.kept and 0 < mixed.repetitive_chunks < mixed.n_chunks
+    assert {row.reason for row in found[:500]} == {"repetitive"}
+    assert sum(row.kept for row in found[500:900]) >= 0.98 * len(plain)
+    assert judge_quality(docs, Limits(PROSE_BANDS)).where("doc_id = 1").first().kept
+
+
+def test_learned_bands_agree_with_labels_that_they_never_saw(spark, sample_tables):
+    folder = str(sample_tables / "sf0.1")
+    quality = {row["doc_id"]: row["quality"] for row in sample_rows(folder, "labels")}
+    found = document_quality(spark, folder).where("NOT base_failed").collect()
+    bad, good = ([row.kept for row in found if quality.get(row.doc_id) == n] for n in (0, 1))
+    assert sum(bad) <= 0.5 * len(bad)
+    assert sum(good) >= 0.99 * len(good)
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
