@@ -2,7 +2,8 @@
 
 A line ends at a line feed and is compared exactly. Blank lines are passed over: they neither
 start nor interrupt a run, and go only with a run around them. A run is a *later copy* if the
-same lines also start earlier, by `doc_id` and then by line, be it in the same document.
+same lines also start earlier, by `doc_id` and then by line, be it in the same document. It is
+deleted if it is long, or, however short it is, if each of its lines occurs often.
 
 Odd rows: a null or empty text has no lines and stays as it is. A null `doc_id` comes first. Rows
 equal in id and text are one document and get the same result; different texts under one id are
@@ -19,12 +20,19 @@ from alertloom.llm.suffix_array import SuffixArray
 from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import distill, stage
 
-# Shorter repeats, such as a heading or a closing bracket, are part of ordinary writing.
+# A shorter repeat may be chance, as when two writers choose the same heading.
 MIN_CHARS = 100
+# A line that occurs this often is boilerplate, whatever its length.
+MIN_COPIES = 20
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
-    """The later copies with at least `min_chars` and `min_lines` that no longer copy contains.
+def repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1, min_copies: int = MIN_COPIES
+) -> DataFrame:
+    """The later copies to delete, without those that another of them contains.
+
+    They have at least `min_lines`, and either `min_chars` or only lines that occur `min_copies`
+    times or more in `docs`.
 
     Each has its document's key, its `first_line` and `last_line` (from 0), `n_lines` and `n_chars`
     without blank lines, and where an earlier copy starts: `source_doc_id` and `source_line`.
@@ -32,32 +40,39 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
 
     def find() -> DataFrame:
         lines = _repeated_lines(docs)
-        # Of the copies that end at the same line, the one that starts first contains the others.
-        maximal = (
-            SuffixArray.of(lines)
-            .deepest_intervals()
-            .groupBy(F.expr("at + lcp - 1 AS last"))
-            .agg(F.min("at").alias("at"), F.min_by("source", "at").alias("source"))
-        )
-        heads = lines.selectExpr(
-            "at", *DOC_KEY, "number AS first_line", "through - chars AS before"
+        heads = _with_next_rare(lines, min_copies).selectExpr(
+            "at",
+            "start",
+            "next_rare",
+            *DOC_KEY,
+            "number AS first_line",
+            "through - chars AS before",
         )
         tails = lines.selectExpr("at AS last", "number AS last_line", "through")
         sources = lines.selectExpr(
             "at AS source", "doc_id AS source_doc_id", "number AS source_line"
         )
+        # The longest copy from each line, and the part of it that comes before any rare line.
+        ends = "array_distinct(array(at + lcp - 1, least(at + lcp, next_rare) - 1))"
+        earlier = (
+            Window.partitionBy("start")
+            .orderBy("at", F.desc("last"))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
         runs = (
-            maximal.join(tails, "last")
+            SuffixArray.of(lines)
+            .deepest_intervals()
             .join(heads, "at")
+            .selectExpr("*", f"explode({ends}) AS last")
+            .where(f"last - at + 1 >= {max(min_lines, 1)}")
+            .join(tails, "last")
+            .withColumn("n_chars", F.expr("through - before - 1"))
+            .where(f"n_chars >= {min_chars} OR last < next_rare")
+            .withColumn("covered", F.max("last").over(earlier))
+            .where("covered IS NULL OR last > covered")
             .selectExpr(
-                *DOC_KEY,
-                "first_line",
-                "last_line",
-                "last - at + 1 AS n_lines",
-                "through - before - 1 AS n_chars",
-                "source",
+                *DOC_KEY, "first_line", "last_line", "last - at + 1 AS n_lines", "n_chars", "source"
             )
-            .where(f"n_lines >= {min_lines} AND n_chars >= {min_chars}")
         )
         return lookup(runs, sources, "source").drop("source")
 
@@ -84,11 +99,11 @@ def delete_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1
+    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1, min_copies: int = MIN_COPIES
 ) -> DataFrame:
     """`docs` without later copies, and without the documents that held nothing else."""
     return (
-        delete_runs(docs, repeated_runs(docs, min_chars, min_lines))
+        delete_runs(docs, repeated_runs(docs, min_chars, min_lines, min_copies))
         .where((F.size("runs") == 0) | F.col("text").rlike(r"\S"))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
@@ -137,6 +152,18 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _with_next_rare(lines: DataFrame, min_copies: int) -> DataFrame:
+    """Add `next_rare`: the first position from each line on that has fewer than `min_copies`.
+
+    It is `stop` if the sequence has none. Counting `lines` lets equal rows count as one document.
+    """
+    common = lines.groupBy("symbol").count().where(f"count >= {min_copies}")
+    onwards = Window.partitionBy("start").orderBy(F.desc("at"))
+    rare = F.expr("IF(count IS NULL, at, stop)")
+    counted = lookup(lines, common, "symbol", "left")
+    return counted.withColumn("next_rare", F.min(rare).over(onwards))
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its later copies of repeated lines, and where these came from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

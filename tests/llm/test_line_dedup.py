@@ -1,5 +1,5 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import takewhile
 
 import pytest
@@ -21,16 +21,20 @@ def common_length(one, other):
     return sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(one, other)))
 
 
-def by_brute_force(texts, min_chars, min_lines=1):
+def by_brute_force(texts, min_chars, min_lines=1, min_copies=20):
     """Compare the run from every line with that from each earlier occurrence of the line."""
     earlier, cleaned = defaultdict(set), {}
+    copies = Counter(line for text in texts.values() for line in text.split("\n"))
     for doc_id, text in sorted(texts.items()):
         lines = text.split("\n")
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
         filled, deleted = tuple(lines[number] for number in numbers), set()
         for at, line in enumerate(filled):
             length = max((common_length(filled[at:], other) for other in earlier[line]), default=0)
-            if length >= min_lines and len("\n".join(filled[at : at + length])) >= min_chars:
+            run = filled[at : at + length]
+            if len("\n".join(run)) < min_chars:
+                length = len(list(takewhile(lambda own: copies[own] >= min_copies, run)))
+            if length >= min_lines:
                 deleted.update(range(numbers[at], numbers[at + length - 1] + 1))
             earlier[line].add(filled[at:])
         cleaned[doc_id] = "\n".join(line for n, line in enumerate(lines) if n not in deleted)
@@ -66,16 +70,18 @@ def test_suffix_order_and_intervals_equal_brute_force(spark):
         assert source < at and common_length(suffixes[at], suffixes[source]) == lcp
 
 
-@pytest.mark.parametrize("min_chars, min_lines", [(12, 1), (0, 4)])
-def test_dense_repeats_equal_brute_force(spark, min_chars, min_lines):
+@pytest.mark.parametrize(
+    "min_chars, min_lines, min_copies", [(12, 1, 10**6), (0, 4, 10**6), (20, 1, 90), (20, 2, 90)]
+)
+def test_dense_repeats_equal_brute_force(spark, min_chars, min_lines, min_copies):
     chance = random.Random(min_lines)
     pool = ["a", "bb", "ccc", "a ", "", " \r", "a longer line é😀", "dd"]
     texts = {n: "\n".join(chance.choices(pool, k=chance.randrange(1, 16))) for n in range(60)}
     texts |= {n: texts[7] for n in range(60, 90)}
     docs = documents(spark, list(texts.items()))
-    cleaned = delete_runs(docs, repeated_runs(docs, min_chars, min_lines))
+    cleaned = delete_runs(docs, repeated_runs(docs, min_chars, min_lines, min_copies))
     assert runs_in_the_jvm(cleaned)
-    expected = by_brute_force(texts, min_chars, min_lines)
+    expected = by_brute_force(texts, min_chars, min_lines, min_copies)
     assert dict(cleaned.select("row.doc_id", "text").collect()) == expected != texts
 
 
@@ -97,6 +103,15 @@ def test_a_run_is_reported_once_at_full_length_with_its_source(spark):
     ]
 
 
+def test_a_short_footer_of_many_documents_goes_and_rare_repeats_stay(spark):
+    footer = "All rights reserved."
+    bodies = {n: prose(n) + "\nThank you." * (n < 19) for n in range(20)}
+    equal_rows = [(99, f"Well.\n{prose(99)}\nWell.")] * 20
+    rows = [(n, f"{body}\n{footer}") for n, body in bodies.items()]
+    kept = drop_repeated_lines(documents(spark, rows + equal_rows)).select("doc_id", "text")
+    assert bag(kept.collect()) == bag([*(bodies | dict(rows[:1])).items(), *equal_rows])
+
+
 def test_odd_rows_stay_and_emptied_copies_go(spark):
     many_lines = "\n".join(map(str, range(50_000)))
     rows = [*odd_rows(), (60, prose(1)), (61, f"{many_lines}\n{prose(3)}\n")]
