@@ -9,6 +9,9 @@ each piece of a leaked item lies whole in some passage.
 A retrieved item is verified against the words around the passage, question and answer apart. The
 *overlap* of a part is the share of its words that lie in runs of three which are found there too.
 
+An *excerpt* is an unbroken run of a fixed number of an item's words, be it across question and
+answer, and is a leak by itself. As it may score too low for BM25, excerpts have their own index.
+
 Odd rows: a null text, question or answer is empty. An item of fewer than three words matches
 nothing. Equal items count once; other items may share an id, or have none.
 """
@@ -18,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from alertloom.llm.corpus import DOC_KEY, keyed, map_texts, read_table, share, without
 from alertloom.llm.wand import InvertedIndex
-from alertloom.llm.words import Words, hash_runs
+from alertloom.llm.words import Words, hash_runs, offsets_of
 from alertloom.operators.lookups import lookup
 from alertloom.sources.workspace import distill, stage
 
@@ -44,13 +48,15 @@ class Criteria:
     """What is retrieved, and what counts as a leak.
 
     A passage has twice `stride` terms, and retrieves what scores at least `min_score`. An item has
-    leaked if the parts that reach `min_overlap` make up all of it or `min_words` of its words.
+    leaked if the parts that reach `min_overlap` make up all of it or `min_words` of its words, or
+    if `excerpt_words` of its words stand in a row in the document.
     """
 
     stride: int = 64
     min_score: float = 0.3
     min_overlap: float = 0.6
     min_words: int = 10
+    excerpt_words: int = 13
 
 
 def continuation_items(benchmark: DataFrame) -> DataFrame:
@@ -156,17 +162,37 @@ def _index(shard: pa.Table) -> tuple[InvertedIndex, np.ndarray]:
     return InvertedIndex.of(terms.view(np.uint64), entries, shares), rows[firsts]
 
 
+def _index_excerpts(shard: pa.Table, owners: np.ndarray, criteria: Criteria) -> InvertedIndex:
+    """An index from each excerpt of a shard's items to the pieces in which it starts."""
+    parts = [shard[part].combine_chunks() for part in ("question", "answer")]
+    rows = np.concatenate([pc.list_parent_indices(part).to_numpy() for part in parts])
+    hashes = np.concatenate([part.flatten().to_numpy() for part in parts]).view(np.uint64)
+    words = Words(hashes[np.argsort(rows, kind="stable")], offsets_of(np.bincount(rows)))
+    excerpts = words.runs(criteria.excerpt_words)
+    rows = excerpts.owners
+    pieces = np.bincount(owners)[rows]
+    piece_terms = -(-(words.counts[rows] - TERM_WORDS + 1) // pieces)
+    piece = np.minimum((np.arange(len(rows)) - excerpts.offsets[rows]) // piece_terms, pieces - 1)
+    entries = np.searchsorted(owners, rows) + piece
+    return InvertedIndex.of(excerpts.hashes, entries, np.ones(len(entries), np.int8))
+
+
 def _scan(docs: DataFrame, shard: pa.Table, criteria: Criteria) -> DataFrame:
     """One pass over the documents with one shard of the items."""
     spark = docs.sparkSession
     index, owners = _index(shard)
     shared_index = share(spark, index)
+    shared_excerpts = share(spark, _index_excerpts(shard, owners, criteria))
     shared_items = spark.sparkContext.broadcast((shard.drop_columns("postings"), owners))
 
     def measure(texts: pa.Array) -> list:
         (items, item_rows), words = shared_items.value, Words.folded(texts)
         best: list[dict[int, tuple]] = [{} for _ in texts]
-        for text, start, entry, score in _retrieve(words, shared_index(), criteria):
+        retrieved = chain(
+            _retrieve(words, shared_index(), criteria),
+            _retrieve_excerpts(words, shared_excerpts(), shared_index(), criteria),
+        )
+        for text, start, entry, score in retrieved:
             row = item_rows[entry]
             parts = [items[part][row].values.to_numpy() for part in ("question", "answer")]
             reach = sum(map(len, parts))
@@ -210,15 +236,41 @@ def _retrieve(
             yield text, half * stride, entry, score
 
 
+def _retrieve_excerpts(
+    words: Words, excerpts: InvertedIndex, index: InvertedIndex, criteria: Criteria
+) -> Iterator[tuple[int, int, int, float]]:
+    """The same for the passages in whose first half an excerpt starts, however low they score."""
+    runs, stride = words.runs(criteria.excerpt_words), criteria.stride
+    places, numbers = excerpts.look_up(runs.hashes)
+    texts = np.searchsorted(runs.offsets, places, "right") - 1
+    starts = (places - runs.offsets[texts]) // stride * stride
+    found = {
+        (text, start, entry)
+        for text, start, number in zip(texts.tolist(), starts.tolist(), numbers.tolist())
+        for entry in excerpts.entries_of(number).tolist()
+    }
+    for text, start, entry in sorted(found):
+        passage = words[text][start : start + 2 * stride + TERM_WORDS - 1]
+        _, terms = index.look_up(hash_runs(passage, TERM_WORDS))
+        yield text, start, entry, index.score(set(terms.tolist()), entry)
+
+
 def _verify(parts: list[np.ndarray], around: np.ndarray, criteria: Criteria) -> tuple:
     """Whether the item has leaked, how many of its words are found, and each part's overlap."""
     found = [_words_found(part.view(np.uint64), around) for part in parts]
     passed = [count >= criteria.min_overlap * len(part) for count, part in zip(found, parts)]
     leaked = all(passed) or sum(n for n, ok in zip(found, passed) if ok) >= criteria.min_words
+    leaked = leaked or _shares_run(np.concatenate(parts), around, criteria.excerpt_words)
     overlaps = [count / len(part) if len(part) else None for count, part in zip(found, parts)]
     return leaked, sum(found), *overlaps
 
 
+def _shares_run(item: np.ndarray, around: np.ndarray, width: int) -> bool:
+    """Whether `width` consecutive words of `item` are consecutive in `around` too."""
+    there = set(hash_runs(around, width).tolist())
+    return not there.isdisjoint(hash_runs(item.view(np.uint64), width).tolist())
+
+
 def _words_found(part: np.ndarray, around: np.ndarray) -> int:
     """How many words of `part` lie in a run that `around` has too."""
     if not len(part):

@@ -71,6 +71,16 @@ class InvertedIndex:
         found = self.terms[numbers] == hashes[places]
         return places[found], numbers[found]
 
+    def entries_of(self, term: int) -> np.ndarray:
+        return self.entries[self.starts[term] : self.starts[term + 1]]
+
+    def score(self, terms: Iterable[int], entry: int) -> float:
+        """The sum of one entry's weights for the distinct `terms`."""
+        cursors = [_Cursor(self, term) for term in terms]
+        for cursor in cursors:
+            cursor.advance(entry)
+        return sum((cursor.weight for cursor in cursors if cursor.entry == entry), 0.0)
+
     def search(self, terms: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
         """Every entry whose weights for the distinct `terms` add up to `threshold`, and the sum."""
         cursors = [_Cursor(self, term) for term in terms]

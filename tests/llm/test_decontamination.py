@@ -96,6 +96,23 @@ def test_question_and_answer_are_verified_apart(spark):
     }
 
 
+def test_an_unbroken_excerpt_is_a_leak_whatever_its_share_of_the_item(spark):
+    items = [prose("short", 27).split(), prose("long", 300).split()]
+    cuts = [(0, 8, 19), (1, 0, 119)]
+    cuts += [(1, start, length) for length in (12, 13) for start in range(301 - length)]
+    texts = [
+        " ".join([prose(n, n % 150), *items[item][start : start + length], prose(f"end {n}", 5)])
+        for n, (item, start, length) in enumerate(cuts)
+    ]
+    rows = list(enumerate(map(" ".join, items)))
+    benchmark = continuation_items(spark.createDataFrame(rows, "item_id bigint, text string"))
+    found = find_matches(documents(spark, list(enumerate(texts))), benchmark).collect()
+    assert bag((row.doc_id, row.item_id) for row in found if row.leaked) == bag(
+        (n, item) for n, (item, _, length) in enumerate(cuts) if length >= 13
+    )
+    assert all(row.score > 0 for row in found)
+
+
 def test_odd_rows_and_odd_items(spark):
     texts = [(None, prose(1)), (1, prose(2)), (1, prose(2)), (1, "one"), (2, None), (3, "")]
     items = continuation_items(spark.createDataFrame(texts, "item_id bigint, text string"))
