@@ -33,8 +33,9 @@ BLOCK_BYTES = 512
 # The labelled text that is drawn for one language, and for all of them.
 SAMPLE_BYTES = 1 << 20
 TOTAL_SAMPLE_BYTES = 32 << 20
-# A reference is this part of what may be drawn, taken from all over the sample.
-_REFERENCE_SHARE = 1 / 32
+# The reference of one language, and those of all. Their parsing tables are broadcast.
+REFERENCE_BYTES = 32 << 10
+TOTAL_REFERENCE_BYTES = 1 << 20
 _EXCERPT_BYTES = 128
 _BATCH_BYTES = 1 << 21
 
@@ -95,13 +96,22 @@ def letters_of(texts: pa.Array) -> list[bytes]:
 
 
 def learn_languages(
-    docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, total_bytes: int = TOTAL_SAMPLE_BYTES
+    docs: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    total_bytes: int = TOTAL_SAMPLE_BYTES,
+    reference_bytes: int = REFERENCE_BYTES,
+    total_reference_bytes: int = TOTAL_REFERENCE_BYTES,
 ) -> Languages:
-    """Learn from the rows with a `lang`: at most `sample_bytes` of each, `total_bytes` in all."""
+    """Learn from the rows with a `lang`.
+
+    At most `sample_bytes` of each language are drawn, and `total_bytes` in all. What is learned is
+    only its reference: excerpts from all over that sample, of at most `reference_bytes` for each
+    language and `total_reference_bytes` in all.
+    """
     labelled = outlines(docs, "lang").withColumnRenamed("lang", "label")
     sample = sample_by_label(docs, labelled, sample_bytes, total_bytes).toArrow()
     names = sample["label"].unique().to_pylist()
-    size = int(min(sample_bytes, total_bytes / max(len(names), 1)) * _REFERENCE_SHARE)
+    size = min(reference_bytes, total_reference_bytes // max(len(names), 1))
     texts = {name: sample.filter(pc.field("label") == name)["text"] for name in names}
     return Languages.of(
         {name: _reference(letters_of(own.combine_chunks()), size) for name, own in texts.items()}

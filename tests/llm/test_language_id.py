@@ -55,6 +55,18 @@ def test_the_whole_text_decides_however_little_of_a_language_was_seen(spark):
     assert all(0 <= row.score <= 1 for row in odd)
 
 
+def test_references_have_the_size_that_is_asked_for(spark):
+    rows = [(n, prose(n, 200, ALPHABETS[lang]), lang) for n, lang in enumerate(["aa", "bb"] * 60)]
+
+    def sizes(**bounds):
+        languages = learn_languages(documents(spark, rows), **bounds)
+        return [round(2**bits) - 256 for bits in languages.bits]
+
+    assert sizes() == [32 << 10] * 2
+    assert sizes(reference_bytes=50_000) == [50_000] * 2
+    assert sizes(total_reference_bytes=2000) == [1000] * 2
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     languages = Languages.of({"b": b"same ", "a": b"same "})
     assert identify_languages(documents(spark, [(1, "same")]), languages).first()[1:3] == ("a", 0.5)
