@@ -1,69 +1,5 @@
-"""A blocked Bloom filter as a table of bounded size, built and probed in the JVM.
+"""The Bloom filter of the corpus operators, which they share with the feed."""
 
-All bits of a key lie in one block, so a probe is one look-up in a broadcast table. A key that was
-added always passes. More keys than the filter has room for only let more other keys pass too.
-Null is a key like any other.
-"""
+from alertloom.operators.bloom import BITS_PER_KEY, MAX_FILTER_BYTES, BloomFilter
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from alertloom.sources.workspace import stage
-
-BITS_PER_KEY = 16
-MAX_FILTER_BYTES = 64 << 20
-
-# A block is a cache line of eight 64-bit words, and a key sets one bit in each.
-_WORDS = [f"word{number}" for number in range(8)]
-_BLOCK_BYTES = 64
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """A filter on the column `key`. `blocks` has a row for each of its `n_blocks` in use."""
-
-    key: str
-    blocks: DataFrame
-    n_blocks: int
-
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: str,
-        bits_per_key: int = BITS_PER_KEY,
-        max_bytes: int = MAX_FILTER_BYTES,
-    ) -> BloomFilter:
-        """Add the `key` of all `rows`, which are read twice, to a filter of at most `max_bytes`."""
-        n_blocks = max(min(rows.count() * bits_per_key // 8, max_bytes) // _BLOCK_BYTES, 1)
-        blocks = rows.groupBy(_block(key, n_blocks)).agg(
-            *(F.bit_or(bit).alias(word) for word, bit in _bits(key).items())
-        )
-        return cls(key, stage(blocks), n_blocks)
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add `possible`, which is true for each key that was added and for a few others."""
-        is_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits(self.key).items()]
-        return (
-            rows.select("*", _block(self.key, self.n_blocks))
-            .join(F.broadcast(self.blocks), "block", "left")
-            .select(*rows.columns, F.coalesce(reduce(and_, is_set), F.lit(False)).alias("possible"))
-        )
-
-
-def _block(key: str, n_blocks: int) -> Column:
-    return F.expr(f"pmod(xxhash64(1, {key}), {n_blocks}) AS block")
-
-
-def _bits(key: str) -> dict[str, Column]:
-    """The bit of `key` in each word of its block, from six bits of a second hash each."""
-    return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(xxhash64(2, {key}), {6 * number}) & 63))")
-        for number, word in enumerate(_WORDS)
-    }
+__all__ = ["BITS_PER_KEY", "MAX_FILTER_BYTES", "BloomFilter"]

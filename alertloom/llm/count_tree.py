@@ -7,7 +7,7 @@ bounding boxes holds for all the sets inside them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,29 +58,69 @@ class Points:
         return Node(points, vectors.max(axis=0), int(self.sizes[points].min()), children)
 
     def candidates(self, left: Node, right: Node, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Points below `left`, each with higher ones below `right` that the bound leaves open."""
-        bound = np.minimum(left.corner, right.corner).sum()
-        if not similar(bound, left.smallest, right.smallest, percent):
+        """Each point below `left` once, with the higher ones below `right` that may be similar."""
+        if not _may_meet(left, right, percent):
             return
-        if left.children or right.children:
-            for one in left.children or [left]:
-                for other in right.children or [right]:
-                    yield from self.candidates(one, other, percent)
-            return
-        ones, others = left.points[:, None], right.points
-        bounds = np.minimum(self.vectors[ones], self.vectors[others]).sum(axis=2)
-        possible = similar(bounds, self.sizes[ones], self.sizes[others], percent) & (ones < others)
-        for row in np.flatnonzero(possible.any(axis=1)):
-            yield left.points[row], others[possible[row]]
+        if left.children:
+            for child in left.children:
+                yield from self.candidates(child, right, percent)
+        elif leaves := list(_open_leaves(left, right, percent)):
+            possible = np.hstack([self._open_pairs(left.points, leaf, percent) for leaf in leaves])
+            others = np.concatenate(leaves)
+            for row in np.flatnonzero(possible.any(axis=1)):
+                yield left.points[row], others[possible[row]]
 
     def join(self, left: Node, right: Node, percent: int) -> Iterator[tuple[int, np.ndarray]]:
         """The `candidates` whose true overlap reaches the similarity."""
-        vocabulary, numbers = np.unique(self.tokens.hashes, return_inverse=True)
-        sets, counts = np.split(numbers, self.tokens.offsets[1:-1]), self.tokens.counts
-        marked = np.zeros(len(vocabulary), np.int32)
+        overlaps_of = self._overlap_counter()
         for point, others in self.candidates(left, right, percent):
+            overlaps = overlaps_of(point, others)
+            yield point, others[similar(overlaps, self.sizes[point], self.sizes[others], percent)]
+
+    def _open_pairs(self, points: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+        ones = points[:, None]
+        minima = np.minimum(self.vectors[ones], self.vectors[others])
+        bounds = minima.sum(axis=2, dtype=minima.dtype).astype(np.int64)
+        return similar(bounds, self.sizes[ones], self.sizes[others], percent) & (ones < others)
+
+    def _overlap_counter(self) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that counts the tokens that a point shares with each of some others.
+
+        Near copies draw on few tokens between them, so they are compared as rows of bits, 64
+        tokens at a time. Where such rows would be longer than the sets, tokens are looked up.
+        """
+        _, numbers, holders = np.unique(self.tokens.hashes, return_inverse=True, return_counts=True)
+        shared = holders > 1
+        words = np.count_nonzero(shared) // 64 + 1
+        if words * len(self.tokens) <= len(numbers):
+            kept = shared[numbers]
+            word, bit = np.divmod((np.cumsum(shared) - 1)[numbers[kept]], 64)
+            bits = np.zeros((len(self.tokens), words), np.uint64)
+            np.bitwise_or.at(bits, (self.tokens.owners[kept], word), 1 << bit.astype(np.uint64))
+            return lambda point, others: np.bitwise_count(bits[others] & bits[point]).sum(1, int)
+
+        sets, counts = np.split(numbers, self.tokens.offsets[1:-1]), self.tokens.counts
+        marked = np.zeros(len(holders), np.int32)
+
+        def look_up(point: int, others: np.ndarray) -> np.ndarray:
             marked[sets[point]] = 1
             found = marked[np.concatenate([sets[other] for other in others.tolist()])]
             marked[sets[point]] = 0
-            overlaps = np.add.reduceat(found, np.cumsum(counts[others]) - counts[others])
-            yield point, others[similar(overlaps, self.sizes[point], self.sizes[others], percent)]
+            return np.add.reduceat(found, np.cumsum(counts[others]) - counts[others])
+
+        return look_up
+
+
+def _may_meet(one: Node, other: Node, percent: int) -> bool:
+    bound = np.minimum(one.corner, other.corner).sum()
+    return similar(bound, one.smallest, other.smallest, percent)
+
+
+def _open_leaves(leaf: Node, tree: Node, percent: int) -> Iterator[np.ndarray]:
+    """The points of each leaf of `tree` whose box may hold a set similar to one in `leaf`."""
+    if not _may_meet(leaf, tree, percent):
+        return
+    if not tree.children:
+        yield tree.points
+    for child in tree.children:
+        yield from _open_leaves(leaf, child, percent)

@@ -62,10 +62,10 @@ def repeated_runs(
         runs = (
             SuffixArray.of(lines)
             .deepest_intervals()
-            .join(heads, "at")
+            .join(heads.hint("merge"), "at")
             .selectExpr("*", f"explode({ends}) AS last")
             .where(f"last - at + 1 >= {max(min_lines, 1)}")
-            .join(tails, "last")
+            .join(tails.hint("merge"), "last")
             .withColumn("n_chars", F.expr("through - before - 1"))
             .where(f"n_chars >= {min_chars} OR last < next_rare")
             .withColumn("covered", F.max("last").over(earlier))
@@ -74,7 +74,7 @@ def repeated_runs(
                 *DOC_KEY, "first_line", "last_line", "last - at + 1 AS n_lines", "n_chars", "source"
             )
         )
-        return lookup(runs, sources, "source").drop("source")
+        return lookup(runs, sources.hint("merge"), "source").drop("source")
 
     return distill(docs.sparkSession, find)
 
@@ -136,7 +136,7 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     ids = stage(repeated.select(*digest, F.monotonically_increasing_id().alias("symbol")))
     sequence = Window.partitionBy(*DOC_KEY, F.expr("at - place"))
     return stage(
-        lookup(lines, ids, digest)
+        lookup(lines, ids.hint("merge"), digest)
         .drop(*digest)
         .distinct()
         .repartitionByRange(*DOC_KEY)

@@ -5,6 +5,8 @@ up the consecutive positions from `start` to before `stop`. A suffix ends with i
 
 Ranks come from sorting distinct keys and intervals from aggregates, so a symbol or a sequence
 that makes up much of the input never gathers in one task. Windows span one sequence.
+Joins are merged even where a table happens to be small: a broadcast for each would pile up in the
+application's memory from pass to pass.
 """
 
 from __future__ import annotations
@@ -80,7 +82,8 @@ class SuffixArray:
 def _rank(rows: DataFrame, *keys: str) -> DataFrame:
     """Add a `rank` that rises with the keys, and the `first` position that has them."""
     distinct = rows.groupBy(*keys).agg(F.min("at").alias("first")).orderBy(*keys)
-    return lookup(rows, distinct.withColumn("rank", F.monotonically_increasing_id()), keys)
+    ranks = distinct.withColumn("rank", F.monotonically_increasing_id())
+    return lookup(rows, ranks.hint("merge"), keys)
 
 
 def _lengthen_prefixes(ranked: DataFrame, width: int) -> DataFrame:
@@ -111,13 +114,13 @@ def _descend(placed: DataFrame, level: DataFrame, width: int) -> DataFrame:
     members = (
         movable.union(sources)
         .withColumn("ahead", F.expr("at + lcp"))
-        .join(level.withColumnRenamed("at", "ahead"), "ahead")
+        .join(level.withColumnRenamed("at", "ahead").hint("merge"), "ahead")
         .where("start <= at")
         .selectExpr("at", "stop", "source", "lcp", steps)
         .where("at + lcp + gain <= stop")
     )
     firsts = members.groupBy(*interval).agg(F.min("at").alias("first"))
-    moved = lookup(members, firsts, interval).where("first < at")
+    moved = lookup(members, firsts.hint("merge"), interval).where("first < at")
     return (
         placed.union(moved.selectExpr("at", "stop", "first", "lcp + gain"))
         .groupBy("at", "stop")

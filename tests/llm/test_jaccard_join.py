@@ -8,7 +8,9 @@ import pytest
 from alertloom.llm.count_tree import Points, count_vectors
 from alertloom.llm.jaccard_join import drop_near_duplicates, jaccard_join, near_duplicates
 from alertloom.llm.shingles import describe_sets, shared_shingles, shingle_sets
+from alertloom.sources.workspace import stage
 from tests.llm.corpora import bag, documents, odd_rows, prose, sample_rows, words_of
+from tests.traffic import noise, traffic_of
 
 RESULT = ["doc_id", "n_shingles", "component_id", "n_links"]
 
@@ -116,3 +118,24 @@ def test_the_sample_corpus_equals_brute_force(spark, corpus_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(corpus_dir)]
     found = near_duplicates(spark, corpus_dir).select(*RESULT)
     assert bag(found.collect()) == bag(by_brute_force(rows))
+
+
+def test_a_near_copy_meets_all_its_candidates_at_once():
+    chance = random.Random(1)
+    texts = [edited(prose("hot", 90), chance.randint(1, 3), chance) for _ in range(200)]
+    sets, _ = shingle_sets(pa.array(texts), 5)
+    points = Points(sets, count_vectors(sets), sets.counts)
+    tree = points.tree(np.arange(len(texts)))
+    found = list(points.join(tree, tree, 75))
+    assert len(found) == len({point for point, _ in found})
+    links = Counter(end for point, others in found for other in others for end in (point, other))
+    expected = by_brute_force(list(enumerate(texts)))
+    assert links == {number: n_links for number, _, _, n_links in expected if n_links}
+
+
+def test_texts_without_a_near_duplicate_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(number, noise(number, 10_000)) for number in range(100)]
+    kept = drop_near_duplicates(stage(documents(spark, [*rows, rows[1], (100, rows[0][1])])))
+    assert traffic_of(spark, kept.collect).shuffled < 200_000
+    assert bag(kept.select("doc_id", "text").collect()) == bag(rows)
