@@ -2,7 +2,8 @@
 
 Bodies are parsed where they are scanned. Rows that landed more than once are kept until `once`
 drops them, so that this shuffle carries only the columns a job uses rather than the bodies, and
-jobs whose result repeats cannot alter need no such shuffle at all.
+jobs whose result repeats cannot alter need no such shuffle at all. Jobs that keep most of each
+body use `without_repeats` instead, which shuffles little more than the repeats themselves.
 """
 
 from __future__ import annotations
@@ -16,15 +17,22 @@ from pyspark.sql import functions as F
 from alertloom.functions.documents import evaluate_once, read_objects
 from alertloom.functions.text import tag_set
 from alertloom.functions.times import parse_time
+from alertloom.operators.bloom import BloomFilter
 from alertloom.operators.lookups import lookup, salted_lookup
 from alertloom.sources.receivers import receiver_categories
 from alertloom.sources.tables import Tables
+from alertloom.sources.workspace import stage
 
 WEBHOOKS = ("webhook",)
 SNAPSHOTS = ("snapshot",)
 BOTH_FEEDS = ("webhook", "snapshot")
 WEBHOOKS_AND_CONTROLS = ("webhook", "control")
 
+# Receivers up to this size are sent to the deliveries, whose bodies then stay where they are.
+BROADCAST_BYTES = 64 << 20
+# What a broadcast receiver takes besides its token.
+_RECEIVER_BYTES = 64
+
 QUARANTINE_COLUMNS = ["seq", "received_at", "token", "kind", "reason", "body"]
 # What names a landed line that is no delivery, and so has no `seq`.
 LINE = "IF(seq IS NULL, sha2(body, 256), NULL) AS line"
@@ -162,11 +170,15 @@ def _observation(alert: Column, pos: Column, depth: Depth) -> Column:
 def validate(decoded: DataFrame, receivers: DataFrame, salted: bool = False) -> DataFrame:
     """Add the receiver's `category_id` and the `reason` for rejection, null if accepted.
 
-    `receivers` is the result of `receiver_categories`. Ask for a `salted` join in the micro-batches
-    of a stream with state, where adaptive execution is off.
+    `receivers` is the result of `receiver_categories`. They are measured first, as Spark would
+    shuffle all bodies before it learns how few they are. In case they are too many to broadcast,
+    ask for a `salted` join in a stream with state, where adaptive execution is off.
     """
     registered = receivers.withColumn("registered", F.lit(True))
-    if salted:
+    size = receivers.selectExpr(f"sum(octet_length(token) + {_RECEIVER_BYTES})").first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        addressed = decoded.join(F.broadcast(registered), "token", "left")
+    elif salted:
         addressed = salted_lookup(decoded, registered, "token", "left", salt="seq")
     else:
         addressed = lookup(decoded, registered, "token", "left")
@@ -183,10 +195,26 @@ def once_landed(landed: DataFrame) -> DataFrame:
     return landed.selectExpr("*", LINE).dropDuplicates(["seq", "line"]).drop("line")
 
 
+def without_repeats(landed: DataFrame) -> DataFrame:
+    """`once_landed` for a batch of wide rows, which is read three times instead of shuffled.
+
+    Repeats are found on `seq` alone, and a Bloom filter of them clears nearly all other rows.
+    """
+    repeated = stage(landed.groupBy("seq").count().where("count > 1").select("seq"))
+    suspects, cleared = BloomFilter.of(repeated, "seq").split(landed)
+    return cleared.unionByName(once_landed(suspects))
+
+
+def judge(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
+    """Decode and validate, giving one row for each of `raw` even if a receiver is listed twice."""
+    distinct = receivers.groupBy("token").agg(F.min("category_id").alias("category_id"))
+    return validate(decode(raw, depth), distinct)
+
+
 def screen(raw: DataFrame, receivers: DataFrame, depth: Depth = Depth.DETAILS) -> DataFrame:
     """Each delivery once, decoded, with its `reason` for rejection and only then its raw body."""
-    validated = validate(decode(raw, depth), receivers)
-    return once_landed(validated.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")))
+    judged = judge(without_repeats(raw), receivers, depth)
+    return judged.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)"))
 
 
 def of_kinds(raw: DataFrame, kinds: Sequence[str]) -> DataFrame:

@@ -32,9 +32,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/alertloom/{label}-{uuid4().hex}"
 
 
+def codec_for(rows: DataFrame) -> str:
+    """The Parquet codec for a table. Text repays a slower codec; ids and hashes do not."""
+    return "zstd" if any("string" in kind for _, kind in rows.dtypes) else "snappy"
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Nothing is ever overwritten."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec_for(rows))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,7 +79,8 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 def _write_staged(rows: DataFrame, spark: SparkSession, scope: str | None) -> DataFrame:
     path = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "stage")
     # Dictionaries cost more time than they save here, and make large tables look small.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    writer = rows.write.option("parquet.enable.dictionary", "false")
+    writer.parquet(path, compression=codec_for(rows))
     if not scope:
         Files(spark, path).remove_on_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -101,5 +107,6 @@ class Output:
 
     def append(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Add rows to a table and return all of it."""
-        rows.write.mode("append").partitionBy(*partition_by).parquet(self.path(name))
+        writer = rows.write.mode("append").partitionBy(*partition_by)
+        writer.parquet(self.path(name), compression=codec_for(rows))
         return self.existing(name, rows)
