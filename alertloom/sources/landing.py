@@ -9,11 +9,15 @@ from pyspark.sql.streaming import DataStreamReader
 from alertloom.sources.tables import SCHEMAS
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Bodies compress so well that a small file can be slow to parse. This keeps it a short task.
+FILE_ROWS = 20_000
 
 
 def land(deliveries: DataFrame, folder: str, file_format: str = "parquet") -> None:
-    """Write a stored delivery log to a new folder as landed files, Parquet or JSON lines."""
+    """Write a stored delivery log to a new folder as compressed files, Parquet or JSON lines."""
+    codec = "gzip" if file_format == "json" else "zstd"
     writer = deliveries.write.format(file_format)
+    writer = writer.options(compression=codec, maxRecordsPerFile=FILE_ROWS)
     writer.options(timestampFormat=_TIME_FORMAT, timeZone="UTC").save(folder)
 
 

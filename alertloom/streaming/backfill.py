@@ -32,7 +32,7 @@ def backfill(
     scheduled `availableNow` job is. Run again, a backfill continues after an interruption and
     takes in whatever the log has gained. A live query can carry on from the same folders.
     """
-    spark, log, cuts = tables.spark, tables.spread_feed(waves), tables.seq_cuts(waves)
+    spark, log, cuts = tables.spark, tables.deliveries, tables.seq_cuts(waves)
     for first, last in zip([LOWEST, *(cut + 1 for cut in cuts)], [*cuts, HIGHEST]):
         land_wave(log, f"seq BETWEEN {first} AND {last}", output)
         stream = writer(stream_landed(spark, output.path("inbox")), output.folder)
@@ -46,8 +46,9 @@ def land_wave(log: DataFrame, seq_range: str, output: Output) -> None:
     files, inbox, name = Files(spark, output.folder), output.path("inbox"), f"wave-{uuid4().hex}"
     wave, arriving, begun = log.where(seq_range), output.path(name), files.exists(inbox)
     seqs = spark.read.schema("seq bigint").option("recursiveFileLookup", True)
-    if begun:
-        wave = wave.join(seqs.parquet(inbox).where(seq_range), "seq", "anti")
+    # The join may shuffle the bodies, so it is only made if part of the range has landed before.
+    if begun and not (landed := seqs.parquet(inbox).where(seq_range)).isEmpty():
+        wave = wave.join(landed, "seq", "anti")
     land(wave, arriving)
     # The first wave lands even if it is empty, so that the stream writes its tables.
     if begun and seqs.parquet(arriving).isEmpty():
