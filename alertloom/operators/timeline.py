@@ -117,7 +117,12 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        at_most: int | None = None,
+        stored: bool = False,
     ) -> Timeline:
         """Arrange `rows` by `keys`, of which null is one, and ascending `order`, nulls first.
 
@@ -125,11 +130,14 @@ class Timeline:
         where ties can be many.
 
         The rows are staged and sampled to find the long keys. If the caller knows that no key
-        has more than `at_most` rows, and these fit in a slice, both steps are skipped.
+        has more than `at_most` rows, and these fit in a slice, both steps are skipped. Rows that
+        come straight from a `stored` table are sampled where they are.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         may_be_long = at_most is None or at_most > slice_rows
-        frame = (stage(rows) if may_be_long else rows).withColumn("_hash", F.xxhash64(*keys))
+        if may_be_long and not stored:
+            rows = stage(rows)
+        frame = rows.withColumn("_hash", F.xxhash64(*keys))
         sliced = _cut_into_slices(frame, order, slice_rows) if may_be_long else None
         if sliced is not None:
             return cls(sliced, tuple(keys), tuple(order), sliced=True)

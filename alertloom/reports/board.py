@@ -76,24 +76,28 @@ def incident_board(spark: SparkSession, data_dir: str, state_dir: str | None = N
 def nest_episodes(alerts: DataFrame, per_page: int = EPISODES_PER_PAGE) -> DataFrame:
     """Each incident's episodes in the order of storing, as JSON arrays in numbered pages.
 
-    An incident can have any number of episodes, so it gets as many pages as it needs.
+    An incident can have any number of episodes, so it gets as many pages as it needs. Those of
+    an incident that fits in one task are made where its episodes were numbered.
     """
     episode = F.struct(
         *(iso_millis(name).alias(name) if name.endswith("_at") else name for name in EXPORTED)
     )
-    documents = named(alerts).select(
-        "incident",
-        storing_order(alerts).alias("stored"),
-        F.to_json(episode, {"ignoreNullFields": "false"}).alias("json"),
-    )
     in_order = "array_join(sort_array(collect_list(struct(number, json))).json, ',')"
-    return (
-        Timeline.of(documents, ["incident"], ["stored"])
-        .scan(number=running_sum("1"))
-        .rows.groupBy("incident", F.expr(f"(number - 1) DIV {per_page} + 1 AS page"))
-        .agg(*exprs("count(*) AS episodes", f"'[' || {in_order} || ']' AS alert_data"))
-        .select("incident.*", "page", "episodes", "alert_data")
-    )
+
+    def pages(timeline: Timeline) -> DataFrame:
+        return (
+            timeline.scan(number=running_sum("1"))
+            .rows.withColumn("json", F.to_json(episode, {"ignoreNullFields": "false"}))
+            .groupBy("incident", F.expr(f"(number - 1) DIV {per_page} + 1 AS page"))
+            .agg(*exprs("count(*) AS episodes", f"'[' || {in_order} || ']' AS alert_data"))
+            .select("incident.*", "page", "episodes", "alert_data")
+        )
+
+    episodes = named(alerts).select("incident", storing_order(alerts).alias("stored"), *EXPORTED)
+    short, long = Timeline.of(episodes, ["incident"], ["stored"], stored=True).split()
+    if long is None:
+        return pages(short)
+    return pages(short.transform(lambda rows: rows.repartition("incident"))).union(pages(long))
 
 
 def export_alert_data(
