@@ -71,11 +71,7 @@ class Tables:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        """The raw feed."""
-        return self.spread_feed()
-
-    def spread_feed(self, parts: int = 1) -> DataFrame:
-        """The raw feed, in enough partitions for each of `parts` ranges of it to fill the cores.
+        """The raw feed, in enough partitions to keep most cores busy.
 
         JSON compresses so well that a feed can be slow to parse and still fit in few file splits.
         Only such a feed is spread out before it is parsed, and by `seq`, so that dropping repeated
@@ -83,7 +79,7 @@ class Tables:
         """
         raw = self.read("deliveries")
         cores = self.spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "seq") if self.feed_splits < cores * parts else raw
+        return raw.repartition(cores, "seq") if 2 * self.feed_splits <= cores else raw
 
     @cached_property
     def feed_splits(self) -> int:
