@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertloom.lifecycle.saved import bucketed
+from alertloom.lifecycle.saved import bucketed, gathers
 from alertloom.lifecycle.state import EPISODE_ID
+from alertloom.operators.bloom import BloomFilter
 from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.receivers import decode_receivers
@@ -53,11 +54,14 @@ def apply_deletions(draft: Draft, tables: Tables) -> bool:
     incidents_changed = not fates.isEmpty()
     if not incidents_changed and receivers.isEmpty():
         return False
+    affected = BloomFilter.of(fates, "incident_id")
 
     def rewrite(name: str, change: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
         rows = version.marked(name)
-        changed = change(lookup(rows, fates, "incident_id", "left")).select(*rows.columns)
-        return lambda: draft.rewrite(name, bucketed(changed, version))
+        suspects, spared = affected.split(rows)
+        joined = lookup(suspects, fates, "incident_id", "left")
+        changed = change(joined.unionByName(spared, allowMissingColumns=True)).select(*rows.columns)
+        return lambda: draft.rewrite(name, bucketed(changed, version), gathers(version))
 
     def remaining(rows: DataFrame) -> DataFrame:
         return rows.where("gone IS NOT TRUE")

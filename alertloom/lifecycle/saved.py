@@ -17,6 +17,7 @@ from alertloom.lifecycle.feed import Feed
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.routing import split_snapshots
 from alertloom.lifecycle.state import ALERT_COLUMNS, INCIDENT, Site, State
+from alertloom.operators.bloom import BloomFilter
 from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.versions import Draft, Version
@@ -24,6 +25,8 @@ from alertloom.sources.versions import Draft, Version
 # Read when a state folder is begun. Choose far more than the incidents that one run touches.
 BUCKETS_SETTING = "spark.alertloom.stateBuckets"
 DEFAULT_BUCKETS = 8
+# So many files from each task cost less than a shuffle that gathers the rows by bucket.
+_FILES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -102,12 +105,19 @@ class Run:
 
         def update(name: str, rows: DataFrame) -> DataFrame:
             kept = rows if keep_history else rows.where("NOT settled")
-            return self.draft.update(name, bucketed(kept, self.draft.so_far), self.buckets)
+            version = self.draft.so_far
+            return self.draft.update(name, bucketed(kept, version), self.buckets, gathers(version))
 
         live = update("incidents", self.replay.incidents.selectExpr("*", "closed AS settled"))
         unclosed = live.selectExpr(INCIDENT, "tags", "true AS unclosed")
         untagged = "datacenter IS NOT NULL AND array_contains(tags, datacenter) IS NOT TRUE"
-        alerts = lookup(self.replay.alerts.selectExpr("*", INCIDENT), unclosed, "incident", "left")
+        # The history of closed incidents, which is most of the table, goes around the join.
+        episodes = self.replay.alerts.selectExpr("*", INCIDENT)
+        # A hash skips nulls, so the flag tells a stored incident from a new one of equal number.
+        key = "struct(incident, incident.incident_id IS NULL)"
+        suspects, closed = BloomFilter.of(unclosed, key).split(episodes)
+        joined = lookup(suspects, unclosed, "incident", "left")
+        alerts = joined.unionByName(closed, allowMissingColumns=True)
         settled = f"unclosed IS NULL OR NOT ({ACTIVE} OR {untagged}) AS settled"
         update("alerts", alerts.selectExpr(*ALERT_COLUMNS, settled))
 
@@ -123,6 +133,11 @@ def bucketed(rows: DataFrame, version: Version) -> DataFrame:
     return rows.selectExpr("*", bucket)
 
 
+def gathers(version: Version) -> bool:
+    """Whether the state has so many buckets that rows are worth gathering before a write."""
+    return version.marks["buckets"] > _FILES_PER_TASK
+
+
 def unseen(version: Version, raw: DataFrame, *accounts: str) -> DataFrame:
     """The `seq` of each delivery that is neither in `seen` nor in one of the other `accounts`."""
     missing = raw.select("seq").distinct()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alertloom.sources.files import Files
+from alertloom.sources.workspace import codec_for
 
 # This many folders of settled rows are merged into one, then as many of those, and so on.
 MERGE_EVERY = 32
@@ -140,15 +141,23 @@ class Draft:
         self._list(name, rows, [], [self._write(name, rows)])
 
     def update(
-        self, name: str, rows: DataFrame, buckets: Collection[int] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        buckets: Collection[int] | None = None,
+        gather: bool = True,
     ) -> DataFrame:
         """Replace the live rows of some `buckets`, or of all, and return the live rows written.
 
         Of the new `rows`, those marked `settled` stay for good. The others go to their `bucket`,
         where they are added to the present rows unless it is one of those replaced.
+
+        Without `gather` the rows are not shuffled, and each task writes a file to each bucket.
         """
         bucket = "IF(settled, 0, bucket)" if "bucket" in rows.columns else "0"
-        placed = rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "settled", "bucket")
+        placed = rows.withColumn("bucket", F.expr(bucket))
+        if gather:
+            placed = placed.hint("rebalance", "settled", "bucket")
         folder = self._write(name, placed, "settled", "bucket")
         settled, live = (
             [f"{part}/{child}" for child in self._files.names(f"{self.base.root}/{part}")]
@@ -160,10 +169,10 @@ class Draft:
         self._list(name, stored, table["settled"] + settled, untouched + live)
         return self.so_far.read_folders(name, live)
 
-    def rewrite(self, name: str, rows: DataFrame) -> None:
+    def rewrite(self, name: str, rows: DataFrame, gather: bool = True) -> None:
         """Like `update`, but the rows replace the settled ones too."""
         self._tables.pop(name, None)
-        self.update(name, rows)
+        self.update(name, rows, gather=gather)
 
     def rewind(self, earlier: Version) -> None:
         """Build on the tables and marks of an `earlier` version. A stream keeps its place."""
@@ -202,7 +211,8 @@ class Draft:
         """Write to a folder of its own, and return that relative to the root."""
         self._writes[name] += 1
         folder = f"{self._folder}/{name}-{self._writes[name]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.base.root}/{folder}")
+        writer = rows.write.partitionBy(*partition_by)
+        writer.parquet(f"{self.base.root}/{folder}", compression=codec_for(rows))
         return folder
 
     def _path(self, name: str) -> str:
