@@ -120,7 +120,7 @@ class Replay:
     def _counted(self) -> DataFrame:
         names = "array_distinct(alerts.alertname) AS names"
         headers = self.feed.accepted.selectExpr(*HEADER, "external_url", names)
-        return count_snapshots(headers, self.feed.busiest)
+        return count_snapshots(headers, self.feed.busiest, stored=True)
 
     @cached_property
     def _writes(self) -> DataFrame:

@@ -22,10 +22,15 @@ GRACE = 5 * MINUTE
 EXPIRES = f"unix_micros(starts_at) + {GRACE}"
 
 
-def count_snapshots(deliveries: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Add how many snapshots the source had sent: `snapshots_before` and `snapshots_through`."""
+def count_snapshots(
+    deliveries: DataFrame, at_most: int | None = None, stored: bool = False
+) -> DataFrame:
+    """Add how many snapshots the source had sent: `snapshots_before` and `snapshots_through`.
+
+    `at_most` and `stored` are as in `Timeline.of`.
+    """
     return stage(
-        Timeline.of(deliveries, ["external_url"], ["seq"], at_most)
+        Timeline.of(deliveries, ["external_url"], ["seq"], at_most, stored)
         .scan(snapshots_through=running_sum("int(kind = 'snapshot')"))
         .derive(snapshots_before="snapshots_through - int(kind = 'snapshot')")
         .rows
