@@ -136,17 +136,16 @@ def incident_changes(writes: DataFrame, tenures: DataFrame) -> DataFrame:
     revises those that a route of its own token names, which `tenures` tells.
     """
     firing_delta = "int(new_status = 'firing') - int(old_status <=> 'firing')"
-    summed = writes.groupBy("incident", "seq", "received_at", F.expr("swept_by AS token")).agg(
-        *exprs("sum(episodes) AS episodes", f"sum(episodes * ({firing_delta})) AS firing_delta")
-    )
+    writes = writes.withColumnRenamed("swept_by", "token")
+    swept = lookup(writes.where("token IS NOT NULL"), tenures, ["token", "incident"], "left")
     revises = "IF(token IS NULL, NOT seq <=> incident.incident_seq, (seq < until_seq) IS TRUE)"
     return (
-        lookup(summed, tenures, ["token", "incident"], "left")
+        swept.unionByName(writes.where("token IS NULL"), allowMissingColumns=True)
         .groupBy("incident", "seq", "received_at")
         .agg(
             *exprs(
                 "sum(episodes) AS episodes_changed",
-                "sum(firing_delta) AS firing_delta",
+                f"sum(episodes * ({firing_delta})) AS firing_delta",
                 f"bool_or({revises}) AS needs_revision",
             )
         )
