@@ -17,6 +17,7 @@ from alertloom.lifecycle.revisions import gained_tags, revise, throttle
 from alertloom.lifecycle.routing import HEADER, Routing, split_snapshots
 from alertloom.lifecycle.state import INCIDENT, Site, State
 from alertloom.lifecycle.sweeps import Sweeps, count_snapshots
+from alertloom.operators.bloom import BloomFilter
 from alertloom.operators.lookups import lookup
 from alertloom.session import together
 from alertloom.sources.workspace import stage
@@ -72,8 +73,10 @@ class Replay:
     @cached_property
     def unclosed(self) -> DataFrame:
         """The incidents that the feed can change, as they stood before it or were opened."""
-        openings = self.feed.accepted.join(self.routing.openings.select("seq", "prior"), "seq")
-        opened = stage(new_incidents(openings, self.site))
+        openings = self.routing.openings.select("seq", "prior")
+        # Few deliveries open an incident, so the others are cleared before the join shuffles them.
+        candidates, _ = BloomFilter.of(openings, "seq").split(self.feed.accepted)
+        opened = stage(new_incidents(candidates.join(openings, "seq"), self.site))
         return self.before.incidents.where("NOT closed").union(opened) if self.before else opened
 
     @cached_property
