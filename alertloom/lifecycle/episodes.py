@@ -22,6 +22,7 @@ from alertloom.functions import exprs
 from alertloom.functions.status import ACTIVE
 from alertloom.lifecycle.state import ALERT_COLUMNS, EPISODE_ID
 from alertloom.lifecycle.sweeps import EXPIRES, Sweeps
+from alertloom.operators.bloom import BloomFilter
 from alertloom.operators.leases import grant_leases
 from alertloom.operators.lookups import lookup
 from alertloom.operators.timeline import (
@@ -193,6 +194,8 @@ def _carry_over_runs(steps: DataFrame, sweeps: Sweeps, at_most: int | None) -> D
 
     An episode gets no further than a run whose cutoff is after the end of its grace. Until then
     it holds the key like a lease, and later runs update it instead of opening their own.
+
+    Most runs open their own episode and end it. Only the steps of the others are shuffled.
     """
     runs = steps.where("ends_run").select(
         *KEY, "run", "status", "opening", "snapshots_through", "listed_again"
@@ -206,12 +209,16 @@ def _carry_over_runs(steps: DataFrame, sweeps: Sweeps, at_most: int | None) -> D
     )
     timeline = Timeline.of(runs, KEY, ["run"], at_most).scan(clock=previous("cutoff"))
     held = grant_leases(timeline.derive(clock=f"coalesce(clock, {HIGHEST})"))
-    outcomes = held.selectExpr(*KEY, "run", "holder AS episode", "cutoff")
-    return (
-        lookup(steps.drop("opening"), outcomes, [*KEY, "run"])
-        .where("episode.seq <= seq")
-        .withColumn("cutoff", F.expr("IF(ends_run, cutoff, NULL)"))
+    run = [*KEY, "run"]
+    unusual = held.where(f"NOT (holder <=> claim AND cutoff <=> {HIGHEST})")
+    outcomes = stage(unusual.select(*run, "holder", "cutoff"))
+    suspects, cleared = BloomFilter.of(outcomes, f"struct({', '.join(run)})").split(steps)
+    carried = lookup(suspects, outcomes, run, "left").selectExpr(
+        "* EXCEPT (opening, holder, cutoff)",
+        "coalesce(holder, opening) AS episode",
+        f"IF(ends_run, IF(holder IS NULL, {HIGHEST}, cutoff), NULL) AS cutoff",
     )
+    return carried.where("episode.seq <= seq").unionByName(_end_with_runs(cleared))
 
 
 def _new_episodes(steps: DataFrame) -> DataFrame:
@@ -282,15 +289,18 @@ def _retire(episodes: DataFrame, sweeps: Sweeps | None, closings: DataFrame | No
     """Make stale the episodes that a snapshot missed after their last step.
 
     The search takes several joins, so it runs on a few columns of the active episodes alone.
+    The ended ones, which are most, are not shuffled.
     """
     if sweeps:
         question = ["incident", "external_url", "snapshots_through", "starts_at", "status"]
-        swept = sweeps.first_after_grace(episodes.where(ACTIVE).select(*question).distinct())
+        active, ended = episodes.where(ACTIVE), episodes.where(f"({ACTIVE}) IS NOT TRUE")
+        swept = sweeps.first_after_grace(active.select(*question).distinct())
         if closings is not None:
             swept = lookup(swept, closings, "incident", "left").where(
                 "closed_seq IS NULL OR sweep.seq < closed_seq"
             )
-        episodes = lookup(episodes, swept.select(*question, "sweep"), question, "left")
+        searched = lookup(active, swept.select(*question, "sweep"), question, "left")
+        episodes = searched.unionByName(ended, allowMissingColumns=True)
     else:
         no_sweep = "CAST(NULL AS struct<seq bigint, received_at timestamp, token string>) AS sweep"
         episodes = episodes.selectExpr("*", no_sweep)
