@@ -18,13 +18,12 @@ from alertloom.sources.deliveries import (
     SUPPRESSED_COUNT,
     WEBHOOKS,
     Depth,
-    decode,
     flatten,
+    judge,
     once,
-    once_landed,
     screen,
-    validate,
     well_formed,
+    without_repeats,
 )
 from alertloom.sources.landing import land, read_landed_lines
 from alertloom.sources.receivers import decode_receivers, decode_routes, receiver_categories
@@ -42,7 +41,7 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
     """
 
     def screened(rows: DataFrame) -> DataFrame:
-        return validate(decode(rows, Depth.KEYS), receivers).select(
+        return judge(rows, receivers, Depth.KEYS).select(
             *QUARANTINE_COLUMNS,
             F.expr("array_size(alerts) AS alert_count"),
             utc_date("received_at").alias("received_date"),
@@ -63,7 +62,7 @@ def ingest(landed: DataFrame, receivers: DataFrame, output: Output) -> tuple[Dat
     fresh = landed.selectExpr("*", f"struct(seq, {LINE}) AS identity").join(
         known.selectExpr("struct(seq, line) AS identity"), "identity", "anti"
     )
-    parts = split(stage(once_landed(screened(fresh.drop("identity")))))
+    parts = split(without_repeats(stage(screened(fresh.drop("identity")))))
     return (
         output.append("accepted", parts["accepted"], "received_date"),
         output.append("quarantine", parts["quarantine"]),
