@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables. It works
 on all that the stage before it kept, and its result is written as Parquet before the next one
-starts. All but the last return the columns of `documents`.
+starts. All but the last return the columns of `documents`. They take hundreds of Spark jobs, so
+they release the application's unused memory as they go.
 """
 
 from __future__ import annotations
@@ -16,27 +17,32 @@ from alertloom.llm.decontamination import continuation_items, drop_contaminated
 from alertloom.llm.jaccard_join import drop_near_duplicates
 from alertloom.llm.line_dedup import drop_repeated_lines
 from alertloom.llm.toxicity import drop_toxic
+from alertloom.memory import releasing_memory
 from alertloom.sources.workspace import Output, scratch
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score above the threshold of their language."""
-    return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+    with releasing_memory(spark):
+        return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated lines, and the documents that held nothing else."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    with releasing_memory(spark):
+        return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    with releasing_memory(spark):
+        return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents into which a benchmark item has leaked."""
-    return drop_contaminated(docs, continuation_items(read_table(spark, sf_dir, "benchmark")))
+    with releasing_memory(spark):
+        return drop_contaminated(docs, continuation_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
