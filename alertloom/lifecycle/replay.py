@@ -29,11 +29,16 @@ class Replay:
 
     Each property is computed when it is first asked for, so a job pays only for what it reads.
     Before asking from several threads, ask for what they share, or it is computed twice.
+
+    `only`, a SQL condition on `incident_id` and `incident_seq`, narrows the episodes, revisions
+    and incidents. It equals a filter on those results, which Spark could not push through the
+    staged tables. The whole feed is routed all the same, and all its snapshots sweep.
     """
 
     feed: Feed
     site: Site
     before: State | None = None
+    only: str | None = None
 
     @classmethod
     def of(cls, raw: DataFrame, site: Site, load: Callable[[], State] | None = None) -> Replay:
@@ -64,7 +69,7 @@ class Replay:
         if self.before:
             stored = self._stored_active("semi")
             at_most += self.before.alerts.where(ACTIVE).count()
-        observations = self.routing.observations(self.feed.accepted)
+        observations = self._followed.observations(self._deliveries)
         history = track_episodes(
             observations, stored, sweeps, self.routing.closings, at_most, keep_steps=True
         )
@@ -77,7 +82,9 @@ class Replay:
         # Few deliveries open an incident, so the others are cleared before the join shuffles them.
         candidates, _ = BloomFilter.of(openings, "seq").split(self.feed.accepted)
         opened = stage(new_incidents(candidates.join(openings, "seq"), self.site))
-        return self.before.incidents.where("NOT closed").union(opened) if self.before else opened
+        if not self.before:
+            return self._narrow(opened)
+        return self._narrow(self.before.incidents.where("NOT closed").union(opened))
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -88,7 +95,7 @@ class Replay:
             deleted = self.before.incidents.where("deleted_at IS NOT NULL").selectExpr(INCIDENT)
             tenures = tenures.join(deleted, "incident", "anti")
         writes, unclosed = together(self.spark, lambda: self._writes, lambda: self.unclosed)
-        webhooks = self.feed.accepted.where("kind = 'webhook'")
+        webhooks = self._deliveries.where("kind = 'webhook'")
         return stage(revise(incident_changes(writes, tenures), webhooks, unclosed, self.feed.count))
 
     @cached_property
@@ -108,7 +115,8 @@ class Replay:
         if not self.before:
             return self.history.alerts
         frozen = self._stored_active("anti").drop("incident")
-        return self.before.alerts.where(f"NOT {ACTIVE}").union(frozen).union(self.history.alerts)
+        ended = self._narrow(self.before.alerts.where(f"NOT {ACTIVE}"))
+        return ended.union(frozen).union(self.history.alerts)
 
     @property
     def incidents(self) -> DataFrame:
@@ -117,7 +125,23 @@ class Replay:
         updated = update_incidents(
             self.unclosed, revisions, self.gained_tags, self.bumps, closings, self.site.settings
         )
-        return self.before.incidents.where("closed").union(updated) if self.before else updated
+        if not self.before:
+            return updated
+        return self._narrow(self.before.incidents.where("closed")).union(updated)
+
+    @property
+    def _followed(self) -> Routing:
+        """The part of the routing that leads to the incidents in `only`."""
+        rows = self.routing.rows
+        return Routing(self._narrow(rows.select("*", "incident.*")).select(*rows.columns))
+
+    @cached_property
+    def _deliveries(self) -> DataFrame:
+        """The accepted deliveries, without most of those that reach no incident in `only`."""
+        if not self.only:
+            return self.feed.accepted
+        candidates, _ = BloomFilter.of(self._followed.rows, "seq").split(self.feed.accepted)
+        return candidates
 
     @cached_property
     def _counted(self) -> DataFrame:
@@ -129,8 +153,11 @@ class Replay:
     def _writes(self) -> DataFrame:
         return episode_writes(self.history)
 
+    def _narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.only) if self.only else rows
+
     def _stored_active(self, join_type: str) -> DataFrame:
         """The stored active episodes that have ("semi") or lack ("anti") an unclosed incident."""
         unclosed = self.before.incidents.where("NOT closed").selectExpr(INCIDENT)
-        active = self.before.alerts.where(ACTIVE).selectExpr(INCIDENT, "*")
+        active = self._narrow(self.before.alerts.where(ACTIVE)).selectExpr(INCIDENT, "*")
         return lookup(active, unclosed, "incident", join_type)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,10 +139,9 @@ def refresh_metadata(
     replay = _onto_stored(Tables(spark, data_dir), settings)
 
     def threads(incidents: DataFrame) -> DataFrame:
-        stored = incidents.where("incident_id IS NOT NULL")
-        return stored.select("incident_id", "title", "body", tag_set("tags").alias("tags"))
+        return incidents.select("incident_id", "title", "body", tag_set("tags").alias("tags"))
 
-    after = threads(replay.incidents)
+    after = threads(replace(replay, only="incident_id IS NOT NULL").incidents)
     return after.join(threads(replay.before.incidents), after.columns, "anti")
 
 
