@@ -68,7 +68,8 @@ class Replay:
             sweeps = Sweeps(self._counted, self.feed.most_snapshots)
         if self.before:
             stored = self._stored_active("semi")
-            at_most += self.before.alerts.where(ACTIVE).count()
+            held = self.before.alerts.where(ACTIVE).groupBy("incident_id", "incident_seq").count()
+            at_most += held.selectExpr("coalesce(max(count), 0)").first()[0]
         observations = self._followed.observations(self._deliveries)
         history = track_episodes(
             observations, stored, sweeps, self.routing.closings, at_most, keep_steps=True

@@ -6,6 +6,7 @@ import pytest
 
 from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.state import Site, stored_state
+from alertloom.operators import timeline
 from alertloom.plans import history
 from alertloom.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
@@ -20,6 +21,20 @@ def large_plans(configure, monkeypatch):
     monkeypatch.setattr(Tables, "feed_splits", 10_000)
 
 
+@pytest.fixture
+def copied(configure, monkeypatch):
+    """The tables that timelines write in search of keys of more than 50 rows."""
+    configure(timeline.SLICE_ROWS_SETTING, "50")
+    tables, stage = [], timeline.stage
+
+    def record(rows):
+        tables.append(rows.columns)
+        return stage(rows)
+
+    monkeypatch.setattr(timeline, "stage", record)
+    return tables
+
+
 def run(spark, job, site):
     """The rows and the traffic of a job."""
     rows = []
@@ -43,3 +58,14 @@ def test_narrowing_a_replay_equals_filtering_its_episodes(spark, unruly_dir):
     expected = rows_of(whole.alerts.where(only))
     assert 0 < len(expected) < whole.alerts.count()
     assert_same_rows(replace(whole, only=only).alerts, expected)
+
+
+def test_a_large_state_of_small_incidents_needs_no_copy_of_the_observations(spark, site, copied):
+    for number in range(1, 101):
+        site.incident(number, alertname=f"Rule {number}")
+        site.episode(incident_id=number)
+    site.webhook(alert(status="resolved"), name="Rule 1")
+    tables = Tables(spark, site.write())
+    replay = Replay.of(tables.deliveries, Site.of(tables), lambda: stored_state(tables))
+    assert replay.history.alerts.where("status = 'firing'").count() == 99
+    assert copied == []
