@@ -142,7 +142,9 @@ class Timeline:
         if sliced is not None:
             return cls(sliced, tuple(keys), tuple(order), sliced=True)
         # Spread by the keys alone, so that a later grouping or join on them needs no shuffle.
-        frame = frame.selectExpr("*", "false AS _long", "0 AS _slice").repartition(*keys)
+        # The hash would not compress, so it is added after the shuffle.
+        frame = rows.repartition(*keys).withColumn("_hash", F.xxhash64(*keys))
+        frame = frame.selectExpr("*", "false AS _long", "0 AS _slice")
         return cls(frame, tuple(keys), tuple(order), sliced=False)
 
     @property

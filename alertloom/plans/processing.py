@@ -71,8 +71,10 @@ def rebuild_incidents(
     the same tables as `process_webhooks`.
     """
     tables = Tables(spark, data_dir)
-    replay = Replay.of(tables.deliveries, Site.of(tables, settings))
-    return _save(replay, Output(spark, output_dir, "rebuild_incidents")).incidents.select(
+    with scratch(spark):
+        replay = Replay.of(tables.deliveries, Site.of(tables, settings))
+        state = _save(replay, Output(spark, output_dir, "rebuild_incidents"))
+    return state.incidents.select(
         "incident_seq", "token", "alertname", "closed", "title", "topic_body", "tags", "bumped_at"
     )
 

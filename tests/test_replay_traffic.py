@@ -8,7 +8,10 @@ from alertloom.lifecycle.replay import Replay
 from alertloom.lifecycle.state import Site, stored_state
 from alertloom.operators import timeline
 from alertloom.plans import history
+from alertloom.plans.processing import rebuild_incidents
+from alertloom.sources.files import Files
 from alertloom.sources.tables import Tables
+from alertloom.sources.workspace import shared_root
 from tests.compare import assert_same_rows, rows_of
 from tests.sites import alert
 from tests.traffic import noise, traffic_of
@@ -69,3 +72,20 @@ def test_a_large_state_of_small_incidents_needs_no_copy_of_the_observations(spar
     replay = Replay.of(tables.deliveries, Site.of(tables), lambda: stored_state(tables))
     assert replay.history.alerts.where("status = 'firing'").count() == 99
     assert copied == []
+
+
+def test_a_timeline_shuffles_no_more_than_its_rows(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id AS key", "id AS seq")
+    ordered = timeline.Timeline.of(rows, ["key"], ["seq"], at_most=1)
+    scanned = ordered.scan(before=timeline.previous("seq")).rows
+    plain = traffic_of(spark, rows.repartition("key").collect)
+    assert traffic_of(spark, scanned.collect).shuffled <= plain.shuffled
+
+
+def test_rebuilding_leaves_no_staged_tables(spark, site, tmp_path):
+    site.webhook(alert(), topic_title="Full")
+    folder = f"{shared_root(spark)}/alertloom"
+    before = Files(spark, folder).names(folder)
+    incidents = rebuild_incidents(spark, site.write(), str(tmp_path / "out"))
+    assert [row.title for row in incidents.collect()] == ["Full (1 firing)"]
+    assert Files(spark, folder).names(folder) == before
