@@ -107,7 +107,10 @@ def merge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     `outcome` is inserted or updated. Unlike the full table, this does not grow with the history.
     """
     replay = _onto_stored(Tables(spark, data_dir))
-    changed = replay.history.alerts.subtract(replay.before.alerts.where(ACTIVE))
+    episodes = replay.history.alerts
+    # An episode that the feed opened equals no stored one, so it goes around the comparison.
+    updated = episodes.where("opened_seq IS NULL").subtract(replay.before.alerts.where(ACTIVE))
+    changed = episodes.where("opened_seq IS NOT NULL").union(updated)
     return changed.withColumn("outcome", F.expr("IF(alert_id IS NULL, 'inserted', 'updated')"))
 
 

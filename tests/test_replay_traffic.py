@@ -89,3 +89,15 @@ def test_rebuilding_leaves_no_staged_tables(spark, site, tmp_path):
     incidents = rebuild_incidents(spark, site.write(), str(tmp_path / "out"))
     assert [row.title for row in incidents.collect()] == ["Full (1 firing)"]
     assert Files(spark, folder).names(folder) == before
+
+
+def test_inserted_episodes_are_not_shuffled_to_be_compared(spark, site, large_plans):
+    site.incident()
+    site.episode("changed")
+    site.episode("untouched")
+    site.webhook(alert("changed", "resolved"))
+    for number in range(100):
+        site.webhook(alert(f"host {number}", description=noise(number, 10_000)))
+    merged = history.merge_alerts(spark, site.write())
+    assert traffic_of(spark, merged.collect).shuffled < 100_000
+    assert sorted(row.outcome for row in merged.collect()) == ["inserted"] * 100 + ["updated"]
