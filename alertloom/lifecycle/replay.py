@@ -97,7 +97,8 @@ class Replay:
             tenures = tenures.join(deleted, "incident", "anti")
         writes, unclosed = together(self.spark, lambda: self._writes, lambda: self.unclosed)
         webhooks = self._deliveries.where("kind = 'webhook'")
-        return stage(revise(incident_changes(writes, tenures), webhooks, unclosed, self.feed.count))
+        changes = incident_changes(writes, tenures)
+        return stage(revise(changes, webhooks, unclosed, self._most_revisions))
 
     @cached_property
     def gained_tags(self) -> DataFrame:
@@ -108,7 +109,7 @@ class Replay:
     @cached_property
     def bumps(self) -> DataFrame:
         """The revisions that try to lift an incident in the list, and whether they do."""
-        return throttle(self.revisions, self.unclosed, self.feed.count)
+        return throttle(self.revisions, self.unclosed, self._most_revisions)
 
     @property
     def alerts(self) -> DataFrame:
@@ -130,6 +131,16 @@ class Replay:
             return updated
         return self._narrow(self.before.incidents.where("closed")).union(updated)
 
+    @property
+    def _most_revisions(self) -> int:
+        """A bound on the deliveries that change any one incident.
+
+        Only stored routes and sweeps let more than one token reach it.
+        """
+        if self.before or self.feed.most_snapshots:
+            return self.feed.count
+        return min(self.feed.count, self.feed.busiest)
+
     @property
     def _followed(self) -> Routing:
         """The part of the routing that leads to the incidents in `only`."""

@@ -101,3 +101,15 @@ def test_inserted_episodes_are_not_shuffled_to_be_compared(spark, site, large_pl
     merged = history.merge_alerts(spark, site.write())
     assert traffic_of(spark, merged.collect).shuffled < 100_000
     assert sorted(row.outcome for row in merged.collect()) == ["inserted"] * 100 + ["updated"]
+
+
+def test_many_quiet_receivers_need_no_copy_of_their_revisions(spark, site, copied):
+    for number in range(100):
+        # Tokens that are made up for the test.
+        token = f"{number:064x}"
+        site.receivers[token] = {"category_id": 1, "topic_map": {}}
+        for host, minute in (("first", 0), ("second", 10)):
+            site.webhook(alert(host), minute=minute, token=token, source=f"{number}.example")
+    bumps = history.throttle_bumps(spark, site.write())
+    assert [row.bumped for row in bumps.collect()] == [True] * 100
+    assert copied == []
