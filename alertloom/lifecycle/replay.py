@@ -41,10 +41,18 @@ class Replay:
     only: str | None = None
 
     @classmethod
-    def of(cls, raw: DataFrame, site: Site, load: Callable[[], State] | None = None) -> Replay:
-        """Replay raw deliveries onto the state that `load` returns, or onto an empty site."""
-        spark = site.receivers.sparkSession
-        feed, before = together(spark, lambda: Feed.of(raw, site.receivers), load or (lambda: None))
+    def of(
+        cls, raw: DataFrame, site: Site, load: Callable[[], State] | None = None, texts: bool = True
+    ) -> Replay:
+        """Replay raw deliveries onto the state that `load` returns, or onto an empty site.
+
+        Without `texts` (see `Feed.of`), it tells only the routing and the statuses of episodes.
+        """
+        feed, before = together(
+            site.receivers.sparkSession,
+            lambda: Feed.of(raw, site.receivers, texts=texts),
+            load or (lambda: None),
+        )
         return cls(feed, site, before)
 
     @property

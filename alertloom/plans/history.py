@@ -150,7 +150,7 @@ def refresh_metadata(
 
 def alert_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: every status change of every episode, with the delivery that caused it."""
-    return status_transitions(_onto_stored(Tables(spark, data_dir)).history)
+    return status_transitions(_onto_stored(Tables(spark, data_dir), texts=False).history)
 
 
 def false_stales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,9 +197,9 @@ def _route_envelopes(tables: Tables, *carried: str) -> Routing:
     return Routing.of(once(deliveries.select(*HEADER, *carried)))
 
 
-def _onto_stored(tables: Tables, settings: Settings = DEFAULTS) -> Replay:
+def _onto_stored(tables: Tables, settings: Settings = DEFAULTS, texts: bool = True) -> Replay:
     site = Site.of(tables, settings)
-    return Replay.of(tables.deliveries, site, lambda: stored_state(tables, settings))
+    return Replay.of(tables.deliveries, site, lambda: stored_state(tables, settings), texts)
 
 
 def _webhooks_alone(tables: Tables) -> Replay:

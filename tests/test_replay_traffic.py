@@ -113,3 +113,12 @@ def test_many_quiet_receivers_need_no_copy_of_their_revisions(spark, site, copie
     bumps = history.throttle_bumps(spark, site.write())
     assert [row.bumped for row in bumps.collect()] == [True] * 100
     assert copied == []
+
+
+def test_the_audit_trail_moves_no_texts(spark, site, large_plans):
+    for number in range(100):
+        site.webhook(alert(description=noise(number, 5_000), link_url=noise(-number, 5_000)))
+    site.webhook(alert(status="resolved"))
+    rows, traffic = run(spark, history.alert_transitions, site)
+    assert sorted((row.seq, row.new_status) for row in rows) == [(1, "firing"), (101, "resolved")]
+    assert sum(traffic) < 400_000
