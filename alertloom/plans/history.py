@@ -95,7 +95,7 @@ def drop_closed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Those that come while their route's incident is closed, deleted or not yet opened are dropped.
     """
-    replay = _onto_stored(Tables(spark, data_dir))
+    replay = _onto_stored(Tables(spark, data_dir), texts=False)
     return replay.routing.observations(replay.feed.accepted).select(
         "seq", "pos", "incident.*", "external_url", "identifier", "status", "starts_at"
     )

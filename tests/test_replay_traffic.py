@@ -122,3 +122,13 @@ def test_the_audit_trail_moves_no_texts(spark, site, large_plans):
     rows, traffic = run(spark, history.alert_transitions, site)
     assert sorted((row.seq, row.new_status) for row in rows) == [(1, "firing"), (101, "resolved")]
     assert sum(traffic) < 400_000
+
+
+def test_dropping_observations_of_closed_incidents_writes_no_texts(spark, site, large_plans):
+    for number in range(100):
+        site.webhook(alert(description=noise(number, 5_000)), topic_body=noise(100 + number, 5_000))
+    site.close()
+    site.snapshot(alert())
+    rows, traffic = run(spark, history.drop_closed, site)
+    assert sorted(row.seq for row in rows) == list(range(1, 101))
+    assert traffic.written < 200_000
