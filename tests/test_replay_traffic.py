@@ -132,3 +132,12 @@ def test_dropping_observations_of_closed_incidents_writes_no_texts(spark, site,
     rows, traffic = run(spark, history.drop_closed, site)
     assert sorted(row.seq for row in rows) == list(range(1, 101))
     assert traffic.written < 200_000
+
+
+def test_links_of_resolved_alerts_are_not_moved(spark, site, large_plans):
+    for number in range(100):
+        site.webhook(alert(generator_url="graph"))
+        site.webhook(alert(status="resolved", generator_url=noise(number, 10_000)))
+    rows, traffic = run(spark, history.replay_alerts, site)
+    assert [(row.status, row.generator_url) for row in rows] == [("resolved", "graph")] * 100
+    assert sum(traffic) < 400_000
