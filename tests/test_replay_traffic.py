@@ -9,9 +9,8 @@ from alertloom.lifecycle.state import Site, stored_state
 from alertloom.operators import timeline
 from alertloom.plans import history
 from alertloom.plans.processing import rebuild_incidents
-from alertloom.sources.files import Files
+from alertloom.sources import workspace
 from alertloom.sources.tables import Tables
-from alertloom.sources.workspace import shared_root
 from tests.compare import assert_same_rows, rows_of
 from tests.sites import alert
 from tests.traffic import noise, traffic_of
@@ -82,13 +81,12 @@ def test_a_timeline_shuffles_no_more_than_its_rows(spark):
     assert traffic_of(spark, scanned.collect).shuffled <= plain.shuffled
 
 
-def test_rebuilding_leaves_no_staged_tables(spark, site, tmp_path):
+def test_rebuilding_leaves_no_staged_tables(spark, site, tmp_path, monkeypatch):
     site.webhook(alert(), topic_title="Full")
-    folder = f"{shared_root(spark)}/alertloom"
-    before = Files(spark, folder).names(folder)
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
     incidents = rebuild_incidents(spark, site.write(), str(tmp_path / "out"))
     assert [row.title for row in incidents.collect()] == ["Full (1 firing)"]
-    assert Files(spark, folder).names(folder) == before
+    assert list((tmp_path / "alertloom").iterdir()) == []
 
 
 def test_inserted_episodes_are_not_shuffled_to_be_compared(spark, site, large_plans):
