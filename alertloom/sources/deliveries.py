@@ -195,13 +195,21 @@ def once_landed(landed: DataFrame) -> DataFrame:
     return landed.selectExpr("*", LINE).dropDuplicates(["seq", "line"]).drop("line")
 
 
-def without_repeats(landed: DataFrame) -> DataFrame:
+def without_repeats(landed: DataFrame, filed: DataFrame | None = None) -> DataFrame:
     """`once_landed` for a batch of wide rows, which is read three times instead of shuffled.
 
     Repeats are found on `seq` alone, and a Bloom filter of them clears nearly all other rows.
+    `filed` has the `seq` and `line` of rows that were taken earlier. No copy of these is kept.
     """
-    repeated = stage(landed.groupBy("seq").count().where("count > 1").select("seq"))
+    seqs = landed if filed is None else landed.select("seq").union(filed.select("seq"))
+    repeated = stage(seqs.groupBy("seq").count().where("count > 1").select("seq"))
     suspects, cleared = BloomFilter.of(repeated, "seq").split(landed)
+    if filed is not None:
+        suspects = (
+            suspects.selectExpr("*", f"struct(seq, {LINE}) AS identity")
+            .join(filed.selectExpr("struct(seq, line) AS identity"), "identity", "anti")
+            .drop("identity")
+        )
     return cleared.unionByName(once_landed(suspects))
 
 

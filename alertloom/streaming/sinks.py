@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from alertloom.sources.files import Files
 from alertloom.sources.versions import Draft, Version
 from alertloom.sources.workspace import scratch
 
@@ -72,6 +73,11 @@ def versioned_writer(
     )
 
 
+def has_state(spark: SparkSession, output_dir: str) -> bool:
+    """Whether the checkpoint of a `versioned_writer` was begun by a stream with state."""
+    return Files(spark, output_dir).exists(f"{output_dir}/checkpoint/state")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """An output table with one current row per key. A micro-batch writes only what it changed."""
